@@ -1,0 +1,86 @@
+"""Frames that hold far more rows than a pitch can, such as those of a feed stuck on one line.
+
+Work per frame is cheapest if each frame goes to one task as it is. One counting pass proves that
+this is safe for nearly all frames and names the rest, which take a longer way to the same result.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pitchtrace.operators.joins import attach
+from pitchtrace.units import FRAME_KEY
+from pitchtrace.workspace import stage
+
+CROWD_ROWS = 1000
+BUNDLE_COPIES = 1000
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Crowds:
+    """The frames of a table that hold more than ``CROWD_ROWS`` rows; None if there are none."""
+
+    frames: DataFrame | None
+
+    @classmethod
+    def find(cls, rows: DataFrame) -> Crowds:
+        sizes = rows.groupBy(*FRAME_KEY).count()
+        crowded = sizes.where(F.col("count") > CROWD_ROWS).select(*FRAME_KEY)
+        return cls(stage(crowded, "crowded-frames") if crowded.count() else None)
+
+    def route(self, rows: DataFrame, calm: Transform, crowded: Transform) -> DataFrame:
+        """Apply ``crowded`` to the rows of crowded frames and ``calm`` to all others."""
+        if self.frames is None:
+            return calm(rows)
+        return calm(attach(rows, self.frames, FRAME_KEY, "anti")).unionByName(
+            crowded(attach(rows, self.frames, FRAME_KEY, "semi"))
+        )
+
+    def fold(self, rows: DataFrame) -> DataFrame:
+        """Add ``copies``. Equal rows of a crowded frame become one; other rows count as 1."""
+        return self.route(rows, single_copies, counted_copies)
+
+    def unfold(self, rows: DataFrame) -> DataFrame:
+        """Undo ``fold``: repeat each row ``copies`` times, marking all but one as ``repeat``."""
+        if self.frames is None:
+            return rows.withColumn("repeat", F.lit(False)).drop("copies")
+        return (
+            bundled(rows)
+            .repartition(*rows.columns, "bundle")
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+            .withColumn("repeat", (F.col("bundle") > 0) | (F.col("copy") > 1))
+            .drop("copies", "bundle", "copy")
+        )
+
+    def join(self, detections: DataFrame, per_frame: DataFrame, how: str) -> DataFrame:
+        """An inner or left join of detections to a table with one row per frame."""
+
+        def crowded(rows: DataFrame) -> DataFrame:
+            needed = stage(attach(per_frame, self.frames, FRAME_KEY, "semi"), "crowded-lookup")
+            return attach(rows, needed, FRAME_KEY, how, spread_by="track_id")
+
+        return self.route(
+            detections, lambda rows: rows.join(per_frame, list(FRAME_KEY), how), crowded
+        )
+
+
+def single_copies(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("copies", F.lit(1).cast("bigint"))
+
+
+def counted_copies(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def bundled(rows: DataFrame) -> DataFrame:
+    """Split rows with many ``copies`` into numbered bundles that can go to different tasks."""
+    starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(BUNDLE_COPIES))
+    return rows.withColumn("bundle", F.explode(starts)).withColumn(
+        "copies", F.least(F.col("copies") - F.col("bundle"), F.lit(BUNDLE_COPIES))
+    )

@@ -1,0 +1,38 @@
+"""The stored tables for SQL users."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from importlib import resources
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pitchtrace.functions.point_lists import pair_summary
+from pitchtrace.operators import crowds, pairs
+from pitchtrace.sources.schemas import STORE_TABLES
+from pitchtrace.sources.store import Store
+from pitchtrace.units import TWO_MINUTES
+
+
+def run_sql(
+    spark: SparkSession,
+    folder: str,
+    text: str,
+    tables: Iterable[str] = tuple(STORE_TABLES),
+    parameters: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Run Spark SQL on a store, with its ``tables`` as views and the function ``pair_summary``."""
+    Store(spark, folder).register_views(tables)
+    spark.udf.register("pair_summary", pair_summary)
+    return spark.sql(text, args=dict(parameters or {}))
+
+
+def window_spread_sql(spark: SparkSession, folder: str, frames: int = TWO_MINUTES) -> DataFrame:
+    """Rank all two-minute windows of each match by spread, in SQL on the position table."""
+    text = resources.files(__package__).joinpath("ranked_window_spread.sql").read_text("utf-8")
+    parameters = {
+        "window_frames": frames,
+        "crowd_rows": crowds.CROWD_ROWS,
+        "tile_points": pairs.TILE_POINTS,
+    }
+    return run_sql(spark, folder, text, ["trackable_object"], parameters)
