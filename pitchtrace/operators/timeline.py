@@ -71,6 +71,11 @@ class Timeline:
         """The number of non-null values from ``first`` to ``last`` places ahead, inclusive."""
         return F.count(value).over(self.up_to(last)) - F.count(value).over(self.up_to(first - 1))
 
+    def mean_between(self, value: str, first: int, last: int) -> Column:
+        """The mean of ``value`` from ``first`` to ``last`` places ahead, inclusive, or null."""
+        span = value, first, last
+        return F.try_divide(self.sum_between(*span), self.count_between(*span))
+
     def value_at(self, value: str, offset: int) -> Column:
         """The value exactly ``offset`` places ahead, or null. A place must hold one row only."""
         reached = F.last(self.axis).over(self.up_to(offset)) == F.col(self.axis) + offset

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,23 +82,15 @@ class KeyedTable:
             versions = versions.join(touched_by.distinct(), touched_by.columns, "semi")
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
         newest = versions.withColumn("age", age).where(F.col("age") == 1)
-        return newest.where(~F.col("deleted")).drop("age", "batch", "deleted").to(self._schema())
+        return newest.where(~F.col("deleted")).select(*self.log.schema.names[:-1])
 
     def upsert(
-        self, rows: DataFrame, batch: int | None = None, deletions: DataFrame | None = None
+        self, rows: DataFrame, batch: int | None = None, deleted: Column | bool = False
     ) -> None:
-        """Write ``rows``, and remove the keys in ``deletions``, as the given or the next batch."""
+        """Write ``rows`` as the given or the next batch. Those ``deleted`` remove their key."""
         batch = self.log.next_batch() if batch is None else batch
-        changes = rows.withColumn("deleted", F.lit(False))
-        if deletions is not None:
-            gone = deletions.select(*self.keys, F.lit(True).alias("deleted"))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
+        changes = rows.withColumn("deleted", F.lit(deleted)).select(*self.log.schema.names)
         if batch > 0 and batch % SNAPSHOT_EVERY == 0:
             unchanged = self.read(before=batch).join(changes, self.keys, "anti")
-            changes = changes.to(self.log.schema).unionByName(
-                unchanged.withColumn("deleted", F.lit(False))
-            )
+            changes = changes.unionByName(unchanged.withColumn("deleted", F.lit(False)))
         self.log.write(batch, changes)
-
-    def _schema(self) -> StructType:
-        return self.log.schema[:-1]

@@ -59,6 +59,13 @@ def object_sides(players: DataFrame, matches: DataFrame) -> DataFrame:
     return sided.select(*OBJECT_KEY, "team_id", side.alias("side")).dropna()
 
 
+def object_directions(players: DataFrame, matches: DataFrame) -> DataFrame:
+    """``object_teams`` per ``period``, with the sign of x in their ``direction`` of attack."""
+    halves = object_sides(players, matches).join(home_directions(matches), "match_id")
+    direction = (F.col("side") * F.col("home_direction")).alias("direction")
+    return halves.select(*OBJECT_KEY, "period", "team_id", direction)
+
+
 def group_side(group: Column) -> Column:
     """1 for the home possession group, -1 for the away group, else null."""
     return F.when(group == HOME_GROUP, 1).when(group == AWAY_GROUP, -1)
@@ -74,12 +81,7 @@ def attacking_positions(store: Store) -> DataFrame:
 
     Positions whose direction is unknown are left out.
     """
-    directions = (
-        object_sides(store.players, store.matches)
-        .join(home_directions(store.matches), "match_id")
-        .withColumn("direction", F.col("side") * F.col("home_direction"))
-        .drop("side", "home_direction")
-    )
+    directions = object_directions(store.players, store.matches)
     timed = person_positions(store.detections).join(frame_periods(store.timeframe), list(FRAME_KEY))
     directed = attach(timed, directions, [*OBJECT_KEY, "period"])
     return turned(directed, F.col("direction")).drop("direction")
