@@ -12,22 +12,35 @@ from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import window_id
 from pitchtrace.tracking.lineups import attacking_positions
 from pitchtrace.tracking.stints import stints
-from pitchtrace.units import FIVE_MINUTES, FPS, OBJECT_KEY
+from pitchtrace.units import FIVE_MINUTES, FPS, MINUTE, OBJECT_KEY
 
-FORMATIONS = ("4-4-2", "4-3-3", "4-2-3-1", "4-5-1", "3-5-2", "3-4-3", "5-3-2", "5-4-1")
 OUTFIELDERS = 10
 
-# How far a line of so many players reaches to either side, in metres.
-LINE_HALF_WIDTHS = {1: 0.0, 2: 7.0, 3: 16.0, 4: 22.0, 5: 26.0}
+# Formations as on a coach's board: metres ahead of the team's middle, and metres to the side.
+# A place off the centre line stands for two players, one on each side.
+_BACK_FOUR = [(-13, 7), (-9, 20)]
+_BACK_THREE = [(-13, 0), (-12, 12)]
+FORMATIONS = {
+    "4-4-2": [*_BACK_FOUR, (0, 6), (4, 19), (14, 5)],
+    "4-3-3": [*_BACK_FOUR, (-3, 0), (3, 10), (13, 19), (15, 0)],
+    "4-2-3-1": [*_BACK_FOUR, (-3, 6), (8, 0), (8, 18), (17, 0)],
+    "4-5-1": [*_BACK_FOUR, (-1, 0), (2, 9), (3, 20), (17, 0)],
+    "3-5-2": [*_BACK_THREE, (-1, 22), (-2, 0), (4, 9), (16, 5)],
+    "3-4-3": [*_BACK_THREE, (-1, 22), (0, 6), (13, 16), (16, 0)],
+    "5-3-2": [*_BACK_THREE, (-10, 22), (1, 0), (3, 11), (15, 5)],
+    "5-4-1": [*_BACK_THREE, (-10, 22), (1, 6), (4, 18), (16, 0)],
+}
 
 # A window is judged if this many outfielders are each seen for this many frames.
 MIN_PLAYERS = 8
 MIN_FRAMES = 2 * FPS
+# Only a window that shows the team for this many frames can establish a change.
+CHANGE_FRAMES = 2 * MINUTE
 
 _WINDOW_KEY = ["match_id", "team_id", "period", "window_id"]
 _VERDICT = (
     "match_id string, team_id bigint, first_frame bigint, last_frame bigint,"
-    " formation string, misfit double"
+    " frames bigint, formation string, misfit double"
 )
 
 
@@ -36,7 +49,7 @@ def detect_formations(spark: SparkSession, folder: str, frames: int = FIVE_MINUT
 
     Every five minutes of play are matched to the nearest of ``FORMATIONS``. One row is a spell of
     windows with the same verdict; where ``previous_formation`` is not null, ``first_frame`` is a
-    change. A single window that differs from its two agreeing neighbours is taken for noise.
+    change. A window that shows too little of the team goes with the verdict before it.
     ``misfit`` is the players' typical distance from the ideal shape, in units of the team's extent.
     """
     store = Store(spark, folder)
@@ -49,10 +62,17 @@ def detect_formations(spark: SparkSession, folder: str, frames: int = FIVE_MINUT
     )
 
     order = Window.partitionBy("match_id", "team_id").orderBy("first_frame")
-    before, after = F.lag("formation").over(order), F.lead("formation").over(order)
-    steady = verdicts.withColumn(
-        "formation", F.when(before == after, before).otherwise(F.col("formation"))
+    earlier = order.rowsBetween(Window.unboundedPreceding, 0)
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    telling = F.col("frames") >= F.least(F.max("frames").over(whole), F.lit(CHANGE_FRAMES))
+    nearest_trusted = F.coalesce(
+        F.last("trusted", ignorenulls=True).over(earlier),
+        F.first("trusted", ignorenulls=True).over(whole),
     )
+    trusted = verdicts.withColumn("trusted", F.when(telling, F.col("formation")))
+    steady = trusted.withColumn("formation", nearest_trusted)
+
+    before = F.lag("formation").over(order)
     spells = (
         steady.withColumn("changed", ~before.eqNullSafe(F.col("formation")))
         .withColumn("spell", F.count_if("changed").over(order))
@@ -60,7 +80,7 @@ def detect_formations(spark: SparkSession, folder: str, frames: int = FIVE_MINUT
         .agg(
             F.min("first_frame").alias("first_frame"),
             F.max("last_frame").alias("last_frame"),
-            F.avg("misfit").alias("misfit"),
+            F.avg(F.when(F.col("trusted").isNotNull(), F.col("misfit"))).alias("misfit"),
         )
     )
     return spells.withColumn("previous_formation", before)
@@ -76,12 +96,13 @@ def _judge_window(rows: pd.DataFrame) -> pd.DataFrame:
     if len(players) < MIN_PLAYERS:
         return pd.DataFrame()
     slots = _standardised(_slots(present[present["trackable_object"].isin(players)]))
-    ideals = np.array([_standardised(_ideal_shape(formation)) for formation in FORMATIONS])
+    ideals = np.array([_standardised(ideal_shape(formation)) for formation in FORMATIONS])
     costs = _cheapest_assignments(np.square(slots[:, None, None] - ideals).sum(axis=3))
     return rows.iloc[:1][["match_id", "team_id"]].assign(
         first_frame=rows["frame"].min(),
         last_frame=rows["frame"].max(),
-        formation=FORMATIONS[costs.argmin()],
+        frames=rows["frame"].nunique(),
+        formation=list(FORMATIONS)[costs.argmin()],
         misfit=np.sqrt(costs.min() / len(slots)),
     )
 
@@ -100,15 +121,9 @@ def _slots(rows: pd.DataFrame) -> np.ndarray:
     return np.linalg.lstsq(together, offsets.to_numpy(), rcond=1e-9)[0]
 
 
-def _ideal_shape(formation: str) -> np.ndarray:
-    lines = [int(size) for size in formation.split("-")]
-    return np.array(
-        [
-            (depth, y)
-            for depth, size in enumerate(lines)
-            for y in np.linspace(-LINE_HALF_WIDTHS[size], LINE_HALF_WIDTHS[size], size)
-        ]
-    )
+def ideal_shape(formation: str) -> np.ndarray:
+    """The ten places of a formation."""
+    return np.unique([(x, y * side) for x, y in FORMATIONS[formation] for side in (-1, 1)], axis=0)
 
 
 def _standardised(points: np.ndarray) -> np.ndarray:
