@@ -19,13 +19,13 @@ from pitchtrace.workspace import stage
 
 # When the middle of the picture moves by a metre, players move this far with it.
 FOLLOWS_PLAY = {"x": 0.75, "y": 0.4}
-SHIFT_SMOOTHING_FRAMES = int(__import__("os").environ.get("SS",10))
+SHIFT_SMOOTHING_FRAMES = FPS
 # A player's detour from their slot fades to 1/e in this many frames, and is forgotten after that.
-DETOUR_FRAMES = int(__import__("os").environ.get("DF",100))
+DETOUR_FRAMES = 10 * FPS
 MEMORY_FRAMES = MINUTE
 
 # A track can be a player if they are off screen and this near it for this share of its frames.
-MATCH_METRES = float(__import__("os").environ.get("MM",8))
+MATCH_METRES = 8.0
 MATCH_SHARE = 0.8
 MIN_TRACK_FRAMES = 3
 

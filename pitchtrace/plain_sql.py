@@ -1,0 +1,19 @@
+"""Finding the plain SQL that states what a job returns.
+
+Beside each module of jobs lies a ``*_sql`` module with one constant per job. It says the same in
+DuckDB SQL, as simply as possible and with no regard for scale. No job runs it; the tests do.
+"""
+
+from __future__ import annotations
+
+import importlib
+import importlib.util
+from collections.abc import Callable
+
+
+def sql_of(job: Callable) -> str | None:
+    """The SQL of a job, or None for a job whose result is an estimate."""
+    module = f"{job.__module__}_sql"
+    if importlib.util.find_spec(module) is None:
+        return None
+    return getattr(importlib.import_module(module), job.__name__.upper(), None)

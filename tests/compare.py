@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import importlib
-import importlib.util
 import math
 from collections.abc import Callable
 from datetime import datetime
@@ -13,13 +11,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-
-def sql_of(job: Callable) -> str | None:
-    """The SQL that states what a job returns: its namesake in the module beside the job's."""
-    module = f"{job.__module__}_sql"
-    if importlib.util.find_spec(module) is None:
-        return None
-    return getattr(importlib.import_module(module), job.__name__.upper(), None)
+from pitchtrace.plain_sql import sql_of
 
 
 def run_duckdb(sql: str, folder: str | Path) -> pa.Table:
