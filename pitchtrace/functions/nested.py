@@ -4,14 +4,24 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 SEPARATOR = "_"
 
@@ -30,12 +40,45 @@ def leaves(schema: StructType) -> Iterator[tuple[tuple[str, ...], DataType]]:
             yield (field.name,), field.dataType
 
 
-def flattened(record: Column, schema: StructType) -> list[Column]:
-    """One column for each leaf of a struct."""
-    return [
-        reduce(lambda parent, name: parent[name], path, record).alias(SEPARATOR.join(path))
-        for path, _ in leaves(schema)
-    ]
+def flattened(record: Column, schema: StructType, taken: Sequence[str] = ()) -> list[Column]:
+    """One column for each leaf of a struct. A name that is ``taken`` gains trailing separators."""
+    names, columns = {name.lower() for name in taken}, []
+    for path, _ in leaves(schema):
+        name = SEPARATOR.join(path)
+        while name.lower() in names:
+            name += SEPARATOR
+        names.add(name.lower())
+        columns.append(reduce(lambda parent, field: parent[field], path, record).alias(name))
+    return columns
+
+
+def infer_schema(rows: DataFrame, text: str) -> DataType:
+    """The one type that covers all JSON values in the column ``text``, found by an aggregate."""
+    found = rows.agg(F.schema_of_variant_agg(F.try_parse_json(text))).first()[0]
+    return DataType.fromDDL(found.replace("OBJECT<", "STRUCT<"))
+
+
+def widened(declared: DataType | None, found: DataType | None) -> DataType:
+    """The ``declared`` type, with the fields that only ``found`` has added after its own.
+
+    A field that changes its type, or never has content, is read as text. Of names that differ only
+    in case, which Spark cannot tell apart, the first is kept.
+    """
+    kind = found if declared is None else declared
+    if type(kind) is not type(found):
+        return kind
+    if isinstance(kind, ArrayType):
+        return ArrayType(widened(declared and declared.elementType, found.elementType))
+    if isinstance(kind, StructType) and kind.fields:
+        known, seen = ({f.name: f.dataType for f in struct or ()} for struct in (declared, found))
+        names: dict[str, str] = {}
+        for name in known | seen:
+            names.setdefault(name.lower(), name)
+        fields = (StructField(n, widened(known.get(n), seen.get(n))) for n in names.values())
+        return StructType(list(fields))
+    if isinstance(kind, DecimalType):
+        return DoubleType()
+    return StringType() if isinstance(kind, (StructType, VariantType, NullType)) else kind
 
 
 def field_tally(document: Column, record_list: str) -> Column:

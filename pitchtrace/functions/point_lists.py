@@ -17,21 +17,28 @@ from pyspark.sql.types import StructType
 # Lists of equal length are stacked until their distances fill about a megabyte, to stay in cache.
 _STACK_CELLS = 1 << 17
 
-_PAIR_SUMMARY = StructType().add("pairs", "long").add("total", "double").add("longest", "double")
+_PAIR_SUMMARY = (
+    StructType().add("pairs", "long").add("total_distance", "double").add("longest", "double")
+)
 
 
 @F.arrow_udf(_PAIR_SUMMARY)
 def pair_summary(lists: pa.Array) -> pa.Array:
-    """``struct<pairs, total, longest>`` of the distances between points with different labels.
+    """``struct<pairs, total_distance, longest>`` over the points with a different ``label``.
 
-    A point stands for ``copies`` rows. Two points only pair if their ``side`` adds up to zero.
+    Points from tiles have two more fields. Such a point stands for ``copies`` rows, and two of
+    them only pair if their ``side`` adds up to zero.
     """
-    label, x, y, copies, side = _fields(lists, "label", "x", "y", "copies", "side")
+    label, x, y = _fields(lists, "label", "x", "y")
+    tiled = lists.type.value_type.get_field_index("side") >= 0
+    copies, side = _fields(lists, "copies", "side") if tiled else (None, None)
     pairs = np.zeros(len(lists), np.int64)
     total, longest = np.zeros(len(lists)), np.zeros(len(lists))
     for rows, members in _stacks(lists, lambda size: size * size // 2 + 1):
         a, b = (members[:, half] for half in np.triu_indices(members.shape[1], 1))
-        weight = copies[a] * copies[b] * ((label[a] != label[b]) & (side[a] == -side[b]))
+        weight = label[a] != label[b]
+        if tiled:
+            weight = copies[a] * copies[b] * (weight & (side[a] == -side[b]))
         distance = _length(x[a] - x[b], y[a] - y[b])
         pairs[rows] = weight.sum(axis=1)
         total[rows] = (weight * distance).sum(axis=1)
@@ -100,13 +107,10 @@ def hull_area(points: Column) -> Column:
 
     def measure(lists: pa.Array) -> pa.Array:
         x, y = _fields(lists, "x", "y")
-        owner = np.repeat(np.arange(len(lists)), lists.value_lengths())
-        distinct = np.ones(len(x), bool)
-        distinct[1:] = (np.diff(owner) != 0) | (np.diff(x) != 0) | (np.diff(y) != 0)
-        area = np.zeros(len(lists))
+        owner, area = _owners(lists), np.zeros(len(lists))
         # The area under the upper outline, less the area under the lower one.
         for height in (y, -y):
-            outline = _upper_outlines(np.flatnonzero(distinct), owner, x, height)
+            outline = _upper_outlines(owner, x, height)
             a, b = outline[:-1], outline[1:]
             strips = (x[b] - x[a]) * (height[a] + height[b]) / 2 * (owner[a] == owner[b])
             area += np.bincount(owner[a], strips, len(lists))
@@ -115,8 +119,23 @@ def hull_area(points: Column) -> Column:
     return F.arrow_udf(measure, "double")(F.sort_array(points))
 
 
-def _upper_outlines(kept: np.ndarray, owner: np.ndarray, x: np.ndarray, y: np.ndarray):
-    """Drop points that are not above the line between their neighbours, until none is left."""
+def hull_corners(points: Column) -> Column:
+    """Those of a list of ``struct<x, y>`` that are corners of its convex hull."""
+
+    def pick(lists: pa.Array) -> pa.Array:
+        (x, y), owner = _fields(lists, "x", "y"), _owners(lists)
+        corners = np.union1d(_upper_outlines(owner, x, y), _upper_outlines(owner, x, -y))
+        offsets = np.searchsorted(owner[corners], np.arange(len(lists) + 1))
+        return pa.ListArray.from_arrays(offsets, lists.flatten().take(corners))
+
+    return F.arrow_udf(pick, "array<struct<x:double,y:double>>")(F.sort_array(points))
+
+
+def _upper_outlines(owner: np.ndarray, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Drop sorted points that are not above the line between their neighbours, until none is."""
+    distinct = np.ones(len(x), bool)
+    distinct[1:] = (np.diff(owner) != 0) | (np.diff(x) != 0) | (np.diff(y) != 0)
+    kept = np.flatnonzero(distinct)
     while True:
         a, b, c = kept[:-2], kept[1:-1], kept[2:]
         turn = (x[b] - x[a]) * (y[c] - y[a]) - (y[b] - y[a]) * (x[c] - x[a])
@@ -140,6 +159,11 @@ def _stacks(
             yield rows, starts[rows, None] + np.arange(size)
 
 
+def _owners(lists: pa.Array) -> np.ndarray:
+    """For each point, the row number of its list."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths())
+
+
 def _fields(lists: pa.Array, *names: str) -> list[np.ndarray]:
     points = lists.flatten()
     return [points.field(name).to_numpy() for name in names]

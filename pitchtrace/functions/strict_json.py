@@ -8,10 +8,7 @@ variants, whose type can be checked.
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
@@ -27,23 +24,21 @@ def with_record(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
 
     Absent fields are null and unknown fields are ignored.
     """
-    envelope = (
-        StructType()
-        .add("items", ArrayType(_strings_as_variants(schema)))
-        .add("closed", "boolean")
-        .add("damaged", "string")
-    )
-
-    def unwrap(parsed: Column) -> Column:
-        item = F.get(parsed["items"], 0)
-        whole = parsed["closed"] & parsed["damaged"].isNull() & (F.size(parsed["items"]) == 1)
-        return F.when(reduce(operator.and_, _string_checks(item, schema), whole), item.cast(schema))
-
+    items = ArrayType(_strings_as_variants(schema))
+    envelope = f"items {items.simpleString()}, closed boolean, damaged string"
     wrapped = F.concat(F.lit('{"items":['), F.col(text), F.lit('],"closed":true}'))
-    record = F.transform(F.array(F.from_json(wrapped, envelope, _OPTIONS)), unwrap)
+
+    item = "get(parsed.items, 0)"
+    whole = ["parsed.closed", "parsed.damaged IS NULL", "size(parsed.items) = 1"]
+    well_typed = " AND ".join([*whole, *_string_checks(item, schema)])
+    record = f"IF({well_typed}, CAST({item} AS {schema.simpleString()}), NULL)"
     # Behind a generator the text is parsed once. As a plain column, the optimiser would copy the
     # parser into every filter on the record.
-    return rows.withColumn("record", F.explode(record))
+    return (
+        rows.withColumn("envelope", F.from_json(wrapped, envelope, _OPTIONS))
+        .withColumn("record", F.expr(f"explode(transform(array(envelope), parsed -> {record}))"))
+        .drop("envelope")
+    )
 
 
 def _strings_as_variants(kind: DataType) -> DataType:
@@ -54,14 +49,15 @@ def _strings_as_variants(kind: DataType) -> DataType:
     return VariantType() if isinstance(kind, StringType) else kind
 
 
-def _string_checks(value: Column, kind: DataType) -> list[Column]:
-    """Conditions that hold if every string of the schema is a JSON string or null."""
+def _string_checks(value: str, kind: DataType) -> list[str]:
+    """SQL conditions that hold if every string in ``value`` is a JSON string or null."""
     if _strings_as_variants(kind) == kind:
         return []
     if isinstance(kind, StructType):
-        return [check for f in kind for check in _string_checks(value[f.name], f.dataType)]
+        return [check for f in kind for check in _string_checks(f"{value}.`{f.name}`", f.dataType)]
     if isinstance(kind, ArrayType):
-        sound = F.forall(value, lambda v: reduce(operator.and_, _string_checks(v, kind.elementType)))
+        each = " AND ".join(_string_checks("element", kind.elementType))
+        sound = f"forall({value}, element -> {each})"
     else:
-        sound = F.schema_of_variant(value).isin("STRING", "VOID")
-    return [value.isNull() | sound]
+        sound = f"schema_of_variant({value}) IN ('STRING', 'VOID')"
+    return [f"({value} IS NULL OR {sound})"]

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SEED = 7
@@ -19,3 +20,16 @@ def feature_vector(features: Sequence[str | Column]) -> Column:
 def weighted_sum(features: Sequence[str], weights: Iterable[float]) -> Column:
     """A linear model as a plain expression, which is far cheaper per row than ``transform``."""
     return sum(F.col(name) * float(weight) for name, weight in zip(features, weights, strict=True))
+
+
+def least_squares(rows: DataFrame, features: Sequence[str], label: str) -> list[float]:
+    """The weights of the best linear fit through the origin; zeros if there are no rows.
+
+    One aggregate gives the normal equations, which are as small as the features are few.
+    """
+    sums = [
+        F.array(*(F.sum(F.col(a).cast("double") * F.col(b)) for b in (*features, label)))
+        for a in features
+    ]
+    equations = np.nan_to_num(np.array(rows.agg(F.array(*sums)).first()[0], float))
+    return np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-9)[0].tolist()

@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.functions.geometry import length
-from pitchtrace.models.features import feature_vector, weighted_sum
+from pitchtrace.models.features import least_squares, weighted_sum
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import frame_periods
 from pitchtrace.tracking.movement import MAX_RUNNING_KMH
-from pitchtrace.tracking.positions import person_positions
+from pitchtrace.tracking.positions import known_people, series_positions
 from pitchtrace.units import FPS, FRAME_KEY, KMH_PER_METRE_STEP, OBJECT_KEY
 from pitchtrace.workspace import stage
 
@@ -31,7 +30,7 @@ def forecast_player_position(spark: SparkSession, folder: str) -> DataFrame:
     their recent velocities, the same along both axes. ``actual_x`` and ``actual_y`` are what came.
     """
     cases = stage(_cases(Store(spark, folder)), "forecast-cases")
-    weights = _fit(cases.where((F.col("period") == 1) & (F.col("later.period") == 1)))
+    weights = _fit(cases.where((F.col("period") == 1) & (F.col("later_period") == 1)))
     return cases.where(F.col("period") == 2).select(
         *OBJECT_KEY,
         "frame",
@@ -52,32 +51,33 @@ def _cases(store: Store) -> DataFrame:
         "seen_before": timeline.value_at("frame", -HORIZON_FRAMES).isNotNull(),
     }
     for back in _LOOK_BACKS:
-        dx, dy, frames = (F.col(c) - F.lag(c, back).over(timeline.window()) for c in (*_AXES, "frame"))
+        dx, dy, frames = (
+            F.col(name) - F.lag(name, back).over(timeline.window()) for name in (*_AXES, "frame")
+        )
         # A tracking jump says nothing about where the person is heading.
         usable = (frames <= HORIZON_FRAMES) & (length(dx, dy) <= frames * _MAX_METRES_PER_FRAME)
         for axis, move in zip(_AXES, (dx, dy)):
             columns[f"velocity_{axis}_{back}"] = F.when(usable, move / frames)
 
-    positions = (
-        person_positions(store.detections)
-        .join(frame_periods(store.timeframe), list(FRAME_KEY), "left")
-        .withColumn("place", F.struct(*_AXES, "period"))
-    )
-    cases = timeline.trim(timeline.cut(positions).withColumns(columns)).where("seen_before")
+    positions = series_positions(known_people(store.detections), timeline)
+    blocks = positions.withColumn("place", F.struct(*_AXES)).withColumns(columns)
+    periods = frame_periods(store.timeframe)
+    later_periods = periods.select("match_id", F.col("frame") - HORIZON_FRAMES, "period")
+    periods = periods.join(later_periods.toDF(*FRAME_KEY, "later_period"), list(FRAME_KEY), "left")
+    cases = timeline.trim(blocks).where("seen_before").join(periods, list(FRAME_KEY))
     # An unusable velocity is replaced by the longest usable one.
     filled = (
         F.coalesce(name, *reversed(_velocities(axis)), F.lit(0.0)).cast("float").alias(name)
         for axis in _AXES
         for name in _velocities(axis)
     )
-    return cases.select(*OBJECT_KEY, "frame", "period", *_AXES, "later", *filled)
+    return cases.select(*OBJECT_KEY, "frame", "period", "later_period", *_AXES, "later", *filled)
 
 
 def _fit(cases: DataFrame) -> list[float]:
     moves = {axis: F.col("later")[axis] - F.col(axis) for axis in _AXES}
     plausible = cases.where(length(*moves.values()) <= HORIZON_FRAMES * _MAX_METRES_PER_FRAME)
-    if plausible.isEmpty():
-        return [0.0] * len(_LOOK_BACKS)
-    per_axis = (F.struct(feature_vector(_velocities(a)), moves[a].alias("label")) for a in _AXES)
-    regression = LinearRegression(fitIntercept=False, solver="normal", regParam=1e-4)
-    return regression.fit(plausible.select(F.inline(F.array(*per_axis)))).coefficients.tolist()
+    features = [f"velocity_{back}" for back in _LOOK_BACKS]
+    values = (column for axis in _AXES for column in (*_velocities(axis), moves[axis]))
+    per_axis = plausible.select(F.stack(F.lit(len(_AXES)), *values).alias(*features, "move"))
+    return least_squares(per_axis, features, "move")

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitchtrace.operators.joins import attach
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.frames import window_id
-from pitchtrace.tracking.lineups import attacking_positions
-from pitchtrace.tracking.stints import stints
-from pitchtrace.units import FIVE_MINUTES, FPS, MINUTE, OBJECT_KEY
+from pitchtrace.tracking.frames import frame_periods, window_id
+from pitchtrace.tracking.lineups import GOALKEEPER, turned
+from pitchtrace.tracking.positions import frame_positions, known_people
+from pitchtrace.tracking.stints import STINT_KEY, stints
+from pitchtrace.units import FIVE_MINUTES, FPS, FRAME_KEY, MINUTE
+from pitchtrace.workspace import stage
 
 OUTFIELDERS = 10
 
@@ -38,9 +41,16 @@ MIN_FRAMES = 2 * FPS
 CHANGE_FRAMES = 2 * MINUTE
 
 _WINDOW_KEY = ["match_id", "team_id", "period", "window_id"]
-_VERDICT = (
-    "match_id string, team_id bigint, first_frame bigint, last_frame bigint,"
-    " frames bigint, formation string, misfit double"
+_VERDICT = pa.schema(
+    {
+        "match_id": pa.string(),
+        "team_id": pa.int64(),
+        "first_frame": pa.int64(),
+        "last_frame": pa.int64(),
+        "frames": pa.int64(),
+        "formation": pa.string(),
+        "misfit": pa.float64(),
+    }
 )
 
 
@@ -53,12 +63,15 @@ def detect_formations(spark: SparkSession, folder: str, frames: int = FIVE_MINUT
     ``misfit`` is the players' typical distance from the ideal shape, in units of the team's extent.
     """
     store = Store(spark, folder)
-    outfield = stints(store).where(~F.col("role").eqNullSafe("Goalkeeper")).drop("team_id", "role")
+    outfield = stints(store).where(~F.col("role").eqNullSafe(GOALKEEPER)).drop("role")
+    timed = frame_positions(known_people(store.detections)).join(
+        frame_periods(store.timeframe), list(FRAME_KEY)
+    )
     verdicts = (
-        attach(attacking_positions(store), outfield, [*OBJECT_KEY, "period"])
+        turned(attach(timed, stage(outfield, "outfielders"), STINT_KEY), F.col("direction"))
         .withColumn("window_id", window_id(frames))
         .groupBy(*_WINDOW_KEY)
-        .applyInPandas(_judge_window, _VERDICT)
+        .applyInArrow(_judge_window, from_arrow_schema(_VERDICT))
     )
 
     order = Window.partitionBy("match_id", "team_id").orderBy("first_frame")
@@ -86,44 +99,51 @@ def detect_formations(spark: SparkSession, folder: str, frames: int = FIVE_MINUT
     return spells.withColumn("previous_formation", before)
 
 
-def _judge_window(rows: pd.DataFrame) -> pd.DataFrame:
+def _judge_window(rows: pa.Table) -> pa.Table:
     """One team's formation in one window, which holds a row per frame and listed player at most."""
-    middle = rows["frame"].median()
+    frame, who, on, off = (
+        rows[name].to_numpy() for name in ("frame", "trackable_object", "on_frame", "off_frame")
+    )
     # Of a player and their substitute, only the one who was on in the middle of the window counts.
-    present = rows[~(rows["on_frame"] > middle) & ~(rows["off_frame"] <= middle)]
-    counts = present.groupby("trackable_object").size()
-    players = counts[counts >= MIN_FRAMES].nlargest(OUTFIELDERS).index
+    middle = np.median(frame)
+    present, counts = np.unique(who[(on <= middle) & (middle < off)], return_counts=True)
+    most_seen = np.argsort(-counts, kind="stable")[:OUTFIELDERS]
+    players = present[most_seen[counts[most_seen] >= MIN_FRAMES]]
     if len(players) < MIN_PLAYERS:
-        return pd.DataFrame()
-    slots = _standardised(_slots(present[present["trackable_object"].isin(players)]))
+        return _VERDICT.empty_table()
+
+    used, places = np.isin(who, players), np.column_stack([rows["x"], rows["y"]])
+    slots = _standardised(_slots(frame[used], who[used], places[used]))
     ideals = np.array([_standardised(ideal_shape(formation)) for formation in FORMATIONS])
     costs = _cheapest_assignments(np.square(slots[:, None, None] - ideals).sum(axis=3))
-    return rows.iloc[:1][["match_id", "team_id"]].assign(
-        first_frame=rows["frame"].min(),
-        last_frame=rows["frame"].max(),
-        frames=rows["frame"].nunique(),
-        formation=list(FORMATIONS)[costs.argmin()],
-        misfit=np.sqrt(costs.min() / len(slots)),
-    )
+    verdict = rows.slice(0, 1).to_pylist()[0] | {
+        "first_frame": frame.min(),
+        "last_frame": frame.max(),
+        "frames": len(np.unique(frame)),
+        "formation": list(FORMATIONS)[costs.argmin()],
+        "misfit": np.sqrt(costs.min() / len(slots)),
+    }
+    return pa.Table.from_pylist([verdict], _VERDICT)
 
 
-def _slots(rows: pd.DataFrame) -> np.ndarray:
+def _slots(frames: np.ndarray, objects: np.ndarray, places: np.ndarray) -> np.ndarray:
     """Each player's place in the team, by least squares on ``position = slot + shift of frame``.
 
     Plain means would mislead: the camera shows defenders when play is deep and forwards when not.
     """
-    frame, player = (pd.factorize(rows[name])[0] for name in ("frame", "trackable_object"))
+    frame, player = (np.unique(ids, return_inverse=True)[1] for ids in (frames, objects))
     seen = np.zeros((frame.max() + 1, player.max() + 1))
-    seen[frame, player] = 1
-    together = np.diag(seen.sum(axis=0)) - seen.T @ (seen / seen.sum(axis=1, keepdims=True))
-    places = rows[["x", "y"]]
-    offsets = (places - places.groupby(frame).transform("mean")).groupby(player).sum()
-    return np.linalg.lstsq(together, offsets.to_numpy(), rcond=1e-9)[0]
+    grid = np.zeros((*seen.shape, 2))
+    seen[frame, player], grid[frame, player] = 1, places
+    shares = seen / seen.sum(axis=1, keepdims=True)
+    together = np.diag(seen.sum(axis=0)) - seen.T @ shares
+    offsets = grid.sum(axis=0) - shares.T @ grid.sum(axis=1)
+    return np.linalg.lstsq(together, offsets, rcond=1e-9)[0]
 
 
 def ideal_shape(formation: str) -> np.ndarray:
     """The ten places of a formation."""
-    return np.unique([(x, y * side) for x, y in FORMATIONS[formation] for side in (-1, 1)], axis=0)
+    return np.array([(x, across) for x, y in FORMATIONS[formation] for across in sorted({-y, y})])
 
 
 def _standardised(points: np.ndarray) -> np.ndarray:
@@ -135,9 +155,11 @@ def _cheapest_assignments(costs: np.ndarray) -> np.ndarray:
 
     Players are seated one by one, keeping the best total for every set of places taken.
     """
-    taken = np.arange(1 << OUTFIELDERS)[:, None]
-    place = 1 << np.arange(OUTFIELDERS)
-    best = np.where(taken.T == 0, 0.0, np.inf).repeat(costs.shape[1], axis=0)
-    for seats in costs:
-        best = np.where(taken & place, best[:, taken ^ place] + seats[:, None], np.inf).min(axis=2)
-    return best.min(axis=1)
+    sets, place = np.arange(1 << OUTFIELDERS), 1 << np.arange(OUTFIELDERS)
+    sizes = np.count_nonzero(sets[:, None] & place, axis=1)
+    best = np.tile(np.where(sets == 0, 0.0, np.inf), (costs.shape[1], 1))
+    for seated, seats in enumerate(costs, start=1):
+        taken = sets[sizes == seated]
+        # Flipping a free place gives a larger set, which still costs infinity.
+        best[:, taken] = (best[:, taken[:, None] ^ place] + seats[:, None]).min(axis=2)
+    return best[:, sizes == len(costs)].min(axis=1)

@@ -1,36 +1,30 @@
-"""Players whom the camera missed, or whom the tracker saw but did not recognise."""
+"""Where the players are whom the camera does not show."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.functions.geometry import length
-from pitchtrace.operators.joins import attach
-from pitchtrace.operators.ranking import lowest, top
+from pitchtrace.functions.gap_filling import REACH_FRAMES, complete_team
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import frame_periods
-from pitchtrace.tracking.lineups import object_directions, object_teams, turned
-from pitchtrace.tracking.positions import people, person_positions
-from pitchtrace.tracking.stints import on_pitch, stints
-from pitchtrace.units import FPS, FRAME_KEY, MINUTE, OBJECT_KEY, TRACK_KEY
-from pitchtrace.workspace import stage
+from pitchtrace.tracking.positions import frame_positions, known_people
+from pitchtrace.tracking.stints import STINT_KEY, stints
+from pitchtrace.units import FRAME_KEY, OBJECT_KEY, PERIOD_KEY
+from pitchtrace.workspace import stage_all
 
 # When the middle of the picture moves by a metre, players move this far with it.
 FOLLOWS_PLAY = {"x": 0.75, "y": 0.4}
-SHIFT_SMOOTHING_FRAMES = FPS
-# A player's detour from their slot fades to 1/e in this many frames, and is forgotten after that.
-DETOUR_FRAMES = 10 * FPS
-MEMORY_FRAMES = MINUTE
 
-# A track can be a player if they are off screen and this near it for this share of its frames.
-MATCH_METRES = 8.0
-MATCH_SHARE = 0.8
-MIN_TRACK_FRAMES = 3
-
-_AXES = ("x", "y")
-_STINT_KEY = [*OBJECT_KEY, "period"]
+_BLOCK_KEY = (*PERIOD_KEY, "block")
+_FILLED = (
+    "match_id string, block bigint, frame bigint, trackable_object bigint, team_id bigint,"
+    " x double, y double, observed boolean"
+)
 
 
 def estimate_off_camera_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,160 +35,78 @@ def estimate_off_camera_positions(spark: SparkSession, folder: str) -> DataFrame
 def full_positions(store: Store) -> DataFrame:
     """``x`` and ``y`` per player and frame in play: as recorded if ``observed``, else estimated.
 
-    An estimate has three parts: the player's usual *slot* in the team; the team's *shift*, told by
-    the team-mates on screen; and the player's *detour* when last and next seen, fading with time.
+    Only the sightings are shuffled, into blocks of frames. The estimates, which outnumber them,
+    are made afterwards; see ``pitchtrace.functions.gap_filling``.
     """
-    directions = object_directions(store.players, store.matches).drop("team_id")
-    # Any direction will do where the real one is unknown, as long as it changes at half-time.
-    assumed = F.when(F.col("period") == 2, -1).otherwise(1)
-    cast = stints(store).join(directions, _STINT_KEY, "left").drop("role")
-    cast = stage(cast.withColumn("direction", F.coalesce("direction", assumed)), "stints")
-
-    periods = frame_periods(store.timeframe)
-    timed = person_positions(store.detections).join(periods, list(FRAME_KEY))
-    seen = turned(attach(_with_picture_centre(timed), cast, _STINT_KEY), F.col("direction"))
-    seen = stage(seen.drop("on_frame", "off_frame"), "seen")
-
-    cast = stage(_with_slots(cast, seen), "slots")
-    roll = (
-        attach(periods, cast, ["match_id", "period"])
-        .join(seen.select(*OBJECT_KEY, "frame", *_AXES), [*OBJECT_KEY, "frame"], "left")
-        .withColumn("observed", F.col("x").isNotNull())
-        .where(F.col("observed") | on_pitch(F.col("frame")))
-    )
-    shifts = _team_shifts(seen, cast, periods)
-    estimated = _with_detours(roll.join(shifts, [*FRAME_KEY, "team_id"]))
-    return turned(estimated, F.col("direction")).select(
-        *FRAME_KEY, "trackable_object", "team_id", *_AXES, "observed"
+    centre = {f"centre_{a}": F.avg(a).over(Window.partitionBy(*FRAME_KEY)) for a in FOLLOWS_PLAY}
+    seen = frame_positions(known_people(store.detections)).withColumns(centre)
+    pictures, cast = stage_all(
+        pictures=frame_periods(store.timeframe).join(seen, list(FRAME_KEY), "left"),
+        stints=stints(store),
     )
 
+    timeline = Timeline(PERIOD_KEY, behind=REACH_FRAMES, ahead=REACH_FRAMES)
+    blocks = timeline.cut(pictures).select(*_BLOCK_KEY, "frame", "trackable_object", "x", "y")
+    # Fresh column ids keep the two sides of the cogroup apart.
+    occupied = blocks.select(*(F.col(name).alias(name) for name in _BLOCK_KEY)).distinct()
+    casts = occupied.join(_with_slots(cast, pictures), list(PERIOD_KEY))
+    grouped = blocks.groupBy(*_BLOCK_KEY).cogroup(casts.groupBy(*_BLOCK_KEY))
+    return timeline.trim(grouped.applyInArrow(_fill_block, _FILLED)).drop("block")
 
-def identify_anonymous_tracks(spark: SparkSession, folder: str) -> DataFrame:
-    """Name the player behind each track that has unrecognised rows, where that can be done.
 
-    ``evidence`` is ``same_track`` if the tracker recognised a player elsewhere on the track, and
-    ``position`` if the track runs where a player who is missing from the picture should be, on
-    average ``mean_distance`` away. Spectators, referees and doubtful tracks keep a null object.
-    """
-    store = Store(spark, folder)
-    rows, who = people(store.detections), F.col("trackable_object")
-    sightings = rows.groupBy(*TRACK_KEY, who).agg(
-        F.min("frame").alias("first_frame"),
-        F.max("frame").alias("last_frame"),
-        F.count_distinct("frame").alias("frames"),
-    )
-    sightings = stage(sightings, "track-identities")
-    anonymous, named = sightings.where(who.isNull()).drop(who), sightings.where(who.isNotNull())
+def _with_slots(cast: DataFrame, pictures: DataFrame) -> DataFrame:
+    """Give each stint its player's slot in the match, or their usual one if it never showed them.
 
-    by_track = (
-        top(named, TRACK_KEY, [F.desc("frames"), who], 1)
-        .join(object_teams(store.players), list(OBJECT_KEY), "semi")
-        .select(*TRACK_KEY, who, F.lit("same_track").alias("evidence"))
-    )
-    unnamed = anonymous.join(named, list(TRACK_KEY), "anti")
-    points = lowest(rows.where(who.isNull()), [*TRACK_KEY, "frame"], _AXES).join(
-        unnamed.where(F.col("frames") >= MIN_TRACK_FRAMES), list(TRACK_KEY)
+    A slot is where the player stands, on average, while the camera looks at the centre spot.
+    """
+    # Any direction will do where the real one is unknown, as long as it changes at half-time.
+    direction = F.coalesce("direction", F.when(F.col("period") == 2, -1).otherwise(1))
+    sums = pictures.groupBy(*STINT_KEY).agg(
+        F.count("*").alias("frames"),
+        *(F.sum(F.col(a) - pull * F.col(f"centre_{a}")).alias(a) for a, pull in FOLLOWS_PLAY.items()),
     )
-    by_position = _nearest_missing_players(points, full_positions(store))
-    verdicts = by_track.unionByName(
-        by_position.withColumn("evidence", F.lit("position")), allowMissingColumns=True
+    own = (
+        sums.join(cast, list(STINT_KEY))
+        .groupBy(*OBJECT_KEY)
+        .agg(*((F.sum(F.col(a) * direction) / F.sum("frames")).alias(a) for a in FOLLOWS_PLAY))
     )
-    return anonymous.join(verdicts, list(TRACK_KEY), "left")
-
-
-def _with_picture_centre(positions: DataFrame) -> DataFrame:
-    frame = Window.partitionBy(*FRAME_KEY)
-    return positions.withColumns({f"centre_{axis}": F.avg(axis).over(frame) for axis in _AXES})
-
-
-def _with_slots(cast: DataFrame, seen: DataFrame) -> DataFrame:
-    """Add each player's slot in the match, or their usual one if it never showed them."""
-    offsets = (
-        F.avg(F.col(axis) - follows * F.col(f"centre_{axis}") * F.col("direction")).alias(axis)
-        for axis, follows in FOLLOWS_PLAY.items()
-    )
-    own = seen.groupBy(*OBJECT_KEY).agg(F.struct(*offsets).alias("own"))
     usual = own.groupBy("trackable_object").agg(
-        F.struct(*(F.avg(f"own.{axis}").alias(axis) for axis in _AXES)).alias("usual")
+        *(F.avg(axis).alias(f"usual_{axis}") for axis in FOLLOWS_PLAY)
     )
-    slots = {f"slot_{a}": F.coalesce(f"own.{a}", f"usual.{a}", F.lit(0.0)) for a in _AXES}
-    joined = cast.join(own, list(OBJECT_KEY), "left").join(usual, "trackable_object", "left")
-    return joined.withColumns(slots).drop("own", "usual")
-
-
-def _team_shifts(seen: DataFrame, cast: DataFrame, periods: DataFrame) -> DataFrame:
-    """How far each team stands from its slots in every frame; held while nobody is on screen."""
-    measured = (
-        attach(seen, cast.select(*_STINT_KEY, "slot_x", "slot_y"), _STINT_KEY)
-        .groupBy(*FRAME_KEY, "team_id")
-        .agg(*(F.avg(F.col(axis) - F.col(f"slot_{axis}")).alias(axis) for axis in _AXES))
+    slots = (
+        (F.coalesce(axis, f"usual_{axis}", F.lit(0.0)) * direction).alias(f"slot_{axis}")
+        for axis in FOLLOWS_PLAY
     )
-    team_key = ["match_id", "period", "team_id"]
-    frames = attach(periods, cast.select(*team_key).distinct(), ["match_id", "period"])
-    timeline = Timeline(team_key, behind=MEMORY_FRAMES, ahead=SHIFT_SMOOTHING_FRAMES)
-
-    def shift(axis: str) -> Column:
-        means = (
-            timeline.mean_between(axis, -reach, SHIFT_SMOOTHING_FRAMES)
-            for reach in (SHIFT_SMOOTHING_FRAMES, MEMORY_FRAMES)
-        )
-        return F.coalesce(*means, F.lit(0.0)).alias(f"shift_{axis}")
-
-    blocks = timeline.cut(frames.join(measured, [*FRAME_KEY, "team_id"], "left"))
-    shifts = blocks.select(*FRAME_KEY, "team_id", "block", *map(shift, _AXES))
-    return timeline.trim(shifts).drop("block")
-
-
-def _with_detours(roll: DataFrame) -> DataFrame:
-    """Fill in the missing ``x`` and ``y`` from slot, shift and the detours on both sides."""
-    timeline = Timeline(_STINT_KEY, behind=MEMORY_FRAMES, ahead=MEMORY_FRAMES)
-    expected = {axis: F.col(f"slot_{axis}") + F.col(f"shift_{axis}") for axis in _AXES}
-    detour = F.struct("frame", *((F.col(axis) - expected[axis]).alias(axis) for axis in _AXES))
-    blocks = timeline.cut(roll.withColumn("detour", F.when(F.col("observed"), detour)))
-    orders = {"before": timeline.window(), "after": timeline.window().orderBy(F.desc("frame"))}
-    flanked = blocks.withColumns(
-        {side: F.last("detour", ignorenulls=True).over(order) for side, order in orders.items()}
+    return (
+        cast.join(own, list(OBJECT_KEY), "left")
+        .join(usual, "trackable_object", "left")
+        .select(*STINT_KEY, "team_id", "on_frame", "off_frame", *slots)
     )
 
-    def fade(side: str) -> Column:
-        frames = F.abs(F.col(f"{side}.frame") - F.col("frame"))
-        return F.when(frames <= MEMORY_FRAMES, F.exp(-frames / DETOUR_FRAMES)).otherwise(0.0)
 
-    def pull(axis: str, side: str, other: str) -> Column:
-        """One end's part in the mean of a mean-reverting walk that is pinned at both ends."""
-        near, far = F.col(f"{side}_fade"), F.col(f"{other}_fade")
-        weight = F.try_divide(near * (1 - far * far), 1 - near * near * far * far)
-        return F.coalesce(weight * F.col(f"{side}.{axis}"), F.lit(0.0))
+def _fill_block(key: tuple[pa.Scalar, ...], pictures: pa.Table, cast: pa.Table) -> pa.Table:
+    frames, at = np.unique(pictures["frame"].to_numpy(), return_inverse=True)
+    who = pc.index_in(pictures["trackable_object"], cast["trackable_object"].combine_chunks())
+    who = who.fill_null(-1).to_numpy()
+    places = np.full((len(frames), len(cast), 2), np.nan)
+    places[at[who >= 0], who[who >= 0]] = np.column_stack([pictures["x"], pictures["y"]])[who >= 0]
+    observed = ~np.isnan(places[:, :, 0])
+
+    teams, slots = cast["team_id"].to_numpy(), np.column_stack([cast["slot_x"], cast["slot_y"]])
+    for squad in teams == np.unique(teams)[:, None]:
+        places[:, squad] = complete_team(frames, places[:, squad], slots[squad])
 
-    faded = timeline.trim(flanked).withColumns({f"{side}_fade": fade(side) for side in orders})
-    return faded.withColumns(
+    on, off = cast["on_frame"].to_numpy(), cast["off_frame"].to_numpy()
+    row, player = np.nonzero(observed | ((on <= frames[:, None]) & (frames[:, None] < off)))
+    return pa.table(
         {
-            a: F.coalesce(a, expected[a] + pull(a, "before", "after") + pull(a, "after", "before"))
-            for a in _AXES
+            "match_id": pa.repeat(key[0], len(row)),
+            "block": pa.repeat(key[-1], len(row)),
+            "frame": frames[row],
+            "trackable_object": cast["trackable_object"].take(player),
+            "team_id": teams[player],
+            "x": places[row, player, 0],
+            "y": places[row, player, 1],
+            "observed": observed[row, player],
         }
     )
-
-
-def _nearest_missing_players(points: DataFrame, estimates: DataFrame) -> DataFrame:
-    """The off-screen player that each track stays nearest to, unless another track is nearer."""
-    missing = estimates.where(~F.col("observed")).select(
-        *FRAME_KEY, "trackable_object", F.struct(*_AXES).alias("estimate")
-    )
-    gap = length(F.col("x") - F.col("estimate.x"), F.col("y") - F.col("estimate.y"))
-    fits = (
-        points.join(missing, list(FRAME_KEY))
-        .where(gap <= MATCH_METRES)
-        .groupBy(*TRACK_KEY, "frames", "trackable_object")
-        .agg(F.count("*").alias("near_frames"), F.avg(gap).alias("mean_distance"))
-        .where(F.col("near_frames") >= MATCH_SHARE * F.col("frames"))
-    )
-    claims = lowest(fits, TRACK_KEY, ["mean_distance", "trackable_object"])
-    rivals = Window.partitionBy(*OBJECT_KEY, "frame").orderBy("mean_distance", "track_id")
-    return (
-        claims.join(points, list(TRACK_KEY))
-        .withColumn("wins", (F.row_number().over(rivals) == 1).cast("int"))
-        .groupBy(*TRACK_KEY, "trackable_object", "mean_distance")
-        .agg(F.avg("wins").alias("won_share"))
-        .where(F.col("won_share") >= MATCH_SHARE)
-        .drop("won_share")
-    )

@@ -12,8 +12,8 @@ from pitchtrace.operators.joins import attach
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import AWAY_GROUP, HOME_GROUP, frame_states
-from pitchtrace.tracking.lineups import object_sides
-from pitchtrace.tracking.positions import ball_positions, people, person_positions
+from pitchtrace.tracking.lineups import rosters
+from pitchtrace.tracking.positions import ball_positions, crowded_frames, people
 from pitchtrace.units import FPS, FRAME_KEY, OBJECT_KEY
 from pitchtrace.workspace import stage
 
@@ -57,17 +57,16 @@ def predict_possession_side(spark: SparkSession, folder: str) -> DataFrame:
 def _features(store: Store) -> DataFrame:
     """Per frame, how much nearer the ball home is than away: now, just before and just after."""
     balls = ball_positions(store.detections).select(*FRAME_KEY, F.struct("x", "y").alias("ball"))
-    usable = balls.join(people(store.detections).select(*FRAME_KEY).distinct(), list(FRAME_KEY))
-    players = attach(
-        person_positions(store.detections), object_sides(store.players, store.matches), OBJECT_KEY
-    )
+    rows, sides = people(store.detections), rosters(store).select(*OBJECT_KEY, "side")
+    players = attach(rows, sides, OBJECT_KEY, "left", no_larger_than=store.players)
     gap = length(F.col("x") - F.col("ball.x"), F.col("y") - F.col("ball.y"))
     home, away = (
         F.least(F.min(F.when(F.col("side") == side, gap)), F.lit(FAR_METRES)) for side in (1, -1)
     )
     touch = F.when(F.least(home, away) <= TOUCH_METRES, F.signum(away - home))
     frames = (
-        usable.join(players, list(FRAME_KEY), "left")
+        crowded_frames(rows)
+        .join(players, balls, "inner", spread_by="track_id")
         .groupBy(*FRAME_KEY)
         .agg(F.log((away + 1) / (home + 1)).alias("edge"), touch.alias("touch"))
     )

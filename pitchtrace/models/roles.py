@@ -11,11 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchtrace.models.features import SEED, feature_vector
-from pitchtrace.operators.joins import attach
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import frame_periods
-from pitchtrace.tracking.lineups import listed_objects, object_directions
-from pitchtrace.tracking.positions import person_positions
+from pitchtrace.tracking.lineups import attack_direction, listed_objects, rosters, team_positions
 from pitchtrace.units import FRAME_KEY, OBJECT_KEY
 from pitchtrace.workspace import side_by_side, stage
 
@@ -32,18 +30,21 @@ def predict_player_role(spark: SparkSession, folder: str) -> DataFrame:
     """
     examples = stage(_examples(Store(spark, folder)), "role-examples")
     labelled = examples.dropna(subset="role")
-    # One labelled match is a fold of its own, so that every other fold has something to learn from.
-    anchor = labelled.agg(F.min("match_id")).first()[0]
-    fold = F.when(F.col("match_id") == anchor, FOLDS).otherwise(
-        F.pmod(F.xxhash64("match_id"), F.lit(FOLDS))
-    )
+    fold = _fold(*labelled.agg(F.min("match_id"), F.max("match_id")).first())
     fits = [
         partial(_predict, labelled.where(fold != held_out), examples.where(fold == held_out))
-        for held_out in range(FOLDS + 1)
+        for held_out in range(FOLDS)
     ]
     return reduce(DataFrame.unionByName, side_by_side(spark, fits))
 
 
+def _fold(first_labelled: str | None, last_labelled: str | None) -> Column:
+    """A match's fold. Two labelled matches are kept apart, so that every fold has a teacher."""
+    match = F.col("match_id")
+    dealt = F.pmod(F.xxhash64(match), F.lit(FOLDS)) if first_labelled != last_labelled else 1
+    return F.when(match == first_labelled, 0).when(match == last_labelled, 1).otherwise(dealt)
+
+
 def _predict(training: DataFrame, unseen: DataFrame) -> DataFrame:
     predicted = F.lit(None).cast("string")
     if not training.isEmpty():
@@ -57,13 +58,12 @@ def _predict(training: DataFrame, unseen: DataFrame) -> DataFrame:
 
 def _examples(store: Store) -> DataFrame:
     """``role`` and ``features`` of each listed object that was seen for long enough."""
-    listed = listed_objects(store.players)
-    positions = attach(
-        person_positions(store.detections), listed.select(*OBJECT_KEY, "team_id"), OBJECT_KEY
-    ).join(frame_periods(store.timeframe), list(FRAME_KEY), "left")
-    directions = object_directions(store.players, store.matches).drop("team_id")
-    measures = _measures()
-    measured = attach(positions, directions, [*OBJECT_KEY, "period"], "left").withColumns(measures)
+    roster, measures = rosters(store).select(*OBJECT_KEY, "team_id", "directions"), _measures()
+    measured = (
+        team_positions(store, roster=roster)
+        .join(frame_periods(store.timeframe), list(FRAME_KEY), "left")
+        .withColumns(measures)
+    )
 
     mean = {name: F.avg(name) for name in measures}
     spread = [F.stddev_pop("depth"), F.stddev_pop("breadth")]
@@ -76,13 +76,13 @@ def _examples(store: Store) -> DataFrame:
             feature_vector([F.coalesce(feature, F.lit(0.0)) for feature in features]),
         )
         .where(F.col("positions") >= MIN_POSITIONS)
-        .join(listed.select(*OBJECT_KEY, "role"), list(OBJECT_KEY))
+        .join(listed_objects(store.players).select(*OBJECT_KEY, "role"), list(OBJECT_KEY))
     )
 
 
 def _measures() -> dict[str, Column]:
     """Where a player stands in one frame, on the pitch and among the team-mates on screen."""
-    x, y, direction = F.col("x"), F.col("y"), F.col("direction")
+    x, y, direction = F.col("x"), F.col("y"), attack_direction()
     team = Window.partitionBy(*FRAME_KEY, "team_id")
     depth = x * direction
     return {

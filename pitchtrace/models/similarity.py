@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from pitchtrace.functions.geometry import cell
 from pitchtrace.operators.neighbours import nearest_neighbours
 from pitchtrace.operators.ranking import top
-from pitchtrace.plans.possession import attacking_ball, spells
 from pitchtrace.plans.tactics import cell_visits
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.lineups import attacking_positions
+from pitchtrace.tracking.ball_play import spells
+from pitchtrace.tracking.lineups import attacking_ball, attacking_positions
 from pitchtrace.units import FPS
 from pitchtrace.workspace import stage
 

@@ -17,15 +17,18 @@ def attach(
     lookup: DataFrame,
     on: Sequence[str],
     how: str = "inner",
+    *,
     spread_by: str = "frame",
+    no_larger_than: DataFrame | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``facts`` to a narrow ``lookup``.
 
-    The lookup is counted first, so it should be cheap to compute. If it is small it is broadcast.
-    Otherwise each key's facts are salted by ``spread_by``. That also ends both sides in a plain
-    shuffle, which adaptive execution needs in order to split what is still skewed.
+    The lookup is counted first, or in its place a stored table that it is ``no_larger_than``. If
+    it is small it is broadcast. Otherwise each key's facts are salted by ``spread_by``. That also
+    ends both sides in a plain shuffle, in which adaptive execution can split what is still skewed.
     """
-    if lookup.count() <= BROADCAST_ROWS:
+    measured = lookup if no_larger_than is None else no_larger_than
+    if measured.count() <= BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), list(on), how)
     salted = facts.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     repeated = lookup.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchtrace.operators.ranking import top
+from pitchtrace.workspace import shuffle_width
 
 # In each order, an item is compared with about this many items on either side.
 SPAN = 512
@@ -40,9 +41,9 @@ def nearest_neighbours(items: DataFrame, count: int, orders: int | None = None)
     placed = items.select(
         "item", "family", "vector", F.posexplode(_signatures(items, orders)).alias("order", "sides")
     )
-    tasks = max(1, total * orders // ROWS_PER_TASK)
+    tasks = min(max(1, total * orders // ROWS_PER_TASK), shuffle_width(items.sparkSession))
     candidates = (
-        placed.repartitionByRange(min(tasks, _shuffle_width(items)), "order", "sides", _shuffled())
+        placed.repartitionByRange(tasks, "order", "sides", _shuffled())
         .sortWithinPartitions("order", "sides", _shuffled())
         .mapInPandas(partial(_sweep, count), "item bigint, neighbour bigint, distance double")
         .groupBy("item", "neighbour")
@@ -56,10 +57,6 @@ def _shuffled() -> Column:
     return F.xxhash64("item")
 
 
-def _shuffle_width(items: DataFrame) -> int:
-    return int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _signatures(items: DataFrame, orders: int) -> Column:
     """Per order, a number whose bits tell a vector's side of planes that part two of the items."""
     pivots = np.array([row.vector for row in items.orderBy(_shuffled()).take(_PIVOTS)])

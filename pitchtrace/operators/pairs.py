@@ -12,83 +12,97 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchtrace.functions.geometry import length
 from pitchtrace.functions.point_lists import pair_summary
-from pitchtrace.operators.crowds import Crowds, bundled, counted_copies, single_copies
+from pitchtrace.operators.hot_keys import HotKeys, bundled, counted_copies
 from pitchtrace.operators.joins import attach
-from pitchtrace.workspace import stage
+from pitchtrace.workspace import shuffle_width, stage
 
 TILE_POINTS = 400
 
 
-def pair_lists(points: DataFrame, keys: Sequence[str], crowds: Crowds) -> DataFrame:
-    """``keys`` and ``points``: one list per group, or several for a group in a crowded frame.
+def pair_totals(
+    points: DataFrame, keys: Sequence[str], crowds: HotKeys, *measures: Column
+) -> DataFrame:
+    """Per group with a pair: the number of ``pairs``, their ``total_distance`` and the ``longest``.
 
-    The points gain ``copies`` and ``side``; see ``pair_summary``. Each has side 0 in one list.
+    ``measures`` are further aggregates over the group's points.
     """
-    return crowds.route(
-        points, lambda rows: whole_lists(rows, keys), lambda rows: tiled_lists(rows, keys)
-    )
-
 
-def has_pair() -> Column:
-    """Whether a list holds two different labels, which means that its group has a pair."""
-    return F.array_min("points.label") < F.array_max("points.label")
+    def whole(rows: DataFrame) -> DataFrame:
+        packed = F.collect_list(F.struct("label", "x", "y")).alias("points")
+        return _summarised(rows.groupBy(*keys).agg(packed, *measures))
 
+    def tiled(rows: DataFrame) -> DataFrame:
+        parts = _summarised(tiled_lists(rows.select(*keys, "label", "x", "y"), keys))
+        totals = parts.groupBy(*keys).agg(
+            F.sum("pairs").alias("pairs"),
+            F.sum("total_distance").alias("total_distance"),
+            F.max("longest").alias("longest"),
+        )
+        return totals.join(rows.groupBy(*keys).agg(*measures), list(keys)) if measures else totals
 
-def pair_totals(points: DataFrame, keys: Sequence[str], crowds: Crowds) -> DataFrame:
-    """Per group with a pair: the number of ``pairs`` and their ``total_distance``."""
-    return (
-        pair_lists(points, keys, crowds)
-        .where(has_pair())
-        .select(*keys, pair_summary(F.col("points")).alias("summary"))
-        .groupBy(*keys)
-        .agg(F.sum("summary.pairs").alias("pairs"), F.sum("summary.total").alias("total_distance"))
-    )
+    return crowds.route(points, whole, tiled)
 
 
-def pair_rows(points: DataFrame, keys: Sequence[str], crowds: Crowds) -> DataFrame:
+def pair_rows(points: DataFrame, keys: Sequence[str], crowds: HotKeys) -> DataFrame:
     """One row per pair, with ``label_a`` below ``label_b``. Only for output that is the pairs."""
-    lists = crowds.route(
-        points,
-        lambda rows: whole_lists(rows, keys),
-        lambda rows: _tiles(bundled(counted_copies(rows)), keys),
-    )
     a, b = F.col("a"), F.col("b")
-    pairs = (
-        lists.withColumn("a", F.explode("points"))
-        .select(*keys, "a", F.explode("points").alias("b"))
-        .where((a["label"] < b["label"]) & (a["side"] == -b["side"]))
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), a["copies"] * b["copies"])))
-    )
-    return pairs.select(
+    pair = [
         *keys,
         a["label"].alias("label_a"),
         b["label"].alias("label_b"),
         length(a["x"] - b["x"], a["y"] - b["y"]).alias("distance"),
-    )
+    ]
+
+    def unpacked(lists: DataFrame) -> DataFrame:
+        firsts = lists.withColumn("a", F.explode("points"))
+        return firsts.withColumn("b", F.explode("points")).where(a["label"] < b["label"])
+
+    def tiled(rows: DataFrame) -> DataFrame:
+        return (
+            unpacked(_tiles(bundled(counted_copies(rows)), keys))
+            .where(a["side"] == -b["side"])
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), a["copies"] * b["copies"])))
+            .select(*pair)
+        )
+
+    return crowds.route(points, lambda rows: unpacked(whole_lists(rows, keys)).select(*pair), tiled)
 
 
 def whole_lists(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One list per group. Only for groups that are known to be small."""
-    return _packed(single_copies(points).withColumn("side", F.lit(0)), keys)
+    """One list of ``points`` per group. Only for groups that are known to be small."""
+    point = F.struct(*(name for name in points.columns if name not in keys))
+    return points.groupBy(*keys).agg(F.collect_list(point).alias("points"))
 
 
 def tiled_lists(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A list for each tile of a group and for every two of them, with equal points folded."""
+    """A list of ``points`` for each tile, or two tiles, of a group in which there can be a pair.
+
+    Equal points are folded. They gain ``copies`` and ``side``; see ``pair_summary``.
+    """
     return _tiles(counted_copies(points), keys)
 
 
+def _summarised(lists: DataFrame) -> DataFrame:
+    paired = lists.where(F.array_min("points.label") < F.array_max("points.label"))
+    others = [name for name in lists.columns if name != "points"]
+    return paired.withColumn("summary", pair_summary("points")).select(*others, "summary.*")
+
+
 def _tiles(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     points = stage(points, "crowded-points")
-    tile_counts = points.groupBy(*keys).agg(F.ceil(F.count("*") / TILE_POINTS).alias("tiles"))
-    own, other = F.pmod(F.xxhash64(*points.columns), "tiles"), F.col("other")
+    first, end, other = F.col("first_tile"), F.col("end_tile"), F.col("other")
+    own = first + F.pmod(F.xxhash64(*points.columns), end - first)
+    later = F.when(F.col("exclusive"), end).otherwise(first)
+    partners = F.concat(_range(F.lit(0), first), _range(later, F.col("tiles")))
+    layout = stage(_tile_layout(points, keys), "tile-layout")
     placed = (
-        attach(points, tile_counts, keys, spread_by="x")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        attach(points, layout, [*keys, "label"], spread_by="x")
+        .withColumn("other", F.explode(partners))
         .select(
             *(name for name in points.columns if name != "bundle"),
             F.signum(own - other).cast("int").alias("side"),
@@ -96,9 +110,33 @@ def _tiles(points: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.greatest(own, other).alias("high_tile"),
         )
     )
-    return _packed(placed, [*keys, "low_tile", "high_tile"]).drop("low_tile", "high_tile")
+    # The work grows with the square of the bytes, so the tasks must not be merged by size.
+    tile_pair = [*keys, "low_tile", "high_tile"]
+    dealt = placed.repartition(shuffle_width(points.sparkSession), *tile_pair)
+    return whole_lists(dealt, tile_pair).drop("low_tile", "high_tile")
 
 
-def _packed(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    point = F.struct(*(name for name in points.columns if name not in keys))
-    return points.groupBy(*keys).agg(F.collect_list(point).alias("points"))
+def _tile_layout(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each label, its tiles from ``first_tile`` up to ``end_tile``, of the group's ``tiles``.
+
+    Most labels share the first tiles. One that fills tiles by itself has them ``exclusive``, and
+    as it never pairs with itself, those tiles need not meet each other.
+    """
+    group, size = Window.partitionBy(*keys), F.col("count")
+    exclusive = size > TILE_POINTS
+    own_tiles = F.when(exclusive, F.ceil(size / TILE_POINTS)).otherwise(0)
+    shared_tiles = F.ceil(F.sum(F.when(exclusive, 0).otherwise(size)).over(group) / TILE_POINTS)
+    own_end = shared_tiles + F.sum(own_tiles).over(group.orderBy("label"))
+    labels = points.groupBy(*keys, "label").count()
+    return labels.select(
+        *keys,
+        "label",
+        exclusive.alias("exclusive"),
+        F.when(exclusive, own_end - own_tiles).otherwise(0).alias("first_tile"),
+        F.when(exclusive, own_end).otherwise(shared_tiles).alias("end_tile"),
+        (shared_tiles + F.sum(own_tiles).over(group)).alias("tiles"),
+    )
+
+
+def _range(start: Column, stop: Column) -> Column:
+    return F.when(start < stop, F.sequence(start, stop - 1)).otherwise(F.array())

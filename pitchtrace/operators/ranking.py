@@ -1,10 +1,10 @@
-"""Choosing rows within groups. Both operators cut groups down before the shuffle."""
+"""Choosing rows within groups. ``lowest`` and ``top`` cut groups down before the shuffle."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -32,5 +32,11 @@ def top(
     place: str = "place",
 ) -> DataFrame:
     """The first ``count`` rows per key in the given order, numbered from 1 in ``place``."""
-    numbered = rows.withColumn(place, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(place) <= count)
+    number = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn(place, number).where(F.col(place) <= count)
+
+
+def first_of_each(rows: DataFrame, column: str, order: WindowSpec) -> DataFrame:
+    """The first row for each value of ``column``, which must lead the window's ``order``."""
+    repeated = F.lag(column).over(order).eqNullSafe(F.col(column))
+    return rows.withColumn("repeated", repeated).where(~F.col("repeated")).drop("repeated")

@@ -47,11 +47,15 @@ class Timeline:
         blocks = F.sequence(self.block_at(-self.ahead), self.block_at(self.behind))
         return rows.withColumn("block", F.explode(blocks))
 
+    def whole(self, rows: DataFrame) -> DataFrame:
+        """In place of ``cut`` for series that are known to be short: one null ``block`` each."""
+        return rows.withColumn("block", F.lit(None).cast("bigint"))
+
     def trim(self, rows: DataFrame) -> DataFrame:
         """Drop the padding, so that each row is left once, in its own block."""
-        return rows.where(F.col("block") == self.block_at())
+        return rows.where(F.col("block").isNull() | (F.col("block") == self.block_at()))
 
-    def window(self, *tie_breakers: str) -> WindowSpec:
+    def window(self, *tie_breakers: str | Column) -> WindowSpec:
         return Window.partitionBy(*self.keys, "block").orderBy(self.axis, *tie_breakers)
 
     def up_to(self, offset: int) -> WindowSpec:
@@ -81,18 +85,21 @@ class Timeline:
         reached = F.last(self.axis).over(self.up_to(offset)) == F.col(self.axis) + offset
         return F.when(reached, F.last(value).over(self.up_to(offset)))
 
-    def cut_with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """``cut``, adding ``previous_<name>`` for the axis and ``columns``, across any gap.
+    def cut_with_lead_in(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """``cut``, also padding each block with the last row before it, across any gap.
 
-        ``columns`` also order the rows of one place. Each block is padded with the last row of
-        the nearest earlier block, which is found from one summary row per block.
+        That row is found from one summary row per block. It holds only the axis and ``columns``,
+        which also order the rows of one place.
         """
-        carried = (self.axis, *columns)
-        last_rows = self._per_block(rows, F.max(F.struct(*carried)).alias("last"))
+        last_rows = self._per_block(rows, F.max(F.struct(self.axis, *columns)).alias("last"))
         padding = self._hand_on(last_rows, F.col("last.*"))
-        padded = self.cut(rows).unionByName(padding, allowMissingColumns=True)
+        return self.cut(rows).unionByName(padding, allowMissingColumns=True)
+
+    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ``previous_<name>`` for the axis and ``columns``: the row before, across any gap."""
         order = self.window(*columns)
-        return padded.withColumns({f"previous_{c}": F.lag(c).over(order) for c in carried})
+        previous = {f"previous_{c}": F.lag(c).over(order) for c in (self.axis, *columns)}
+        return self.trim(self.cut_with_lead_in(rows, *columns).withColumns(previous)).drop("block")
 
     def with_earlier_max(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add ``name``: the largest ``value`` at any earlier place of the series, or null."""

@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 from pitchtrace.functions.geometry import cell, length, micrometres
 from pitchtrace.functions.smoothing import MEMORY_FRAMES, alpha_beta
 from pitchtrace.operators.graphs import roots
-from pitchtrace.operators.ranking import lowest
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.positions import PRECEDENCE, people, person_positions, recognised
+from pitchtrace.tracking.positions import known_people, people, recognised, series_positions
 from pitchtrace.units import FPS, OBJECT_KEY, TRACK_KEY
 from pitchtrace.workspace import stage
 
@@ -32,7 +31,7 @@ def fill_short_gaps(
 ) -> DataFrame:
     """Write people's positions, with straight lines drawn between those up to a second apart."""
     timeline = Timeline(OBJECT_KEY, behind=max_gap)
-    positions = timeline.cut(person_positions(Store(spark, folder).detections))
+    positions = series_positions(known_people(Store(spark, folder).detections), timeline)
     linked = timeline.trim(
         positions.withColumns(
             {f"from_{name}": F.lag(name).over(timeline.window()) for name in ("frame", "x", "y")}
@@ -55,8 +54,7 @@ def fill_short_gaps(
 
 def resample_per_second(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Write one mean position per recognised object and second of video, ball included."""
-    detections = recognised(Store(spark, folder).detections)
-    samples = lowest(detections, [*OBJECT_KEY, "frame"], [*PRECEDENCE, "z"], nullable=["z"])
+    samples = series_positions(recognised(Store(spark, folder).detections), Timeline(OBJECT_KEY))
     seconds = samples.groupBy(*OBJECT_KEY, cell("frame", FPS).alias("video_second")).agg(
         F.count("*").alias("samples"), *(F.avg(axis).alias(axis) for axis in ("x", "y", "z"))
     )
@@ -70,7 +68,7 @@ def filter_track_noise(spark: SparkSession, folder: str) -> DataFrame:
     values of an unbroken pass.
     """
     timeline = Timeline(OBJECT_KEY, behind=MEMORY_FRAMES)
-    blocks = timeline.cut(person_positions(Store(spark, folder).detections))
+    blocks = series_positions(known_people(Store(spark, folder).detections), timeline)
     smoothed = blocks.groupBy(*OBJECT_KEY, "block").applyInArrow(_smooth_block, _SMOOTHED)
     return timeline.trim(smoothed).drop("block")
 
@@ -148,4 +146,5 @@ def _mutual_links(tracks: DataFrame) -> DataFrame:
         return F.row_number().over(order) == 1
 
     mutual = is_nearest("node", to="parent") & is_nearest("parent", to="node")
-    return possible.withColumn("mutual", mutual).where("mutual").select("match_id", "node", "parent")
+    links = possible.withColumn("mutual", mutual).where("mutual")
+    return links.select("match_id", "node", "parent")

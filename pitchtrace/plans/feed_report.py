@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.operators.crowds import Crowds
 from pitchtrace.operators.peaks import earliest_peak
 from pitchtrace.plans.loading import LINE_QUARANTINE
 from pitchtrace.sources import feed
 from pitchtrace.sources.inbox import Inbox, TableInbox
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.movement import DISTANCE_TOLERANCE, path_windows
-from pitchtrace.tracking.positions import people, recognised
+from pitchtrace.tracking.positions import long_series, people, recognised
 from pitchtrace.tracking.spacing import SPREAD_TOLERANCE, window_spreads
 
 
@@ -28,10 +27,10 @@ def report_deliveries(inbox: Inbox, store: Store) -> DataFrame:
     Only recognised objects count. A match without steps or without pairs has nulls for them.
     """
     lines = inbox.lines()
-    written = store.write_all(
+    store.write_all(
         {"trackable_object": feed.detection_rows(lines), LINE_QUARANTINE: feed.unsound(lines)}
     )
-    detections = recognised(written["trackable_object"])
+    detections = recognised(store.detections)
     report = (
         feed.sound(lines)
         .select("match_id")
@@ -44,7 +43,7 @@ def report_deliveries(inbox: Inbox, store: Store) -> DataFrame:
 
 def _hardest_run(detections: DataFrame) -> DataFrame:
     rows = people(detections)
-    windows = path_windows(Crowds.find(rows).fold(rows)).where(F.col("distance").isNotNull())
+    windows = path_windows(rows, long_series(rows)).where(F.col("distance").isNotNull())
     windows = windows.select("match_id", "trackable_object", "block", "frame", "window_distance")
     peaks = earliest_peak(
         windows, ["match_id"], "window_distance", DISTANCE_TOLERANCE, across=["trackable_object"]

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import operator
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +18,6 @@ from pitchtrace.sources import metadata
 from pitchtrace.sources.inbox import Inbox, TableInbox, listed_files
 from pitchtrace.sources.store import Store
 
-_EXPECTED_SECTIONS = (
-    "stadium",
-    "home_team",
-    "away_team",
-    "home_team_coach",
-    "away_team_coach",
-    "competition_edition.competition",
-)
-
 
 def manifest_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Reconcile the manifest with the delivered files: each is ready, missing or unlisted."""
@@ -81,7 +73,8 @@ def file_statuses(inbox: Inbox) -> DataFrame:
 
 def document_findings(inbox: Inbox) -> DataFrame:
     """``match_id`` and ``finding``. A missing or unsound document has only that one finding."""
-    listed = listed_files(inbox.manifest, "metadata").join(inbox.raw_documents(), "file_name", "left")
+    expected = listed_files(inbox.manifest, "metadata")
+    listed = expected.join(inbox.raw_documents(), "file_name", "left")
     checked = metadata.check_documents(listed.withColumn("missing", F.col("content").isNull()))
     flaws = F.array(*(F.when(applies, name) for name, applies in _flaws().items()))
     findings = (
@@ -109,7 +102,7 @@ def _flaws() -> dict[str, Column]:
     player_ids = F.array_compact("record.players.id")
     team_ids = F.array("record.home_team.id", "record.away_team.id")
     strangers = F.array_except(F.array_compact("record.players.team_id"), team_ids)
-    absent = (F.col(f"record.{section}").isNull() for section in _EXPECTED_SECTIONS)
+    absent = (F.col(f"record.{path}").isNull() for path in chain(*metadata.SECTIONS.values()))
     return {
         "id_mismatch": metadata.own_match_id() != F.col("match_id"),
         "null_section": reduce(operator.or_, absent),

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.functions import clock
-from pitchtrace.operators.crowds import Crowds
 from pitchtrace.operators.joins import attach
 from pitchtrace.operators.peaks import all_peaks, block_contenders, earliest_peak
 from pitchtrace.operators.timeline import Timeline
@@ -27,7 +26,7 @@ from pitchtrace.tracking.movement import (
     step_timeline,
     step_windows,
 )
-from pitchtrace.tracking.positions import people
+from pitchtrace.tracking.positions import crowded_frames, long_series, people
 from pitchtrace.units import FIVE_MINUTES, FPS, FRAME_KEY, KMH_PER_METRE_STEP, MINUTE, OBJECT_KEY
 from pitchtrace.workspace import stage
 
@@ -44,10 +43,12 @@ def most_intense(detections: DataFrame, timeframe: DataFrame, seconds: int) -> D
     A window may start at any frame in which the person was seen, and all that tie are returned.
     """
     frames, rows = seconds * FPS, people(detections)
-    windows = path_windows(Crowds.find(rows).fold(rows), frames)
+    windows = path_windows(rows, long_series(rows), frames)
     peaks = all_peaks(windows, OBJECT_KEY, "window_distance", DISTANCE_TOLERANCE)
+    # The final sort samples its input first. Behind a shuffle, that does not repeat the windows.
     return (
-        peaks.join(_clocks_in_seconds(timeframe), list(FRAME_KEY), "left")
+        peaks.repartition(*FRAME_KEY)
+        .join(_clocks_in_seconds(timeframe), list(FRAME_KEY), "left")
         .select(
             *OBJECT_KEY,
             "frame",
@@ -63,25 +64,25 @@ def most_intense(detections: DataFrame, timeframe: DataFrame, seconds: int) -> D
 def player_positions_with_clock(spark: SparkSession, folder: str) -> DataFrame:
     """Give every detection of a person the match clock, cut to whole seconds, if it is known."""
     store = Store(spark, folder)
-    rows = people(store.detections)
-    timed = Crowds.find(rows).join(rows, _clocks_in_seconds(store.timeframe), "left")
+    rows, clocks = people(store.detections), _clocks_in_seconds(store.timeframe)
+    timed = crowded_frames(rows).join(rows, clocks, "left", spread_by="track_id")
     return timed.select(*FRAME_KEY, "track_id", "trackable_object", "x", "y", "timestamp")
 
 
 def step_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Give every detection of a person its distance from their previous one, across any gap."""
     rows = people(Store(spark, folder).detections)
-    crowds, timeline = Crowds.find(rows), Timeline(OBJECT_KEY)
-    moved = crowds.unfold(timeline.trim(path_distances(crowds.fold(rows), timeline)))
+    long, timeline = long_series(rows), Timeline(OBJECT_KEY)
+    moved = long.unfold(timeline.trim(path_distances(rows, timeline, long)))
     distance = F.when(F.col("repeat"), 0.0).otherwise(F.col("distance"))
     return moved.select(*OBJECT_KEY, "frame", "track_id", "x", "y", distance.alias("distance"))
 
 
 def rolling_distance(spark: SparkSession, folder: str, frames: int = FIVE_MINUTES) -> DataFrame:
-    """Give every detection of a person their path's length in the five minutes that start there."""
+    """Give every detection of a person their path's length in the five minutes from there on."""
     rows = people(Store(spark, folder).detections)
-    crowds = Crowds.find(rows)
-    windows = crowds.unfold(path_windows(crowds.fold(rows), frames))
+    long = long_series(rows)
+    windows = long.unfold(path_windows(rows, long, frames))
     return windows.select(*OBJECT_KEY, "frame", "x", "y", "window_distance")
 
 
@@ -91,7 +92,8 @@ def peak_demand_curve(
     """Give each person's greatest distance over 1, 2, 5 and 10 minutes, and where it starts."""
     timeline = step_timeline(ahead=max(minutes) * MINUTE)
     sums = {str(length): timeline.sum_between("distance", 0, length * MINUTE) for length in minutes}
-    windows = timeline.trim(padded_steps(Store(spark, folder).detections, timeline).withColumns(sums))
+    blocks = padded_steps(Store(spark, folder).detections, timeline)
+    windows = timeline.trim(blocks.withColumns(sums))
     contenders = block_contenders(windows, OBJECT_KEY, list(sums), DISTANCE_TOLERANCE).unpivot(
         [*OBJECT_KEY, "block", "frame"], list(sums), "minutes", "total"
     )

@@ -2,20 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.functions.geometry import micrometres
+from pitchtrace.functions import clock
+from pitchtrace.functions.geometry import cell, micrometres
 from pitchtrace.operators.runs import run_pieces
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.frames import frame_periods
-from pitchtrace.tracking.lineups import listed_objects, with_phase
-from pitchtrace.tracking.movement import SPEED_ZONES, padded_steps, speed_zone, step_timeline, steps
-from pitchtrace.units import FPS, FRAME_KEY, OBJECT_KEY
+from pitchtrace.tracking.frames import frame_periods, frame_states
+from pitchtrace.tracking.lineups import listed_objects, object_teams, with_phase
+from pitchtrace.tracking.movement import (
+    SPEED_ZONES,
+    high_speed_distance,
+    padded_steps,
+    speed_zone,
+    step_timeline,
+    steps,
+)
+from pitchtrace.units import FPS, FRAME_KEY, MINUTE, OBJECT_KEY
 from pitchtrace.workspace import stage
 
 SPRINT_MIN_STEPS = 10
+QUARTER_MINUTES = 15
 
 # An effort is a change of speed of this many m/s², measured over half a second, for 0.3 seconds.
 EFFORT_ACCELERATION = 3.0
@@ -65,10 +74,17 @@ def speed_zone_distance(spark: SparkSession, folder: str) -> DataFrame:
 def distance_by_possession(spark: SparkSession, folder: str) -> DataFrame:
     """Split each player's steps and distance by whether their team had the ball."""
     store = Store(spark, folder)
+    totals = (
+        steps(store.detections)
+        .join(frame_states(store.timeframe), list(FRAME_KEY), "left")
+        .groupBy(*OBJECT_KEY, "possession_group")
+        .agg(F.count("*").alias("steps"), F.sum("distance").alias("distance"))
+        .join(object_teams(store.players), list(OBJECT_KEY))
+    )
     return (
-        with_phase(steps(store.detections), store)
+        with_phase(totals, store.matches)
         .groupBy(*OBJECT_KEY, "phase", "team_id")
-        .agg(F.count("*").alias("steps"), F.sum("distance").alias("distance"))
+        .agg(F.sum("steps").alias("steps"), F.sum("distance").alias("distance"))
     )
 
 
@@ -82,8 +98,8 @@ def sprint_detection(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.max("last_frame").alias("last_frame"), *measures)
         .where(F.col("last_frame") - F.col("first_frame") + 1 >= SPRINT_MIN_STEPS)
     )
-    timeline = Timeline(OBJECT_KEY, axis="last_frame")
-    return timeline.trim(timeline.cut_with_previous(stage(sprints, "sprints"))).select(
+    linked = Timeline(OBJECT_KEY, axis="last_frame").with_previous(stage(sprints, "sprints"))
+    return linked.select(
         *OBJECT_KEY,
         "first_frame",
         "last_frame",
@@ -95,22 +111,58 @@ def sprint_detection(spark: SparkSession, folder: str) -> DataFrame:
 
 def acceleration_efforts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each person's hard accelerations and decelerations in a match."""
-    timeline = step_timeline(behind=EFFORT_SPAN_FRAMES)
+    timeline = step_timeline(behind=EFFORT_SPAN_FRAMES + EFFORT_MIN_FRAMES)
     gained = (F.col("distance") - timeline.value_at("distance", -EFFORT_SPAN_FRAMES)) * FPS
-    blocks = padded_steps(Store(spark, folder).detections, timeline).withColumn(
-        "acceleration", gained / (EFFORT_SPAN_FRAMES / FPS)
-    )
     hard = micrometres(F.abs("acceleration")) >= micrometres(F.lit(EFFORT_ACCELERATION))
-    effort = F.when(hard, F.signum("acceleration")).otherwise(0).cast("int")
-    measured = timeline.trim(blocks).dropna(subset="acceleration").withColumn("effort", effort)
-    runs = (
-        run_pieces(measured, [*OBJECT_KEY, "effort"], F.count("*").alias("frames"))
-        .groupBy(*OBJECT_KEY, "effort", "first_frame")
-        .agg(F.sum("frames").alias("frames"))
+    measured = (
+        padded_steps(Store(spark, folder).detections, timeline)
+        .withColumn("acceleration", gained / (EFFORT_SPAN_FRAMES / FPS))
+        .dropna(subset="acceleration")
+        .withColumn("effort", F.when(hard, F.signum("acceleration")))
+        .withColumns(
+            {
+                "streak": timeline.sum_between("effort", 1 - EFFORT_MIN_FRAMES, 0),
+                "longer_streak": timeline.sum_between("effort", -EFFORT_MIN_FRAMES, 0),
+            }
+        )
     )
-    lasting = F.col("frames") >= EFFORT_MIN_FRAMES
-    return runs.groupBy(*OBJECT_KEY).agg(
-        F.sum("frames").alias("measured_frames"),
-        F.count_if(lasting & (F.col("effort") > 0)).alias("accelerations"),
-        F.count_if(lasting & (F.col("effort") < 0)).alias("decelerations"),
+
+    def efforts(sign: int) -> Column:
+        """An effort is counted in the one frame in which it has just become long enough."""
+        long_enough = F.col("streak") * sign == EFFORT_MIN_FRAMES
+        return F.count_if(long_enough & (F.col("longer_streak") * sign <= EFFORT_MIN_FRAMES))
+
+    return (
+        timeline.trim(measured)
+        .groupBy(*OBJECT_KEY)
+        .agg(
+            F.count("*").alias("measured_frames"),
+            efforts(1).alias("accelerations"),
+            efforts(-1).alias("decelerations"),
+        )
+    )
+
+
+def running_by_quarter_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Show how each person's work rate changes through a match, by quarters of an hour.
+
+    ``from_minute`` is the quarter's start on the match clock. Stoppage time is a quarter of its
+    own, and the ``period`` keeps that of the first half apart from the start of the second.
+    """
+    store = Store(spark, folder)
+    minutes = clock.milliseconds(F.col("timestamp")) / 60_000
+    quarters = store.timeframe.groupBy(*FRAME_KEY).agg(
+        F.min("period").alias("period"),
+        (F.min(cell(minutes, QUARTER_MINUTES)) * QUARTER_MINUTES).alias("from_minute"),
+    )
+    return (
+        steps(store.detections)
+        .join(quarters.dropna(), list(FRAME_KEY))
+        .groupBy(*OBJECT_KEY, "period", "from_minute")
+        .agg(
+            (F.count("*") / FPS).alias("seconds"),
+            F.sum("distance").alias("distance"),
+            F.sum(high_speed_distance()).alias("high_speed_distance"),
+            (F.avg("distance") * MINUTE).alias("metres_per_minute"),
+        )
     )

@@ -7,18 +7,16 @@ from pyspark.sql import functions as F
 
 from pitchtrace.functions.geometry import cell, length
 from pitchtrace.operators.fixed_point import least_fixed_point
-from pitchtrace.operators.joins import attach
 from pitchtrace.operators.runs import run_pieces
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.frames import AWAY_GROUP, HOME_GROUP, frame_carriers, frame_states
-from pitchtrace.tracking.lineups import group_side, home_directions, object_teams, turned
+from pitchtrace.tracking.ball_play import carrier_changes, spells
+from pitchtrace.tracking.frames import AWAY_GROUP, HOME_GROUP, frame_states
+from pitchtrace.tracking.lineups import attacking_ball, object_teams
 from pitchtrace.tracking.positions import ball_positions
 from pitchtrace.units import FPS, FRAME_KEY
 from pitchtrace.workspace import stage
 
-# The ball may be on its way from one carrier to the next for this many frames.
-TRANSFER_FRAMES = 5 * FPS
 DAMPING = 0.85
 
 FLIGHT_HEIGHT = 1.0
@@ -54,33 +52,6 @@ def possession_spells(spark: SparkSession, folder: str) -> DataFrame:
     return spells(Store(spark, folder).timeframe)
 
 
-def spells(timeframe: DataFrame) -> DataFrame:
-    """Runs of consecutive frames with one period and possession group, with their ``carriers``.
-
-    A spell ends in a ``turnover`` if another group has the ball in the very next frame.
-    """
-    timeline = Timeline(["match_id", "period"], ahead=1)
-    held = timeline.cut(frame_states(timeframe).dropna(subset=["period", "possession_group"]))
-    lost = timeline.value_at("possession_group", 1) != F.col("possession_group")
-    keys = ["match_id", "period", "possession_group"]
-    pieces = run_pieces(
-        timeline.trim(held.withColumn("lost", lost)),
-        keys,
-        F.count_if("lost").alias("losses"),
-        F.collect_set("carrier").alias("carriers"),
-    )
-    return (
-        pieces.withColumn("carrier", F.explode_outer("carriers"))
-        .groupBy(*keys, "first_frame")
-        .agg(
-            F.max("last_frame").alias("last_frame"),
-            F.count_distinct("carrier").alias("carriers"),
-            (F.max("losses") > 0).alias("turnover"),
-        )
-        .select("match_id", "first_frame", "last_frame", *keys[1:], "carriers", "turnover")
-    )
-
-
 def pass_network(spark: SparkSession, folder: str) -> DataFrame:
     """Derive who passes to whom, and who loses the ball to whom, from changes of the carrier."""
     same_team = F.col("from_team") == F.col("to_team")
@@ -189,28 +160,13 @@ def zone_progress_value(spark: SparkSession, folder: str) -> DataFrame:
     return valued.select("zone_x", "zone_y", "transitions", "value")
 
 
-def attacking_ball(store: Store) -> DataFrame:
-    """The ball in each frame in which a side has it, turned so that this side attacks towards +x."""
-    held = ball_positions(store.detections).join(frame_states(store.timeframe), list(FRAME_KEY))
-    directed = attach(held, home_directions(store.matches), ["match_id", "period"])
-    direction = group_side(F.col("possession_group")) * F.col("home_direction")
-    return turned(directed.where(direction.isNotNull()), direction).drop("home_direction")
-
-
 def _transfers(store: Store) -> DataFrame:
     """Changes of the carrier, counted per match, giver and taker, with the teams of both."""
-    timeline = Timeline(["match_id"], behind=TRANSFER_FRAMES)
-    touches = timeline.cut(frame_carriers(store.timeframe)).withColumns(
-        {
-            "from_object": F.lag("carrier").over(timeline.window()),
-            "travel": F.col("frame") - F.lag("frame").over(timeline.window()),
-        }
-    )
+    travel = F.col("to_frame") - F.col("from_frame")
     transfers = (
-        timeline.trim(touches)
-        .where((F.col("from_object") != F.col("carrier")) & (F.col("travel") <= TRANSFER_FRAMES))
-        .groupBy("match_id", "from_object", F.col("carrier").alias("to_object"))
-        .agg(F.count("*").alias("transfers"), (F.avg("travel") / FPS).alias("mean_seconds"))
+        carrier_changes(store.timeframe)
+        .groupBy("match_id", "from_object", "to_object")
+        .agg(F.count("*").alias("transfers"), (F.avg(travel) / FPS).alias("mean_seconds"))
     )
     for end in ("from", "to"):
         teams = object_teams(store.players).toDF("match_id", f"{end}_object", f"{end}_team")

@@ -7,21 +7,26 @@ from pyspark.sql import functions as F
 
 from pitchtrace.functions import clock
 from pitchtrace.functions.geometry import polygon_area, polygon_contains
-from pitchtrace.functions.point_lists import pair_summary
-from pitchtrace.operators.crowds import Crowds
-from pitchtrace.operators.pairs import has_pair, pair_lists
-from pitchtrace.operators.ranking import lowest
-from pitchtrace.operators.runs import run_pieces
+from pitchtrace.operators.joins import attach
+from pitchtrace.operators.pairs import pair_totals
+from pitchtrace.operators.ranking import first_of_each, lowest
+from pitchtrace.operators.runs import block_pieces, run_pieces
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.schemas import CORNER_COLUMNS
 from pitchtrace.sources.store import Store
+from pitchtrace.tracking.frames import frame_periods
 from pitchtrace.tracking.lineups import listed_objects
-from pitchtrace.tracking.movement import with_moves
-from pitchtrace.tracking.positions import recognised
-from pitchtrace.units import FPS, FRAME_KEY, OBJECT_KEY, TRACK_KEY
-
-# Not even the ball is faster; such a move is a jump of the tracker.
-JUMP_KMH = 160
+from pitchtrace.tracking.movement import MAX_BALL_KMH, with_moves
+from pitchtrace.tracking.positions import (
+    crowded_frames,
+    frame_positions,
+    known_people,
+    long_series,
+    recognised,
+)
+from pitchtrace.tracking.stints import STINT_KEY, stints
+from pitchtrace.units import FPS, FRAME_KEY, OBJECT_KEY, PERIOD_KEY, TRACK_KEY
+from pitchtrace.workspace import stage
 
 
 def match_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,19 +84,18 @@ def frame_gap_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def clock_breaks(spark: SparkSession, folder: str) -> DataFrame:
     """Find the frames at which the clock of a period does not keep pace with the video."""
-    period_key = ["match_id", "period"]
     ticks = (
         Store(spark, folder)
-        .timeframe.select(*period_key, "frame", clock.valid(F.col("timestamp")).alias("timestamp"))
+        .timeframe.select(*PERIOD_KEY, "frame", clock.valid(F.col("timestamp")).alias("timestamp"))
         .dropna()
-        .groupBy(*period_key, "frame")
+        .groupBy(*PERIOD_KEY, "frame")
         .agg(F.min("timestamp").alias("timestamp"))
     )
-    timeline = Timeline(period_key)
     now, before = (clock.milliseconds(F.col(name)) for name in ("timestamp", "previous_timestamp"))
     drift = now - before - (F.col("frame") - F.col("previous_frame")) * (1000 // FPS)
     return (
-        timeline.trim(timeline.cut_with_previous(ticks, "timestamp"))
+        Timeline(PERIOD_KEY)
+        .with_previous(ticks, "timestamp")
         .select(*ticks.columns, "previous_frame", "previous_timestamp", drift.alias("drift_ms"))
         .where(F.col("drift_ms") != 0)
     )
@@ -102,16 +106,17 @@ def identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     points = recognised(Store(spark, folder).detections).select(
         *FRAME_KEY, "trackable_object", F.col("track_id").alias("label"), "x", "y"
     )
-    conflicts = (
-        pair_lists(points, [*FRAME_KEY, "trackable_object"], Crowds.find(points))
-        .where(has_pair())
-        .withColumn("separation", pair_summary(F.col("points"))["longest"])
-        .withColumn("track_id", F.explode(F.array_distinct("points.label")))
+    crowds = crowded_frames(points)
+    conflicts = pair_totals(
+        crowds.route(points, calm=_on_several_tracks),
+        [*FRAME_KEY, "trackable_object"],
+        crowds,
+        F.collect_set("label").alias("labels"),
     )
     pieces = run_pieces(
-        conflicts,
+        conflicts.withColumn("track_id", F.explode("labels")),
         OBJECT_KEY,
-        F.max("separation").alias("separation"),
+        F.max("longest").alias("separation"),
         F.collect_set("track_id").alias("tracks"),
     )
     return (
@@ -127,16 +132,10 @@ def identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Summarise each track: its extent, main identity, identity switches and impossible jumps."""
-    who = F.col("trackable_object")
-    rows = lowest(
-        Store(spark, folder).detections,
-        [*TRACK_KEY, "frame"],
-        ["x", "y", "trackable_object"],
-        nullable=["trackable_object"],
-    )
-    timeline = Timeline(TRACK_KEY, behind=1)
+    who, timeline = F.col("trackable_object"), Timeline(TRACK_KEY, behind=1)
     before = timeline.window().rowsBetween(Window.unboundedPreceding, -1)
-    blocks = timeline.cut(rows).withColumn("was", F.last(who, ignorenulls=True).over(before))
+    points = _track_points(Store(spark, folder).detections.drop("z"), timeline)
+    blocks = points.withColumn("was", F.last(who, ignorenulls=True).over(before))
     shares = (
         timeline.trim(with_moves(blocks, timeline))
         .groupBy(*TRACK_KEY, "block", who)
@@ -145,7 +144,7 @@ def track_quality(spark: SparkSession, folder: str) -> DataFrame:
             F.max("frame").alias("last_frame"),
             F.count("*").alias("frames"),
             F.count_if(who != F.col("was")).alias("switches"),
-            F.count_if(F.col("kmh") > JUMP_KMH).alias("jumps"),
+            F.count_if(F.col("kmh") > MAX_BALL_KMH).alias("jumps"),
             F.some(F.col("was").isNull()).alias("opens_block"),
         )
     )
@@ -154,7 +153,8 @@ def track_quality(spark: SparkSession, folder: str) -> DataFrame:
     track = Window.partitionBy(*TRACK_KEY)
     earlier_blocks = track.orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
     inherited = F.max_by(who, F.when(who.isNotNull(), F.col("last_frame"))).over(earlier_blocks)
-    linked = shares.withColumn("enters_switched", F.col("opens_block") & (who != inherited))
+    enters_switched = F.col("block").isNotNull() & F.col("opens_block") & (who != inherited)
+    linked = shares.withColumn("enters_switched", enters_switched)
     weighed = linked.withColumn("weight", F.sum("frames").over(Window.partitionBy(*TRACK_KEY, who)))
     preference = F.when(who.isNotNull(), F.struct(-F.col("weight"), who))
     return weighed.groupBy(*TRACK_KEY).agg(
@@ -203,9 +203,15 @@ def camera_view_check(spark: SparkSession, folder: str) -> DataFrame:
     store = Store(spark, folder)
     views = lowest(store.timeframe.dropna(subset=CORNER_COLUMNS), FRAME_KEY, CORNER_COLUMNS)
     corners = [(F.col(x), F.col(y)) for x, y in zip(CORNER_COLUMNS[::2], CORNER_COLUMNS[1::2])]
+    crowds = crowded_frames(store.detections)
+    # Repeats are dropped in the shuffle by frame that the join needs anyway.
+    detections = crowds.route(
+        store.detections,
+        calm=lambda rows: rows.repartition(*FRAME_KEY).distinct(),
+        hot=lambda rows: rows.distinct(),
+    )
     counts = (
-        Crowds.find(store.detections)
-        .join(store.detections.distinct(), views, "inner")
+        crowds.join(detections, views, "inner", spread_by="track_id")
         .groupBy(*FRAME_KEY)
         .agg(
             F.count("*").alias("detections"),
@@ -217,3 +223,53 @@ def camera_view_check(spark: SparkSession, folder: str) -> DataFrame:
         .select(*FRAME_KEY, polygon_area(corners).alias("view_area"), "detections", "outside")
         .fillna(0, ["detections", "outside"])
     )
+
+
+def player_screen_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Show for what share of their time on the pitch each player was seen.
+
+    That tells how far their distance falls short of the real one. Only recorded frames in play
+    count. ``stray_frames`` show the player while the team sheet has them off the pitch.
+    """
+    store = Store(spark, folder)
+    cast, periods = stage(stints(store), "stints"), frame_periods(store.timeframe)
+    frame, on, off = F.col("frame"), F.col("on_frame"), F.col("off_frame")
+
+    overlap = F.least(F.col("last_frame") + 1, off) - F.greatest("first_frame", on)
+    due = (
+        attach(block_pieces(periods, PERIOD_KEY), cast, PERIOD_KEY, spread_by="first_frame")
+        .groupBy(*OBJECT_KEY, "team_id")
+        .agg(F.sum(F.greatest(overlap, F.lit(0))).alias("frames_on_pitch"))
+    )
+    playing = (on <= frame) & (frame < off)
+    timed = frame_positions(known_people(store.detections)).join(periods, list(FRAME_KEY))
+    seen = (
+        attach(timed, cast, STINT_KEY)
+        .groupBy(*OBJECT_KEY)
+        .agg(F.count_if(playing).alias("frames_seen"), F.count_if(~playing).alias("stray_frames"))
+    )
+    return (
+        due.join(seen, list(OBJECT_KEY), "left")
+        .fillna(0, ["frames_seen", "stray_frames"])
+        .where(F.col("frames_on_pitch") + F.col("stray_frames") > 0)
+        .withColumn("share", F.try_divide("frames_seen", "frames_on_pitch"))
+    )
+
+
+def _on_several_tracks(points: DataFrame) -> DataFrame:
+    """Keep the few points whose object has another track in the frame, to spare packing all."""
+    alike = Window.partitionBy(*FRAME_KEY).orderBy("trackable_object").rangeBetween(0, 0)
+    several = F.min("label").over(alike) < F.max("label").over(alike)
+    return points.withColumn("several", several).where("several").drop("several")
+
+
+def _track_points(detections: DataFrame, timeline: Timeline) -> DataFrame:
+    """One row per track and frame, in blocks: the one with the lowest coordinates, then object."""
+    order = ["x", "y", "trackable_object"]
+
+    def thinned_and_cut(long: DataFrame) -> DataFrame:
+        return timeline.cut(lowest(long, [*TRACK_KEY, "frame"], order, nullable=order[-1:]))
+
+    long_tracks = long_series(detections, TRACK_KEY)
+    blocks = long_tracks.route(detections, timeline.whole, thinned_and_cut)
+    return first_of_each(blocks, "frame", timeline.window(*map(F.asc_nulls_last, order)))

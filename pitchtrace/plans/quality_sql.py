@@ -1,6 +1,6 @@
 """What the quality reports return, in DuckDB SQL."""
 
-from pitchtrace.tracking.terms_sql import VALID_CLOCK
+from pitchtrace.tracking.terms_sql import POSITIONS, STATES, VALID_CLOCK
 
 MATCH_COVERAGE_REPORT = """
 SELECT match_id, min(frame) AS first_frame, max(frame) AS last_frame,
@@ -120,3 +120,43 @@ placed AS (
 SELECT match_id, frame, view_area, count(beyond) AS detections, count(*) FILTER (beyond) AS outside
 FROM views LEFT JOIN placed USING (match_id, frame) GROUP BY ALL
 """
+
+
+def _frame_of(column: str) -> str:
+    """The frame of a team sheet's time in a period; the period's end if it has none there."""
+    time = rf"""CASE WHEN regexp_full_match({column}, '([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+        THEN 10 * epoch(TRY_CAST({column} AS TIME)) END"""
+    return f"coalesce(CASE WHEN period > 1 OR {time} < 27000 THEN zero + {time} END, end_frame)"
+
+
+PLAYER_SCREEN_TIME = f"""
+WITH {POSITIONS}, {STATES},
+zeros AS (
+    SELECT match_id, period,
+           frame - 10 * epoch(TRY_CAST(timestamp[:8] AS TIME)) - timestamp[10]::INT AS usual_zero
+    FROM timeframe WHERE {VALID_CLOCK} GROUP BY match_id, period, usual_zero
+    QUALIFY row_number() OVER (PARTITION BY match_id, period ORDER BY count(*) DESC, usual_zero) = 1
+),
+halves AS (
+    SELECT match_id, period, max(frame) + 1 AS end_frame,
+           coalesce(min(usual_zero), min(frame) - IF(period > 1, 27000, 0)) AS zero
+    FROM timeframe LEFT JOIN zeros USING (match_id, period) GROUP BY match_id, period
+),
+sheets AS (
+    SELECT match_id, trackable_object, min(team_id) AS team_id,
+           min(start_time) AS start_time, min(end_time) AS end_time
+    FROM players WHERE trackable_object IS NOT NULL GROUP BY ALL
+),
+roll AS (
+    SELECT match_id, trackable_object, team_id, x IS NOT NULL AS seen,
+           frame >= {_frame_of("start_time")} AND frame < {_frame_of("end_time")} AS playing
+    FROM sheets JOIN halves USING (match_id) JOIN states USING (match_id, period)
+    LEFT JOIN positions USING (match_id, trackable_object, frame)
+    WHERE team_id IS NOT NULL
+)
+SELECT match_id, trackable_object, team_id, count(*) FILTER (playing) AS frames_on_pitch,
+       count(*) FILTER (playing AND seen) AS frames_seen,
+       count(*) FILTER (NOT playing) AS stray_frames,
+       frames_seen / nullif(frames_on_pitch, 0) AS share
+FROM roll WHERE playing OR seen GROUP BY match_id, trackable_object, team_id
+"""

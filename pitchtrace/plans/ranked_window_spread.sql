@@ -39,7 +39,7 @@ windows AS (
         match_id,
         floor(frame / :window_frames) AS window_id,
         sum(summary.pairs) AS pairs,
-        sum(summary.total) AS total_distance,
+        sum(summary.total_distance) AS total_distance,
         min(frame) AS initial_frame,
         max(frame) AS final_frame
     FROM (

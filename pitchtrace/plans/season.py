@@ -9,8 +9,14 @@ from pitchtrace.functions.geometry import micrometres
 from pitchtrace.operators.ranking import top
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.lineups import object_teams
-from pitchtrace.tracking.movement import SPEED_ZONES, step_timeline, step_windows, steps, with_moves
-from pitchtrace.tracking.positions import object_positions, recognised
+from pitchtrace.tracking.movement import (
+    high_speed_distance,
+    step_timeline,
+    step_windows,
+    steps,
+    with_moves,
+)
+from pitchtrace.tracking.positions import recognised, series_positions
 from pitchtrace.units import OBJECT_KEY
 
 ACUTE_DAYS = 7
@@ -53,7 +59,6 @@ def season_intensity_leaders(spark: SparkSession, folder: str, count: int = 10)
 def distance_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Total the running by competition, edition and team, with subtotals at each ``level``."""
     store = Store(spark, folder)
-    at_high_speed = F.when(F.col("kmh") >= SPEED_ZONES["high_speed"], F.col("distance"))
     editions = store.matches.select(
         "match_id",
         F.col("competition_edition_competition_id").alias("competition_id"),
@@ -62,7 +67,7 @@ def distance_rollup(spark: SparkSession, folder: str) -> DataFrame:
     performances = (
         steps(store.detections)
         .groupBy(*OBJECT_KEY)
-        .agg(F.sum("distance").alias("total"), F.sum(at_high_speed.otherwise(0.0)).alias("fast"))
+        .agg(F.sum("distance").alias("total"), F.sum(high_speed_distance()).alias("fast"))
         .join(object_teams(store.players), list(OBJECT_KEY))
         .join(editions, "match_id", "left")
     )
@@ -119,7 +124,7 @@ def approx_speed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     The summaries merge, so the ball, which is in every match, is no heavier than anyone else.
     """
     timeline = step_timeline()
-    positions = timeline.cut(object_positions(Store(spark, folder).detections))
+    positions = series_positions(recognised(Store(spark, folder).detections).drop("z"), timeline)
     moves = timeline.trim(with_moves(positions, timeline)).dropna(subset="kmh")
     quantiles = F.percentile_approx("kmh", list(SPEED_QUANTILES.values()), QUANTILE_ACCURACY)
     return moves.groupBy("trackable_object").agg(

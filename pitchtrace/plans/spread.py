@@ -6,18 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchtrace.functions import clock
-from pitchtrace.functions.point_lists import pair_summary
-from pitchtrace.operators.crowds import Crowds
 from pitchtrace.operators.joins import attach
-from pitchtrace.operators.pairs import pair_lists, pair_rows, pair_totals
+from pitchtrace.operators.pairs import pair_rows, pair_totals
 from pitchtrace.operators.peaks import earliest_peak
 from pitchtrace.operators.ranking import top
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.frames import window_id
-from pitchtrace.tracking.lineups import with_phase
+from pitchtrace.tracking.frames import frame_states, window_id
+from pitchtrace.tracking.lineups import team_positions, with_phase
 from pitchtrace.tracking.movement import is_step, step_timeline, with_moves
-from pitchtrace.tracking.positions import person_positions, recognised
+from pitchtrace.tracking.positions import crowded_frames, known_people, recognised, series_positions
 from pitchtrace.tracking.spacing import (
     SPREAD_TOLERANCE,
     frame_spreads,
@@ -70,7 +68,7 @@ def pair_distance(spark: SparkSession, folder: str) -> DataFrame:
     The output is quadratic in the objects per frame. Jobs that only need totals do not use it.
     """
     points = object_points(Store(spark, folder).detections)
-    pairs = pair_rows(points, FRAME_KEY, Crowds.find(points))
+    pairs = pair_rows(points, FRAME_KEY, crowded_frames(points))
     return pairs.withColumnsRenamed({"label_a": "object_a", "label_b": "object_b"})
 
 
@@ -96,36 +94,33 @@ def sliding_highest_spread(
 def team_spread_by_possession(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the mean distance between team-mates with and without the ball, per two minutes."""
     store = Store(spark, folder)
-    players = with_phase(person_positions(store.detections), store)
-    totals = pair_totals(
-        object_points(players, "team_id", "phase"),
-        [*FRAME_KEY, "team_id", "phase"],
-        Crowds.find(recognised(store.detections)),
+    crowds = crowded_frames(known_people(store.detections))
+    points = object_points(team_positions(store, crowds), "team_id")
+    totals = (
+        pair_totals(points, [*FRAME_KEY, "team_id"], crowds)
+        .join(frame_states(store.timeframe), list(FRAME_KEY), "left")
+        .groupBy("match_id", "team_id", window_id(), "possession_group")
+        .agg(F.sum("pairs").alias("pairs"), F.sum("total_distance").alias("total_distance"))
     )
-    return totals.groupBy("match_id", "team_id", window_id(), "phase").agg(
-        F.sum("pairs").alias("pairs"),
-        (F.sum("total_distance") / F.sum("pairs")).alias("mean_distance"),
+    return (
+        with_phase(totals, store.matches)
+        .groupBy("match_id", "team_id", "window_id", "phase")
+        .agg(
+            F.sum("pairs").alias("pairs"),
+            (F.sum("total_distance") / F.sum("pairs")).alias("mean_distance"),
+        )
     )
 
 
 def spread_intensity_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Show for each match whether people run faster in the frames in which they stand wider."""
-    detections, timeline = Store(spark, folder).detections, step_timeline()
-    moves = timeline.trim(with_moves(timeline.cut(person_positions(detections)), timeline))
-    points = object_points(moves.withColumn("kmh", F.when(is_step(), F.col("kmh"))), "kmh")
-    speeds = F.array_compact(F.filter("points", lambda point: point["side"] == 0)["kmh"])
+    seen, timeline = known_people(Store(spark, folder).detections), step_timeline()
+    moves = timeline.trim(with_moves(series_positions(seen, timeline), timeline))
+    speed = F.avg(F.when(is_step(), F.col("kmh"))).alias("kmh")
     frames = (
-        pair_lists(points, FRAME_KEY, Crowds.find(recognised(detections)))
-        .select(*FRAME_KEY, pair_summary(F.col("points")).alias("summary"), speeds.alias("speeds"))
-        .groupBy(*FRAME_KEY)
-        .agg(
-            F.try_divide(F.sum("summary.total"), F.sum("summary.pairs")).alias("spread"),
-            F.try_divide(
-                F.sum(F.aggregate("speeds", F.lit(0.0), lambda total, kmh: total + kmh)),
-                F.sum(F.size("speeds")),
-            ).alias("kmh"),
-        )
-        .dropna()
+        pair_totals(object_points(moves, "kmh"), FRAME_KEY, crowded_frames(seen), speed)
+        .withColumn("spread", F.col("total_distance") / F.col("pairs"))
+        .dropna(subset="kmh")
     )
     deviations = F.stddev_pop("spread"), F.stddev_pop("kmh")
     telling = (F.count("*") >= 3) & (F.least(*deviations) >= MIN_DEVIATION)
@@ -148,9 +143,12 @@ def approx_window_spread(spark: SparkSession, folder: str) -> DataFrame:
     on_beat = F.pmod("frame", F.lit(SAMPLE_STRIDE)) == 0
     paired = (
         detections.groupBy(*FRAME_KEY)
-        .agg((F.min("trackable_object") < F.max("trackable_object")).alias("has_pair"))
+        .agg(
+            (F.min("trackable_object") < F.max("trackable_object")).alias("has_pair"),
+            F.count("*").alias("rows"),
+        )
         .where("has_pair")
-        .select(*FRAME_KEY, window_id())
+        .select(*FRAME_KEY, window_id(), "rows")
     )
     order = Window.partitionBy(*WINDOW_KEY).orderBy(~on_beat, F.xxhash64(*FRAME_KEY))
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -158,12 +156,13 @@ def approx_window_spread(spark: SparkSession, folder: str) -> DataFrame:
     share = frames / SAMPLE_STRIDE
     quota = F.greatest(F.least(beats, share), share / 2, F.lit(1))
     ranked = paired.withColumns({"frames": frames, "chosen": F.row_number().over(order) <= quota})
-    sample = stage(ranked.where("chosen"), "sampled-frames")
+    sample = stage(ranked.where(F.col("chosen") | on_beat), "sampled-frames")
 
     off_beat = attach(detections, sample.where(~on_beat).select(*FRAME_KEY), FRAME_KEY, "semi")
-    spreads = frame_spreads(detections.where(on_beat).unionByName(off_beat))
+    crowds = crowded_frames(sample, weight=F.col("rows"))
+    spreads = frame_spreads(detections.where(on_beat).unionByName(off_beat), crowds)
     return (
-        spreads.join(sample, list(FRAME_KEY))
+        spreads.join(sample.where("chosen"), list(FRAME_KEY))
         .groupBy(*WINDOW_KEY, "frames")
         .agg(
             F.count("*").alias("sampled_frames"),

@@ -1,24 +1,33 @@
 """Where the players stand: team shape, marking, pressure, space and use of the pitch.
 
-Lists of a frame's players hold one position per entry on the team sheets, so they stay short
-however many rows the frame has.
+The players of a frame are packed into a short list, which is reduced in place. A crowded frame is
+never packed whole: each job has a second, distributed way to the same result for it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchtrace.functions import point_lists
 from pitchtrace.functions.geometry import cell, length, micrometres
-from pitchtrace.operators.crowds import Crowds
 from pitchtrace.operators.graphs import connected_components
+from pitchtrace.operators.hot_keys import Transform
+from pitchtrace.operators.joins import attach
 from pitchtrace.operators.medians import exact_medians
-from pitchtrace.operators.pairs import tiled_lists, whole_lists
+from pitchtrace.operators.pairs import TILE_POINTS, tiled_lists, whole_lists
+from pitchtrace.operators.ranking import top
+from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import frame_carriers, frame_periods, window_id
-from pitchtrace.tracking.lineups import attacking_positions, team_positions
-from pitchtrace.tracking.positions import person_positions, recognised
+from pitchtrace.tracking.lineups import attacking_positions, object_teams, team_positions
+from pitchtrace.tracking.positions import (
+    crowded_frames,
+    frame_positions,
+    known_people,
+    long_series,
+    series_positions,
+)
 from pitchtrace.tracking.spacing import object_points
 from pitchtrace.units import FRAME_KEY, OBJECT_KEY, WINDOW_KEY
 from pitchtrace.workspace import stage
@@ -37,42 +46,58 @@ def team_shape_by_frame(spark: SparkSession, folder: str) -> DataFrame:
 
     ``stretch`` is the mean distance to the centre, and ``hull_area`` that of the convex hull.
     """
-    shapes = (
-        team_positions(Store(spark, folder))
-        .groupBy(*FRAME_KEY, "team_id")
-        .agg(
-            F.count("*").alias("player_count"),
-            F.avg("x").alias("centroid_x"),
-            F.avg("y").alias("centroid_y"),
-            (F.max("x") - F.min("x")).alias("length"),
-            (F.max("y") - F.min("y")).alias("width"),
-            F.collect_list(F.struct("x", "y")).alias("points"),
+    keys, place = [*FRAME_KEY, "team_id"], F.struct("x", "y")
+    extent = [
+        F.count("*").alias("player_count"),
+        F.avg("x").alias("centroid_x"),
+        F.avg("y").alias("centroid_y"),
+        (F.max("x") - F.min("x")).alias("length"),
+        (F.max("y") - F.min("y")).alias("width"),
+    ]
+
+    def radius(point: Column) -> Column:
+        return length(point["x"] - F.col("centroid_x"), point["y"] - F.col("centroid_y"))
+
+    def from_lists(positions: DataFrame) -> DataFrame:
+        teams = positions.groupBy(*keys).agg(*extent, F.collect_list(place).alias("points"))
+        radii = F.aggregate("points", F.lit(0.0), lambda total, point: total + radius(point))
+        return teams.withColumn("stretch", radii / F.col("player_count"))
+
+    def from_tiles(positions: DataFrame) -> DataFrame:
+        """The hull of a crowd is the hull of the corners of its tiles' hulls."""
+        teams = stage(positions.groupBy(*keys).agg(*extent), "crowded-teams")
+        tile = F.pmod(F.xxhash64("trackable_object"), F.ceil(F.col("player_count") / TILE_POINTS))
+        return (
+            attach(positions, teams, keys, spread_by="trackable_object")
+            .groupBy(*teams.columns, tile.alias("tile"))
+            .agg(F.collect_list(place).alias("points"), F.sum(radius(place)).alias("radii"))
+            .withColumn("corners", point_lists.hull_corners(F.col("points")))
+            .groupBy(*teams.columns)
+            .agg(
+                F.flatten(F.collect_list("corners")).alias("points"),
+                (F.sum("radii") / F.col("player_count")).alias("stretch"),
+            )
         )
-    )
-    radii = F.aggregate(
-        "points",
-        F.lit(0.0),
-        lambda total, p: total + length(p["x"] - F.col("centroid_x"), p["y"] - F.col("centroid_y")),
-    )
+
+    shapes = _by_frame_size(Store(spark, folder), from_lists, from_tiles)
     # Rounding must not lift the hull above the box around it.
     hull = F.least(point_lists.hull_area(F.col("points")), F.col("length") * F.col("width"))
-    measures = {"stretch": radii / F.col("player_count"), "hull_area": hull}
-    return shapes.withColumns(measures).drop("points")
+    return shapes.withColumn("hull_area", hull).drop("points")
 
 
 def marking_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Show who marks whom: how long and how tightly each opponent was a player's nearest one."""
-    player, opponent = (F.col("players")[F.col(index)] for index in ("own", "nearest"))
+
+    def within_frames(positions: DataFrame) -> DataFrame:
+        return _nearest_opponents(_frame_lists(positions))
+
+    def across_tiles(positions: DataFrame) -> DataFrame:
+        nearest = _nearest_opponents(tiled_lists(object_points(positions, "team_id"), FRAME_KEY))
+        order = [micrometres(F.col("distance")), "opponent"]
+        return top(nearest, [*FRAME_KEY, "trackable_object"], order, 1).drop("place")
+
     marks = (
-        _contested_frames(Store(spark, folder))
-        .withColumn("nearest_of_each", point_lists.nearest_opponents(F.col("players")))
-        .select("match_id", "players", F.posexplode("nearest_of_each").alias("own", "nearest"))
-        .select(
-            "match_id",
-            player["trackable_object"].alias("trackable_object"),
-            opponent["trackable_object"].alias("opponent"),
-            length(player["x"] - opponent["x"], player["y"] - opponent["y"]).alias("distance"),
-        )
+        _by_frame_size(Store(spark, folder), within_frames, across_tiles)
         .groupBy(*OBJECT_KEY, "opponent")
         .agg(F.count("*").alias("frames"), F.avg("distance").alias("mean_distance"))
     )
@@ -105,13 +130,10 @@ def pressure_on_carrier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def space_control(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate each team's share of the pitch per two minutes; a spot goes to the nearest player."""
-    won = point_lists.spots_won(F.col("players"), SPOTS_X, SPOTS_Y)
+    """Give each team's share of the pitch per two minutes; a spot goes to the nearest player."""
     wins = (
-        _contested_frames(Store(spark, folder))
-        .select("match_id", window_id(), F.col("players.team_id").alias("teams"), won.alias("won"))
-        .select(*WINDOW_KEY, F.inline(F.arrays_zip("teams", "won")).alias("team_id", "spots"))
-        .groupBy(*WINDOW_KEY, "team_id")
+        _by_frame_size(Store(spark, folder), _spots_won_in_lists, _spots_won_in_crowds)
+        .groupBy("match_id", window_id(), "team_id")
         .agg(F.sum("spots").alias("spots"))
         .where(F.col("spots") > 0)
     )
@@ -144,25 +166,39 @@ def average_positions(spark: SparkSession, folder: str) -> DataFrame:
 
     ``roaming`` is the root mean square distance from the mean position.
     """
-    store = Store(spark, folder)
-    keys = ["match_id", "period", "trackable_object"]
-    timed = team_positions(store).join(frame_periods(store.timeframe), list(FRAME_KEY))
-    positions = stage(timed.drop("frame"), "positions")
-    means = positions.groupBy(*keys, "team_id").agg(
+    store, keys = Store(spark, folder), ["match_id", "period", "trackable_object"]
+    moments = [
         F.count("*").alias("frames"),
         F.avg("x").alias("mean_x"),
         F.avg("y").alias("mean_y"),
         F.sqrt(F.var_pop("x") + F.var_pop("y")).alias("roaming"),
+    ]
+
+    def in_memory(positions: DataFrame) -> DataFrame:
+        medians = (F.median(axis).alias(f"median_{axis}") for axis in ("x", "y"))
+        return positions.groupBy(*keys).agg(*moments, *medians)
+
+    def by_histogram(positions: DataFrame) -> DataFrame:
+        positions = stage(positions, "long-series")
+        medians = exact_medians(positions, keys, ["x", "y"], bin_width=1.0)
+        return positions.groupBy(*keys).agg(*moments).join(medians, keys)
+
+    seen = known_people(store.detections)
+    long = long_series(seen)
+    timed = series_positions(seen, Timeline(OBJECT_KEY), long).join(
+        frame_periods(store.timeframe), list(FRAME_KEY)
     )
-    medians = exact_medians(positions, keys, ["x", "y"], bin_width=1.0)
-    return means.join(medians, keys).select(
-        *keys, "team_id", "frames", "mean_x", "mean_y", "median_x", "median_y", "roaming"
+    return (
+        long.route(timed, in_memory, by_histogram)
+        .join(object_teams(store.players), list(OBJECT_KEY))
+        .select(*keys, "team_id", "frames", "mean_x", "mean_y", "median_x", "median_y", "roaming")
     )
 
 
 def player_groups_by_frame(spark: SparkSession, folder: str) -> DataFrame:
     """Find the knots of two or more people in each frame who are chained by gaps of up to 5 m."""
-    detections = Store(spark, folder).detections
+    seen = known_people(Store(spark, folder).detections)
+    crowds = crowded_frames(seen)
 
     def within_frames(points: DataFrame) -> DataFrame:
         return _local_groups(whole_lists(points, FRAME_KEY))
@@ -172,27 +208,70 @@ def player_groups_by_frame(spark: SparkSession, folder: str) -> DataFrame:
         groups = connected_components(links, FRAME_KEY)
         return groups.withColumnsRenamed({"node": "member", "component": "group_id"})
 
-    people = object_points(person_positions(detections))
+    # Leaving out the member that names a group also drops the many who stand alone.
+    members = F.array_prepend(F.sort_array(F.collect_list("member")), F.col("group_id"))
     return (
-        Crowds.find(recognised(detections))
-        .route(people, within_frames, across_tiles)
+        crowds.route(object_points(frame_positions(seen, crowds)), within_frames, across_tiles)
+        .where(F.col("member") != F.col("group_id"))
         .groupBy(*FRAME_KEY, "group_id")
-        .agg(
-            F.count("*").alias("member_count"),
-            F.sort_array(F.collect_list("member")).alias("members"),
+        .agg((F.count("*") + 1).alias("member_count"), members.alias("members"))
+    )
+
+
+def _by_frame_size(store: Store, calm: Transform, crowded: Transform) -> DataFrame:
+    """Apply ``crowded`` to the ``team_positions`` of crowded frames, and ``calm`` to the others."""
+    crowds = crowded_frames(known_people(store.detections))
+    return crowds.route(team_positions(store, crowds), calm, crowded)
+
+
+def _frame_lists(positions: DataFrame) -> DataFrame:
+    point = F.struct(F.col("trackable_object").alias("label"), "team_id", "x", "y")
+    return positions.groupBy(*FRAME_KEY).agg(F.collect_list(point).alias("points"))
+
+
+def _contested(lists: DataFrame) -> DataFrame:
+    """The lists of ``points`` that hold more than one team, each ordered by object id."""
+    mixed = lists.where(F.array_min("points.team_id") < F.array_max("points.team_id"))
+    return mixed.withColumn("points", F.sort_array("points"))
+
+
+def _nearest_opponents(lists: DataFrame) -> DataFrame:
+    """For each point of a list, the nearest ``opponent`` in that list and their ``distance``."""
+    player, opponent = (F.col("points")[F.col(index)] for index in ("own", "nearest"))
+    return (
+        _contested(lists)
+        .withColumn("nearest_of_each", point_lists.nearest_opponents(F.col("points")))
+        .select(*FRAME_KEY, "points", F.posexplode("nearest_of_each").alias("own", "nearest"))
+        .select(
+            *FRAME_KEY,
+            player["label"].alias("trackable_object"),
+            opponent["label"].alias("opponent"),
+            length(player["x"] - opponent["x"], player["y"] - opponent["y"]).alias("distance"),
         )
-        .where(F.col("member_count") >= 2)
     )
 
 
-def _contested_frames(store: Store) -> DataFrame:
-    """``players`` by object id, for each frame that shows more than one team."""
-    player = F.struct("trackable_object", "team_id", "x", "y")
+def _spots_won_in_lists(positions: DataFrame) -> DataFrame:
+    won = point_lists.spots_won(F.col("points"), SPOTS_X, SPOTS_Y)
     return (
-        team_positions(store)
-        .groupBy(*FRAME_KEY)
-        .agg(F.sort_array(F.collect_list(player)).alias("players"))
-        .where(F.array_min("players.team_id") < F.array_max("players.team_id"))
+        _contested(_frame_lists(positions))
+        .select(*FRAME_KEY, F.col("points.team_id").alias("teams"), won.alias("won"))
+        .select(*FRAME_KEY, F.inline(F.arrays_zip("teams", "won")).alias("team_id", "spots"))
+    )
+
+
+def _spots_won_in_crowds(positions: DataFrame) -> DataFrame:
+    gap = micrometres(length(F.col("x") - F.col("spot_x"), F.col("y") - F.col("spot_y")))
+    return (
+        positions.withColumn("spot_x", F.explode(F.lit(SPOTS_X)))
+        .withColumn("spot_y", F.explode(F.lit(SPOTS_Y)))
+        .groupBy(*FRAME_KEY, "spot_x", "spot_y")
+        .agg(
+            F.min_by("team_id", F.struct(gap, "trackable_object")).alias("winner"),
+            (F.min("team_id") < F.max("team_id")).alias("contested"),
+        )
+        .where("contested")
+        .select(*FRAME_KEY, F.col("winner").alias("team_id"), F.lit(1).alias("spots"))
     )
 
 

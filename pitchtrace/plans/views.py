@@ -8,9 +8,10 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchtrace.functions.point_lists import pair_summary
-from pitchtrace.operators import crowds, pairs
+from pitchtrace.operators import pairs
 from pitchtrace.sources.schemas import STORE_TABLES
 from pitchtrace.sources.store import Store
+from pitchtrace.tracking import positions
 from pitchtrace.units import TWO_MINUTES
 
 
@@ -32,7 +33,7 @@ def window_spread_sql(spark: SparkSession, folder: str, frames: int = TWO_MINUTE
     text = resources.files(__package__).joinpath("ranked_window_spread.sql").read_text("utf-8")
     parameters = {
         "window_frames": frames,
-        "crowd_rows": crowds.CROWD_ROWS,
+        "crowd_rows": positions.CROWD_ROWS,
         "tile_points": pairs.TILE_POINTS,
     }
     return run_sql(spark, folder, text, ["trackable_object"], parameters)

@@ -6,12 +6,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Live jobs drop nothing for being late, so their state must be able to outgrow the heap.
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Noting the Python line of every column expression doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -21,13 +28,14 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g") -> SparkSession:
+def local_session(cores: int, memory: str = "4g") -> SparkSession:
     """A session sized for one machine."""
     return get_session(
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
             "spark.sql.shuffle.partitions": str(cores),
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             # Tracking data packs a million rows into a few megabytes, which is worth splitting.
             "spark.sql.files.openCostInBytes": str(256 * 1024),
         }

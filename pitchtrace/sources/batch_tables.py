@@ -44,9 +44,8 @@ class BatchTable:
         return max(self.finished(), default=-1) + 1
 
     def write(self, batch: int, rows: DataFrame) -> None:
-        writer = rows.to(self.schema).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/batch={batch}")
+        writer = workspace.with_success_marker(rows.to(self.schema).write)
+        writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all complete ones, with their ``batch``."""

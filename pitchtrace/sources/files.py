@@ -7,9 +7,14 @@ Either way a long file is read and written by many tasks.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitchtrace.operators.layout import clustered
+from pitchtrace.workspace import shuffle_width
+
 TRACKING_SUFFIX = "_tracking.txt"
 METADATA_SUFFIX = "_metadata.json"
 
@@ -63,18 +68,31 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str, order: str) -> None:
     """Write each ``file_name``'s ``line`` values in the given order, into a new folder."""
-    arranged = lines.select("file_name", order, "line").sort("file_name", order)
+    arranged = clustered(lines.select("file_name", order, "line"), "file_name", order)
     arranged.drop(order).write.partitionBy("file_name").text(folder)
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
     """Write each row's ``content`` as the file ``file_name``, into a new folder."""
     # The cost lies in the number of files, not in their bytes, so all cores take part.
-    tasks = documents.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_width(documents.sparkSession)
     arranged = documents.select("file_name", "content").repartition(tasks, "file_name")
     arranged.write.partitionBy("file_name").text(folder)
 
 
+def read_manifest(spark: SparkSession, path: str) -> DataFrame:
+    """A manifest from a CSV file with a header line."""
+    return spark.read.csv(path, header=True).select("match_id", "metadata_file", "tracking_file")
+
+
+def delivered_matches(spark: SparkSession, *folders: str) -> DataFrame:
+    """Each ``match_id`` that has a file with a usual name in the folders. No file is opened."""
+    listing = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+    suffixes = "|".join(map(re.escape, (TRACKING_SUFFIX, METADATA_SUFFIX)))
+    match = F.regexp_extract("path", rf"([^/=]+)(?:{suffixes})(?:/[^/]+)?$", 1)
+    return listing.select(match.alias("match_id")).where(F.col("match_id") != "").distinct()
+
+
 def manifest_for(matches: DataFrame) -> DataFrame:
     """A manifest that names the usual two files for each ``match_id``."""
     return matches.select(

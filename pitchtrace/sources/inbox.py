@@ -4,16 +4,15 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pitchtrace.operators.joins import attach
 from pitchtrace.sources import feed, files, metadata
-from pitchtrace.sources.schemas import MATCH_DOCUMENT
 from pitchtrace.sources.store import Store
-from pitchtrace.workspace import scratch_folder, stage
+from pitchtrace.workspace import scratch_folder, side_by_side, stage
 
 
 def listed_files(manifest: DataFrame, kind: str) -> DataFrame:
@@ -48,10 +47,11 @@ class Inbox(ABC):
         """The unsound lines of all files, listed or not, with ``line_no``."""
         return feed.unsound(feed.check_lines(self.raw_lines()))
 
-    def documents(self, schema: StructType = MATCH_DOCUMENT) -> DataFrame:
+    def documents(self, *, keep_unknown_fields: bool = False) -> DataFrame:
         """The checked documents of the listed matches, with ``match_id``."""
         listed = self.raw_documents().join(listed_files(self.manifest, "metadata"), "file_name")
-        return stage(metadata.check_documents(listed, schema), "documents")
+        checked = metadata.check_documents(listed, keep_unknown_fields=keep_unknown_fields)
+        return stage(checked, "documents")
 
 
 @dataclass(frozen=True)
@@ -95,9 +95,11 @@ class TableInbox(Inbox):
     def unpack(self, *, lines: bool = True, documents: bool = True) -> FileInbox:
         """Restore the archived files to a scratch folder, so that they load like fresh ones."""
         folder = scratch_folder(self.archive.spark, "deliveries")
-        restored = FileInbox(self.manifest, f"{folder}/tracking", f"{folder}/metadata")
+        tracking, sheets = f"{folder}/tracking", f"{folder}/metadata"
+        writes = []
         if lines:
-            files.write_lines(self.raw_lines(), restored.tracking_folder, order="line_no")
+            writes.append(partial(files.write_lines, self.raw_lines(), tracking, order="line_no"))
         if documents:
-            files.write_documents(self.raw_documents(), restored.metadata_folder)
-        return restored
+            writes.append(partial(files.write_documents, self.raw_documents(), sheets))
+        side_by_side(self.archive.spark, writes)
+        return FileInbox(self.manifest, tracking, sheets)

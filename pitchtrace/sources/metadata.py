@@ -4,27 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from pitchtrace.functions.nested import flattened
+from pitchtrace.functions.nested import flattened, infer_schema, widened
 from pitchtrace.functions.strict_json import with_record
 from pitchtrace.sources.feed import sound
 from pitchtrace.sources.schemas import MATCH_DOCUMENT
 
 _KICK_OFF_PATTERN = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 
+# The parts of a document that give the rows of each table.
+SECTIONS = {
+    "stadiums": ["stadium"],
+    "teams": ["home_team", "away_team"],
+    "coaches": ["home_team_coach", "away_team_coach"],
+    "competition": ["competition_edition.competition"],
+}
 
-def check_documents(documents: DataFrame, schema: StructType = MATCH_DOCUMENT) -> DataFrame:
+
+def check_documents(documents: DataFrame, *, keep_unknown_fields: bool = False) -> DataFrame:
     """Parse the column ``content`` into ``record``, and say in ``reason`` why it is unsound.
 
     The reason is ``unreadable``, ``missing_field``, or null for a sound document. Only unsound
-    documents keep their text. Fields added to ``schema`` become columns of the tables below.
+    documents keep their text. Unknown fields never make a document unsound; keeping them takes an
+    extra pass, to learn what there is.
     """
     record = F.col("record")
     reason = F.when(record.isNull(), "unreadable").when(
         record["id"].isNull() | record["players"].isNull(), "missing_field"
     )
-    checked = with_record(documents, "content", schema).withColumn("reason", reason)
+    checked = with_record(documents, "content", MATCH_DOCUMENT).withColumn("reason", reason)
+    if keep_unknown_fields:
+        schema = widened(MATCH_DOCUMENT, infer_schema(sound(checked), "content"))
+        checked = checked.withColumn("record", F.from_json("content", schema))
     return checked.withColumn("content", F.when(F.col("reason").isNotNull(), F.col("content")))
 
 
@@ -35,7 +46,7 @@ def own_match_id() -> Column:
 
 def match_rows(checked: DataFrame) -> DataFrame:
     """Each sound document as one flat row, without its players, under the given ``match_id``."""
-    columns = flattened(F.col("record"), checked.schema["record"].dataType)
+    columns = flattened(F.col("record"), checked.schema["record"].dataType, taken=["match_id"])
     text = F.col("date_time")
     kick_off = F.when(text.rlike(_KICK_OFF_PATTERN), text.try_cast("timestamp"))
     flat = sound(checked).select("match_id", *columns)
@@ -47,20 +58,19 @@ def player_rows(checked: DataFrame) -> DataFrame:
     return _table_of(checked, F.col("record.players"), own_match_id().alias("match_id"))
 
 
+def dimension_table(checked: DataFrame, table: str) -> DataFrame:
+    """One of the six tables. A stadium, team, coach or competition has one row per mention."""
+    if table in SECTIONS:
+        return _table_of(checked, F.array(*(f"record.{path}" for path in SECTIONS[table])))
+    return {"matches": match_rows, "players": player_rows}[table](checked)
+
+
 def dimension_tables(checked: DataFrame) -> dict[str, DataFrame]:
-    """The six tables. A stadium, team, coach or competition has one row per mention."""
-    return {
-        "matches": match_rows(checked),
-        "stadiums": _table_of(checked, F.array("record.stadium")),
-        "teams": _table_of(checked, F.array("record.home_team", "record.away_team")),
-        "coaches": _table_of(checked, F.array("record.home_team_coach", "record.away_team_coach")),
-        "competition": _table_of(checked, F.array("record.competition_edition.competition")),
-        "players": player_rows(checked),
-    }
+    return {table: dimension_table(checked, table) for table in ("matches", *SECTIONS, "players")}
 
 
 def _table_of(checked: DataFrame, sections: Column, *leading: Column) -> DataFrame:
     """One flat row for each non-null struct in the list ``sections`` of a sound document."""
     rows = sound(checked).select(*leading, F.explode(F.array_compact(sections)).alias("section"))
-    columns = flattened(F.col("section"), rows.schema["section"].dataType)
-    return rows.select(*rows.columns[:-1], *columns)
+    own = rows.columns[:-1]
+    return rows.select(*own, *flattened(F.col("section"), rows.schema["section"].dataType, own))

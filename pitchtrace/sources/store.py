@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchtrace import workspace
+from pitchtrace.operators.layout import clustered
 from pitchtrace.sources import schemas
 
-# These are partitioned by match, so that one match can be read or replaced on its own.
 FACT_TABLES = ("trackable_object", "timeframe")
 
 
@@ -60,16 +60,19 @@ class Store:
         rows = self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
         return without_placeholders(table, rows)
 
-    def write(self, table: str, rows: DataFrame) -> DataFrame:
-        """Write a table in place of any earlier one, and return it as read back."""
-        writer = _by_match(rows) if table in FACT_TABLES else rows.write
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(table))
+    def write(self, table: str, rows: DataFrame, *, by_match: bool = False) -> DataFrame:
+        """``write_all`` for one table, which is returned as read back."""
+        self._overwrite(table, rows, by_match)
         return self.read(table, rows.schema)
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """``write`` several tables at once."""
-        writes = [partial(self.write, table, rows) for table, rows in tables.items()]
-        return dict(zip(tables, workspace.side_by_side(self.spark, writes)))
+    def write_all(self, tables: Mapping[str, DataFrame], *, by_match: bool = False) -> None:
+        """Write tables at the same time, each in place of any earlier one.
+
+        Rows are written where they lie, without a shuffle. With ``by_match``, the fact tables get
+        a folder per match instead, so that one match can be read or replaced on its own.
+        """
+        writes = [partial(self._overwrite, name, rows, by_match) for name, rows in tables.items()]
+        workspace.side_by_side(self.spark, writes)
 
     def replace_matches(
         self, table: str, rows: DataFrame, matches: DataFrame | None = None
@@ -79,23 +82,28 @@ class Store:
         Those of ``matches`` that have no rows are emptied. Spark only replaces partitions that it
         writes to, so such a match gets a placeholder without a frame, which ``read`` hides.
         """
+        path = self.path(table)
+        if workspace.is_file(self.spark, path) or workspace.glob(self.spark, f"{path}/*.parquet"):
+            raise ValueError(f"{path} must be written by match before matches can be replaced")
         if matches is not None:
             emptied = matches.select("match_id").subtract(rows.select("match_id").distinct())
             rows = rows.unionByName(emptied, allowMissingColumns=True)
         writer = _by_match(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table))
+        writer.parquet(path)
 
     def register_views(self, tables: Iterable[str] = tuple(schemas.STORE_TABLES)) -> None:
         """Offer tables to ``spark.sql`` as temporary views under their names."""
         for table in tables:
             self.read(self.stored_name(table)).createOrReplaceTempView(table)
 
+    def _overwrite(self, table: str, rows: DataFrame, by_match: bool) -> None:
+        writer = _by_match(rows) if by_match and table in FACT_TABLES else rows.write
+        workspace.with_success_marker(writer).mode("overwrite").parquet(self.path(table))
+
 
 def without_placeholders(table: str, rows: DataFrame) -> DataFrame:
     return rows.where(F.col("frame").isNotNull()) if table in FACT_TABLES else rows
 
 
 def _by_match(rows: DataFrame) -> DataFrameWriter:
-    # Rebalancing gives a short clip one file, and shares a very long recording among many tasks.
-    arranged = rows.hint("rebalance", "match_id").sortWithinPartitions("match_id", "frame")
-    return arranged.write.partitionBy("match_id")
+    return clustered(rows, "match_id", "frame").write.partitionBy("match_id")

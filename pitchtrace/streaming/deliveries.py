@@ -1,7 +1,6 @@
 """Live jobs on tracking lines and metadata documents.
 
-Each class has ``follow``, which turns streams into a query that is ready for a trigger and
-``start()``, and ``read``, which gives the result so far. The job functions replay an archived
+Each class is a ``LiveJob`` and needs a store of its own. The job functions replay an archived
 inbox through them. Nothing is dropped for being late, so there are no watermarks.
 """
 
@@ -26,10 +25,10 @@ from pitchtrace.sources.batch_tables import BatchTable, KeyedTable
 from pitchtrace.sources.inbox import TableInbox, with_match_id
 from pitchtrace.sources.schemas import STORE_TABLES
 from pitchtrace.sources.store import FACT_TABLES, Store
-from pitchtrace.streaming.replay import batch_writer, replay
+from pitchtrace.streaming.replay import batch_writer, on_cached_batch, replay
 from pitchtrace.tracking.frames import window_id
 from pitchtrace.tracking.spacing import widest_first
-from pitchtrace.units import FPS, TWO_MINUTES, WINDOW_KEY
+from pitchtrace.units import FPS, WINDOW_KEY
 from pitchtrace.workspace import side_by_side
 
 VERY_LATE_FRAMES = 5 * FPS
@@ -64,7 +63,7 @@ class TrackingIngest:
         # Every unsound line is kept, so its place is part of its identity.
         place = F.when(F.col("reason").isNotNull(), F.col("line_no"))
         new = checked.withColumn("place", place).dropDuplicates(["match_id", "digest", "place"])
-        return batch_writer(new, "append", self.store, "tracking_ingest", self._write)
+        return batch_writer(new, "append", self.store, on_cached_batch(self._write))
 
     def read(self) -> DataFrame:
         """Each match's rows in the three tables, and its highest loaded frame."""
@@ -108,7 +107,7 @@ class CurrentStadiums:
             .agg(F.max(version).alias("newest"), F.count("*").alias("documents"))
             .select("stadium_id", "newest.*", "documents")
         )
-        return batch_writer(changed, "update", self.store, "current_stadiums", self.stadiums.upsert)
+        return batch_writer(changed, "update", self.store, self.stadiums.upsert)
 
     def read(self) -> DataFrame:
         return self.stadiums.read()
@@ -137,7 +136,7 @@ class FeedDelays:
             F.max("line_no").alias("last_line"),
             F.count("*").alias("sound_lines"),
         )
-        return batch_writer(changed, "update", self.store, "feed_delays", self._write)
+        return batch_writer(changed, "update", self.store, on_cached_batch(self._write))
 
     def read(self) -> DataFrame:
         repeated = (F.col("sound_lines") - F.col("frames")).alias("repeated_lines")
@@ -193,7 +192,7 @@ class WindowSpreads:
     def follow(self, lines: DataFrame) -> DataStreamWriter:
         checked = feed.sound(feed.check_lines(with_match_id(lines, self.manifest)))
         summary = pair_summary(_line_points(F.col("record.data"))).alias("summary")
-        spread = F.when(F.col("summary.pairs") > 0, F.col("summary.total")).alias("spread")
+        spread = F.when(F.col("summary.pairs") > 0, F.col("summary.total_distance")).alias("spread")
         changed = (
             checked.select("match_id", "record.frame", "line_no", summary)
             .select("match_id", window_id(), "frame", "line_no", spread)
@@ -202,7 +201,7 @@ class WindowSpreads:
                 _update_window, _WINDOW_COLUMNS, "frames binary", "update", GroupStateTimeout.NoTimeout
             )
         )
-        return batch_writer(changed, "update", self.store, "window_spreads", self.windows.upsert)
+        return batch_writer(changed, "update", self.store, self.windows.upsert)
 
     def read(self) -> DataFrame:
         """The windows with a pair. ``highest`` marks each match's widest so far."""
@@ -216,8 +215,7 @@ def stream_tracking_ingest(
     """Stream tracking lines into the fact tables, each exactly once, and report every match."""
     inbox = TableInbox.open(spark, folder)
     job = TrackingIngest(Store.for_output(spark, output, "live-facts"), inbox.manifest)
-    replay(job.follow, [inbox.raw_lines()], order="line_no")
-    return job.read()
+    return replay(job, [inbox.raw_lines()], order="line_no")
 
 
 def stream_metadata_upsert(
@@ -225,23 +223,20 @@ def stream_metadata_upsert(
 ) -> DataFrame:
     """Stream metadata documents into a table with one current row per stadium."""
     job = CurrentStadiums(Store.for_output(spark, output, "live-stadiums"))
-    replay(job.follow, [Store(spark, folder).read("metadata_files")], order="modified_at")
-    return job.read()
+    return replay(job, [Store(spark, folder).read("metadata_files")], order="modified_at")
 
 
 def stream_late_frames(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream tracking lines, and count each feed's frames that came late or twice."""
     job = FeedDelays(Store.for_output(spark, output, "live-delays"))
-    replay(job.follow, [Store(spark, folder).read("tracking_lines")], order="line_no")
-    return job.read()
+    return replay(job, [Store(spark, folder).read("tracking_lines")], order="line_no")
 
 
 def stream_window_spread(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Stream tracking lines into the spread of every two-minute window and each match's widest."""
     inbox = TableInbox.open(spark, folder)
     job = WindowSpreads(Store.for_output(spark, output, "live-spread"), inbox.manifest)
-    replay(job.follow, [inbox.raw_lines()], order="line_no")
-    return job.read()
+    return replay(job, [inbox.raw_lines()], order="line_no")
 
 
 def _line_points(data: Column) -> Column:
@@ -249,11 +244,7 @@ def _line_points(data: Column) -> Column:
     return F.transform(
         F.filter(data, lambda seen: seen["trackable_object"].isNotNull()),
         lambda seen: F.struct(
-            seen["trackable_object"].alias("label"),
-            seen["x"].alias("x"),
-            seen["y"].alias("y"),
-            F.lit(1).alias("copies"),
-            F.lit(0).alias("side"),
+            seen["trackable_object"].alias("label"), seen["x"].alias("x"), seen["y"].alias("y")
         ),
     )
 

@@ -1,7 +1,6 @@
 """Live jobs on detections and frames, which may arrive in any order and any number of times.
 
-Each class has ``follow``, which turns streams into a query that is ready for a trigger and
-``start()``, and ``read``, which gives the result so far. The job functions replay a store through
+Each class is a ``LiveJob`` and needs a store of its own. The job functions replay a store through
 them. State is kept per block of frames, and a batch only recomputes the blocks that it touches.
 """
 
@@ -16,17 +15,14 @@ from pitchtrace.operators.runs import block_pieces, join_pieces
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.batch_tables import KeyedTable
 from pitchtrace.sources.store import Store
-from pitchtrace.streaming.replay import batch_writer, replay
+from pitchtrace.streaming.replay import batch_writer, on_cached_batch, replay
 from pitchtrace.tracking.movement import is_step, step_timeline, with_moves
 from pitchtrace.tracking.positions import PRECEDENCE, people, recognised
-from pitchtrace.units import FIVE_MINUTES, FPS, FRAME_KEY, OBJECT_KEY
+from pitchtrace.units import FIVE_MINUTES, FPS, FRAME_KEY, OBJECT_KEY, THIRD_METRES
 
 # An object that is off screen for longer than this many frames starts a new session.
 SESSION_GAP = 3 * FPS
 
-# The middle third of the pitch reaches this far from the halfway line.
-THIRD_METRES = 17.5
-
 _BLOCK_KEY = (*OBJECT_KEY, "block")
 _OBJECT_COLUMNS = "match_id string, trackable_object bigint"
 
@@ -51,7 +47,7 @@ class PlayerIntensity:
             .groupBy(*_BLOCK_KEY)
             .agg(F.collect_set(F.struct("frame", *PRECEDENCE)).alias("rows"))
         )
-        return batch_writer(changed, "update", self.store, "player_intensity", self._write)
+        return batch_writer(changed, "update", self.store, on_cached_batch(self._write))
 
     def read(self) -> DataFrame:
         return self.players.read()
@@ -100,7 +96,7 @@ class VisibilitySessions:
     def follow(self, detections: DataFrame) -> DataStreamWriter:
         blocks = Timeline(OBJECT_KEY).cut(recognised(detections))
         changed = blocks.groupBy(*_BLOCK_KEY).agg(F.collect_set("frame").alias("frames"))
-        return batch_writer(changed, "update", self.store, "visibility_sessions", self._write)
+        return batch_writer(changed, "update", self.store, on_cached_batch(self._write))
 
     def read(self) -> DataFrame:
         return self.sessions.read()
@@ -136,7 +132,7 @@ class BallTerritory:
         states = timeframe.select(*FRAME_KEY, "period", "possession_group").dropna()
         # With both sides distinct, each frame meets each of its combinations exactly once.
         met = balls.distinct().join(states.distinct(), list(FRAME_KEY))
-        return batch_writer(met, "append", self.store, "ball_territory", self._write)
+        return batch_writer(met, "append", self.store, on_cached_batch(self._write))
 
     def read(self) -> DataFrame:
         return self.counts.read()
@@ -152,8 +148,7 @@ def stream_player_intensity(
 ) -> DataFrame:
     """Stream detections into each person's total distance and most intense five minutes."""
     job = PlayerIntensity(Store.for_output(spark, output, "live-intensity"))
-    replay(job.follow, [Store(spark, folder).detections], order="frame")
-    return job.read()
+    return replay(job, [Store(spark, folder).detections], order="frame")
 
 
 def stream_visibility_sessions(
@@ -161,12 +156,10 @@ def stream_visibility_sessions(
 ) -> DataFrame:
     """Stream detections into each object's spells on screen, bridging gaps of three seconds."""
     job = VisibilitySessions(Store.for_output(spark, output, "live-sessions"))
-    replay(job.follow, [Store(spark, folder).detections], order="frame")
-    return job.read()
+    return replay(job, [Store(spark, folder).detections], order="frame")
 
 
 def stream_ball_territory(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Join the streams of detections and frames to show where on the pitch each side has the ball."""
     store, job = Store(spark, folder), BallTerritory(Store.for_output(spark, output, "live-thirds"))
-    replay(job.follow, [store.detections, store.timeframe], order="frame")
-    return job.read()
+    return replay(job, [store.detections, store.timeframe], order="frame")

@@ -1,76 +1,98 @@
-"""Running a streaming job: writing its batches, and feeding it from a stored table."""
+"""Running a streaming job: writing its batches, and feeding it from stored tables."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pitchtrace import workspace
 from pitchtrace.sources.store import Store
-from pitchtrace.workspace import scratch_folder, side_by_side
 
 INSTALMENTS = 3
 
 
+class LiveJob(Protocol):
+    """A streaming job that keeps its tables and its checkpoint in ``store``."""
+
+    store: Store
+
+    def follow(self, *streams: DataFrame) -> DataStreamWriter:
+        """The query on the given streams, ready for a trigger and ``start()``."""
+
+    def read(self) -> DataFrame:
+        """The result so far."""
+
+
 def batch_writer(
-    stream: DataFrame, mode: str, store: Store, name: str, write: Callable[[DataFrame, int], None]
+    stream: DataFrame, mode: str, store: Store, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
     """A query that hands each batch to ``write`` and keeps its checkpoint in the store.
 
     After a failure Spark repeats the last batch under the same number. The tables in
     ``pitchtrace.sources.batch_tables`` take that in their stride, so input counts exactly once.
     """
+    writer = stream.writeStream.outputMode(mode).foreachBatch(write)
+    return writer.option("checkpointLocation", f"{store.folder}/checkpoint")
+
+
+def on_cached_batch(write: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Wrap a ``write`` that reads its batch more than once."""
 
     def write_cached(rows: DataFrame, batch: int) -> None:
         # One full pass commits the state of every partition, whatever ``write`` goes on to read.
-        rows.persist().count()
+        rows.persist().write.format("noop").mode("append").save()
         try:
             write(rows, batch)
         finally:
             rows.unpersist()
 
-    writer = stream.writeStream.outputMode(mode).foreachBatch(write_cached)
-    return writer.option("checkpointLocation", f"{store.folder}/checkpoints/{name}")
+    return write_cached
 
 
 def replay(
-    job: Callable[..., DataStreamWriter],
-    tables: Sequence[DataFrame],
-    order: str,
-    instalments: int = INSTALMENTS,
-) -> None:
-    """Backfill a streaming job from stored tables, which arrive by the numeric column ``order``.
+    job: LiveJob, tables: Sequence[DataFrame], order: str | Column, instalments: int = INSTALMENTS
+) -> DataFrame:
+    """Backfill a job from stored tables, one for each of its streams, and return its result.
 
-    ``job`` gets one stream per table.
+    The rows are cut into instalments by the number ``order``. These arrive one by one in a folder
+    that the job watches, and each time the job starts from its checkpoint and catches up. A replay
+    that is run again on the same store carries on where it stopped.
     """
-    arrival = F.col(order).cast("double")
+    spark = job.store.spark
+    folders = [f"{job.store.folder}/replay/{index}" for index in range(len(tables))]
+    if not all(workspace.exists(spark, f"{folder}/waiting/_SUCCESS") for folder in folders):
+        _cut_up(tables, [f"{folder}/waiting" for folder in folders], order, instalments)
+
+    streams = (
+        spark.readStream.schema(rows.schema).parquet(f"{folder}/arrived-*")
+        for rows, folder in zip(tables, folders, strict=True)
+    )
+    writer = job.follow(*streams).trigger(availableNow=True)
+    for number in range(instalments):
+        for folder in folders:
+            if workspace.exists(spark, waiting := f"{folder}/waiting/instalment={number}"):
+                workspace.move(spark, waiting, f"{folder}/arrived-{number}")
+        writer.start().awaitTermination()
+    return job.read()
+
+
+def _cut_up(
+    tables: Sequence[DataFrame], folders: Sequence[str], order: str | Column, instalments: int
+) -> None:
+    """Write each table by ``instalment``. The first table is cut into about equal parts."""
+    arrival = (F.col(order) if isinstance(order, str) else order).cast("double")
     shares = [part / instalments for part in range(1, instalments)]
     cuts = tables[0].select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
     number = sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
-    deliver(job, [[rows.where(number == n) for rows in tables] for n in range(len(cuts) + 1)])
-
 
-def deliver(
-    job: Callable[..., DataStreamWriter], instalments: Sequence[Sequence[DataFrame]]
-) -> None:
-    """Land each instalment as files, then start the job from its checkpoint until it has caught up.
+    def write(rows: DataFrame, folder: str) -> None:
+        writer = rows.withColumn("instalment", number).write.partitionBy("instalment")
+        workspace.with_success_marker(writer).mode("overwrite").parquet(folder)
 
-    An instalment holds the next rows of each of the job's streams.
-    """
-    spark = instalments[0][0].sparkSession
-    folders = [scratch_folder(spark, "landing") for _ in instalments[0]]
-    streams = (
-        spark.readStream.schema(rows.schema).parquet(folder)
-        for rows, folder in zip(instalments[0], folders)
-    )
-    writer = job(*streams).trigger(availableNow=True)
-    for instalment in instalments:
-        landings = [
-            partial(rows.write.mode("append").parquet, folder)
-            for rows, folder in zip(instalment, folders)
-        ]
-        side_by_side(spark, landings)
-        writer.start().awaitTermination()
+    writes = [partial(write, rows, folder) for rows, folder in zip(tables, folders, strict=True)]
+    workspace.side_by_side(tables[0].sparkSession, writes)

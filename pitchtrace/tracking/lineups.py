@@ -5,12 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchtrace.operators.hot_keys import HotKeys
 from pitchtrace.operators.joins import attach
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import AWAY_GROUP, HOME_GROUP, frame_periods, frame_states
-from pitchtrace.tracking.positions import person_positions
+from pitchtrace.tracking.positions import (
+    ball_positions,
+    crowded_frames,
+    frame_positions,
+    known_people,
+)
 from pitchtrace.units import FRAME_KEY, OBJECT_KEY
 
+GOALKEEPER = "Goalkeeper"
+
 
 def listed_objects(players: DataFrame) -> DataFrame:
     """One row per match and object on its team sheets. Of each field the lowest value stands."""
@@ -31,39 +39,41 @@ def listed_objects(players: DataFrame) -> DataFrame:
 
 def object_teams(players: DataFrame) -> DataFrame:
     """The ``team_id`` of each listed object that has one."""
-    known = listed_objects(players).where(F.col("team_id").isNotNull())
-    return known.select(*OBJECT_KEY, "team_id")
+    known = players.dropna(subset=["trackable_object", "team_id"])
+    return known.groupBy(*OBJECT_KEY).agg(F.min("team_id").alias("team_id"))
 
 
-def team_positions(store: Store) -> DataFrame:
-    """The positions of the players of both teams, with their ``team_id``."""
-    return attach(person_positions(store.detections), object_teams(store.players), OBJECT_KEY)
+def rosters(store: Store) -> DataFrame:
+    """``listed_objects`` with their team's ``side`` and ``directions``, where these are known.
 
+    The side is 1 for home and -1 for away. For the directions see ``attack_direction``.
+    """
+    team = F.col("team_id")
+    side = F.when(team == F.col("home_team_id"), 1).when(team == F.col("away_team_id"), -1)
+    listed = listed_objects(store.players)
+    return listed.join(store.matches, "match_id", "left").select(
+        *listed.columns, side.alias("side"), _directions(side)
+    )
 
-def home_directions(matches: DataFrame) -> DataFrame:
-    """Per match and period, ``home_direction``: 1 if home attacks towards +x, -1 if towards -x."""
-    halves = matches.select("match_id", F.posexplode(F.slice("home_team_side", 1, 2)))
-    side = F.col("col")
-    return halves.select(
-        "match_id",
-        (F.col("pos") + 1).alias("period"),
-        F.when(side == "left_to_right", 1).when(side == "right_to_left", -1).alias("home_direction"),
-    ).dropna()
 
+def with_roster(rows: DataFrame, roster: DataFrame, store: Store) -> DataFrame:
+    """Keep the rows of the objects in ``roster``, which derives from the store's line-ups."""
+    return attach(rows, roster, OBJECT_KEY, no_larger_than=store.players)
 
-def object_sides(players: DataFrame, matches: DataFrame) -> DataFrame:
-    """``object_teams`` of the two playing teams, with ``side``: 1 for home and -1 for away."""
-    team = F.col("team_id")
-    side = F.when(team == F.col("home_team_id"), 1).when(team == F.col("away_team_id"), -1)
-    sided = object_teams(players).join(matches, "match_id")
-    return sided.select(*OBJECT_KEY, "team_id", side.alias("side")).dropna()
 
+def team_positions(
+    store: Store, crowds: HotKeys | None = None, roster: DataFrame | None = None
+) -> DataFrame:
+    """``frame_positions`` of the players, with their ``team_id`` or the columns of a ``roster``."""
+    seen = known_people(store.detections)
+    roster = object_teams(store.players) if roster is None else roster
+    return frame_positions(with_roster(seen, roster, store), crowds or crowded_frames(seen))
 
-def object_directions(players: DataFrame, matches: DataFrame) -> DataFrame:
-    """``object_teams`` per ``period``, with the sign of x in their ``direction`` of attack."""
-    halves = object_sides(players, matches).join(home_directions(matches), "match_id")
-    direction = (F.col("side") * F.col("home_direction")).alias("direction")
-    return halves.select(*OBJECT_KEY, "period", "team_id", direction)
+
+def attack_direction() -> Column:
+    """From ``directions``: 1 if the attack in a row's ``period`` is towards +x, -1 towards -x."""
+    period = F.col("period")
+    return F.when(period.isin(1, 2), F.get("directions", period - 1))
 
 
 def group_side(group: Column) -> Column:
@@ -72,38 +82,44 @@ def group_side(group: Column) -> Column:
 
 
 def turned(rows: DataFrame, direction: Column) -> DataFrame:
-    """Turn the pitch half-way round for the rows whose ``direction`` is -1."""
-    return rows.withColumns({"x": F.col("x") * direction, "y": F.col("y") * direction})
+    """Turn the pitch half-way round where ``direction`` is -1, and drop rows where it is null."""
+    known = rows.where(direction.isNotNull())
+    return known.withColumns({"x": F.col("x") * direction, "y": F.col("y") * direction})
 
 
-def attacking_positions(store: Store) -> DataFrame:
-    """Players' positions with ``team_id`` and ``period``, turned so that all attack towards +x.
+def attacking_positions(store: Store, *columns: str) -> DataFrame:
+    """Players' positions, turned so that all attack towards +x; left out if that is unknown.
 
-    Positions whose direction is unknown are left out.
+    They have ``period``, ``team_id`` and any further ``columns`` of ``rosters``.
     """
-    directions = object_directions(store.players, store.matches)
-    timed = person_positions(store.detections).join(frame_periods(store.timeframe), list(FRAME_KEY))
-    directed = attach(timed, directions, [*OBJECT_KEY, "period"])
-    return turned(directed, F.col("direction")).drop("direction")
+    roster = rosters(store).select(*OBJECT_KEY, "team_id", "directions", *columns)
+    positions = team_positions(store, roster=roster)
+    timed = positions.join(frame_periods(store.timeframe), list(FRAME_KEY))
+    return turned(timed, attack_direction()).drop("directions")
 
 
-def with_phase(rows: DataFrame, store: Store) -> DataFrame:
-    """Keep the rows of team players, adding ``team_id`` and ``phase``.
+def attacking_ball(store: Store) -> DataFrame:
+    """The ball and the ``frame_states`` while a side has it, turned so that this attacks +x."""
+    home = store.matches.select("match_id", _directions(F.lit(1)))
+    held = ball_positions(store.detections).join(frame_states(store.timeframe), list(FRAME_KEY))
+    direction = group_side(F.col("possession_group")) * attack_direction()
+    return turned(attach(held, home, ["match_id"]), direction).drop("directions")
 
-    The phase is ``in`` or ``out`` of possession in the row's frame, or ``unknown``.
-    """
-    sides = store.matches.select("match_id", "home_team_id", "away_team_id")
-    rosters = object_teams(store.players).join(sides, "match_id", "left")
-    groups = frame_states(store.timeframe).select(*FRAME_KEY, "possession_group")
-    group = F.col("possession_group")
-    holder = F.when(group == HOME_GROUP, F.col("home_team_id")).when(
-        group == AWAY_GROUP, F.col("away_team_id")
-    )
+
+def with_phase(totals: DataFrame, matches: DataFrame) -> DataFrame:
+    """Add ``phase`` to totals by ``team_id`` and ``possession_group``: in, out or unknown."""
+    side = group_side(F.col("possession_group"))
+    holder = F.when(side == 1, F.col("home_team_id")).when(side == -1, F.col("away_team_id"))
     phase = (
         F.when(holder.isNull(), "unknown").when(holder == F.col("team_id"), "in").otherwise("out")
     )
-    return (
-        attach(rows, rosters, OBJECT_KEY)
-        .join(groups, list(FRAME_KEY), "left")
-        .select(*rows.columns, "team_id", phase.alias("phase"))
+    return totals.join(matches, "match_id", "left").select(*totals.columns, phase.alias("phase"))
+
+
+def _directions(side: Column) -> Column:
+    """For each half, the sign of x in which a ``side`` attacks."""
+    signs = F.transform(
+        F.slice("home_team_side", 1, 2),
+        lambda way: F.when(way == "left_to_right", side).when(way == "right_to_left", -side),
     )
+    return signs.alias("directions")

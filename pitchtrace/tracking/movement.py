@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchtrace.functions.geometry import length
+from pitchtrace.operators.hot_keys import HotKeys, counted_copies, single_copies
 from pitchtrace.operators.timeline import Timeline
-from pitchtrace.tracking.positions import PRECEDENCE, person_positions
+from pitchtrace.tracking.positions import PRECEDENCE, known_people, series_positions
 from pitchtrace.units import FIVE_MINUTES, KMH_PER_METRE_STEP, OBJECT_KEY
 
 # Nobody runs faster; such a step is a tracking error.
 MAX_RUNNING_KMH = 40
+# Not even the ball is faster; such a move is a jump of the tracker.
+MAX_BALL_KMH = 160
 
 # Speed zones with their lower bounds in km/h.
 SPEED_ZONES = {"walk": 0, "jog": 7, "run": 15, "high_speed": 20, "sprint": 25}
@@ -24,24 +27,29 @@ SPEED_ZONES = {"walk": 0, "jog": 7, "run": 15, "high_speed": 20, "sprint": 25}
 DISTANCE_TOLERANCE = 1e-6
 
 
-def path_distances(folded: DataFrame, timeline: Timeline) -> DataFrame:
-    """Cut ``Crowds.fold``-ed people into blocks, adding the ``distance`` from the row before.
+def path_distances(rows: DataFrame, timeline: Timeline, long: HotKeys) -> DataFrame:
+    """Put people's detections into blocks, adding the ``distance`` from the row before.
 
-    It is null for an object's first row. Unrecognised rows of a match form one path.
+    It is null for an object's first row. Unrecognised rows of a match form one path. Equal rows of
+    the ``long_series`` are folded into one with their number of ``copies``; see ``long.unfold``.
     """
-    linked = timeline.cut_with_previous(folded, *PRECEDENCE)
-    distance = length(F.col("x") - F.col("previous_x"), F.col("y") - F.col("previous_y"))
-    return linked.select(*folded.columns, "block", distance.alias("distance"))
+    blocks = long.route(
+        rows,
+        calm=lambda short: timeline.whole(single_copies(short)),
+        hot=lambda series: timeline.cut_with_lead_in(counted_copies(series), *PRECEDENCE),
+    )
+    dx, dy = (F.col(axis) - F.lag(axis).over(timeline.window(*PRECEDENCE)) for axis in ("x", "y"))
+    return blocks.withColumn("distance", length(dx, dy))
 
 
-def path_windows(folded: DataFrame, frames: int = FIVE_MINUTES) -> DataFrame:
+def path_windows(rows: DataFrame, long: HotKeys, frames: int = FIVE_MINUTES) -> DataFrame:
     """Add ``window_distance``: the path distances from a row's frame to ``frames`` later.
 
     Both ends are included. It is null if the window holds nothing but the object's first row.
     """
     timeline = Timeline(OBJECT_KEY, ahead=frames)
     # A folded row also stands for the distances of 0 between its copies.
-    moved = path_distances(folded, timeline).withColumn(
+    moved = path_distances(rows, timeline, long).withColumn(
         "distance", F.coalesce("distance", F.when(F.col("copies") > 1, 0.0))
     )
     measured = F.sum("distance").over(timeline.up_to(frames)).isNotNull()
@@ -69,7 +77,8 @@ def is_step() -> Column:
 
 def padded_steps(detections: DataFrame, timeline: Timeline) -> DataFrame:
     """People's steps in the blocks of a ``step_timeline``, ready for more window functions."""
-    return with_moves(timeline.cut(person_positions(detections)), timeline).where(is_step())
+    positions = series_positions(known_people(detections), timeline)
+    return with_moves(positions, timeline).where(is_step())
 
 
 def steps(detections: DataFrame) -> DataFrame:
@@ -92,4 +101,10 @@ def step_windows(detections: DataFrame, frames: int = FIVE_MINUTES) -> DataFrame
 
 def speed_zone(kmh: Column) -> Column:
     """The name of the fastest zone whose lower bound a speed reaches."""
-    return F.coalesce(*(F.when(kmh >= bound, zone) for zone, bound in reversed(SPEED_ZONES.items())))
+    fastest_first = reversed(SPEED_ZONES.items())
+    return F.coalesce(*(F.when(kmh >= bound, zone) for zone, bound in fastest_first))
+
+
+def high_speed_distance() -> Column:
+    """A step's length if it is in the high-speed zone or above, else 0."""
+    return F.when(F.col("kmh") >= SPEED_ZONES["high_speed"], F.col("distance")).otherwise(0.0)

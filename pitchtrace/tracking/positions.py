@@ -2,17 +2,30 @@
 
 The feed repeats rows, corrects them, and at times follows one object on two tracks. Where a job
 needs a single position, the row with the lowest track, then the lowest coordinates, stands.
+
+Jobs look either along an object's series or across a frame. Positions are chosen in the shuffle
+that such a job needs anyway; only the rows of hot keys are thinned out before it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.operators.ranking import lowest
+from pitchtrace.operators.hot_keys import HotKeys
+from pitchtrace.operators.ranking import first_of_each, lowest
+from pitchtrace.operators.timeline import Timeline
 from pitchtrace.units import FRAME_KEY, OBJECT_KEY
 
 PRECEDENCE = ("track_id", "x", "y")
+_POSITION_KEY = (*OBJECT_KEY, "frame")
+
+# A frame with more rows than this is crowded; a pitch holds about two dozen objects.
+CROWD_ROWS = 1000
+# An object with more rows than this in one match has a long series; a match has 60,000 frames.
+SERIES_ROWS = 100_000
 
 
 def people(detections: DataFrame) -> DataFrame:
@@ -25,17 +38,58 @@ def recognised(detections: DataFrame) -> DataFrame:
     return detections.where(F.col("trackable_object").isNotNull())
 
 
-def object_positions(detections: DataFrame) -> DataFrame:
-    """One ``x`` and ``y`` per match, recognised object and frame."""
-    return lowest(recognised(detections), [*OBJECT_KEY, "frame"], PRECEDENCE).drop("track_id")
+def known_people(detections: DataFrame) -> DataFrame:
+    """The detections of ``people`` who were ``recognised``."""
+    return recognised(people(detections))
+
+
+def crowded_frames(detections: DataFrame, weight: Column | int = 1) -> HotKeys:
+    """The frames that must not be packed into one list."""
+    return HotKeys.find(detections, FRAME_KEY, CROWD_ROWS, weight)
+
+
+def long_series(detections: DataFrame, keys: Sequence[str] = OBJECT_KEY) -> HotKeys:
+    """The series that must not go through one task."""
+    return HotKeys.find(detections, keys, SERIES_ROWS)
+
 
+def series_positions(
+    detections: DataFrame, timeline: Timeline, long: HotKeys | None = None
+) -> DataFrame:
+    """One position per frame of each series, in blocks that are ready for ``timeline.window``.
 
-def person_positions(detections: DataFrame) -> DataFrame:
-    """``object_positions`` without the ball."""
-    return object_positions(people(detections))
+    ``long`` saves a pass if the caller already has the ``long_series``.
+    """
+    blocks = (long or long_series(detections)).route(
+        detections, timeline.whole, lambda series: timeline.cut(standing_rows(series))
+    )
+    order = timeline.window(*map(F.asc_nulls_last, _precedence(detections)))
+    return first_of_each(blocks, "frame", order).drop("track_id")
+
+
+def frame_positions(detections: DataFrame, crowds: HotKeys | None = None) -> DataFrame:
+    """One position per object of each frame, with the rows of a frame together in one task.
+
+    ``crowds`` saves a pass if the caller already has the ``crowded_frames``.
+    """
+    thinned = (crowds or crowded_frames(detections)).route(detections, hot=standing_rows)
+    order = Window.partitionBy(*FRAME_KEY).orderBy("trackable_object", *PRECEDENCE)
+    return first_of_each(thinned, "trackable_object", order).drop("track_id")
+
+
+def standing_rows(detections: DataFrame) -> DataFrame:
+    """The row that stands for each object and frame, by an aggregate that no hot key can upset."""
+    order = _precedence(detections)
+    return lowest(detections, _POSITION_KEY, order, nullable=order[len(PRECEDENCE) :])
 
 
 def ball_positions(detections: DataFrame) -> DataFrame:
     """One ``x``, ``y`` and ``z`` per match and frame in which the ball was seen."""
     balls = detections.where(F.col("z").isNotNull())
     return lowest(balls, FRAME_KEY, [*PRECEDENCE, "z"]).drop("track_id")
+
+
+def _precedence(detections: DataFrame) -> list[str]:
+    """``PRECEDENCE``, then any other columns, such as the ball's height."""
+    taken = (*_POSITION_KEY, *PRECEDENCE)
+    return [*PRECEDENCE, *(name for name in detections.columns if name not in taken)]

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchtrace.operators.crowds import Crowds
+from pitchtrace.operators.hot_keys import HotKeys
 from pitchtrace.operators.pairs import pair_totals
 from pitchtrace.tracking.frames import window_id
-from pitchtrace.tracking.positions import recognised
+from pitchtrace.tracking.positions import crowded_frames, recognised
 from pitchtrace.units import FRAME_KEY, TWO_MINUTES
 
 # Spreads are compared to the millimetre.
@@ -22,13 +22,13 @@ def object_points(detections: DataFrame, *columns: str) -> DataFrame:
     return recognised(detections).select(*FRAME_KEY, label, "x", "y", *columns)
 
 
-def frame_spreads(detections: DataFrame) -> DataFrame:
+def frame_spreads(detections: DataFrame, crowds: HotKeys | None = None) -> DataFrame:
     """``pairs`` and their ``total_distance`` for each frame with two different objects.
 
     Every row counts, so an object with several rows in a frame pairs once per row.
     """
     points = object_points(detections)
-    return pair_totals(points, FRAME_KEY, Crowds.find(points))
+    return pair_totals(points, FRAME_KEY, crowds or crowded_frames(points))
 
 
 def window_spreads(detections: DataFrame, frames: int = TWO_MINUTES) -> DataFrame:

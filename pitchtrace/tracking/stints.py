@@ -7,47 +7,52 @@ from pyspark.sql import functions as F
 
 from pitchtrace.functions import clock
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.lineups import listed_objects
-from pitchtrace.units import FPS, MINUTE, OBJECT_KEY
+from pitchtrace.tracking.lineups import attack_direction, rosters
+from pitchtrace.units import FPS, MINUTE, OBJECT_KEY, PERIOD_KEY
+
+STINT_KEY = (*OBJECT_KEY, "period")
 
 # The clock restarts here for the second half, so a substitution from then on belongs to that half.
 HALF_TIME = 45 * MINUTE
 
 
 def stints(store: Store) -> DataFrame:
-    """One row per team player and recorded period, with ``team_id``, ``role`` and their stint.
+    """One row per team player and recorded period, with ``team_id``, ``role`` and ``direction``.
 
-    They were on from ``on_frame`` until just before ``off_frame``. ``on_frame`` is null if they
-    did not play in the period, and ``off_frame`` if they were still on at its end.
+    They were on from ``on_frame`` until just before ``off_frame``. That holds no frame of the
+    period if they did not play in it.
     """
-    # The frame at which a period's clock would read zero; the median ignores slips of the clock.
-    zero = F.percentile_approx(F.col("frame") - _clock_frames(F.col("timestamp")), 0.5, 100)
-    periods = store.timeframe.dropna(subset="period").groupBy("match_id", "period")
-    start, end = (_clock_frames(F.concat(name, F.lit(".00"))) for name in ("start_time", "end_time"))
+    frame, period = F.col("frame"), F.col("period")
+    # The frame at which a period's clock would read zero. The most frequent answer ignores slips
+    # of the clock; without any clock, the recording is taken to start with the period.
+    zero = F.coalesce(
+        F.mode(frame - _clock_frames(F.col("timestamp")), deterministic=True),
+        F.min(frame) - F.when(period > 1, HALF_TIME).otherwise(0),
+    )
+    periods = (
+        store.timeframe.dropna(subset="period")
+        .groupBy(*PERIOD_KEY)
+        .agg(zero.alias("zero"), (F.max(frame) + 1).alias("end"))
+    )
 
-    def frame_of(time: Column) -> Column:
-        return F.when((F.col("period") > 1) | (time < HALF_TIME), F.col("zero") + time)
+    def frame_of(column: str) -> Column:
+        time = _clock_frames(F.concat(column, F.lit(".00")))
+        return F.coalesce(F.when((period > 1) | (time < HALF_TIME), F.col("zero") + time), "end")
 
     return (
-        listed_objects(store.players)
+        rosters(store)
         .dropna(subset="team_id")
-        .join(periods.agg(zero.alias("zero")), "match_id")
+        .join(periods, "match_id")
         .select(
-            *OBJECT_KEY,
-            "period",
+            *STINT_KEY,
             "team_id",
             "role",
-            frame_of(start).alias("on_frame"),
-            frame_of(end).alias("off_frame"),
+            attack_direction().alias("direction"),
+            frame_of("start_time").alias("on_frame"),
+            frame_of("end_time").alias("off_frame"),
         )
     )
 
 
-def on_pitch(frame: Column) -> Column:
-    """Whether a row of ``stints`` covers a frame."""
-    taken_off = F.coalesce(frame >= F.col("off_frame"), F.lit(False))
-    return F.coalesce(frame >= F.col("on_frame"), F.lit(False)) & ~taken_off
-
-
 def _clock_frames(text: Column) -> Column:
     return F.floor(clock.milliseconds(text) * FPS / 1000)

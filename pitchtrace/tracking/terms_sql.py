@@ -62,7 +62,7 @@ HOME_DIRECTION = """CASE WHEN period IN (1, 2) THEN CASE home_team_side[period]
     WHEN 'left_to_right' THEN 1 WHEN 'right_to_left' THEN -1 END END"""
 
 ATTACKING_POSITIONS = f"""{TEAM_POSITIONS}, {STATES}, attacking_positions AS (
-    SELECT match_id, trackable_object, x * direction AS x, y * direction AS y
+    SELECT match_id, frame, trackable_object, team_id, x * direction AS x, y * direction AS y
     FROM (
         SELECT *, {HOME_DIRECTION}
             * CASE team_id WHEN home_team_id THEN 1 WHEN away_team_id THEN -1 END AS direction

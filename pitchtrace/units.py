@@ -1,4 +1,4 @@
-"""The time base of the video feed and the keys that most tables share."""
+"""The time base of the video feed, measures of the pitch, and the keys that most tables share."""
 
 FPS = 10
 
@@ -10,7 +10,11 @@ FIVE_MINUTES = 5 * MINUTE
 # The speed of something that moves one metre from one frame to the next.
 KMH_PER_METRE_STEP = 3.6 * FPS
 
+# The middle third of the pitch reaches this far from the halfway line.
+THIRD_METRES = 17.5
+
 FRAME_KEY = ("match_id", "frame")
 OBJECT_KEY = ("match_id", "trackable_object")
+PERIOD_KEY = ("match_id", "period")
 TRACK_KEY = ("match_id", "track_id")
 WINDOW_KEY = ("match_id", "window_id")

@@ -9,10 +9,11 @@ import tempfile
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 T = TypeVar("T")
 
@@ -53,6 +54,12 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_all(**labelled: DataFrame) -> list[DataFrame]:
+    """``stage`` several independent results at once."""
+    spark = next(iter(labelled.values())).sparkSession
+    return side_by_side(spark, [partial(stage, rows, label) for label, rows in labelled.items()])
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
@@ -60,17 +67,40 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
         return [action.result() for action in running]
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of tasks for a shuffle whose cost does not go by its bytes."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
+def with_success_marker(writer: DataFrameWriter) -> DataFrameWriter:
+    """A writer that leaves ``_SUCCESS`` when it is done, whatever the cluster's defaults are."""
+    marked = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return marked.option("partitionOverwriteMode", "static")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.isFile(path)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a Hadoop glob pattern."""
     file_system, path = _locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _locate(spark, source)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"could not move {source} to {target}")
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

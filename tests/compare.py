@@ -1,9 +1,8 @@
-"""Running a job's plain SQL in DuckDB, and comparing results without regard to row order."""
+"""Running plain SQL in DuckDB, and comparing results without regard to row order."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from datetime import datetime
 from pathlib import Path
 
@@ -11,33 +10,34 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from pitchtrace.plain_sql import sql_of
 
-
-def run_duckdb(sql: str, folder: str | Path) -> pa.Table:
+def run_duckdb(sql: str, folder: str | Path, **results: DataFrame | pa.Table) -> pa.Table:
+    """Run SQL on a folder's tables, and on any ``results`` under their names."""
     with duckdb.connect() as connection:
         for table in Path(folder).glob("*.parquet"):
             connection.read_parquet(str(table)).create_view(table.stem)
+        for name, result in results.items():
+            connection.register(name, _arrow(result))
         return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first. Timestamps are naive and in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _arrow(result)
     values = (map(_plain, table[name].to_pylist()) for name in columns or table.column_names)
-    return sorted(zip(*values), key=_sort_key)
+    return sorted(zip(*values, strict=True), key=_sort_key)
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     assert actual.schema.names == expected.schema.names
     found, wanted = rows_of(actual), rows_of(expected)
-    for row, wanted_row in zip(found, wanted):
+    for row, wanted_row in zip(found, wanted, strict=False):
         assert row == wanted_row or all(map(_close, row, wanted_row)), f"{row} is not {wanted_row}"
-    assert len(found) == len(wanted)
+    assert len(found) == len(wanted), f"{len(found)} rows are not {len(wanted)}"
 
 
-def assert_matches_sql(job: Callable, spark, folder: str) -> None:
-    assert_same(job(spark, folder), run_duckdb(sql_of(job), folder))
+def _arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
 
 
 def _plain(value):
