@@ -1,44 +1,53 @@
-"""Filling in where the unseen members of one team stand, over one block of frames.
+"""Filling in where unseen players stand, over one block of frames.
 
-An estimate has three parts: the player's usual *slot* in the team; the team's *shift*, told by the
-team-mates on screen; and the player's *detour* when last and next seen, which fades with time.
+An estimate has three parts: the player's usual *slot*; the *shift* of play, told by the players on
+screen; and the player's *detour* from both, which carries on smoothly from when they were last
+seen, leads into where they are next seen, and fades in between.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from pitchtrace.units import FPS, MINUTE
+from pitchtrace.units import FPS
 
-SMOOTHING_FRAMES = FPS
-# A detour fades to 1/e in this many frames.
-DETOUR_FRAMES = 10 * FPS
-# A detour, or the shift of a team that is off screen, is forgotten after this many frames.
-RECALL_FRAMES = MINUTE
+SMOOTHING_FRAMES = 25
+# Across the pitch players move mostly on their own, so the shift is damped as if this many more of
+# them stood in their slots. Along the pitch they move together.
+DAMPING_PLAYERS = (0.0, 3.0)
+
+# The typical length of a detour, and the time over which it keeps its course.
+DETOUR_METRES = 8.0
+DETOUR_FRAMES = 3 * FPS
+# The tracker's jitter, as a share of a detour's variance.
+JITTER = 1e-3
+# A player's heading at either end of a gap is taken over this many frames.
+HEADING_FRAMES = 4
+# A detour, or the shift while nobody is on screen, is forgotten after this many frames.
+RECALL_FRAMES = 30 * FPS
 
 # No estimate depends on a frame that is farther away than this.
-REACH_FRAMES = RECALL_FRAMES + SMOOTHING_FRAMES
+REACH_FRAMES = RECALL_FRAMES + HEADING_FRAMES + SMOOTHING_FRAMES
 
 
-def complete_team(frames: np.ndarray, seen: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """``seen[frame, player, axis]`` with an estimate in place of each NaN. ``frames`` ascend."""
-    observed = ~np.isnan(seen[:, :, 0])
-    expected = slots + _team_shifts(frames, np.nan_to_num(seen - slots), observed)[:, None]
-    detours = np.nan_to_num(seen - expected)
+def complete(
+    frames: np.ndarray, seen: np.ndarray, slots: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """``seen[frame, player, axis]`` with each NaN estimated, and the likely errors in metres."""
+    known = ~np.isnan(seen[:, :, 0])
+    expected = slots + _shifts(frames, np.nan_to_num(seen - slots), known)[:, None]
+    player, row = np.nonzero(~known.T)
+    detours, doubt = _bridge(frames, np.nan_to_num(seen - expected), known, row, player)
 
-    before, fade_before = _latest_detours(frames, detours, observed)
-    after, fade_after = (
-        reverse[::-1] for reverse in _latest_detours(-frames[::-1], detours[::-1], observed[::-1])
-    )
-    # The mean of a mean-reverting walk that is pinned at both ends.
-    pull = fade_before * (1 - fade_after**2) * before + fade_after * (1 - fade_before**2) * after
-    estimates = expected + pull / (1 - (fade_before * fade_after) ** 2)
-    return np.where(observed[:, :, None], seen, estimates)
+    places, errors = seen.copy(), np.zeros(known.shape)
+    places[row, player] = expected[row, player] + detours
+    errors[row, player] = DETOUR_METRES * np.sqrt(np.maximum(doubt, JITTER))
+    return places, errors
 
 
-def _team_shifts(frames: np.ndarray, offsets: np.ndarray, observed: np.ndarray) -> np.ndarray:
+def _shifts(frames: np.ndarray, offsets: np.ndarray, known: np.ndarray) -> np.ndarray:
     """The mean offset from the slots around each frame, or lately if nobody is on screen."""
-    totals = np.column_stack([offsets.sum(axis=1), observed.sum(axis=1)])
+    totals = np.column_stack([offsets.sum(axis=1), known.sum(axis=1)])
     running = np.vstack([np.zeros(3), totals.cumsum(axis=0)])
     through = running[np.searchsorted(frames, frames + SMOOTHING_FRAMES, "right")]
     near, lately = (
@@ -46,15 +55,36 @@ def _team_shifts(frames: np.ndarray, offsets: np.ndarray, observed: np.ndarray)
         for back in (SMOOTHING_FRAMES, RECALL_FRAMES)
     )
     sums = np.where(near[:, 2:] > 0, near, lately)
-    return sums[:, :2] / np.maximum(sums[:, 2:], 1)
+    damping = np.multiply(DAMPING_PLAYERS, 2 * SMOOTHING_FRAMES + 1)
+    return sums[:, :2] / np.maximum(sums[:, 2:] + damping, 1)
 
 
-def _latest_detours(
-    frames: np.ndarray, detours: np.ndarray, observed: np.ndarray
+def _bridge(
+    frames: np.ndarray, detours: np.ndarray, known: np.ndarray, row: np.ndarray, player: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Each unseen player's detour when last seen, and the share of it that is left."""
-    last = np.maximum.accumulate(np.where(observed, np.arange(len(frames))[:, None], -1))
-    age = frames[:, None] - frames[last]
-    recalled = (last >= 0) & ~observed & (age <= RECALL_FRAMES)
-    fade = np.exp(-np.where(recalled, age, np.inf) / DETOUR_FRAMES)
-    return np.take_along_axis(detours, last[:, :, None], axis=0), fade[:, :, None]
+    """The detours at the unknown places, and the share of their variance that stays in doubt.
+
+    Each gap is bridged by Gaussian-process regression on two sightings at either end.
+    """
+    index = np.arange(len(frames))[:, None]
+    last = np.maximum.accumulate(np.where(known, index, 0))
+    following = np.minimum.accumulate(np.where(known, index, len(frames) - 1)[::-1])[::-1]
+    opens = (np.diff(row, prepend=-2) != 1) | (np.diff(player, prepend=-1) != 0)
+    gap, who = np.cumsum(opens) - 1, player[opens, None]
+
+    start, end = (frames[ends[row[opens], player[opens]]] for ends in (last, following))
+    times = np.column_stack([start - HEADING_FRAMES, start, end, end + HEADING_FRAMES])
+    anchors = np.minimum(np.searchsorted(frames, times), len(frames) - 1)
+    usable = (frames[anchors] == times) & known[anchors, who]
+
+    among = _likeness(times[:, :, None] - times[:, None]) * usable[:, :, None] * usable[:, None]
+    towards = _likeness(times[gap] - frames[row, None]) * usable[gap]
+    weights = np.einsum("nij,nj->ni", np.linalg.inv(among + JITTER * np.eye(4))[gap], towards)
+    bridged = np.einsum("ni,nia->na", weights, detours[anchors, who][gap])
+    return bridged, 1 - np.einsum("ni,ni->n", weights, towards)
+
+
+def _likeness(frames_apart: np.ndarray) -> np.ndarray:
+    """The correlation of a detour with itself at another time (Matérn, of order 3/2)."""
+    apart = np.abs(frames_apart)
+    return (1 + apart / DETOUR_FRAMES) * np.exp(-apart / DETOUR_FRAMES) * (apart <= RECALL_FRAMES)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.functions.geometry import length
@@ -15,10 +15,12 @@ from pitchtrace.tracking.positions import people, recognised
 from pitchtrace.units import FRAME_KEY, OBJECT_KEY, TRACK_KEY
 from pitchtrace.workspace import stage, stage_all
 
-# A track can be a player if they are off screen and this near it for this share of its frames.
-MATCH_METRES = 8.0
-MATCH_SHARE = 0.8
 MIN_TRACK_FRAMES = 3
+# A track can only be a player who is missing, and whom no better track claims, for this share of
+# its frames.
+MATCH_SHARE = 0.8
+# A track must fit a player better than it fits a stranger who could be anywhere within this radius.
+STRANGER_METRES = 30.0
 
 
 def identify_anonymous_tracks(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +45,7 @@ def identify_anonymous_tracks(spark: SparkSession, folder: str) -> DataFrame:
         *TRACK_KEY, who, F.lit("same_track").alias("evidence")
     )
     unnamed = tracks.where(F.col("frames") >= MIN_TRACK_FRAMES).join(named, list(TRACK_KEY), "anti")
-    by_position = _nearest_missing_players(unnamed, points, full_positions(store))
+    by_position = _likeliest_missing_players(unnamed, points, full_positions(store))
     squad = listed_objects(store.players).dropna(subset="team_id")
     verdicts = (
         by_track.unionByName(by_position, allowMissingColumns=True)
@@ -61,29 +63,36 @@ def with_identities(detections: DataFrame, identities: DataFrame) -> DataFrame:
     return named.withColumn("trackable_object", who).select(*detections.columns)
 
 
-def _nearest_missing_players(
+def _likeliest_missing_players(
     tracks: DataFrame, points: DataFrame, estimates: DataFrame
 ) -> DataFrame:
-    """The off-screen player that each track stays nearest to, unless another track is nearer."""
+    """The missing player that fits each track best, unless another track fits them better."""
     missing = estimates.where(~F.col("observed")).select(
-        *FRAME_KEY, "trackable_object", F.struct("x", "y").alias("estimate")
+        *FRAME_KEY, "trackable_object", F.struct("x", "y", "likely_error").alias("estimate")
     )
     gap = length(F.col("x") - F.col("estimate.x"), F.col("y") - F.col("estimate.y"))
+    # The negative log-likelihood, up to constants, of an error with heavy tails. A near miss of
+    # a confident estimate counts for more than a hit of a vague one.
+    error = F.col("estimate.likely_error")
+    misfit = F.log(error + gap * gap / error)
     fits = (
         points.join(missing, list(FRAME_KEY))
-        .where(gap <= MATCH_METRES)
         .groupBy(*TRACK_KEY, "trackable_object")
-        .agg(F.count("*").alias("near_frames"), F.avg(gap).alias("mean_distance"))
+        .agg(
+            F.count("*").alias("missing_frames"),
+            F.avg(misfit).alias("misfit"),
+            F.avg(gap).alias("mean_distance"),
+        )
+        .where(F.exp("misfit") < STRANGER_METRES)
         .join(tracks, list(TRACK_KEY))
-        .where(F.col("near_frames") >= MATCH_SHARE * F.col("frames"))
+        .where(F.col("missing_frames") >= MATCH_SHARE * F.col("frames"))
     )
-    claims = lowest(fits, TRACK_KEY, ["mean_distance", "trackable_object"])
-    rivals = Window.partitionBy(*OBJECT_KEY, "frame").orderBy("mean_distance", "track_id")
+    claims = lowest(fits, TRACK_KEY, ["misfit", "trackable_object", "mean_distance", "frames"])
+    claimed_frames = claims.join(points, list(TRACK_KEY))
     return (
-        claims.join(points, list(TRACK_KEY))
-        .withColumn("wins", (F.row_number().over(rivals) == 1).cast("int"))
-        .groupBy(*TRACK_KEY, "trackable_object", "mean_distance")
-        .agg(F.avg("wins").alias("won_share"))
-        .where(F.col("won_share") >= MATCH_SHARE)
+        top(claimed_frames, [*OBJECT_KEY, "frame"], ["misfit", "track_id"], 1)
+        .groupBy(*claims.columns)
+        .count()
+        .where(F.col("count") >= MATCH_SHARE * F.col("frames"))
         .withColumn("evidence", F.lit("position"))
     )

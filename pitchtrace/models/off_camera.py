@@ -5,25 +5,34 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.functions.gap_filling import REACH_FRAMES, complete_team
+from pitchtrace.functions.gap_filling import REACH_FRAMES, complete
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.frames import frame_periods
-from pitchtrace.tracking.positions import frame_positions, known_people
+from pitchtrace.tracking.frames import frame_carriers, frame_periods
+from pitchtrace.tracking.positions import (
+    ball_positions,
+    crowded_frames,
+    frame_positions,
+    known_people,
+)
 from pitchtrace.tracking.stints import STINT_KEY, stints
 from pitchtrace.units import FRAME_KEY, OBJECT_KEY, PERIOD_KEY
 from pitchtrace.workspace import stage_all
 
 # When the middle of the picture moves by a metre, players move this far with it.
-FOLLOWS_PLAY = {"x": 0.75, "y": 0.4}
+FOLLOWS_PLAY = {"x": 0.6, "y": 0.25}
+# A player's usual slot over all matches weighs as much as this many sightings in the present one.
+USUAL_SLOT_FRAMES = 300
+# The player who has the ball is about this far from it.
+CARRIER_METRES = 1.0
 
 _BLOCK_KEY = (*PERIOD_KEY, "block")
 _FILLED = (
     "match_id string, block bigint, frame bigint, trackable_object bigint, team_id bigint,"
-    " x double, y double, observed boolean"
+    " x double, y double, observed boolean, likely_error double"
 )
 
 
@@ -35,18 +44,12 @@ def estimate_off_camera_positions(spark: SparkSession, folder: str) -> DataFrame
 def full_positions(store: Store) -> DataFrame:
     """``x`` and ``y`` per player and frame in play: as recorded if ``observed``, else estimated.
 
-    Only the sightings are shuffled, into blocks of frames. The estimates, which outnumber them,
-    are made afterwards; see ``pitchtrace.functions.gap_filling``.
+    ``likely_error`` is in metres. Only the sightings are shuffled, into blocks of frames. The
+    estimates, which outnumber them, are made afterwards; see ``pitchtrace.functions.gap_filling``.
     """
-    centre = {f"centre_{a}": F.avg(a).over(Window.partitionBy(*FRAME_KEY)) for a in FOLLOWS_PLAY}
-    seen = frame_positions(known_people(store.detections)).withColumns(centre)
-    pictures, cast = stage_all(
-        pictures=frame_periods(store.timeframe).join(seen, list(FRAME_KEY), "left"),
-        stints=stints(store),
-    )
-
+    pictures, cast = stage_all(pictures=_pictures(store), stints=stints(store))
     timeline = Timeline(PERIOD_KEY, behind=REACH_FRAMES, ahead=REACH_FRAMES)
-    blocks = timeline.cut(pictures).select(*_BLOCK_KEY, "frame", "trackable_object", "x", "y")
+    blocks = timeline.cut(pictures.drop("centre_x", "centre_y"))
     # Fresh column ids keep the two sides of the cogroup apart.
     occupied = blocks.select(*(F.col(name).alias(name) for name in _BLOCK_KEY)).distinct()
     casts = occupied.join(_with_slots(cast, pictures), list(PERIOD_KEY))
@@ -54,47 +57,74 @@ def full_positions(store: Store) -> DataFrame:
     return timeline.trim(grouped.applyInArrow(_fill_block, _FILLED)).drop("block")
 
 
-def _with_slots(cast: DataFrame, pictures: DataFrame) -> DataFrame:
-    """Give each stint its player's slot in the match, or their usual one if it never showed them.
+def _pictures(store: Store) -> DataFrame:
+    """Each frame in play, with who is known to be where. A carrier who is hidden is at the ball."""
+    at_ball = ball_positions(store.detections).join(frame_carriers(store.timeframe), list(FRAME_KEY))
+    # The highest of track numbers gives way to any real detection.
+    carriers = at_ball.select(
+        *FRAME_KEY,
+        F.col("carrier").alias("trackable_object"),
+        F.lit(np.iinfo(np.int64).max).alias("track_id"),
+        "x",
+        "y",
+        F.lit(False).alias("observed"),
+    )
+    seen = known_people(store.detections).withColumn("observed", F.lit(True))
+    centre = {f"centre_{a}": F.avg(a).over(Window.partitionBy(*FRAME_KEY)) for a in FOLLOWS_PLAY}
+    known = frame_positions(seen.unionByName(carriers), crowded_frames(seen)).withColumns(centre)
+    return frame_periods(store.timeframe).join(known, list(FRAME_KEY), "left")
 
-    A slot is where the player stands, on average, while the camera looks at the centre spot.
-    """
+
+def _with_slots(cast: DataFrame, pictures: DataFrame) -> DataFrame:
+    """Give each stint its player's slot: where they stand while play is on the centre spot."""
     # Any direction will do where the real one is unknown, as long as it changes at half-time.
     direction = F.coalesce("direction", F.when(F.col("period") == 2, -1).otherwise(1))
-    sums = pictures.groupBy(*STINT_KEY).agg(
-        F.count("*").alias("frames"),
-        *(F.sum(F.col(a) - pull * F.col(f"centre_{a}")).alias(a) for a, pull in FOLLOWS_PLAY.items()),
-    )
+    directed, frames = F.col("direction").isNotNull(), F.col("frames")
+    offsets = {a: F.col(a) - pull * F.col(f"centre_{a}") for a, pull in FOLLOWS_PLAY.items()}
     own = (
-        sums.join(cast, list(STINT_KEY))
+        pictures.groupBy(*STINT_KEY)
+        .agg(F.count("*").alias("frames"), *(F.sum(offsets[a]).alias(a) for a in offsets))
+        .join(cast, list(STINT_KEY))
         .groupBy(*OBJECT_KEY)
-        .agg(*((F.sum(F.col(a) * direction) / F.sum("frames")).alias(a) for a in FOLLOWS_PLAY))
+        .agg(
+            F.sum(frames).alias("frames"),
+            F.every(directed).alias("directed"),
+            *(F.sum(F.col(axis) * direction).alias(axis) for axis in offsets),
+        )
     )
-    usual = own.groupBy("trackable_object").agg(
-        *(F.avg(axis).alias(f"usual_{axis}") for axis in FOLLOWS_PLAY)
-    )
-    slots = (
-        (F.coalesce(axis, f"usual_{axis}", F.lit(0.0)) * direction).alias(f"slot_{axis}")
-        for axis in FOLLOWS_PLAY
+    # No match counts for more than one, however long it showed the player.
+    evidence = frames + USUAL_SLOT_FRAMES
+    means = {a: F.sum(F.col(a) / evidence) / F.sum(frames / evidence) for a in offsets}
+    usual = (
+        own.where("directed")
+        .groupBy("trackable_object")
+        .agg(*(mean.alias(f"usual_{axis}") for axis, mean in means.items()))
     )
+
+    def slot(axis: str) -> Column:
+        prior = F.when(directed, USUAL_SLOT_FRAMES * F.col(f"usual_{axis}")).otherwise(0.0)
+        return ((F.col(axis) + prior) / evidence * direction).alias(f"slot_{axis}")
+
     return (
         cast.join(own, list(OBJECT_KEY), "left")
         .join(usual, "trackable_object", "left")
-        .select(*STINT_KEY, "team_id", "on_frame", "off_frame", *slots)
+        .fillna(0, ["frames", "x", "y", "usual_x", "usual_y"])
+        .select(*STINT_KEY, "team_id", "on_frame", "off_frame", slot("x"), slot("y"))
     )
 
 
 def _fill_block(key: tuple[pa.Scalar, ...], pictures: pa.Table, cast: pa.Table) -> pa.Table:
-    frames, at = np.unique(pictures["frame"].to_numpy(), return_inverse=True)
+    frames = np.unique(pictures["frame"].to_numpy())
     who = pc.index_in(pictures["trackable_object"], cast["trackable_object"].combine_chunks())
-    who = who.fill_null(-1).to_numpy()
-    places = np.full((len(frames), len(cast), 2), np.nan)
-    places[at[who >= 0], who[who >= 0]] = np.column_stack([pictures["x"], pictures["y"]])[who >= 0]
-    observed = ~np.isnan(places[:, :, 0])
+    listed = pictures.filter(who.is_valid())
+    cells = np.searchsorted(frames, listed["frame"].to_numpy()), who.drop_null().to_numpy()
 
-    teams, slots = cast["team_id"].to_numpy(), np.column_stack([cast["slot_x"], cast["slot_y"]])
-    for squad in teams == np.unique(teams)[:, None]:
-        places[:, squad] = complete_team(frames, places[:, squad], slots[squad])
+    seen = np.full((len(frames), len(cast), 2), np.nan)
+    seen[cells] = np.column_stack([listed["x"], listed["y"]])
+    places, errors = complete(frames, seen, np.column_stack([cast["slot_x"], cast["slot_y"]]))
+    observed = np.zeros(errors.shape, bool)
+    observed[cells] = listed["observed"].to_numpy()
+    errors[cells] = np.where(observed[cells], 0.0, CARRIER_METRES)
 
     on, off = cast["on_frame"].to_numpy(), cast["off_frame"].to_numpy()
     row, player = np.nonzero(observed | ((on <= frames[:, None]) & (frames[:, None] < off)))
@@ -104,9 +134,10 @@ def _fill_block(key: tuple[pa.Scalar, ...], pictures: pa.Table, cast: pa.Table)
             "block": pa.repeat(key[-1], len(row)),
             "frame": frames[row],
             "trackable_object": cast["trackable_object"].take(player),
-            "team_id": teams[player],
+            "team_id": cast["team_id"].take(player),
             "x": places[row, player, 0],
             "y": places[row, player, 1],
             "observed": observed[row, player],
+            "likely_error": errors[row, player],
         }
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from pitchtrace.functions.nested import flattened, infer_schema, widened
 from pitchtrace.functions.strict_json import with_record
@@ -34,8 +35,7 @@ def check_documents(documents: DataFrame, *, keep_unknown_fields: bool = False)
     )
     checked = with_record(documents, "content", MATCH_DOCUMENT).withColumn("reason", reason)
     if keep_unknown_fields:
-        schema = widened(MATCH_DOCUMENT, infer_schema(sound(checked), "content"))
-        checked = checked.withColumn("record", F.from_json("content", schema))
+        checked = checked.withColumn("record", F.from_json("content", _full_schema(checked)))
     return checked.withColumn("content", F.when(F.col("reason").isNotNull(), F.col("content")))
 
 
@@ -74,3 +74,12 @@ def _table_of(checked: DataFrame, sections: Column, *leading: Column) -> DataFra
     rows = sound(checked).select(*leading, F.explode(F.array_compact(sections)).alias("section"))
     own = rows.columns[:-1]
     return rows.select(*own, *flattened(F.col("section"), rows.schema["section"].dataType, own))
+
+
+def _full_schema(checked: DataFrame) -> StructType:
+    """The declared fields and all others that sound documents have. Home and away get the same."""
+    schema = widened(MATCH_DOCUMENT, infer_schema(sound(checked), "content"))
+    kinds = {field.name: field.dataType for field in schema}
+    for home, away in (SECTIONS["teams"], SECTIONS["coaches"]):
+        kinds[home] = kinds[away] = widened(kinds[home], kinds[away])
+    return StructType([StructField(name, kind) for name, kind in kinds.items()])

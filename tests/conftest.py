@@ -51,6 +51,20 @@ def awkward(sample_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(folder, on_top_of=sample_root / "sf0.001", **awkward_tables())
 
 
+@pytest.fixture
+def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
+    """Changes settings of the session for one test."""
+    changed = []
+
+    def change(name: str, value: str) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="module")
 def tight_limits() -> Iterator[None]:
     with pytest.MonkeyPatch.context() as patch:
