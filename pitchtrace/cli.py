@@ -103,7 +103,7 @@ def _parser() -> ArgumentParser:
 
     run = commands.add_parser("run", parents=[result], help="run a job on a folder of tables")
     run.set_defaults(action=_run)
-    run.add_argument("job", choices=list(catalog.jobs()), metavar="job", help="see the list command")
+    run.add_argument("job", choices=list(catalog.jobs()), metavar="job", help="as named by list")
     run.add_argument("folder", help="folder of <table>.parquet tables")
     run.add_argument("--output", help="folder for the tables that the job writes")
 

@@ -28,6 +28,9 @@ FOLLOWS_PLAY = {"x": 0.6, "y": 0.25}
 USUAL_SLOT_FRAMES = 300
 # The player who has the ball is about this far from it.
 CARRIER_METRES = 1.0
+# Two elevens and all their substitutes. Team sheets that field more are wrong, and then only those
+# seen most are taken to be on the pitch while they are off screen.
+PLAYERS_PER_PERIOD = 46
 
 _BLOCK_KEY = (*PERIOD_KEY, "block")
 _FILLED = (
@@ -59,9 +62,9 @@ def full_positions(store: Store) -> DataFrame:
 
 def _pictures(store: Store) -> DataFrame:
     """Each frame in play, with who is known to be where. A carrier who is hidden is at the ball."""
-    at_ball = ball_positions(store.detections).join(frame_carriers(store.timeframe), list(FRAME_KEY))
+    balls = ball_positions(store.detections)
     # The highest of track numbers gives way to any real detection.
-    carriers = at_ball.select(
+    carriers = balls.join(frame_carriers(store.timeframe), list(FRAME_KEY)).select(
         *FRAME_KEY,
         F.col("carrier").alias("trackable_object"),
         F.lit(np.iinfo(np.int64).max).alias("track_id"),
@@ -105,39 +108,54 @@ def _with_slots(cast: DataFrame, pictures: DataFrame) -> DataFrame:
         prior = F.when(directed, USUAL_SLOT_FRAMES * F.col(f"usual_{axis}")).otherwise(0.0)
         return ((F.col(axis) + prior) / evidence * direction).alias(f"slot_{axis}")
 
+    played = F.col("on_frame") < F.col("off_frame")
+    order = Window.partitionBy(*PERIOD_KEY).orderBy(~played, -frames, "trackable_object")
+    fielded = (played & (F.row_number().over(order) <= PLAYERS_PER_PERIOD)).alias("fielded")
     return (
         cast.join(own, list(OBJECT_KEY), "left")
         .join(usual, "trackable_object", "left")
         .fillna(0, ["frames", "x", "y", "usual_x", "usual_y"])
-        .select(*STINT_KEY, "team_id", "on_frame", "off_frame", slot("x"), slot("y"))
+        .select(*STINT_KEY, "team_id", "on_frame", "off_frame", fielded, slot("x"), slot("y"))
     )
 
 
 def _fill_block(key: tuple[pa.Scalar, ...], pictures: pa.Table, cast: pa.Table) -> pa.Table:
+    """The known positions of a block's listed players, followed by the estimates."""
     frames = np.unique(pictures["frame"].to_numpy())
-    who = pc.index_in(pictures["trackable_object"], cast["trackable_object"].combine_chunks())
-    listed = pictures.filter(who.is_valid())
-    cells = np.searchsorted(frames, listed["frame"].to_numpy()), who.drop_null().to_numpy()
-
-    seen = np.full((len(frames), len(cast), 2), np.nan)
-    seen[cells] = np.column_stack([listed["x"], listed["y"]])
-    places, errors = complete(frames, seen, np.column_stack([cast["slot_x"], cast["slot_y"]]))
-    observed = np.zeros(errors.shape, bool)
-    observed[cells] = listed["observed"].to_numpy()
-    errors[cells] = np.where(observed[cells], 0.0, CARRIER_METRES)
-
-    on, off = cast["on_frame"].to_numpy(), cast["off_frame"].to_numpy()
-    row, player = np.nonzero(observed | ((on <= frames[:, None]) & (frames[:, None] < off)))
+    known = pictures.filter(_places_in(cast, pictures).is_valid())
+    known = known.append_column("likely_error", pc.if_else(known["observed"], 0.0, CARRIER_METRES))
+    estimates = _estimates(frames, known, cast.filter(cast["fielded"]))
+    rows = pa.concat_tables([known.select(estimates.column_names), estimates])
+    return (
+        rows.add_column(2, "team_id", cast["team_id"].take(_places_in(cast, rows)))
+        .add_column(0, "block", pa.repeat(key[-1], len(rows)))
+        .add_column(0, "match_id", pa.repeat(key[0], len(rows)))
+    )
+
+
+def _estimates(frames: np.ndarray, known: pa.Table, fielded: pa.Table) -> pa.Table:
+    who = _places_in(fielded, known)
+    known = known.filter(who.is_valid())
+    seen = np.full((len(frames), len(fielded), 2), np.nan)
+    at = np.searchsorted(frames, known["frame"].to_numpy())
+    seen[at, who.drop_null().to_numpy()] = np.column_stack([known["x"], known["y"]])
+    places, errors = complete(frames, seen, np.column_stack([fielded["slot_x"], fielded["slot_y"]]))
+
+    on, off = fielded["on_frame"].to_numpy(), fielded["off_frame"].to_numpy()
+    playing = (on <= frames[:, None]) & (frames[:, None] < off)
+    row, player = np.nonzero(playing & np.isnan(seen[:, :, 0]))
     return pa.table(
         {
-            "match_id": pa.repeat(key[0], len(row)),
-            "block": pa.repeat(key[-1], len(row)),
             "frame": frames[row],
-            "trackable_object": cast["trackable_object"].take(player),
-            "team_id": cast["team_id"].take(player),
+            "trackable_object": fielded["trackable_object"].take(player),
             "x": places[row, player, 0],
             "y": places[row, player, 1],
-            "observed": observed[row, player],
+            "observed": np.zeros(len(row), bool),
             "likely_error": errors[row, player],
         }
     )
+
+
+def _places_in(cast: pa.Table, rows: pa.Table) -> pa.ChunkedArray:
+    """For each row, the index of its object in ``cast``, or null."""
+    return pc.index_in(rows["trackable_object"], cast["trackable_object"].combine_chunks())

@@ -42,7 +42,8 @@ def approx_similar_players(spark: SparkSession, folder: str, count: int = 5) ->
         (frames / F.sqrt(F.sum(frames * frames).over(player))).alias("weight"),
         F.sum("frames").over(player).alias("positions"),
     )
-    profiles = stage(visits.where(F.col("positions") >= MIN_POSITIONS).drop("positions"), "profiles")
+    qualified = visits.where(F.col("positions") >= MIN_POSITIONS)
+    profiles = stage(qualified.drop("positions"), "profiles")
 
     # The search sees cells off the pitch as the nearest on it, so it is asked for some spares.
     candidates = nearest_neighbours(stage(_on_pitch_vectors(profiles), "vectors"), 3 * count)
@@ -93,8 +94,8 @@ def _on_pitch_vectors(profiles: DataFrame) -> DataFrame:
 def _plays(store: Store) -> DataFrame:
     """Each spell with a unique ``item`` number and the ``vector`` that describes it."""
     frame, first, last = F.col("frame"), F.col("first_frame"), F.col("last_frame")
-    stretches = F.sequence(cell(first, _JOIN_FRAMES), cell(last, _JOIN_FRAMES))
-    spans = spells(store.timeframe).select("match_id", first, last, F.explode(stretches).alias("stretch"))
+    stretch = F.explode(F.sequence(cell(first, _JOIN_FRAMES), cell(last, _JOIN_FRAMES)))
+    spans = spells(store.timeframe).select("match_id", first, last, stretch.alias("stretch"))
     part = F.floor((frame - first) * PLAY_PARTS / (last - first + 1))
     parts = range(PLAY_PARTS)
     paths = (

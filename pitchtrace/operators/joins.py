@@ -12,6 +12,11 @@ BROADCAST_ROWS = 500_000
 SALTS = 16
 
 
+def is_small(lookup: DataFrame) -> bool:
+    """Whether a narrow table may be broadcast. This counts its rows."""
+    return lookup.count() <= BROADCAST_ROWS
+
+
 def attach(
     facts: DataFrame,
     lookup: DataFrame,
@@ -27,8 +32,7 @@ def attach(
     it is small it is broadcast. Otherwise each key's facts are salted by ``spread_by``. That also
     ends both sides in a plain shuffle, in which adaptive execution can split what is still skewed.
     """
-    measured = lookup if no_larger_than is None else no_larger_than
-    if measured.count() <= BROADCAST_ROWS:
+    if is_small(lookup if no_larger_than is None else no_larger_than):
         return facts.join(F.broadcast(lookup), list(on), how)
     salted = facts.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     repeated = lookup.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))

@@ -40,9 +40,8 @@ def exact_medians(
         .withColumn("through", F.col("below") + F.sum("count").over(in_bin))
         .where(_holds_middle_rank())
     )
-    return middle_values.groupBy(*keys).agg(
-        *(F.avg(F.when(F.col("measure") == c, F.col("value"))).alias(f"median_{c}") for c in columns)
-    )
+    medians = middle_values.groupBy(*keys).pivot("measure", list(columns)).avg("value")
+    return medians.withColumnsRenamed({name: f"median_{name}" for name in columns})
 
 
 def _holds_middle_rank() -> Column:

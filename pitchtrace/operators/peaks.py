@@ -8,12 +8,15 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchtrace.operators.joins import attach
 from pitchtrace.operators.ranking import lowest
+from pitchtrace.workspace import stage
 
 
 def block_contenders(
@@ -55,3 +58,46 @@ def all_peaks(rows: DataFrame, keys: Sequence[str], value: str, tolerance: float
         .where(F.col(value) >= F.col("best") - tolerance)
         .select(*keys, "frame", "best")
     )
+
+
+@dataclass(frozen=True)
+class SeparatePeaks:
+    """Up to ``count`` peaks per series, more than ``apart`` frames from each other.
+
+    Each is the ``earliest_peak`` of the rows that the ones before it leave. Both ways to pick them
+    give the ``keys``, ``place``, ``frame`` and ``value``.
+    """
+
+    keys: Sequence[str]
+    value: str
+    tolerance: float
+    count: int
+    apart: int
+
+    def in_place(self, rows: DataFrame) -> DataFrame:
+        """For short series: all picks are made in the task that already holds the series."""
+        series, value, frame = Window.partitionBy(*self.keys), F.col(self.value), F.col("frame")
+        undecided = F.col("place").isNull()
+        near_best = undecided & (value >= F.col("best") - self.tolerance)
+        rows = rows.withColumn("place", F.lit(None).cast("int"))
+        for place in range(1, self.count + 1):
+            rows = (
+                rows.withColumn("best", F.max(F.when(undecided, value)).over(series))
+                .withColumn("pick", F.min(F.when(near_best, frame)).over(series))
+                .withColumn("place", F.coalesce("place", F.when(frame == F.col("pick"), place)))
+                .where(~undecided | (F.abs(frame - F.col("pick")) > self.apart))
+            )
+        return rows.where(~undecided).select(*self.keys, "place", "frame", self.value)
+
+    def in_passes(self, rows: DataFrame) -> DataFrame:
+        """For series of any length: each pick is one pass over the blocks."""
+        remaining, picks = stage(rows, "candidates"), []
+        for place in range(1, self.count + 1):
+            if picks:
+                last = picks[-1].select(*self.keys, F.col("frame").alias("pick"))
+                clear = F.abs(F.col("frame") - F.col("pick")) > self.apart
+                remaining = attach(remaining, last, self.keys).where(clear).drop("pick")
+            peaks = earliest_peak(remaining, self.keys, self.value, self.tolerance)
+            pick = peaks.select(*self.keys, F.lit(place).alias("place"), "frame", self.value)
+            picks.append(stage(pick, "picks"))
+        return reduce(DataFrame.unionByName, picks)

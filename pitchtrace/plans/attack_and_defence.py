@@ -37,12 +37,14 @@ def pass_events(spark: SparkSession, folder: str) -> DataFrame:
     """
     store = Store(spark, folder)
     changes = stage(carrier_changes(store.timeframe), "carrier-changes")
-    moments = changes.select("match_id", F.explode(F.array("from_frame", "to_frame")).alias("frame"))
+    ends = F.array("from_frame", "to_frame")
+    moments = changes.select("match_id", F.explode(ends).alias("frame"))
     seen = stage(attach(attacking_positions(store), moments, FRAME_KEY, "semi"), "pass-moments")
 
     def seen_as(role: str, frame: str) -> DataFrame:
         columns = seen.select(*FRAME_KEY, "trackable_object", "team_id", "x", "y")
-        return columns.toDF("match_id", frame, *(f"{role}_{c}" for c in ("object", "team", "x", "y")))
+        names = (f"{role}_{name}" for name in ("object", "team", "x", "y"))
+        return columns.toDF("match_id", frame, *names)
 
     dx, dy = F.col("to_x") - F.col("from_x"), F.col("to_y") - F.col("from_y")
     passes = (

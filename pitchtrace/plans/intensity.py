@@ -7,14 +7,12 @@ steps, which leave out gaps and tracking jumps; see ``pitchtrace.tracking.moveme
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.functions import clock
-from pitchtrace.operators.joins import attach
-from pitchtrace.operators.peaks import all_peaks, block_contenders, earliest_peak
+from pitchtrace.operators.peaks import SeparatePeaks, all_peaks, block_contenders, earliest_peak
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import frame_clocks
@@ -26,9 +24,8 @@ from pitchtrace.tracking.movement import (
     step_timeline,
     step_windows,
 )
-from pitchtrace.tracking.positions import crowded_frames, long_series, people
+from pitchtrace.tracking.positions import crowded_frames, known_people, long_series, people
 from pitchtrace.units import FIVE_MINUTES, FPS, FRAME_KEY, KMH_PER_METRE_STEP, MINUTE, OBJECT_KEY
-from pitchtrace.workspace import stage
 
 
 def most_intense_five_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,24 +133,17 @@ def top_intense_intervals(
 
     The best remaining window is picked each time, and those that overlap it are struck out.
     """
-    remaining = stage(step_windows(Store(spark, folder).detections, frames), "windows")
-    picks: list[DataFrame] = []
-    for place in range(1, count + 1):
-        if picks:
-            remaining = (
-                attach(remaining, picks[-1].select(*OBJECT_KEY, "start_frame"), OBJECT_KEY)
-                .where(F.abs(F.col("frame") - F.col("start_frame")) > frames)
-                .drop("start_frame")
-            )
-        pick = earliest_peak(remaining, OBJECT_KEY, "window_distance", DISTANCE_TOLERANCE).select(
-            *OBJECT_KEY,
-            F.lit(place).alias("place"),
-            F.col("frame").alias("start_frame"),
-            (F.col("frame") + frames).alias("final_frame"),
-            F.col("window_distance").alias("distance"),
-        )
-        picks.append(stage(pick, "picks"))
-    return reduce(DataFrame.unionByName, picks)
+    detections = Store(spark, folder).detections
+    long = long_series(known_people(detections))
+    picker = SeparatePeaks(OBJECT_KEY, "window_distance", DISTANCE_TOLERANCE, count, apart=frames)
+    picks = long.route(step_windows(detections, frames, long), picker.in_place, picker.in_passes)
+    return picks.select(
+        *OBJECT_KEY,
+        "place",
+        F.col("frame").alias("start_frame"),
+        (F.col("frame") + frames).alias("final_frame"),
+        F.col("window_distance").alias("distance"),
+    )
 
 
 def _clocks_in_seconds(timeframe: DataFrame) -> DataFrame:

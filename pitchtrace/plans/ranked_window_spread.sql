@@ -1,17 +1,15 @@
 -- Spark SQL: the sum of pair distances in every fixed window of each match, ranked.
 -- A frame's objects are packed into a list that pair_summary reduces, so no pair becomes a row.
+-- The view crowded_frames names the frames that are too large for one list; it is mostly empty.
 WITH points AS (
-    SELECT match_id, frame, trackable_object AS label, x, y
+    SELECT match_id, frame, trackable_object AS label, x, y, xxhash64(match_id, frame) AS digest
     FROM trackable_object
     WHERE trackable_object IS NOT NULL
 ),
-crowded_frames AS (
-    SELECT match_id, frame FROM points GROUP BY ALL HAVING count(*) > :crowd_rows
-),
 -- A crowded frame has its copies folded and is cut into tiles; every two tiles make a list.
 folded AS (
     SELECT match_id, frame, label, x, y, count(*) AS copies
-    FROM points SEMI JOIN crowded_frames USING (match_id, frame)
+    FROM points SEMI JOIN crowded_frames USING (digest)
     GROUP BY ALL
 ),
 tile_counts AS (
@@ -23,7 +21,7 @@ tiled AS (
 ),
 lists AS (
     SELECT match_id, frame, collect_list(struct(label, x, y, 1L AS copies, 0 AS side)) AS members
-    FROM points ANTI JOIN crowded_frames USING (match_id, frame)
+    FROM points ANTI JOIN crowded_frames USING (digest)
     GROUP BY ALL
     UNION ALL
     SELECT match_id, frame, collect_list(struct(label, x, y, copies, side))

@@ -31,7 +31,7 @@ SKETCH_BITS = 13
 
 
 def season_intensity_leaders(spark: SparkSession, folder: str, count: int = 10) -> DataFrame:
-    """Rank the ten listed players with the most intense five minutes in each competition edition."""
+    """Rank the ten players with the most intense five minutes in each competition edition."""
     store = Store(spark, folder)
     peaks = (
         step_windows(store.detections)
@@ -45,8 +45,8 @@ def season_intensity_leaders(spark: SparkSession, folder: str, count: int = 10)
         F.min(F.struct(shortfall, "match_id", "peak_distance")).alias("best"),
         F.count("*").alias("match_count"),
     )
-    leaders = top(seasons, ["competition_edition_id"], ["best.shortfall", "trackable_object"], count)
-    return leaders.select(
+    order = ["best.shortfall", "trackable_object"]
+    return top(seasons, ["competition_edition_id"], order, count).select(
         "competition_edition_id",
         "place",
         "trackable_object",
@@ -139,7 +139,8 @@ def approx_ground_covered(spark: SparkSession, folder: str, output: str | None =
     The answer comes from a written table of ``ground_sketches``, to which new matches can be added.
     """
     sketches = ground_sketches(Store(spark, folder).detections)
-    return ground_covered(Store.for_output(spark, output, "ground").write("ground_sketches", sketches))
+    store = Store.for_output(spark, output, "ground")
+    return ground_covered(store.write("ground_sketches", sketches))
 
 
 def ground_sketches(detections: DataFrame) -> DataFrame:

@@ -276,7 +276,7 @@ def _spots_won_in_crowds(positions: DataFrame) -> DataFrame:
 
 
 def _local_groups(lists: DataFrame) -> DataFrame:
-    """Each ``member`` of a list of points, with the lowest one that it is chained to in the list."""
+    """Each ``member`` of a list of points, with the lowest one that it is chained to there."""
     lowest = point_lists.lowest_linked_labels(F.col("points"), GROUP_METRES)
     labelled = lists.select(*FRAME_KEY, F.col("points.label").alias("own"), lowest.alias("lowest"))
     return labelled.select(

@@ -74,14 +74,14 @@ class KeyedTable:
 
         ``touched_by`` narrows them to the values that it has in any leading part of the key.
         """
-        batches = [batch for batch in self.log.finished() if before is None or batch < before]
-        snapshot = max((batch for batch in batches if batch % SNAPSHOT_EVERY == 0), default=0)
-        versions = self.log.read([batch for batch in batches if batch >= snapshot])
+        versions = self._versions(before)
         if touched_by is not None:
             versions = versions.join(touched_by.distinct(), touched_by.columns, "semi")
-        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
-        newest = versions.withColumn("age", age).where(F.col("age") == 1)
-        return newest.where(~F.col("deleted")).select(*self.log.schema.names[:-1])
+        return self._current(versions).drop("deleted")
+
+    def changes(self, batch: int) -> DataFrame:
+        """The rows that a batch wrote."""
+        return self.log.read([batch])
 
     def upsert(
         self, rows: DataFrame, batch: int | None = None, deleted: Column | bool = False
@@ -90,6 +90,16 @@ class KeyedTable:
         batch = self.log.next_batch() if batch is None else batch
         changes = rows.withColumn("deleted", F.lit(deleted)).select(*self.log.schema.names)
         if batch > 0 and batch % SNAPSHOT_EVERY == 0:
-            unchanged = self.read(before=batch).join(changes, self.keys, "anti")
-            changes = changes.unionByName(unchanged.withColumn("deleted", F.lit(False)))
+            newest = changes.withColumn("batch", F.lit(batch))
+            changes = self._current(self._versions(before=batch).unionByName(newest))
         self.log.write(batch, changes)
+
+    def _versions(self, before: int | None) -> DataFrame:
+        batches = [batch for batch in self.log.finished() if before is None or batch < before]
+        snapshot = max((batch for batch in batches if batch % SNAPSHOT_EVERY == 0), default=0)
+        return self.log.read([batch for batch in batches if batch >= snapshot])
+
+    def _current(self, versions: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
+        newest = versions.withColumn("age", age).where(F.col("age") == 1)
+        return newest.where(~F.col("deleted")).select(*self.log.schema.names)

@@ -149,10 +149,9 @@ class FeedDelays:
         so_far = self.feeds.read(before=batch, touched_by=totals.select("file_name"))
 
         # A frame is late or not on its first line, and has its largest delay on its last.
+        ends = F.array_distinct(F.array("first_line", "last_line"))
         lines = changed.dropna(subset="frame").select(
-            "file_name",
-            "frame",
-            F.posexplode(F.array_distinct(F.array("first_line", "last_line"))).alias("nth", "line_no"),
+            "file_name", "frame", F.posexplode(ends).alias("nth", "line_no")
         )
         new_lines = attach(
             lines, so_far.select("file_name", "last_line"), ["file_name"], "left"
@@ -198,7 +197,11 @@ class WindowSpreads:
             .select("match_id", window_id(), "frame", "line_no", spread)
             .groupBy(*WINDOW_KEY)
             .applyInPandasWithState(
-                _update_window, _WINDOW_COLUMNS, "frames binary", "update", GroupStateTimeout.NoTimeout
+                _update_window,
+                outputStructType=_WINDOW_COLUMNS,
+                stateStructType="frames binary",
+                outputMode="update",
+                timeoutConf=GroupStateTimeout.NoTimeout,
             )
         )
         return batch_writer(changed, "update", self.store, self.windows.upsert)

@@ -6,19 +6,28 @@ them. State is kept per block of frames, and a batch only recomputes the blocks
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pitchtrace.functions.geometry import cell
 from pitchtrace.operators.ranking import lowest
 from pitchtrace.operators.runs import block_pieces, join_pieces
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.batch_tables import KeyedTable
 from pitchtrace.sources.store import Store
-from pitchtrace.streaming.replay import batch_writer, on_cached_batch, replay
+from pitchtrace.streaming.replay import batch_writer, replay
 from pitchtrace.tracking.movement import is_step, step_timeline, with_moves
 from pitchtrace.tracking.positions import PRECEDENCE, people, recognised
-from pitchtrace.units import FIVE_MINUTES, FPS, FRAME_KEY, OBJECT_KEY, THIRD_METRES
+from pitchtrace.units import (
+    FIVE_MINUTES,
+    FPS,
+    FRAME_KEY,
+    MINUTE,
+    OBJECT_KEY,
+    PERIOD_KEY,
+    THIRD_METRES,
+)
 
 # An object that is off screen for longer than this many frames starts a new session.
 SESSION_GAP = 3 * FPS
@@ -47,7 +56,7 @@ class PlayerIntensity:
             .groupBy(*_BLOCK_KEY)
             .agg(F.collect_set(F.struct("frame", *PRECEDENCE)).alias("rows"))
         )
-        return batch_writer(changed, "update", self.store, on_cached_batch(self._write))
+        return batch_writer(changed, "update", self.store, self._write)
 
     def read(self) -> DataFrame:
         return self.players.read()
@@ -72,7 +81,7 @@ class PlayerIntensity:
         self.blocks.upsert(blocks, batch)
 
         players = (
-            self.blocks.read(touched_by=changed.select(*OBJECT_KEY))
+            self.blocks.read(touched_by=self.blocks.changes(batch).select(*OBJECT_KEY))
             .groupBy(*OBJECT_KEY)
             .agg(
                 F.sum("steps").alias("steps"),
@@ -96,7 +105,7 @@ class VisibilitySessions:
     def follow(self, detections: DataFrame) -> DataStreamWriter:
         blocks = Timeline(OBJECT_KEY).cut(recognised(detections))
         changed = blocks.groupBy(*_BLOCK_KEY).agg(F.collect_set("frame").alias("frames"))
-        return batch_writer(changed, "update", self.store, on_cached_batch(self._write))
+        return batch_writer(changed, "update", self.store, self._write)
 
     def read(self) -> DataFrame:
         return self.sessions.read()
@@ -106,7 +115,7 @@ class VisibilitySessions:
         frames = F.count("*").alias("frames")
         self.pieces.upsert(block_pieces(seen, OBJECT_KEY, frames, max_gap=SESSION_GAP), batch)
 
-        pieces = self.pieces.read(touched_by=changed.select(*OBJECT_KEY))
+        pieces = self.pieces.read(touched_by=self.pieces.changes(batch).select(*OBJECT_KEY))
         sessions = (
             join_pieces(pieces, OBJECT_KEY, SESSION_GAP)
             .groupBy(*OBJECT_KEY, "first_frame")
@@ -116,31 +125,62 @@ class VisibilitySessions:
 
 
 class BallTerritory:
-    """Counts the frames in which each side has the ball in each third of the pitch."""
+    """Counts the frames in which each side has the ball in each third of the pitch.
 
-    keys = ("match_id", "period", "possession_group", "third")
+    Both streams feed one state per block of frames. Unlike a join of the streams, that drops
+    repeats before the shuffle and keeps one entry per minute instead of several per frame.
+    """
+
+    keys = (*PERIOD_KEY, "possession_group", "third")
 
     def __init__(self, store: Store) -> None:
-        columns = "match_id string, period int, possession_group string, third string, frames bigint"
+        columns = (
+            "match_id string, period int, possession_group string, third string, frames bigint"
+        )
         self.store = store
+        self.blocks = KeyedTable(
+            store, "block_territory", f"{columns}, block bigint", ["match_id", "block"]
+        )
         self.counts = KeyedTable(store, "ball_territory", columns, self.keys)
 
     def follow(self, detections: DataFrame, timeframe: DataFrame) -> DataStreamWriter:
         x = F.col("x")
-        third = F.when(x < -THIRD_METRES, "left").when(x > THIRD_METRES, "right").otherwise("middle")
-        balls = detections.dropna(subset="z").select(*FRAME_KEY, third.alias("third"))
-        states = timeframe.select(*FRAME_KEY, "period", "possession_group").dropna()
-        # With both sides distinct, each frame meets each of its combinations exactly once.
-        met = balls.distinct().join(states.distinct(), list(FRAME_KEY))
-        return batch_writer(met, "append", self.store, on_cached_batch(self._write))
+        third = F.when(x < -THIRD_METRES, "left").when(x > THIRD_METRES, "right")
+        balls = detections.dropna(subset="z").select(
+            *FRAME_KEY, F.struct("frame", third.otherwise("middle").alias("third")).alias("ball")
+        )
+        states = timeframe.dropna(subset=["period", "possession_group"]).select(
+            *FRAME_KEY, F.struct("frame", "period", "possession_group").alias("state")
+        )
+        changed = (
+            balls.unionByName(states, allowMissingColumns=True)
+            .groupBy("match_id", cell("frame", MINUTE).alias("block"))
+            .agg(F.collect_set("ball").alias("balls"), F.collect_set("state").alias("states"))
+        )
+        return batch_writer(changed, "update", self.store, self._write)
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
-    def _write(self, met: DataFrame, batch: int) -> None:
-        so_far = self.counts.read(before=batch, touched_by=met.select(*self.keys))
-        frames = met.select(*self.keys, F.lit(1).alias("frames")).unionByName(so_far)
-        self.counts.upsert(frames.groupBy(*self.keys).agg(F.sum("frames").alias("frames")), batch)
+    def _write(self, changed: DataFrame, batch: int) -> None:
+        def frames_in(third: str) -> Column:
+            seen = F.filter("balls", lambda ball: ball["third"] == third)["frame"]
+            held = F.filter(
+                "states",
+                lambda state: (state["period"] == F.col("period"))
+                & (state["possession_group"] == F.col("possession_group")),
+            )["frame"]
+            return F.size(F.array_intersect(seen, held)).alias(third)
+
+        thirds = ["left", "middle", "right"]
+        holders = F.array_distinct(F.transform("states", lambda state: state.dropFields("frame")))
+        grain = ["match_id", "block", "period", "possession_group"]
+        blocks = changed.select("*", F.inline(holders)).select(*grain, *map(frames_in, thirds))
+        counted = blocks.unpivot(grain, thirds, "third", "frames")
+        self.blocks.upsert(counted.where(F.col("frames") > 0), batch)
+
+        touched = self.blocks.read(touched_by=self.blocks.changes(batch).select("match_id"))
+        self.counts.upsert(touched.groupBy(*self.keys).agg(F.sum("frames").alias("frames")), batch)
 
 
 def stream_player_intensity(
@@ -160,6 +200,6 @@ def stream_visibility_sessions(
 
 
 def stream_ball_territory(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Join the streams of detections and frames to show where on the pitch each side has the ball."""
+    """Combine the streams of detections and frames to show where each side has the ball."""
     store, job = Store(spark, folder), BallTerritory(Store.for_output(spark, output, "live-thirds"))
     return replay(job, [store.detections, store.timeframe], order="frame")

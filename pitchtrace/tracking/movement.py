@@ -75,9 +75,11 @@ def is_step() -> Column:
     return F.col("kmh") <= MAX_RUNNING_KMH
 
 
-def padded_steps(detections: DataFrame, timeline: Timeline) -> DataFrame:
+def padded_steps(
+    detections: DataFrame, timeline: Timeline, long: HotKeys | None = None
+) -> DataFrame:
     """People's steps in the blocks of a ``step_timeline``, ready for more window functions."""
-    positions = series_positions(known_people(detections), timeline)
+    positions = series_positions(known_people(detections), timeline, long)
     return with_moves(positions, timeline).where(is_step())
 
 
@@ -87,10 +89,12 @@ def steps(detections: DataFrame) -> DataFrame:
     return timeline.trim(padded_steps(detections, timeline)).drop("block")
 
 
-def step_windows(detections: DataFrame, frames: int = FIVE_MINUTES) -> DataFrame:
+def step_windows(
+    detections: DataFrame, frames: int = FIVE_MINUTES, long: HotKeys | None = None
+) -> DataFrame:
     """For each step, the ``window_distance`` from its frame to ``frames`` later, inclusive."""
     timeline = step_timeline(ahead=frames)
-    windows = padded_steps(detections, timeline).select(
+    windows = padded_steps(detections, timeline, long).select(
         *OBJECT_KEY,
         "block",
         "frame",

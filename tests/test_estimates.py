@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 
 from pitchtrace.models import similarity
+from pitchtrace.models.similarity_sql import PITCH_PROFILES
 from pitchtrace.plans import season, spread
+from pitchtrace.plans.season_sql import EXACT_GROUND_COVERED, SORTED_SPEEDS
+from pitchtrace.plans.spread_sql import EXACT_WINDOW_MEANS
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.terms_sql import ATTACKING_POSITIONS, PAIRS
 from tests.compare import assert_same, rows_of, run_duckdb
 
 
@@ -16,15 +18,7 @@ def folder(request):
 
 
 def test_speed_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
-    exact = """
-        WITH one_each AS (
-            FROM trackable_object t QUALIFY row_number() OVER (
-                PARTITION BY match_id, t.trackable_object, frame ORDER BY track_id, x, y) = 1)
-        SELECT a.trackable_object,
-               list_sort(list(36 * sqrt((a.x - b.x) ^ 2 + (a.y - b.y) ^ 2))) AS speeds
-        FROM one_each a JOIN one_each b USING (match_id, trackable_object)
-        WHERE a.frame + 1 = b.frame GROUP BY ALL"""
-    speeds_of = dict(rows_of(run_duckdb(exact, folder)))
+    speeds_of = dict(rows_of(run_duckdb(SORTED_SPEEDS, folder)))
     estimates = rows_of(season.approx_speed_percentiles(spark, folder))
     assert [row[:2] for row in estimates] == [(who, len(s)) for who, s in speeds_of.items()]
     for who, steps, *quantiles in estimates:
@@ -35,11 +29,7 @@ def test_speed_percentiles_are_within_half_a_percent_of_their_rank(spark, folder
 
 
 def test_ground_covered_is_within_five_percent(spark, folder):
-    exact = """
-        SELECT t.trackable_object, count(DISTINCT match_id) AS match_count,
-               count(DISTINCT (floor(x)::BIGINT, floor(y)::BIGINT)) AS cells
-        FROM trackable_object t WHERE t.trackable_object IS NOT NULL GROUP BY ALL"""
-    wanted = np.array(rows_of(run_duckdb(exact, folder)))
+    wanted = np.array(rows_of(run_duckdb(EXACT_GROUND_COVERED, folder)))
     found = np.array(rows_of(season.approx_ground_covered(spark, folder)))
     assert np.array_equal(found[:, :2], wanted[:, :2])
     assert np.all(np.abs(found[:, 2] - wanted[:, 2]) <= np.maximum(0.05 * wanted[:, 2], 3))
@@ -52,12 +42,8 @@ def test_adding_the_sketches_of_a_match_twice_adds_no_ground(spark, awkward):
 
 def test_sampled_spread_is_within_ten_percent(spark, folder):
     compared = f"""
-        WITH {PAIRS}
-        FROM estimates FULL JOIN (
-            SELECT match_id, window_id, count(DISTINCT frame) AS paired_frames,
-                   min(distance) AS shortest, avg(distance) AS exact, max(distance) AS longest
-            FROM pairs GROUP BY ALL
-        ) USING (match_id, window_id)"""
+        SELECT e.*, t.frames AS paired_frames, t.mean_distance AS exact, shortest, longest
+        FROM estimates e FULL JOIN ({EXACT_WINDOW_MEANS}) t USING (match_id, window_id)"""
     estimates = spread.approx_window_spread(spark, folder)
     for row in run_duckdb(compared, folder, estimates=estimates).to_pandas().itertuples():
         assert row.frames == row.paired_frames
@@ -67,12 +53,7 @@ def test_sampled_spread_is_within_ten_percent(spark, folder):
 
 
 def test_similar_players_are_the_most_similar(spark, folder):
-    cells = f"""
-        WITH {ATTACKING_POSITIONS}
-        SELECT trackable_object, floor(x / 10)::INT || ':' || floor(y / 10)::INT AS cell,
-               count(*) AS frames
-        FROM attacking_positions GROUP BY ALL"""
-    visits = run_duckdb(cells, folder).to_pandas()
+    visits = run_duckdb(PITCH_PROFILES, folder).to_pandas()
     profiles = visits.pivot(index="trackable_object", columns="cell", values="frames").fillna(0)
     profiles = profiles[profiles.sum(axis=1) >= 100]
     profiles = profiles.div(np.linalg.norm(profiles, axis=1), axis=0)

@@ -24,7 +24,12 @@ FEEDS = {
     "8": [tracking_line(1), "{cut off", "", tracking_line(2)],
     "99": [tracking_line(5)],
 }
-DOCUMENTS = {"007": document(7), "8": document(8, away_team_coach=None), "9": "{", "99": document(99)}
+DOCUMENTS = {
+    "007": document(7),
+    "8": document(8, away_team_coach=None),
+    "9": "{",
+    "99": document(99),
+}
 
 
 def manifest(spark, *matches):
@@ -110,16 +115,19 @@ def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path, settin
 def test_an_exported_feed_loads_back_to_the_stored_rows(spark, awkward, tmp_path):
     exported = tmp_path / "feed"
     lines = upkeep.export_tracking_feed(spark, awkward, str(exported))
-    loaded = FileInbox(files.manifest_for(files.delivered_matches(spark, str(exported))), str(exported), "").lines()
+    listed = files.manifest_for(files.delivered_matches(spark, str(exported)))
+    loaded = FileInbox(listed, str(exported), metadata_folder="unused").lines()
 
     assert feed.unsound(loaded).isEmpty()
-    assert_same(feed.detection_rows(loaded), run_duckdb("SELECT DISTINCT * FROM trackable_object", awkward))
+    stored = run_duckdb("SELECT DISTINCT * FROM trackable_object", awkward)
+    assert_same(feed.detection_rows(loaded), stored)
     invented = """
         SELECT * FROM frames SEMI JOIN timeframe USING (match_id, frame)
         EXCEPT SELECT COLUMNS('..'), COLUMNS('^.$') + 0 * (a + b + c + d + e + f + g + h)
         FROM timeframe"""
     assert len(run_duckdb(invented, awkward, frames=feed.timeframe_rows(loaded))) == 0
-    every_frame = "SELECT match_id, frame FROM timeframe UNION SELECT match_id, frame FROM trackable_object"
+    every_frame = """
+        SELECT match_id, frame FROM timeframe UNION SELECT match_id, frame FROM trackable_object"""
     assert_same(lines.select("match_id", "frame"), run_duckdb(every_frame, awkward))
 
     parts = sorted((exported / "file_name=007_tracking.txt").glob("part-*"))

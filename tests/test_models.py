@@ -18,9 +18,11 @@ from pitchtrace.models import (
     running_styles,
     similarity,
 )
+from pitchtrace.models.forecast_sql import FORECAST_CASES
+from pitchtrace.models.possession_side_sql import FRAMES_TO_INFER
+from pitchtrace.models.running_styles_sql import SPEED_SHARES
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.positions import recognised
-from pitchtrace.tracking.terms_sql import POSITIONS, STATES, STEPS
 from pitchtrace.units import TRACK_KEY
 from pitchtrace.workspace import stage
 from tests.builders import (
@@ -50,14 +52,8 @@ def tracks_to_hide(sample):
 
 
 def test_running_styles_are_tight_clusters_of_the_exact_shares(spark, sample):
-    shares = f"""
-        WITH {STEPS}
-        SELECT match_id, trackable_object, avg((kmh < 7)::INT) AS walk_share,
-               avg((kmh >= 7 AND kmh < 15)::INT) AS jog_share,
-               avg((kmh >= 15 AND kmh < 20)::INT) AS run_share, avg((kmh >= 20)::INT) AS fast_share
-        FROM steps GROUP BY ALL HAVING count(*) >= 100"""
     result = running_styles.cluster_running_profiles(spark, sample).toArrow()
-    assert_same(result.drop_columns("cluster"), run_duckdb(shares, sample))
+    assert_same(result.drop_columns("cluster"), run_duckdb(SPEED_SHARES, sample))
 
     clusters, points = result["cluster"].to_numpy(), result.to_pandas().filter(like="share").values
     centres = np.array([points[clusters == cluster].mean(axis=0) for cluster in range(4)])
@@ -84,33 +80,16 @@ def test_a_role_is_never_learnt_from_its_own_match(spark, tmp_path):
 
 
 def test_possession_is_inferred_outside_the_first_half(spark, sample):
-    usable = f"""
-        WITH {STATES}
-        SELECT match_id, frame, possession_group
-        FROM (
-            SELECT match_id, frame FROM trackable_object GROUP BY ALL
-            HAVING count(z) BETWEEN 1 AND count(*) - 1
-        ) LEFT JOIN states USING (match_id, frame)
-        WHERE period IS DISTINCT FROM 1"""
     result = possession_side.predict_possession_side(spark, sample).toArrow()
-    assert_same(result.select(range(3)), run_duckdb(usable, sample))
+    assert_same(result.select(range(3)), run_duckdb(FRAMES_TO_INFER, sample))
     known = result.to_pandas().dropna(subset="possession_group")
     assert known["home_probability"].between(0, 1).all()
     assert np.mean(known["possession_group"] == known["predicted_group"]) >= 0.7
 
 
 def test_forecasts_beat_standing_still(spark, sample):
-    cases = f"""
-        WITH {POSITIONS}, {STATES}
-        SELECT match_id, trackable_object, frame, later.x AS actual_x, later.y AS actual_y,
-               now.x, now.y
-        FROM positions now JOIN states USING (match_id, frame)
-        SEMI JOIN (SELECT * REPLACE (frame + 10 AS frame) FROM positions)
-            USING (match_id, trackable_object, frame)
-        LEFT JOIN (SELECT * REPLACE (frame - 10 AS frame) FROM positions) later
-            USING (match_id, trackable_object, frame)
-        WHERE period = 2"""
-    result, expected = forecast.forecast_player_position(spark, sample), run_duckdb(cases, sample)
+    result = forecast.forecast_player_position(spark, sample)
+    expected = run_duckdb(FORECAST_CASES, sample)
     assert_same(result.drop("forecast_x", "forecast_y"), expected.drop_columns(["x", "y"]))
 
     both = result.toPandas().merge(expected.to_pandas().dropna())

@@ -39,6 +39,7 @@ def test_scrambled_input_and_a_crash_leave_the_result_alone(
         job = kind(store, source.read("match_manifest")) if needs_manifest else kind(store)
         return replay(job, [source.read(name) for name in names], order)
 
+    monkeypatch.setattr("pitchtrace.sources.batch_tables.SNAPSHOT_EVERY", 2)
     write = BatchTable.write
 
     def write_and_crash(table, batch, rows):

@@ -45,7 +45,8 @@ def test_the_most_intense_window_has_its_frames_and_a_clock_in_whole_seconds(spa
 
 def test_tied_windows_all_stay_and_the_report_is_ordered(spark, tmp_path):
     rows = [*walk(every=1500, who=7), *walk(every=1000, who=None)]
-    report = intensity.most_intense_five_minutes(spark, write_tables(tmp_path, trackable_object=rows))
+    folder = write_tables(tmp_path, trackable_object=rows)
+    report = intensity.most_intense_five_minutes(spark, folder)
     starts = [(row.trackable_object, row.frame) for row in report.collect()]
     assert starts == [(None, 1000), (7, 0), (7, 1500), (7, 3000), (7, 4500), (7, 6000)]
 
