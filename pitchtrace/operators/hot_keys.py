@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchtrace.operators.joins import attach
+from pitchtrace.operators.joins import attach, is_small
 from pitchtrace.workspace import stage
 
 BUNDLE_COPIES = 1000
@@ -44,15 +44,24 @@ class HotKeys:
             F.sum(F.lit(weight)).alias("size")
         )
         hot = sizes.where(F.col("size") > limit).select("digest")
-        return cls(columns, None if hot.isEmpty() else stage(hot, "hot-keys"))
+        if hot.isEmpty():
+            return cls(columns, None)
+        # Too many to broadcast are joined as they are, and adaptive execution splits the hottest.
+        digests = stage(hot, "hot-keys")
+        return cls(columns, F.broadcast(digests) if is_small(digests) else digests)
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The rows of the calm keys and those of the hot ones; None if no key is hot."""
+        if self.digests is None:
+            return rows, None
+        return self._part(rows, "anti"), self._part(rows, "semi")
 
     def route(
         self, rows: DataFrame, calm: Transform = as_they_are, hot: Transform = as_they_are
     ) -> DataFrame:
         """Apply ``hot`` to the rows of hot keys and ``calm`` to all others."""
-        if self.digests is None:
-            return calm(rows)
-        return calm(self._part(rows, "anti")).unionByName(hot(self._part(rows, "semi")))
+        calm_rows, hot_rows = self.split(rows)
+        return calm(calm_rows) if hot_rows is None else calm(calm_rows).unionByName(hot(hot_rows))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
         """An inner or left join of ``rows`` to a ``lookup`` of any size with one row per key."""
@@ -77,7 +86,7 @@ class HotKeys:
 
     def _part(self, rows: DataFrame, how: str) -> DataFrame:
         marked = rows.withColumn("digest", F.xxhash64(*self.columns))
-        return attach(marked, self.digests, ["digest"], how, spread_by="digest").drop("digest")
+        return marked.join(self.digests, "digest", how).drop("digest")
 
 
 def single_copies(rows: DataFrame) -> DataFrame:

@@ -6,11 +6,9 @@ from collections.abc import Iterable, Mapping
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchtrace.functions.point_lists import pair_summary
 from pitchtrace.operators import pairs
-from pitchtrace.operators.joins import is_small
 from pitchtrace.sources.schemas import STORE_TABLES
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.positions import crowded_frames, recognised
@@ -35,8 +33,6 @@ def window_spread_sql(spark: SparkSession, folder: str, frames: int = TWO_MINUTE
     crowded = crowded_frames(recognised(Store(spark, folder).detections)).digests
     if crowded is None:
         crowded = spark.range(1).toDF("digest").limit(0)
-    elif is_small(crowded):
-        crowded = F.broadcast(crowded)
     crowded.createOrReplaceTempView("crowded_frames")
 
     text = resources.files(__package__).joinpath("ranked_window_spread.sql").read_text("utf-8")

@@ -1,39 +1,53 @@
 """Delivered files on any file system that Spark can read.
 
-A folder holds either plain files, such as ``1234_tracking.txt``, or what Spark writes in their
-place: a subfolder ``file_name=1234_tracking.txt`` whose parts, in name order, make up the file.
-Either way a long file is read and written by many tasks.
+A folder holds plain files, such as ``1234_tracking.txt``. Spark's own writer cannot name files, so
+where it has to write one, there is a subfolder ``_parts/file_name=1234_tracking.txt`` whose parts,
+in name order, make up the file. That is the case for a file too long for one task, and on file
+systems that tasks cannot open by path. Both forms are read alike.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
+from collections.abc import Iterable
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitchtrace import workspace
+from pitchtrace.operators.hot_keys import HotKeys
 from pitchtrace.operators.layout import clustered
-from pitchtrace.workspace import shuffle_width
 
 TRACKING_SUFFIX = "_tracking.txt"
 METADATA_SUFFIX = "_metadata.json"
 
+# One task writes a file of up to this many lines; a whole match has about 60,000.
+FILE_LINES = 100_000
+
+_PARTS = "_parts"
+# Only names of this form are safe to use as they are, and visible to Spark afterwards.
+_PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]{0,199}\z"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line`` with its ``file_name``, and the ``split`` and ``ordinal`` that place it."""
-    text = spark.read.text(folder, lineSep="\n")
     part = F.col("_metadata.file_name")
     split = F.struct(
         F.length(part).alias("name_length"),
         part.alias("part"),
         F.col("_metadata.file_block_start").alias("start"),
     )
-    return text.select(
-        _file_name(text),
+    columns = [
         split.alias("split"),
         F.monotonically_increasing_id().alias("ordinal"),
         F.col("value").alias("line"),
-    )
+    ]
+    return _read(spark, folder, columns, format="text", lineSep="\n")
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
@@ -58,26 +72,32 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per UTF-8 file: ``file_name``, ``modified_at`` and ``content``."""
-    text = spark.read.text(folder, wholetext=True)
-    return text.select(
-        _file_name(text),
+    columns = [
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
-    )
+    ]
+    return _read(spark, folder, columns, format="text", wholetext=True)
 
 
 def write_lines(lines: DataFrame, folder: str, order: str) -> None:
     """Write each ``file_name``'s ``line`` values in the given order, into a new folder."""
-    arranged = clustered(lines.select("file_name", order, "line"), "file_name", order)
-    arranged.drop(order).write.partitionBy("file_name").text(folder)
+    spark, lines = lines.sparkSession, lines.select("file_name", order, "line")
+    workspace.make_new_folder(spark, folder)
+    in_parts = lines
+    if mount := workspace.mounted_path(spark, folder):
+        # A file with an unusual name is weighed so that it counts as too long.
+        weight = F.when(F.col("file_name").rlike(_PLAIN_NAME), 1).otherwise(FILE_LINES + 1)
+        plain, in_parts = HotKeys.find(lines, ["file_name"], FILE_LINES, weight).split(lines)
+        dealt = plain.repartition("file_name").sortWithinPartitions("file_name", order)
+        dealt.drop(order).foreachPartition(partial(_write_plain_files, mount))
+    if in_parts is not None:
+        writer = clustered(in_parts, "file_name", order).drop(order).write.partitionBy("file_name")
+        writer.text(f"{folder}/{_PARTS}")
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
     """Write each row's ``content`` as the file ``file_name``, into a new folder."""
-    # The cost lies in the number of files, not in their bytes, so all cores take part.
-    tasks = shuffle_width(documents.sparkSession)
-    arranged = documents.select("file_name", "content").repartition(tasks, "file_name")
-    arranged.write.partitionBy("file_name").text(folder)
+    write_lines(documents.withColumnRenamed("content", "line"), folder, order="modified_at")
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -87,10 +107,11 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def delivered_matches(spark: SparkSession, *folders: str) -> DataFrame:
     """Each ``match_id`` that has a file with a usual name in the folders. No file is opened."""
-    listing = spark.read.load(list(folders), "binaryFile", recursiveFileLookup=True)
+    listings = (_read(spark, folder, [], format="binaryFile") for folder in folders)
     suffixes = "|".join(map(re.escape, (TRACKING_SUFFIX, METADATA_SUFFIX)))
-    match = F.regexp_extract("path", rf"([^/=]+)(?:{suffixes})(?:/[^/]+)?$", 1)
-    return listing.select(match.alias("match_id")).where(F.col("match_id") != "").distinct()
+    match = F.regexp_extract("file_name", rf"(.+)(?:{suffixes})$", 1).alias("match_id")
+    matches = reduce(DataFrame.unionByName, listings).select(match)
+    return matches.where(F.col("match_id") != "").distinct()
 
 
 def manifest_for(matches: DataFrame) -> DataFrame:
@@ -102,8 +123,26 @@ def manifest_for(matches: DataFrame) -> DataFrame:
     )
 
 
-def _file_name(text: DataFrame) -> Column:
-    if "file_name" in text.columns:
+def _write_plain_files(folder: Path, rows: Iterable[tuple[str, str]]) -> None:
+    """Each file gets its name only once it is complete, so a task can be retried at any point."""
+    for name, lines in groupby(rows, key=itemgetter(0)):
+        draft = folder / f".{uuid.uuid4().hex}"
+        with draft.open("w", encoding="utf-8", newline="") as file:
+            file.writelines(f"{line}\n" for _, line in lines)
+        draft.replace(folder / name)
+
+
+def _read(spark: SparkSession, folder: str, columns: list[Column], **options) -> DataFrame:
+    """``file_name`` and ``columns`` of the files in both forms."""
+    places = [folder]
+    if workspace.exists(spark, parts := f"{folder}/{_PARTS}"):
+        places.append(parts)
+    scans = (spark.read.load(place, **options) for place in places)
+    return reduce(DataFrame.unionByName, (s.select(_file_name(s), *columns) for s in scans))
+
+
+def _file_name(scan: DataFrame) -> Column:
+    if "file_name" in scan.columns:
         return F.col("file_name").cast("string").alias("file_name")
     # The name comes escaped as in a URI, where a plus sign stands for itself.
     escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))

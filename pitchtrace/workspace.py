@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -40,8 +41,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder that is removed when the application ends."""
     folder = new_folder(spark, label)
+    make_new_folder(spark, folder)
     file_system, path = _locate(spark, folder)
-    file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
 
@@ -79,6 +80,20 @@ def with_success_marker(writer: DataFrameWriter) -> DataFrameWriter:
     return marked.option("partitionOverwriteMode", "static")
 
 
+def make_new_folder(spark: SparkSession, folder: str) -> None:
+    file_system, path = _locate(spark, folder)
+    if file_system.exists(path):
+        raise FileExistsError(folder)
+    file_system.mkdirs(path)
+
+
+def mounted_path(spark: SparkSession, location: str) -> Path | None:
+    """The path under which tasks can open a location, or None if it is not on a mounted disk."""
+    file_system, path = _locate(spark, location)
+    address = file_system.makeQualified(path).toUri()
+    return Path(address.getPath()) if address.getScheme() == "file" else None
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)

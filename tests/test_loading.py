@@ -15,6 +15,7 @@ from pitchtrace.plans.loading import (
 from pitchtrace.sources import feed, files
 from pitchtrace.sources.inbox import FileInbox
 from pitchtrace.sources.store import Store
+from pitchtrace.workspace import stage
 from tests.awkward import UNSOUND_LINES
 from tests.builders import document, tracking_line, write_deliveries
 from tests.compare import assert_same, rows_of, run_duckdb
@@ -112,6 +113,25 @@ def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path, settin
     ]
 
 
+@pytest.mark.parametrize("mounted", [True, False])
+def test_long_and_oddly_named_files_are_written_in_parts(spark, tmp_path, monkeypatch, mounted):
+    monkeypatch.setattr(files, "FILE_LINES", 20)
+    if not mounted:
+        monkeypatch.setattr("pitchtrace.workspace.mounted_path", lambda *_: None)
+    lengths = {"short.txt": 20, "long.txt": 90, "../up.txt": 2, "_hidden.txt": 2}
+    rows = [(name, n, f"línea {n}") for name, size in lengths.items() for n in range(1, size + 1)]
+    lines = spark.createDataFrame(rows[::-1], "file_name string, line_no bigint, line string")
+    folder = tmp_path / "out"
+
+    files.write_lines(lines, str(folder), order="line_no")
+    read_back = files.with_line_numbers(stage(files.read_lines(spark, str(folder)), "lines"))
+    assert rows_of(read_back, *lines.columns) == sorted(rows)
+    assert [file.name for file in folder.glob("*.txt")] == ["short.txt"] * mounted
+    assert len(list(folder.glob("_parts/file_name=long.txt/part-*"))) > 1
+    with pytest.raises(FileExistsError):
+        files.write_lines(lines, str(folder), order="line_no")
+
+
 def test_an_exported_feed_loads_back_to_the_stored_rows(spark, awkward, tmp_path):
     exported = tmp_path / "feed"
     lines = upkeep.export_tracking_feed(spark, awkward, str(exported))
@@ -130,8 +150,7 @@ def test_an_exported_feed_loads_back_to_the_stored_rows(spark, awkward, tmp_path
         SELECT match_id, frame FROM timeframe UNION SELECT match_id, frame FROM trackable_object"""
     assert_same(lines.select("match_id", "frame"), run_duckdb(every_frame, awkward))
 
-    parts = sorted((exported / "file_name=007_tracking.txt").glob("part-*"))
-    records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    records = list(map(json.loads, (exported / "007_tracking.txt").read_text().splitlines()))
     frames = [record["frame"] for record in records]
     assert frames == sorted(set(frames)) != []
     assert all(seen.get("z", 0) is not None for record in records for seen in record["data"])
