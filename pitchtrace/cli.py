@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
 
@@ -10,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitchtrace import catalog
 from pitchtrace.plans.loading import DeliveryError, load_deliveries
+from pitchtrace.plans.merges import apply_matches
 from pitchtrace.plans.strict_load import StrictLoad
 from pitchtrace.plans.views import run_sql
-from pitchtrace.session import get_session
+from pitchtrace.session import get_session, local_session
 from pitchtrace.sources import files
 from pitchtrace.sources.inbox import FileInbox
 from pitchtrace.sources.store import Store
@@ -25,7 +27,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:31}{catalog.summary(job)}")
         return
 
-    spark = get_session()
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("pitchtrace").setLevel(logging.INFO)
+    spark = local_session(options.cores) if options.cores else get_session()
     try:
         result = options.action(spark, options)
     except DeliveryError as fault:
@@ -37,7 +41,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _load(spark: SparkSession, options: Namespace) -> DataFrame:
-    manifest, folders = _manifest(spark, options), (options.tracking, options.metadata)
+    folders = options.tracking, options.metadata
+    manifest = _manifest(spark, options, *folders)
     if not options.whole_matches:
         return load_deliveries(
             manifest,
@@ -54,13 +59,18 @@ def _load(spark: SparkSession, options: Namespace) -> DataFrame:
     return load.report()
 
 
-def _manifest(spark: SparkSession, options: Namespace) -> DataFrame:
+def _replace(spark: SparkSession, options: Namespace) -> DataFrame:
+    inbox = FileInbox(_manifest(spark, options, options.tracking), options.tracking)
+    return apply_matches(Store(spark, options.store), inbox)
+
+
+def _manifest(spark: SparkSession, options: Namespace, *folders: str) -> DataFrame:
     if options.manifest:
         return files.read_manifest(spark, options.manifest)
     if options.matches:
         named = [(match,) for match in dict.fromkeys(options.matches)]
         return files.manifest_for(spark.createDataFrame(named, "match_id string"))
-    return files.manifest_for(files.delivered_matches(spark, options.tracking, options.metadata))
+    return files.manifest_for(files.delivered_matches(spark, *folders))
 
 
 def _run(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -81,18 +91,21 @@ def _parser() -> ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name all jobs")
 
-    result = ArgumentParser(add_help=False)
-    result.add_argument("--rows", type=int, default=20, help="how many result rows to print")
-    result.add_argument("--save", metavar="PATH", help="a new folder for the result, as Parquet")
+    common = ArgumentParser(add_help=False)
+    common.add_argument("--rows", type=int, default=20, help="how many result rows to print")
+    common.add_argument("--save", metavar="PATH", help="a new folder for the result, as Parquet")
+    common.add_argument("--cores", type=int, help="size a session for this machine, not a cluster")
+
+    delivery = ArgumentParser(add_help=False, parents=[common])
+    delivery.add_argument("tracking", help="folder of <match>_tracking.txt files")
+    which = delivery.add_mutually_exclusive_group()
+    which.add_argument("--matches", nargs="+", metavar="ID", help="default: all delivered matches")
+    which.add_argument("--manifest", help="CSV file with match_id, metadata_file, tracking_file")
 
-    load = commands.add_parser("load", parents=[result], help="load delivered files into a store")
+    load = commands.add_parser("load", parents=[delivery], help="load delivered files into a store")
     load.set_defaults(action=_load)
-    load.add_argument("tracking", help="folder of <match>_tracking.txt files")
     load.add_argument("metadata", help="folder of <match>_metadata.json files")
     load.add_argument("output", help="folder for the eight tables")
-    which = load.add_mutually_exclusive_group()
-    which.add_argument("--matches", nargs="+", metavar="ID", help="default: all delivered matches")
-    which.add_argument("--manifest", help="CSV file with match_id, metadata_file, tracking_file")
     for flag, meaning in {
         "--strict": "write nothing if a file is missing or anything in one is unsound",
         "--by-match": "give each match its own folder, so that it can be replaced later",
@@ -101,13 +114,19 @@ def _parser() -> ArgumentParser:
     }.items():
         load.add_argument(flag, action="store_true", help=meaning)
 
-    run = commands.add_parser("run", parents=[result], help="run a job on a folder of tables")
+    replace = commands.add_parser(
+        "replace", parents=[delivery], help="add or replace matches in a store's two fact tables"
+    )
+    replace.set_defaults(action=_replace)
+    replace.add_argument("store", help="folder that was loaded with --by-match")
+
+    run = commands.add_parser("run", parents=[common], help="run a job on a folder of tables")
     run.set_defaults(action=_run)
     run.add_argument("job", choices=list(catalog.jobs()), metavar="job", help="as named by list")
     run.add_argument("folder", help="folder of <table>.parquet tables")
     run.add_argument("--output", help="folder for the tables that the job writes")
 
-    sql = commands.add_parser("sql", parents=[result], help="run Spark SQL on a store's tables")
+    sql = commands.add_parser("sql", parents=[common], help="run Spark SQL on a store's tables")
     sql.set_defaults(action=_sql)
     sql.add_argument("folder", help="folder of <table>.parquet tables")
     sql.add_argument("text", help="the statement")

@@ -26,6 +26,8 @@ _GRID = {"cell_x": range(-6, 6), "cell_y": range(-4, 4)}
 PLAY_PARTS = 5
 # A play that lasts twice as long differs as much as one that runs this many metres aside.
 METRES_PER_DOUBLING = 3.0
+# Plays differ in few ways, so a few sort orders find nearly all of their true neighbours.
+PLAY_ORDERS = 8
 _JOIN_FRAMES = 10 * FPS
 
 
@@ -69,7 +71,7 @@ def find_similar_plays(spark: SparkSession, folder: str, count: int = 3) -> Data
     bounds = ["match_id", "first_frame", "last_frame"]
     own = plays.select("item", *bounds)
     similar = own.toDF("neighbour", *(f"similar_{name}" for name in bounds))
-    found = nearest_neighbours(plays.withColumn("family", F.col("match_id")), count)
+    found = nearest_neighbours(plays.withColumn("family", F.col("match_id")), count, PLAY_ORDERS)
     matched = found.join(own, "item").join(similar, "neighbour")
     return matched.select(*bounds, "place", *similar.columns[1:], "distance")
 

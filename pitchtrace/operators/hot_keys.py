@@ -7,6 +7,7 @@ frame of a feed that got stuck. Those take a longer way to the same result.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -14,7 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchtrace.operators.joins import attach, is_small
-from pitchtrace.workspace import stage
+from pitchtrace.workspace import shuffle_width, stage
+
+logger = logging.getLogger(__name__)
 
 BUNDLE_COPIES = 1000
 
@@ -46,6 +49,7 @@ class HotKeys:
         hot = sizes.where(F.col("size") > limit).select("digest")
         if hot.isEmpty():
             return cls(columns, None)
+        logger.info("some values of (%s) hold more than %d rows", ", ".join(columns), limit)
         # Too many to broadcast are joined as they are, and adaptive execution splits the hottest.
         digests = stage(hot, "hot-keys")
         return cls(columns, F.broadcast(digests) if is_small(digests) else digests)
@@ -72,33 +76,27 @@ class HotKeys:
 
         return self.route(rows, lambda calm: calm.join(lookup, list(self.columns), how), spread_out)
 
-    def unfold(self, rows: DataFrame) -> DataFrame:
-        """Undo ``counted_copies`` of the hot keys, marking all copies but one as ``repeat``."""
-        if self.digests is None:
-            return rows.withColumn("repeat", F.lit(False)).drop("copies")
-        return (
-            bundled(rows)
-            .repartition(*rows.columns, "bundle")
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            .withColumn("repeat", (F.col("bundle") > 0) | (F.col("copy") > 1))
-            .drop("copies", "bundle", "copy")
-        )
-
     def _part(self, rows: DataFrame, how: str) -> DataFrame:
         marked = rows.withColumn("digest", F.xxhash64(*self.columns))
         return marked.join(self.digests, "digest", how).drop("digest")
 
 
-def single_copies(rows: DataFrame) -> DataFrame:
-    """Add ``copies``, which is 1 on every row."""
-    return rows.withColumn("copies", F.lit(1).cast("bigint"))
-
-
 def counted_copies(rows: DataFrame) -> DataFrame:
     """Fold equal rows into one with their number of ``copies``, starting before the shuffle."""
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
+def unfolded(rows: DataFrame) -> DataFrame:
+    """Undo ``counted_copies``, in many tasks, marking all copies but one as ``repeat``."""
+    return (
+        bundled(rows)
+        .repartition(shuffle_width(rows.sparkSession), *rows.columns, "bundle")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        .withColumn("repeat", (F.col("bundle") > 0) | (F.col("copy") > 1))
+        .drop("copies", "bundle", "copy")
+    )
+
+
 def bundled(rows: DataFrame) -> DataFrame:
     """Split rows with many ``copies`` into numbered bundles that can go to different tasks."""
     starts = F.sequence(F.lit(0), F.col("copies") - 1, F.lit(BUNDLE_COPIES))

@@ -37,3 +37,12 @@ def attach(
     salted = facts.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     repeated = lookup.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))
     return salted.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
+
+
+def attach_with_null_keys(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str = "frame"
+) -> DataFrame:
+    """An inner ``attach`` in which a null key meets a null key, as it does inside a struct."""
+    key = F.struct(*on)
+    keyed_facts, keyed_lookup = facts.withColumn("key", key), lookup.withColumn("key", key)
+    return attach(keyed_facts, keyed_lookup.drop(*on), ["key"], spread_by=spread_by).drop("key")

@@ -28,16 +28,15 @@ _PLANES_PER_ORDER = 48
 _PIVOTS = 1024
 
 
-def nearest_neighbours(items: DataFrame, count: int, orders: int | None = None) -> DataFrame:
+def nearest_neighbours(items: DataFrame, count: int, max_orders: int = 64) -> DataFrame:
     """``item``, ``neighbour``, ``distance`` and ``place`` of up to ``count`` neighbours per item.
 
     ``items`` has a unique bigint ``item``, a ``vector`` and a ``family``, whose members are never
     each other's neighbours. It is read several times. Up to ``SPAN`` items the result is exact;
-    beyond that, the default number of ``orders`` grows slowly so as to keep the recall.
+    beyond that, the number of orders grows slowly, up to ``max_orders``, to keep the recall.
     """
     total = items.count()
-    if orders is None:
-        orders = 1 if total <= SPAN else math.ceil(4 * (total / SPAN) ** 0.3)
+    orders = 1 if total <= SPAN else min(math.ceil(4 * (total / SPAN) ** 0.3), max_orders)
     placed = items.select(
         "item", "family", "vector", F.posexplode(_signatures(items, orders)).alias("order", "sides")
     )

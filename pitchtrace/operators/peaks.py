@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.operators.joins import attach
+from pitchtrace.operators.joins import attach, attach_with_null_keys
 from pitchtrace.operators.ranking import lowest
 from pitchtrace.workspace import stage
 
@@ -45,19 +45,30 @@ def earliest_peak(
     return lowest(near, keys, [*across, "frame", value, "best", *others])
 
 
-def all_peaks(rows: DataFrame, keys: Sequence[str], value: str, tolerance: float) -> DataFrame:
-    """Every distinct ``frame`` within ``tolerance`` of its series' largest value, ``best``."""
-    blocks = (
-        block_contenders(rows, keys, [value], tolerance)
-        .groupBy(*keys, "block")
-        .agg(F.max(value).alias("best"), F.collect_set(F.struct("frame", value)).alias("ties"))
-    )
-    return (
-        blocks.withColumn("best", F.max("best").over(Window.partitionBy(*keys)))
-        .select(*keys, "best", F.inline("ties"))
-        .where(F.col(value) >= F.col("best") - tolerance)
-        .select(*keys, "frame", "best")
-    )
+@dataclass(frozen=True)
+class TiedPeaks:
+    """Every frame whose value is within ``tolerance`` of its series' largest.
+
+    Both ways to find them give the ``keys``, ``frame`` and that largest value as ``best``.
+    """
+
+    keys: Sequence[str]
+    value: str
+    tolerance: float
+
+    def in_place(self, rows: DataFrame) -> DataFrame:
+        """For short series, which may repeat a frame: in the task that already holds them."""
+        best = F.max(self.value).over(Window.partitionBy(*self.keys))
+        return self._near_best(rows.withColumn("best", best)).distinct()
+
+    def in_passes(self, rows: DataFrame) -> DataFrame:
+        """For series of any length with one row per frame. ``rows`` is read more than once."""
+        best = rows.groupBy(*self.keys).agg(F.max(self.value).alias("best"))
+        return self._near_best(attach_with_null_keys(rows, best, self.keys))
+
+    def _near_best(self, rows: DataFrame) -> DataFrame:
+        near = rows.where(F.col(self.value) >= F.col("best") - self.tolerance)
+        return near.select(*self.keys, "frame", "best")
 
 
 @dataclass(frozen=True)

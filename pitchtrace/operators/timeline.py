@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pitchtrace.workspace import stage
+
 MIN_BLOCK_LENGTH = 6000
 
 # Blocks are at least this many times as long as their padding, which bounds the repeated work.
@@ -24,17 +26,20 @@ class Timeline:
     """One series per ``keys``, ordered by the whole numbers in the column ``axis``.
 
     ``behind`` and ``ahead`` say how far along the axis the window functions will look. Use it as
-    ``cut``, then any functions over ``window``, then ``trim``.
+    ``cut``, then any functions over ``window``, then ``trim``. A block is only short if each place
+    holds few rows of a series.
     """
 
     keys: Sequence[str]
     behind: int = 0
     ahead: int = 0
     axis: str = "frame"
+    places_per_block: int | None = None
 
     @property
     def block_length(self) -> int:
-        return max(MIN_BLOCK_LENGTH, _BLOCK_TO_PADDING * (self.behind + self.ahead))
+        padding = self.behind + self.ahead
+        return self.places_per_block or max(MIN_BLOCK_LENGTH, _BLOCK_TO_PADDING * padding)
 
     def block_at(self, offset: int = 0) -> Column:
         """The block that holds the place ``offset`` after a row's own."""
@@ -85,21 +90,18 @@ class Timeline:
         reached = F.last(self.axis).over(self.up_to(offset)) == F.col(self.axis) + offset
         return F.when(reached, F.last(value).over(self.up_to(offset)))
 
-    def cut_with_lead_in(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """``cut``, also padding each block with the last row before it, across any gap.
+    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ``previous_<name>`` for the axis and ``columns``: the row before, across any gap.
 
-        That row is found from one summary row per block. It holds only the axis and ``columns``,
-        which also order the rows of one place.
+        ``columns`` also order the rows of one place. Each block is padded with the last row of
+        the nearest earlier block, which is found from one summary row per block.
         """
         last_rows = self._per_block(rows, F.max(F.struct(self.axis, *columns)).alias("last"))
         padding = self._hand_on(last_rows, F.col("last.*"))
-        return self.cut(rows).unionByName(padding, allowMissingColumns=True)
-
-    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add ``previous_<name>`` for the axis and ``columns``: the row before, across any gap."""
+        padded = self.cut(rows).unionByName(padding, allowMissingColumns=True)
         order = self.window(*columns)
         previous = {f"previous_{c}": F.lag(c).over(order) for c in (self.axis, *columns)}
-        return self.trim(self.cut_with_lead_in(rows, *columns).withColumns(previous)).drop("block")
+        return self.trim(padded.withColumns(previous)).drop("block")
 
     def with_earlier_max(self, rows: DataFrame, value: str, name: str) -> DataFrame:
         """Add ``name``: the largest ``value`` at any earlier place of the series, or null."""
@@ -120,3 +122,14 @@ class Timeline:
         """Move each block's summary to the next block of its series that has rows."""
         following = F.lead("block").over(self._block_order()).alias("block")
         return summaries.select(*self.keys, following, *columns).where(F.col("block").isNotNull())
+
+
+def with_previous_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``Timeline.with_previous`` for distinct rows that may be heaped up anywhere in ``order``.
+
+    The blocks are those of a range shuffle, so they hold equally many rows. They are staged, since
+    another run of the shuffle could draw other boundaries.
+    """
+    ranges = rows.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id())
+    timeline = Timeline(keys, axis="range", places_per_block=1)
+    return timeline.with_previous(stage(ranges, "ranges"), *order).drop("range", "previous_range")

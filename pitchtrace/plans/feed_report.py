@@ -10,9 +10,11 @@ from pitchtrace.plans.loading import LINE_QUARANTINE
 from pitchtrace.sources import feed
 from pitchtrace.sources.inbox import Inbox, TableInbox
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.movement import DISTANCE_TOLERANCE, path_windows
+from pitchtrace.tracking.movement import DISTANCE_TOLERANCE
+from pitchtrace.tracking.paths import long_path_windows, short_path_windows
 from pitchtrace.tracking.positions import long_series, people, recognised
 from pitchtrace.tracking.spacing import SPREAD_TOLERANCE, window_spreads
+from pitchtrace.units import FIVE_MINUTES, OBJECT_KEY
 
 
 def raw_feed_match_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -42,9 +44,16 @@ def report_deliveries(inbox: Inbox, store: Store) -> DataFrame:
 
 
 def _hardest_run(detections: DataFrame) -> DataFrame:
+    def from_a_step(windows: DataFrame) -> DataFrame:
+        moved = windows.where(F.col("distance").isNotNull())
+        return moved.select(*OBJECT_KEY, "block", "frame", "window_distance")
+
     rows = people(detections)
-    windows = path_windows(rows, long_series(rows)).where(F.col("distance").isNotNull())
-    windows = windows.select("match_id", "trackable_object", "block", "frame", "window_distance")
+    windows = long_series(rows).route(
+        rows,
+        calm=lambda short: from_a_step(short_path_windows(short, FIVE_MINUTES)),
+        hot=lambda long: from_a_step(long_path_windows(long, FIVE_MINUTES)),
+    )
     peaks = earliest_peak(
         windows, ["match_id"], "window_distance", DISTANCE_TOLERANCE, across=["trackable_object"]
     )

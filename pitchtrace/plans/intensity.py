@@ -1,7 +1,7 @@
 """How far people run within a few minutes, and when they run the most.
 
 The first jobs measure paths from detection to detection, exactly as recorded. The later ones use
-steps, which leave out gaps and tracking jumps; see ``pitchtrace.tracking.movement``.
+steps, which leave out gaps and tracking jumps; see ``paths`` and ``movement`` in ``tracking``.
 """
 
 from __future__ import annotations
@@ -12,18 +12,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.functions import clock
-from pitchtrace.operators.peaks import SeparatePeaks, all_peaks, block_contenders, earliest_peak
-from pitchtrace.operators.timeline import Timeline
+from pitchtrace.operators.joins import attach_with_null_keys
+from pitchtrace.operators.peaks import SeparatePeaks, TiedPeaks, block_contenders, earliest_peak
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import frame_clocks
 from pitchtrace.tracking.movement import (
     DISTANCE_TOLERANCE,
     padded_steps,
-    path_distances,
-    path_windows,
     step_timeline,
     step_windows,
 )
+from pitchtrace.tracking.paths import (
+    long_path_distances,
+    long_path_windows,
+    short_path_distances,
+    short_path_windows,
+)
 from pitchtrace.tracking.positions import crowded_frames, known_people, long_series, people
 from pitchtrace.units import FIVE_MINUTES, FPS, FRAME_KEY, KMH_PER_METRE_STEP, MINUTE, OBJECT_KEY
 
@@ -40,8 +44,12 @@ def most_intense(detections: DataFrame, timeframe: DataFrame, seconds: int) -> D
     A window may start at any frame in which the person was seen, and all that tie are returned.
     """
     frames, rows = seconds * FPS, people(detections)
-    windows = path_windows(rows, long_series(rows), frames)
-    peaks = all_peaks(windows, OBJECT_KEY, "window_distance", DISTANCE_TOLERANCE)
+    tied = TiedPeaks(OBJECT_KEY, "window_distance", DISTANCE_TOLERANCE)
+    peaks = long_series(rows).route(
+        rows,
+        calm=lambda short: tied.in_place(short_path_windows(short, frames)),
+        hot=lambda long: tied.in_passes(long_path_windows(long, frames)),
+    )
     # The final sort samples its input first. Behind a shuffle, that does not repeat the windows.
     return (
         peaks.repartition(*FRAME_KEY)
@@ -69,18 +77,22 @@ def player_positions_with_clock(spark: SparkSession, folder: str) -> DataFrame:
 def step_distance(spark: SparkSession, folder: str) -> DataFrame:
     """Give every detection of a person its distance from their previous one, across any gap."""
     rows = people(Store(spark, folder).detections)
-    long, timeline = long_series(rows), Timeline(OBJECT_KEY)
-    moved = long.unfold(timeline.trim(path_distances(rows, timeline, long)))
-    distance = F.when(F.col("repeat"), 0.0).otherwise(F.col("distance"))
-    return moved.select(*OBJECT_KEY, "frame", "track_id", "x", "y", distance.alias("distance"))
+    moved = long_series(rows).route(rows, short_path_distances, long_path_distances)
+    return moved.select(*OBJECT_KEY, "frame", "track_id", "x", "y", "distance")
 
 
 def rolling_distance(spark: SparkSession, folder: str, frames: int = FIVE_MINUTES) -> DataFrame:
     """Give every detection of a person their path's length in the five minutes from there on."""
-    rows = people(Store(spark, folder).detections)
-    long = long_series(rows)
-    windows = long.unfold(path_windows(rows, long, frames))
-    return windows.select(*OBJECT_KEY, "frame", "x", "y", "window_distance")
+    rows, start = people(Store(spark, folder).detections), [*OBJECT_KEY, "frame"]
+    columns = [*start, "x", "y", "window_distance"]
+
+    def joined_back(long: DataFrame) -> DataFrame:
+        windows = long_path_windows(long, frames)
+        return attach_with_null_keys(long, windows, start, spread_by="x").select(*columns)
+
+    return long_series(rows).route(
+        rows, lambda short: short_path_windows(short, frames).select(*columns), joined_back
+    )
 
 
 def peak_demand_curve(

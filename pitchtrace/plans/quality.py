@@ -175,7 +175,13 @@ def lineup_tracking_check(spark: SparkSession, folder: str) -> DataFrame:
     never detected is ``not_seen`` if they played, else ``bench``.
     """
     store = Store(spark, folder)
-    seen = store.detections.groupBy(*OBJECT_KEY).agg(F.count_distinct("frame").alias("frames"))
+    # Distinct frames are counted as bits, 64 to a row, so that few rows are shuffled.
+    seen = (
+        store.detections.groupBy(*OBJECT_KEY, F.shiftright("frame", 6))
+        .agg(F.expr("bit_or(shiftleft(1L, int(frame & 63)))").alias("bits"))
+        .groupBy(*OBJECT_KEY)
+        .agg(F.sum(F.bit_count("bits")).alias("frames"))
+    )
     recorded = store.detections.select("match_id").distinct()
     listed = (
         listed_objects(store.players)

@@ -59,7 +59,7 @@ class FileInbox(Inbox):
     """Deliveries as files in two folders. Spark does not see files of zero bytes."""
 
     tracking_folder: str
-    metadata_folder: str
+    metadata_folder: str | None = None
 
     def raw_lines(self) -> DataFrame:
         return files.read_lines(self.manifest.sparkSession, self.tracking_folder)

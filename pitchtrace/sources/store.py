@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -14,6 +15,8 @@ from pitchtrace import workspace
 from pitchtrace.operators.layout import clustered
 from pitchtrace.sources import schemas
 
+logger = logging.getLogger(__name__)
+
 FACT_TABLES = ("trackable_object", "timeframe")
 
 
@@ -99,6 +102,7 @@ class Store:
     def _overwrite(self, table: str, rows: DataFrame, by_match: bool) -> None:
         writer = _by_match(rows) if by_match and table in FACT_TABLES else rows.write
         workspace.with_success_marker(writer).mode("overwrite").parquet(self.path(table))
+        logger.info("wrote %s", self.path(table))
 
 
 def without_placeholders(table: str, rows: DataFrame) -> DataFrame:

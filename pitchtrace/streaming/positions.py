@@ -11,14 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pitchtrace.functions.geometry import cell
-from pitchtrace.operators.ranking import lowest
+from pitchtrace.operators.joins import attach
+from pitchtrace.operators.ranking import first_of_each
 from pitchtrace.operators.runs import block_pieces, join_pieces
 from pitchtrace.operators.timeline import Timeline
-from pitchtrace.sources.batch_tables import KeyedTable
+from pitchtrace.sources.batch_tables import BatchTable, KeyedTable
 from pitchtrace.sources.store import Store
 from pitchtrace.streaming.replay import batch_writer, replay
 from pitchtrace.tracking.movement import is_step, step_timeline, with_moves
-from pitchtrace.tracking.positions import PRECEDENCE, people, recognised
+from pitchtrace.tracking.positions import (
+    PRECEDENCE,
+    known_people,
+    long_series,
+    recognised,
+    standing_rows,
+)
 from pitchtrace.units import (
     FIVE_MINUTES,
     FPS,
@@ -37,49 +44,36 @@ _OBJECT_COLUMNS = "match_id string, trackable_object bigint"
 
 
 class PlayerIntensity:
-    """Keeps each person's steps, distance and most intense five minutes."""
+    """Keeps each person's steps, distance and most intense five minutes.
+
+    Any position can be needed again when a neighbour comes late, which is too much for streaming
+    state. So positions are appended to a table, and each block notes the batches that hold its own.
+    """
 
     timeline = step_timeline(ahead=FIVE_MINUTES)
 
     def __init__(self, store: Store) -> None:
-        columns = (
+        place = f"{_OBJECT_COLUMNS}, frame bigint, track_id bigint, x double, y double"
+        figures = (
             f"{_OBJECT_COLUMNS}, steps bigint, distance double, peak_distance double,"
             " last_frame bigint"
         )
         self.store = store
-        self.blocks = KeyedTable(store, "block_intensity", f"{columns}, block bigint", _BLOCK_KEY)
-        self.players = KeyedTable(store, "player_intensity", columns, OBJECT_KEY)
+        self.positions = BatchTable(store, "positions", place)
+        self.blocks = KeyedTable(
+            store, "block_intensity", f"{figures}, block bigint, batches array<bigint>", _BLOCK_KEY
+        )
+        self.players = KeyedTable(store, "player_intensity", figures, OBJECT_KEY)
 
     def follow(self, detections: DataFrame) -> DataStreamWriter:
-        changed = (
-            self.timeline.cut(recognised(people(detections)))
-            .groupBy(*_BLOCK_KEY)
-            .agg(F.collect_set(F.struct("frame", *PRECEDENCE)).alias("rows"))
-        )
-        return batch_writer(changed, "update", self.store, self._write)
+        return batch_writer(known_people(detections), "append", self.store, self._write)
 
     def read(self) -> DataFrame:
         return self.players.read()
 
-    def _write(self, changed: DataFrame, batch: int) -> None:
-        timeline = self.timeline
-        rows = changed.repartition(*_BLOCK_KEY).select(*_BLOCK_KEY, F.inline("rows"))
-        moves = with_moves(lowest(rows, [*_BLOCK_KEY, "frame"], PRECEDENCE), timeline)
-        # Rows without a step stay: a late correction can take a block's only step away.
-        stepped = moves.withColumn("distance", F.when(is_step(), F.col("distance")))
-        windows = stepped.withColumn("window", timeline.sum_between("distance", 0, FIVE_MINUTES))
-        blocks = (
-            timeline.trim(windows)
-            .groupBy(*_BLOCK_KEY)
-            .agg(
-                F.count("distance").alias("steps"),
-                F.sum("distance").alias("distance"),
-                F.max("window").alias("peak_distance"),
-                F.max(F.when(is_step(), F.col("frame"))).alias("last_frame"),
-            )
-        )
-        self.blocks.upsert(blocks, batch)
-
+    def _write(self, arrived: DataFrame, batch: int) -> None:
+        self.positions.write(batch, long_series(arrived).route(arrived, hot=standing_rows))
+        self.blocks.upsert(self._figures(self._touched_blocks(batch)), batch)
         players = (
             self.blocks.read(touched_by=self.blocks.changes(batch).select(*OBJECT_KEY))
             .groupBy(*OBJECT_KEY)
@@ -92,6 +86,33 @@ class PlayerIntensity:
         )
         self.players.upsert(players, batch, deleted=F.col("steps") == 0)
 
+    def _touched_blocks(self, batch: int) -> DataFrame:
+        """All rows so far of the padded blocks that a batch adds to."""
+        touched = self.timeline.cut(self.positions.read([batch])).select(*_BLOCK_KEY).distinct()
+        noted = self.blocks.read(before=batch, touched_by=touched).select(F.explode("batches"))
+        earlier = noted.agg(F.collect_set("col")).first()[0]
+        blocks = self.timeline.cut(self.positions.read([*earlier, batch]))
+        return attach(blocks, touched, _BLOCK_KEY, "semi") if earlier else blocks
+
+    def _figures(self, blocks: DataFrame) -> DataFrame:
+        timeline = self.timeline
+        positions = first_of_each(blocks, "frame", timeline.window(*PRECEDENCE))
+        own_step = is_step() & (F.col("block") == timeline.block_at())
+        # Rows without a step stay: a late correction can take a block's only step away.
+        return (
+            with_moves(positions, timeline)
+            .withColumn("distance", F.when(is_step(), F.col("distance")))
+            .withColumn("window", timeline.sum_between("distance", 0, FIVE_MINUTES))
+            .groupBy(*_BLOCK_KEY)
+            .agg(
+                F.count_if(own_step).alias("steps"),
+                F.sum(F.when(own_step, F.col("distance"))).alias("distance"),
+                F.max(F.when(own_step, F.col("window"))).alias("peak_distance"),
+                F.max(F.when(own_step, F.col("frame"))).alias("last_frame"),
+                F.collect_set("batch").alias("batches"),
+            )
+        )
+
 
 class VisibilitySessions:
     """Keeps each object's spells on screen. A late row can join two of them."""

@@ -1,8 +1,4 @@
-"""How far people move.
-
-There are two measures. *Path* distances join every detection to the one before it, whatever lies
-between them. *Steps* only join positions in successive frames and leave out tracking jumps.
-"""
+"""Steps: people's moves between successive frames, without gaps and without tracking jumps."""
 
 from __future__ import annotations
 
@@ -10,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchtrace.functions.geometry import length
-from pitchtrace.operators.hot_keys import HotKeys, counted_copies, single_copies
+from pitchtrace.operators.hot_keys import HotKeys
 from pitchtrace.operators.timeline import Timeline
-from pitchtrace.tracking.positions import PRECEDENCE, known_people, series_positions
+from pitchtrace.tracking.positions import known_people, series_positions
 from pitchtrace.units import FIVE_MINUTES, KMH_PER_METRE_STEP, OBJECT_KEY
 
 # Nobody runs faster; such a step is a tracking error.
@@ -27,36 +23,6 @@ SPEED_ZONES = {"walk": 0, "jog": 7, "run": 15, "high_speed": 20, "sprint": 25}
 DISTANCE_TOLERANCE = 1e-6
 
 
-def path_distances(rows: DataFrame, timeline: Timeline, long: HotKeys) -> DataFrame:
-    """Put people's detections into blocks, adding the ``distance`` from the row before.
-
-    It is null for an object's first row. Unrecognised rows of a match form one path. Equal rows of
-    the ``long_series`` are folded into one with their number of ``copies``; see ``long.unfold``.
-    """
-    blocks = long.route(
-        rows,
-        calm=lambda short: timeline.whole(single_copies(short)),
-        hot=lambda series: timeline.cut_with_lead_in(counted_copies(series), *PRECEDENCE),
-    )
-    dx, dy = (F.col(axis) - F.lag(axis).over(timeline.window(*PRECEDENCE)) for axis in ("x", "y"))
-    return blocks.withColumn("distance", length(dx, dy))
-
-
-def path_windows(rows: DataFrame, long: HotKeys, frames: int = FIVE_MINUTES) -> DataFrame:
-    """Add ``window_distance``: the path distances from a row's frame to ``frames`` later.
-
-    Both ends are included. It is null if the window holds nothing but the object's first row.
-    """
-    timeline = Timeline(OBJECT_KEY, ahead=frames)
-    # A folded row also stands for the distances of 0 between its copies.
-    moved = path_distances(rows, timeline, long).withColumn(
-        "distance", F.coalesce("distance", F.when(F.col("copies") > 1, 0.0))
-    )
-    measured = F.sum("distance").over(timeline.up_to(frames)).isNotNull()
-    total = F.when(measured, timeline.sum_between("distance", 0, frames))
-    return timeline.trim(moved.withColumn("window_distance", total))
-
-
 def step_timeline(behind: int = 0, ahead: int = 0) -> Timeline:
     """A timeline per object on which the steps that far around each frame are known."""
     return Timeline(OBJECT_KEY, behind=behind + 1, ahead=ahead)

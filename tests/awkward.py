@@ -107,6 +107,7 @@ def _odd_recordings() -> Iterator[dict]:
         yield detection(frame, 1, 3, 6.5, match_id="8", track_id=70 + frame % 3)
     # A feed stuck on one row, an object all over one frame, and a crowd shot.
     yield from [detection(6000, 2, 5, 2.5, match_id="8")] * 25
+    yield from [detection(1, 30, 0, 0, match_id="9")] * 40
     yield from (detection(6001, 3, x, -x, match_id="8") for x in range(11, 25))
     yield from (detection(6002, None, x, 40, match_id="8", track_id=100 + x) for x in range(30))
     yield from (detection(frame, _BALL, frame, 0, match_id="9", z=-0.01) for frame in range(5))

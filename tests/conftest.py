@@ -21,6 +21,7 @@ TIGHT_LIMITS = {
     "pitchtrace.operators.joins.SALTS": 3,
     "pitchtrace.operators.pairs.TILE_POINTS": 5,
     "pitchtrace.plans.tactics.TILE_POINTS": 5,
+    "pitchtrace.sources.files.FILE_LINES": 30,
     "pitchtrace.operators.timeline.MIN_BLOCK_LENGTH": 8,
 }
 

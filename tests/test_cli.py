@@ -3,6 +3,7 @@
 import pytest
 
 from pitchtrace.cli import main
+from pitchtrace.sources.store import Store
 from tests.builders import document, tracking_line, write_deliveries
 from tests.compare import rows_of
 
@@ -36,6 +37,14 @@ def test_whole_matches_of_a_manifest_are_loaded_or_rejected(spark, deliveries, t
     ]
 
 
+def test_a_match_that_was_tracked_anew_replaces_the_stored_one(spark, deliveries, tmp_path):
+    store = str(tmp_path / "store")
+    main(["load", *deliveries, store, "--by-match"])
+    again, _ = write_deliveries(tmp_path / "again", {"1": [tracking_line(9)]}, {})
+    main(["replace", again, store])
+    assert rows_of(Store(spark, store).timeframe, "match_id", "frame") == [("1", 9)]
+
+
 def test_a_failed_strict_load_exits_with_the_fault(deliveries, tmp_path):
     with pytest.raises(SystemExit, match="2_tracking.txt"):
         main(["load", *deliveries, str(tmp_path / "store"), "--strict", "--matches", "1", "2"])

@@ -4,6 +4,7 @@ import pytest
 
 from pitchtrace.plans import (
     cleaning,
+    feed_report,
     intensity,
     physical,
     possession,
@@ -31,6 +32,7 @@ JOBS = [
     spread.team_spread_by_possession,
     spread.spread_intensity_correlation,
     views.window_spread_sql,
+    feed_report.raw_feed_match_report,
     cleaning.fill_short_gaps,
     cleaning.resample_per_second,
     cleaning.filter_track_noise,
@@ -53,6 +55,7 @@ JOBS = [
     possession.pass_network,
     possession.ball_flights,
     deliveries.stream_late_frames,
+    positions.stream_player_intensity,
     positions.stream_visibility_sessions,
 ]
 

@@ -136,7 +136,7 @@ def test_an_exported_feed_loads_back_to_the_stored_rows(spark, awkward, tmp_path
     exported = tmp_path / "feed"
     lines = upkeep.export_tracking_feed(spark, awkward, str(exported))
     listed = files.manifest_for(files.delivered_matches(spark, str(exported)))
-    loaded = FileInbox(listed, str(exported), metadata_folder="unused").lines()
+    loaded = FileInbox(listed, str(exported)).lines()
 
     assert feed.unsound(loaded).isEmpty()
     stored = run_duckdb("SELECT DISTINCT * FROM trackable_object", awkward)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from pitchtrace.operators import fixed_point, neighbours
 from pitchtrace.operators.graphs import connected_components, roots
-from pitchtrace.operators.hot_keys import HotKeys, counted_copies, single_copies
+from pitchtrace.operators.hot_keys import HotKeys, counted_copies, unfolded
 from pitchtrace.operators.medians import exact_medians
 from pitchtrace.operators.runs import run_pieces
 from pitchtrace.operators.timeline import Timeline
@@ -75,9 +75,9 @@ def test_runs_are_joined_across_blocks(table, series, max_gap):
 def test_only_hot_keys_take_the_longer_way_even_if_they_are_null(table):
     rows = table([(key,) for key in [None] * 4 + ["hot"] * 4 + ["calm"] * 3], "key")
     hot = HotKeys.find(rows, ["key"], limit=3)
-    folded = hot.route(rows, single_copies, counted_copies)
+    folded = hot.route(rows, lambda calm: calm.withColumn("copies", F.lit(1)), counted_copies)
     assert rows_of(folded) == [(None, 4), *[("calm", 1)] * 3, ("hot", 4)]
-    assert rows_of(hot.unfold(folded), "key") == rows_of(rows)
+    assert rows_of(unfolded(folded), "key") == rows_of(rows)
     assert HotKeys.find(rows, ["key"], limit=4).digests is None
 
 
