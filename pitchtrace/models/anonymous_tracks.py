@@ -45,7 +45,8 @@ def identify_anonymous_tracks(spark: SparkSession, folder: str) -> DataFrame:
         *TRACK_KEY, who, F.lit("same_track").alias("evidence")
     )
     unnamed = tracks.where(F.col("frames") >= MIN_TRACK_FRAMES).join(named, list(TRACK_KEY), "anti")
-    by_position = _likeliest_missing_players(unnamed, points, full_positions(store))
+    open_points = points.join(unnamed, list(TRACK_KEY))
+    by_position = _likeliest_missing_players(open_points, full_positions(store))
     squad = listed_objects(store.players).dropna(subset="team_id")
     verdicts = (
         by_track.unionByName(by_position, allowMissingColumns=True)
@@ -63,9 +64,7 @@ def with_identities(detections: DataFrame, identities: DataFrame) -> DataFrame:
     return named.withColumn("trackable_object", who).select(*detections.columns)
 
 
-def _likeliest_missing_players(
-    tracks: DataFrame, points: DataFrame, estimates: DataFrame
-) -> DataFrame:
+def _likeliest_missing_players(points: DataFrame, estimates: DataFrame) -> DataFrame:
     """The missing player that fits each track best, unless another track fits them better."""
     missing = estimates.where(~F.col("observed")).select(
         *FRAME_KEY, "trackable_object", F.struct("x", "y", "likely_error").alias("estimate")
@@ -77,18 +76,17 @@ def _likeliest_missing_players(
     misfit = F.log(error + gap * gap / error)
     fits = (
         points.join(missing, list(FRAME_KEY))
-        .groupBy(*TRACK_KEY, "trackable_object")
+        .groupBy(*TRACK_KEY, "frames", "trackable_object")
         .agg(
             F.count("*").alias("missing_frames"),
             F.avg(misfit).alias("misfit"),
             F.avg(gap).alias("mean_distance"),
         )
         .where(F.exp("misfit") < STRANGER_METRES)
-        .join(tracks, list(TRACK_KEY))
         .where(F.col("missing_frames") >= MATCH_SHARE * F.col("frames"))
     )
     claims = lowest(fits, TRACK_KEY, ["misfit", "trackable_object", "mean_distance", "frames"])
-    claimed_frames = claims.join(points, list(TRACK_KEY))
+    claimed_frames = claims.join(points.select(*TRACK_KEY, "frame"), list(TRACK_KEY))
     return (
         top(claimed_frames, [*OBJECT_KEY, "frame"], ["misfit", "track_id"], 1)
         .groupBy(*claims.columns)

@@ -1,8 +1,8 @@
 """Many linear fixed-point problems at once, such as a PageRank for every team.
 
 Each ``system`` is a set of equations ``value[node] = constant + sum(weight * value[source])``
-with non-negative terms. Systems are counted first. A small one is solved directly, inside one
-task; a large one is iterated with joins, so it never has to fit anywhere.
+with non-negative terms. Systems are counted first. A small one is solved inside one task; a large
+one is iterated with joins, so it never has to fit anywhere.
 """
 
 from __future__ import annotations
@@ -12,10 +12,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchtrace.operators.joins import attach
+from pitchtrace.operators.hot_keys import HotKeys
 from pitchtrace.workspace import stage
 
-DIRECT_NODES = 2000
+# A system is small up to this many nodes and links together.
+TASK_ROWS = 1_000_000
+# Up to this many nodes it is solved as a dense matrix, which is exact however slowly it converges.
+DENSE_NODES = 2000
 TOLERANCE = 1e-10
 MAX_PASSES = 5000
 
@@ -27,18 +30,16 @@ def least_fixed_point(nodes: DataFrame, links: DataFrame) -> DataFrame:
     ``system``, ``node`` and ``source``; a source that is not among the nodes is worth 0. Both are
     read more than once, so they should be cheap to compute.
     """
-    sizes = nodes.groupBy("system").count()
-    large = sizes.where(F.col("count") > DIRECT_NODES).select("system")
-    if large.isEmpty():
-        return _solved_directly(nodes, links)
-    small_part, large_part = (
-        [attach(rows, large, ["system"], how, spread_by="node") for rows in (nodes, links)]
-        for how in ("anti", "semi")
-    )
-    return _solved_directly(*small_part).unionByName(_iterated(*large_part))
-
-
-def _solved_directly(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    members = nodes.select("system").union(links.select("system"))
+    large = HotKeys.find(members, ["system"], TASK_ROWS)
+    (small_nodes, large_nodes), (small_links, large_links) = large.split(nodes), large.split(links)
+    solved = _solved_in_tasks(small_nodes, small_links)
+    if large_nodes is None:
+        return solved
+    return solved.unionByName(_iterated(large_nodes, large_links))
+
+
+def _solved_in_tasks(nodes: DataFrame, links: DataFrame) -> DataFrame:
     schema = nodes.select("system", "node", F.lit(None).cast("double").alias("value")).schema
     # Fresh column ids keep the two sides apart if they come from the same table.
     links = links.select(*(F.col(c).alias(c) for c in ("system", "node", "source", "weight")))
@@ -50,19 +51,39 @@ def _solve(nodes: pd.DataFrame, links: pd.DataFrame) -> pd.DataFrame:
     index = pd.Index(nodes["node"])
     rows, sources = index.get_indexer(links["node"]), index.get_indexer(links["source"])
     known = (rows >= 0) & (sources >= 0)
-    weights = np.zeros((len(index), len(index)))
-    weights[rows[known], sources[known]] = links["weight"].to_numpy()[known]
-    constants = nodes["constant"].to_numpy(float)
+    solver = _by_elimination if len(nodes) <= DENSE_NODES else _by_substitution
+    constants, weights = nodes["constant"].to_numpy(float), links["weight"].to_numpy(float)
+    values = solver(constants, rows[known], sources[known], weights[known])
+    return nodes[["system", "node"]].assign(value=values)
+
+
+def _by_elimination(
+    constants: np.ndarray, rows: np.ndarray, sources: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    matrix = np.zeros((len(constants), len(constants)))
+    matrix[rows, sources] = weights
 
     # Nodes that draw on no positive constant are worth 0. Without them the solution is unique.
     fed = newly_fed = constants > 0
     while newly_fed.any():
-        newly_fed = weights[:, newly_fed].any(axis=1) & ~fed
+        newly_fed = matrix[:, newly_fed].any(axis=1) & ~fed
         fed = fed | newly_fed
 
-    values = np.zeros(len(index))
-    values[fed] = np.linalg.solve(np.eye(fed.sum()) - weights[np.ix_(fed, fed)], constants[fed])
-    return nodes[["system", "node"]].assign(value=values)
+    values = np.zeros(len(constants))
+    values[fed] = np.linalg.solve(np.eye(fed.sum()) - matrix[np.ix_(fed, fed)], constants[fed])
+    return values
+
+
+def _by_substitution(
+    constants: np.ndarray, rows: np.ndarray, sources: np.ndarray, weights: np.ndarray
+) -> np.ndarray:
+    values = constants
+    for _ in range(MAX_PASSES):
+        updated = constants + np.bincount(rows, weights * values[sources], len(constants))
+        if np.max(updated - values) <= TOLERANCE:
+            return updated
+        values = updated
+    raise RuntimeError(f"no fixed point within {MAX_PASSES} passes")
 
 
 def _iterated(nodes: DataFrame, links: DataFrame) -> DataFrame:

@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchtrace.functions.geometry import cell, length, micrometres
+from pitchtrace.functions.geometry import cell
 from pitchtrace.functions.smoothing import MEMORY_FRAMES, alpha_beta
 from pitchtrace.operators.graphs import roots
+from pitchtrace.operators.nearby import nearest_nearby
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.positions import known_people, people, recognised, series_positions
+from pitchtrace.tracking.positions import (
+    crowded_frames,
+    known_people,
+    people,
+    recognised,
+    series_positions,
+)
 from pitchtrace.units import FPS, OBJECT_KEY, TRACK_KEY
 from pitchtrace.workspace import stage
 
@@ -79,13 +86,13 @@ def stitch_tracks(spark: SparkSession, folder: str) -> DataFrame:
     Two tracks are linked if each is the other's nearest possible partner. Every track is returned
     with its chain's first track as ``chain_id``, its ``place`` and the ``chain_length``.
     """
-    frame = F.col("frame")
+    latest = F.struct((-F.col("frame")).alias("earliness"), "frame", "x", "y")
     tracks = (
         people(Store(spark, folder).detections)
         .groupBy(*TRACK_KEY)
         .agg(
-            F.min(F.struct(frame, "x", "y")).alias("start"),
-            F.min(F.struct((-frame).alias("earliness"), frame, "x", "y")).alias("end"),
+            F.min(F.struct("frame", "x", "y")).alias("start"),
+            F.min(latest).dropFields("earliness").alias("end"),
         )
     )
     tracks = stage(tracks, "tracks")
@@ -118,33 +125,18 @@ def _smooth_block(block: pa.Table) -> pa.Table:
 
 
 def _mutual_links(tracks: DataFrame) -> DataFrame:
-    """``node`` and ``parent`` for each track and the one that it continues.
+    """``node`` and ``parent`` for each track and the one that it continues."""
+    crowds = crowded_frames(tracks.select("match_id", F.inline(F.array("start", "end"))))
 
-    Ends and starts meet on a grid in time and space, so only near ones are ever compared.
-    """
-    margin = STITCH_METRES + 1e-6
-    reach = {"frame": (1, STITCH_FRAMES), "x": (-margin, margin), "y": (-margin, margin)}
-    # Of tracks that end or start at the very same point, only the lowest can be chosen.
-    ends = tracks.groupBy("match_id", "end").agg(F.min("track_id").alias("parent"))
-    starts = tracks.groupBy("match_id", "start").agg(F.min("track_id").alias("node"))
-    for axis, (low, high) in reach.items():
-        at, size = F.col("end")[axis], 2 * high
-        cells = F.sequence(cell(at + low, size), cell(at + high, size))
-        ends = ends.withColumn(f"cell_{axis}", F.explode(cells))
-        starts = starts.withColumn(f"cell_{axis}", cell(F.col("start")[axis], size))
-
-    elapsed, dx, dy = (F.col("start")[axis] - F.col("end")[axis] for axis in reach)
-    possible = (
-        ends.join(starts, ["match_id", *(f"cell_{axis}" for axis in reach)])
-        .withColumn("gap", micrometres(length(dx, dy)))
-        .where(elapsed.between(1, STITCH_FRAMES))
-        .where(F.col("gap") <= micrometres(F.lit(STITCH_METRES)))
-    )
+    def points(end: str, role: str) -> DataFrame:
+        """Of tracks that end or start at the very same point, only the lowest can be chosen."""
+        lowest_tracks = tracks.groupBy("match_id", end).agg(F.min("track_id").alias(role))
+        return lowest_tracks.select("match_id", role, f"{end}.*")
 
-    def is_nearest(partner: str, to: str) -> Column:
-        order = Window.partitionBy("match_id", to).orderBy("gap", partner)
-        return F.row_number().over(order) == 1
+    def nearest(own: str, other: str, frames: tuple[int, int]) -> DataFrame:
+        seekers, targets = points(own, "seeker"), points(other, "target")
+        return nearest_nearby(seekers, targets, frames, STITCH_METRES, crowds)
 
-    mutual = is_nearest("node", to="parent") & is_nearest("parent", to="node")
-    links = possible.withColumn("mutual", mutual).where("mutual")
-    return links.select("match_id", "node", "parent")
+    followers = nearest("end", "start", (1, STITCH_FRAMES)).toDF("match_id", "parent", "node")
+    forerunners = nearest("start", "end", (-STITCH_FRAMES, -1)).toDF("match_id", "node", "parent")
+    return followers.join(forerunners, followers.columns, "semi")

@@ -109,7 +109,9 @@ def _odd_recordings() -> Iterator[dict]:
     yield from [detection(6000, 2, 5, 2.5, match_id="8")] * 25
     yield from [detection(1, 30, 0, 0, match_id="9")] * 40
     yield from (detection(6001, 3, x, -x, match_id="8") for x in range(11, 25))
-    yield from (detection(6002, None, x, 40, match_id="8", track_id=100 + x) for x in range(30))
+    for n in range(90):
+        x = round(n % 30 * (1 + n // 30 * 0.02) * 4, 2)
+        yield detection(6002 + n // 30 * 5, None, x, 40, match_id="8", track_id=100 + n)
     yield from (detection(frame, _BALL, frame, 0, match_id="9", z=-0.01) for frame in range(5))
     yield detection(10**12, 1, 0, 0, match_id="not listed")
 

@@ -36,6 +36,7 @@ JOBS = [
     cleaning.fill_short_gaps,
     cleaning.resample_per_second,
     cleaning.filter_track_noise,
+    cleaning.stitch_tracks,
     physical.sprint_detection,
     physical.acceleration_efforts,
     season.season_intensity_leaders,

@@ -105,16 +105,18 @@ def test_components_equal_those_from_merging_sets(table):
     assert dict(rows_of(found, "node", "component")) == {n: min(g) for n, g in groups.items()}
 
 
-def test_small_and_large_systems_reach_their_least_fixed_point(table, monkeypatch):
-    monkeypatch.setattr(fixed_point, "DIRECT_NODES", 3)
+def test_systems_of_every_size_reach_their_least_fixed_point(table, monkeypatch):
+    monkeypatch.setattr(fixed_point, "DENSE_NODES", 3)
+    monkeypatch.setattr(fixed_point, "TASK_ROWS", 7)
+    sizes = (3, 4, 5)
     # Node 2 only feeds itself, so any value would do for it, and the least is 0.
-    nodes = [(size, node, float(node == 0)) for size in (3, 4) for node in range(size)]
-    links = [(size, *link) for size in (3, 4) for link in [(1, 0, 0.5), (0, 1, 1e-4), (2, 2, 1.0)]]
+    nodes = [(size, node, float(node == 0)) for size in sizes for node in range(size)]
+    links = [(size, *link) for size in sizes for link in [(1, 0, 0.5), (0, 1, 1e-4), (2, 2, 1.0)]]
     values = fixed_point.least_fixed_point(
         table(nodes, "system node constant"), table(links, "system node source weight")
     )
     first = 1 / (1 - 0.5e-4)
-    expected = [first, first / 2, 0, first, first / 2, 0, 0]
+    expected = [value for size in sizes for value in [first, first / 2, 0, 0, 0][:size]]
     assert [value for *_, value in rows_of(values)] == pytest.approx(expected, abs=1e-9)
 
 
