@@ -1,4 +1,4 @@
-"""An alpha-beta filter over one block of an object's positions."""
+"""An alpha-beta filter over runs of positions, many runs at a time."""
 
 from __future__ import annotations
 
@@ -15,13 +15,13 @@ VELOCITY_GAIN = 1.5
 MEMORY_FRAMES = 256
 
 
-def alpha_beta(frames: np.ndarray, measured: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def alpha_beta(continues: np.ndarray, measured: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and velocities for measurements with a row per frame and a column per axis.
 
-    ``frames`` ascend. The filter starts afresh, at rest, after every gap.
+    The filter starts afresh, at rest, at the first row and unless a row ``continues`` a run.
     """
-    index = np.arange(len(frames))
-    starts = np.diff(frames, prepend=frames[:1]) != 1
+    index = np.arange(len(measured))
+    starts = ~continues | (index == 0)
     age = index - np.maximum.accumulate(index * starts)
 
     gains = np.array([POSITION_GAIN, VELOCITY_GAIN])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,8 +78,10 @@ def filter_track_noise(spark: SparkSession, folder: str) -> DataFrame:
     """
     timeline = Timeline(OBJECT_KEY, behind=MEMORY_FRAMES)
     blocks = series_positions(known_people(Store(spark, folder).detections), timeline)
-    smoothed = blocks.groupBy(*OBJECT_KEY, "block").applyInArrow(_smooth_block, _SMOOTHED)
-    return timeline.trim(smoothed).drop("block")
+    continues = F.lag("frame").over(timeline.window()).eqNullSafe(F.col("frame") - 1)
+    runs = blocks.withColumn("continues", continues)
+    ordered = runs.sortWithinPartitions(*OBJECT_KEY, "block", "frame")
+    return timeline.trim(ordered.mapInArrow(_smooth, _SMOOTHED)).drop("block")
 
 
 def stitch_tracks(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,19 +113,18 @@ def stitch_tracks(spark: SparkSession, folder: str) -> DataFrame:
     return measured.select(*placed.columns, "chain_length")
 
 
-def _smooth_block(block: pa.Table) -> pa.Table:
-    block = block.sort_by("frame")
-    measured = np.column_stack([block["x"], block["y"]])
-    position, velocity = alpha_beta(block["frame"].to_numpy(), measured)
-    return pa.table(
-        {
-            **{name: block[name] for name in (*OBJECT_KEY, "block", "frame")},
-            "smooth_x": position[:, 0],
-            "smooth_y": position[:, 1],
-            "velocity_x": velocity[:, 0],
-            "velocity_y": velocity[:, 1],
-        }
-    )
+def _smooth(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Filter ordered runs. The end of each batch is the run-up for the next."""
+    rows = np.empty((0, 3))
+    for batch in batches:
+        fresh = np.column_stack([batch["continues"], batch["x"], batch["y"]])
+        rows = np.vstack([rows[-MEMORY_FRAMES:], fresh])
+        estimates = np.hstack(alpha_beta(rows[:, 0] > 0, rows[:, 1:]))[-len(batch) :]
+        smoothed = batch.select([*OBJECT_KEY, "block", "frame"])
+        names = "smooth_x", "smooth_y", "velocity_x", "velocity_y"
+        for name, values in zip(names, estimates.T, strict=True):
+            smoothed = smoothed.append_column(name, pa.array(values))
+        yield smoothed
 
 
 def _mutual_links(tracks: DataFrame) -> DataFrame:

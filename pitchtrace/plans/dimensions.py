@@ -27,7 +27,8 @@ def deduplicate_dimensions(
     Each id keeps a row with its most frequent spelling, or the lowest of those. The report gives
     that ``name``, the number of different ``spellings`` and the ``source_rows`` behind them.
     """
-    source, target = Store(spark, folder), Store.for_output(spark, output, "dimensions")
+    source = Store(spark, folder)
+    target = source.for_rewrite(output, "dimensions")
     jobs = [partial(_deduplicate, source, target, table) for table in _NAME_PARTS]
     return reduce(DataFrame.unionByName, side_by_side(spark, jobs))
 

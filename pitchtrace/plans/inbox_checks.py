@@ -73,15 +73,9 @@ def file_statuses(inbox: Inbox) -> DataFrame:
 
 def document_findings(inbox: Inbox) -> DataFrame:
     """``match_id`` and ``finding``. A missing or unsound document has only that one finding."""
-    expected = listed_files(inbox.manifest, "metadata")
-    listed = expected.join(inbox.raw_documents(), "file_name", "left")
-    checked = metadata.check_documents(listed.withColumn("missing", F.col("content").isNull()))
+    checked = metadata.check_documents(inbox.listed_documents())
     flaws = F.array(*(F.when(applies, name) for name, applies in _flaws().items()))
-    findings = (
-        F.when(F.col("missing"), F.array(F.lit("missing_file")))
-        .when(F.col("reason").isNotNull(), F.array("reason"))
-        .otherwise(F.array_compact(flaws))
-    )
+    findings = F.when(F.col("reason").isNull(), F.array_compact(flaws)).otherwise(F.array("reason"))
     return checked.select("match_id", F.explode(findings).alias("finding"))
 
 

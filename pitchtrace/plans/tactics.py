@@ -238,10 +238,11 @@ def _contested(lists: DataFrame) -> DataFrame:
 def _nearest_opponents(lists: DataFrame) -> DataFrame:
     """For each point of a list, the nearest ``opponent`` in that list and their ``distance``."""
     player, opponent = (F.col("points")[F.col(index)] for index in ("own", "nearest"))
+    # No list is empty. A plain explode would add a filter for that, which runs the search again.
+    nearest_of_each = F.posexplode_outer(point_lists.nearest_opponents(F.col("points")))
     return (
         _contested(lists)
-        .withColumn("nearest_of_each", point_lists.nearest_opponents(F.col("points")))
-        .select(*FRAME_KEY, "points", F.posexplode("nearest_of_each").alias("own", "nearest"))
+        .select(*FRAME_KEY, "points", nearest_of_each.alias("own", "nearest"))
         .select(
             *FRAME_KEY,
             player["label"].alias("trackable_object"),

@@ -17,6 +17,9 @@ _SETTINGS = {
     # Live jobs drop nothing for being late, so their state must be able to outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Jobs share most of their generated code, and so do the restarts of a live job.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Noting the Python line of every column expression doubles the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -28,15 +31,20 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "4g") -> SparkSession:
+def local_session(cores: int, megabytes: int = 4096) -> SparkSession:
     """A session sized for one machine."""
+    # Batch work wants throughput rather than short pauses, and a heap that need not grow first.
+    jvm = f"-XX:+UseParallelGC -XX:+AlwaysPreTouch -Xms{megabytes // 2}m -Xmn{megabytes // 4}m"
     return get_session(
         {
             "spark.master": f"local[{cores}]",
-            "spark.driver.memory": memory,
+            "spark.driver.memory": f"{megabytes}m",
+            "spark.driver.extraJavaOptions": jvm,
+            "spark.buffer.pageSize": "2m",
             "spark.sql.shuffle.partitions": str(cores),
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
             # Tracking data packs a million rows into a few megabytes, which is worth splitting.
-            "spark.sql.files.openCostInBytes": str(256 * 1024),
+            "spark.sql.files.openCostInBytes": "256k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         }
     )

@@ -92,7 +92,7 @@ class KeyedTable:
         if batch > 0 and batch % SNAPSHOT_EVERY == 0:
             newest = changes.withColumn("batch", F.lit(batch))
             changes = self._current(self._versions(before=batch).unionByName(newest))
-        self.log.write(batch, changes)
+        self.log.write(batch, changes.hint("rebalance", *self.keys))
 
     def _versions(self, before: int | None) -> DataFrame:
         batches = [batch for batch in self.log.finished() if before is None or batch < before]

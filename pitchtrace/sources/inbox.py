@@ -47,16 +47,22 @@ class Inbox(ABC):
         """The unsound lines of all files, listed or not, with ``line_no``."""
         return feed.unsound(feed.check_lines(self.raw_lines()))
 
+    def listed_documents(self) -> DataFrame:
+        """One row per listed ``match_id``, whose ``content`` is null if its file did not come."""
+        expected = listed_files(self.manifest, "metadata")
+        # Documents compress so well that Spark would take a great many of them for a small table.
+        return expected.join(self.raw_documents().hint("merge"), "file_name", "left")
+
     def documents(self, *, keep_unknown_fields: bool = False) -> DataFrame:
-        """The checked documents of the listed matches, with ``match_id``."""
-        listed = self.raw_documents().join(listed_files(self.manifest, "metadata"), "file_name")
+        """The checked ``listed_documents``."""
+        listed = self.listed_documents()
         checked = metadata.check_documents(listed, keep_unknown_fields=keep_unknown_fields)
         return stage(checked, "documents")
 
 
 @dataclass(frozen=True)
 class FileInbox(Inbox):
-    """Deliveries as files in two folders. Spark does not see files of zero bytes."""
+    """Deliveries as files in two folders. A file of zero bytes counts as missing."""
 
     tracking_folder: str
     metadata_folder: str | None = None

@@ -25,13 +25,15 @@ SECTIONS = {
 def check_documents(documents: DataFrame, *, keep_unknown_fields: bool = False) -> DataFrame:
     """Parse the column ``content`` into ``record``, and say in ``reason`` why it is unsound.
 
-    The reason is ``unreadable``, ``missing_field``, or null for a sound document. Only unsound
-    documents keep their text. Unknown fields never make a document unsound; keeping them takes an
-    extra pass, to learn what there is.
+    The reason is ``missing_file`` (null content), ``unreadable``, ``missing_field``, or null for a
+    sound document. Only unsound documents keep their text. Unknown fields never make a document
+    unsound; keeping them takes an extra pass, to learn what there is.
     """
     record = F.col("record")
-    reason = F.when(record.isNull(), "unreadable").when(
-        record["id"].isNull() | record["players"].isNull(), "missing_field"
+    reason = (
+        F.when(F.col("content").isNull(), "missing_file")
+        .when(record.isNull(), "unreadable")
+        .when(record["id"].isNull() | record["players"].isNull(), "missing_field")
     )
     checked = with_record(documents, "content", MATCH_DOCUMENT).withColumn("reason", reason)
     if keep_unknown_fields:

@@ -32,6 +32,12 @@ class Store:
         """The store in ``folder``, or a new one in the shared working folder if that is None."""
         return cls(spark, folder or workspace.new_folder(spark, label))
 
+    def for_rewrite(self, output: str | None, label: str) -> Store:
+        """``for_output``, for tables that have the same names as those they are made from."""
+        if output and workspace.same_place(self.spark, self.folder, output):
+            raise ValueError(f"the output would overwrite the tables that are read in {output}")
+        return Store.for_output(self.spark, output, label)
+
     @property
     def detections(self) -> DataFrame:
         return self.read("trackable_object")

@@ -94,6 +94,11 @@ def mounted_path(spark: SparkSession, location: str) -> Path | None:
     return Path(address.getPath()) if address.getScheme() == "file" else None
 
 
+def same_place(spark: SparkSession, one: str, other: str) -> bool:
+    places = (_locate(spark, location) for location in (one, other))
+    return len({file_system.makeQualified(path).toString() for file_system, path in places}) == 1
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)

@@ -67,11 +67,14 @@ def setting(spark: SparkSession) -> Iterator[Callable[[str, str], None]]:
 
 
 @pytest.fixture(scope="module")
-def tight_limits() -> Iterator[None]:
+def tight_limits(spark: SparkSession) -> Iterator[None]:
+    arrow_batch_rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(arrow_batch_rows, "700")
     with pytest.MonkeyPatch.context() as patch:
         for name, value in TIGHT_LIMITS.items():
             patch.setattr(name, value)
         yield
+    spark.conf.unset(arrow_batch_rows)
 
 
 @pytest.fixture(scope="module")

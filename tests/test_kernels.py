@@ -26,7 +26,7 @@ def test_the_filter_equals_a_pass_frame_by_frame(moves, unbroken_tail):
         expected.append((predicted + 0.5 * surprise, velocity + 1.5 * surprise))
 
     gaps, measurements = np.array(moves, float).T
-    found = np.hstack(alpha_beta(gaps.cumsum().astype(int), measurements[:, None]))
+    found = np.hstack(alpha_beta(gaps == 1, measurements[:, None]))
     assert np.allclose(found, expected, rtol=0, atol=1e-9)
 
 

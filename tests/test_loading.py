@@ -29,6 +29,7 @@ DOCUMENTS = {
     "007": document(7),
     "8": document(8, away_team_coach=None),
     "9": "{",
+    "10": "",
     "99": document(99),
 }
 
@@ -53,7 +54,7 @@ def test_each_kind_of_damage_gets_its_reason(spark):
 
 
 def test_a_load_takes_what_is_listed_and_sound_and_can_be_repeated(spark, deliveries, output):
-    listed = manifest(spark, "007", "8", "9")
+    listed = manifest(spark, "007", "8", "9", "10")
     load_deliveries(listed, *deliveries, output)
     shapes = load_deliveries(listed, *deliveries, output, by_match=True)
 
@@ -74,7 +75,10 @@ def test_a_load_takes_what_is_listed_and_sound_and_can_be_repeated(spark, delive
         spark.read.parquet(store.path(table)) for table in (LINE_QUARANTINE, DOCUMENT_QUARANTINE)
     )
     assert rows_of(lines, "match_id", "line_no", "line") == [("8", 2, "{cut off"), ("8", 3, "")]
-    assert rows_of(documents, "file_name", "reason") == [("9_metadata.json", "unreadable")]
+    assert rows_of(documents, "file_name", "reason") == [
+        ("10_metadata.json", "missing_file"),
+        ("9_metadata.json", "unreadable"),
+    ]
 
 
 @pytest.mark.parametrize(("match", "fault"), [("8", "unreadable"), ("10", "missing_file")])

@@ -50,6 +50,21 @@ def test_one_shuffle_of_positions_serves_choosing_joining_and_grouping(plan):
     assert len(re.findall(by_frame, plan(tactics.pressure_on_carrier))) == 2
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        spread.highest_spread_two_minutes,
+        spread.spread_intensity_correlation,
+        tactics.team_shape_by_frame,
+        tactics.marking_pairs,
+        tactics.space_control,
+        tactics.player_groups_by_frame,
+    ],
+)
+def test_the_lists_of_a_frame_go_to_python_once(plan, job):
+    assert plan(job).count("EvalPython") == 1
+
+
 def test_line_ups_are_only_broadcast_while_they_are_few(plan, monkeypatch):
     assert "Broadcast" in plan(tactics.marking_pairs)
     monkeypatch.setattr("pitchtrace.operators.joins.BROADCAST_ROWS", 10)
