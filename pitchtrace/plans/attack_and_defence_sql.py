@@ -10,18 +10,22 @@ changes AS (
            lag(carrier) OVER play AS from_object, carrier AS to_object
     FROM states WHERE carrier IS NOT NULL WINDOW play AS (PARTITION BY match_id ORDER BY frame)
     QUALIFY from_object <> to_object AND to_frame - from_frame <= 50
+),
+given AS MATERIALIZED (
+    SELECT c.*, team_id, x AS from_x, y AS from_y
+    FROM changes c JOIN attacking_positions p
+      ON p.match_id = c.match_id AND frame = from_frame AND p.trackable_object = from_object
+),
+passes AS MATERIALIZED (
+    SELECT g.*, x AS to_x, y AS to_y, sqrt((x - from_x) ^ 2 + (y - from_y) ^ 2) AS length,
+           x - from_x AS progress
+    FROM given g JOIN attacking_positions p
+      ON p.match_id = g.match_id AND frame = to_frame AND p.trackable_object = to_object
+     AND p.team_id = g.team_id
 )
-SELECT c.*, a.team_id, a.x AS from_x, a.y AS from_y, b.x AS to_x, b.y AS to_y,
-       sqrt((b.x - a.x) ^ 2 + (b.y - a.y) ^ 2) AS length, b.x - a.x AS progress,
-       (SELECT count(*) FROM attacking_positions o
-        WHERE o.match_id = a.match_id AND o.frame = a.frame AND o.team_id <> a.team_id
-          AND a.x < -o.x AND -o.x < b.x) AS bypassed
-FROM changes c
-JOIN attacking_positions a
-  ON a.match_id = c.match_id AND a.frame = from_frame AND a.trackable_object = from_object
-JOIN attacking_positions b
-  ON b.match_id = c.match_id AND b.frame = to_frame AND b.trackable_object = to_object
-WHERE a.team_id = b.team_id
+SELECT p.*, count(*) FILTER (o.team_id <> p.team_id AND from_x < -x AND -x < to_x) AS bypassed
+FROM passes p JOIN attacking_positions o ON o.match_id = p.match_id AND frame = from_frame
+GROUP BY ALL
 """
 
 FINAL_THIRD_ENTRIES = f"""

@@ -52,16 +52,20 @@ FROM (SELECT r.id::VARCHAR AS match_id, unnest(r.players) AS p FROM sheets)
 WHERE p IS NOT NULL
 """
 
-LOAD_MATCH_FILES = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, count(*) AS row_count, {width} AS column_count FROM ({rows})"
-    for table, width, rows in [
-        ("trackable_object", 7, INGEST_TRACKABLE_OBJECT),
-        ("timeframe", 14, INGEST_TIMEFRAME),
-        ("matches", 31, INGEST_MATCHES),
-        ("stadiums", 4, INGEST_STADIUMS),
-        ("teams", 3, INGEST_TEAMS),
-        ("coaches", 3, INGEST_COACHES),
-        ("competition", 3, INGEST_COMPETITION),
-        ("players", 11, INGEST_PLAYERS),
-    ]
+LOAD_MATCH_FILES = f"""
+WITH {DELIVERED_LINES}, {DELIVERED_DOCUMENTS}
+SELECT table_name, coalesce(row_count, 0)::BIGINT AS row_count, column_count
+FROM (
+    SELECT unnest(['trackable_object', 'timeframe']) AS table_name,
+           unnest([sum(len(r.data)), count(*)]) AS row_count,
+           unnest([7, 14]) AS column_count
+    FROM listed_lines WHERE reason IS NULL
+    UNION ALL
+    SELECT unnest(['matches', 'stadiums', 'teams', 'coaches', 'competition', 'players']),
+           unnest([count(*), count(r.stadium), count(r.home_team) + count(r.away_team),
+                   count(r.home_team_coach) + count(r.away_team_coach),
+                   count(r.competition_edition.competition), sum(list_count(r.players))]),
+           unnest([31, 4, 3, 3, 3, 11])
+    FROM sheets
 )
+"""
