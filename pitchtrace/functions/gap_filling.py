@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from pitchtrace.units import FPS
+from pitchtrace.units import FPS, HALF_PITCH_METRES
 
 SMOOTHING_FRAMES = 25
 # Across the pitch players move mostly on their own, so the shift is damped as if this many more of
@@ -40,7 +40,8 @@ def complete(
     detours, doubt = _bridge(frames, np.nan_to_num(seen - expected), known, row, player)
 
     places, errors = seen.copy(), np.zeros(known.shape)
-    places[row, player] = expected[row, player] + detours
+    edges = np.array(HALF_PITCH_METRES)
+    places[row, player] = np.clip(expected[row, player] + detours, -edges, edges)
     errors[row, player] = DETOUR_METRES * np.sqrt(np.maximum(doubt, JITTER))
     return places, errors
 

@@ -20,7 +20,7 @@ from pitchtrace.tracking.positions import (
 )
 from pitchtrace.tracking.stints import STINT_KEY, stints
 from pitchtrace.units import FRAME_KEY, OBJECT_KEY, PERIOD_KEY
-from pitchtrace.workspace import stage_all
+from pitchtrace.workspace import stage, stage_all
 
 # When the middle of the picture moves by a metre, players move this far with it.
 FOLLOWS_PLAY = {"x": 0.6, "y": 0.25}
@@ -79,46 +79,56 @@ def _pictures(store: Store) -> DataFrame:
 
 
 def _with_slots(cast: DataFrame, pictures: DataFrame) -> DataFrame:
-    """Give each stint its player's slot: where they stand while play is on the centre spot."""
-    # Any direction will do where the real one is unknown, as long as it changes at half-time.
-    direction = F.coalesce("direction", F.when(F.col("period") == 2, -1).otherwise(1))
-    directed, frames = F.col("direction").isNotNull(), F.col("frames")
-    offsets = {a: F.col(a) - pull * F.col(f"centre_{a}") for a, pull in FOLLOWS_PLAY.items()}
-    own = (
-        pictures.groupBy(*STINT_KEY)
-        .agg(F.count("*").alias("frames"), *(F.sum(offsets[a]).alias(a) for a in offsets))
-        .join(cast, list(STINT_KEY))
-        .groupBy(*OBJECT_KEY)
-        .agg(
-            F.sum(frames).alias("frames"),
-            F.every(directed).alias("directed"),
-            *(F.sum(F.col(axis) * direction).alias(axis) for axis in offsets),
-        )
-    )
-    # No match counts for more than one, however long it showed the player.
+    """Give each stint its player's slot: where they stand while play is on the centre spot.
+
+    The less a match shows of them, the more it is their usual slot, or failing that their role's.
+    """
+    own, frames = stage(_summed_offsets(cast, pictures), "offsets"), F.col("frames")
     evidence = frames + USUAL_SLOT_FRAMES
-    means = {a: F.sum(F.col(a) / evidence) / F.sum(frames / evidence) for a in offsets}
-    usual = (
-        own.where("directed")
-        .groupBy("trackable_object")
-        .agg(*(mean.alias(f"usual_{axis}") for axis, mean in means.items()))
-    )
+
+    def usual_by(key: str) -> DataFrame:
+        """No match counts for more than one, however long it showed the player."""
+        means = ((F.sum(F.col(a) / evidence) / F.sum(frames / evidence)).alias(a) for a in "xy")
+        return own.where("directed").groupBy(key).agg(F.struct(*means).alias(f"of_{key}"))
 
     def slot(axis: str) -> Column:
-        prior = F.when(directed, USUAL_SLOT_FRAMES * F.col(f"usual_{axis}")).otherwise(0.0)
-        return ((F.col(axis) + prior) / evidence * direction).alias(f"slot_{axis}")
+        usual = F.coalesce(f"of_trackable_object.{axis}", f"of_role.{axis}", F.lit(0.0))
+        prior = F.when(F.col("direction").isNotNull(), USUAL_SLOT_FRAMES * usual).otherwise(0.0)
+        return ((F.col(axis) + prior) / evidence * _any_direction()).alias(f"slot_{axis}")
 
     played = F.col("on_frame") < F.col("off_frame")
     order = Window.partitionBy(*PERIOD_KEY).orderBy(~played, -frames, "trackable_object")
     fielded = (played & (F.row_number().over(order) <= PLAYERS_PER_PERIOD)).alias("fielded")
     return (
-        cast.join(own, list(OBJECT_KEY), "left")
-        .join(usual, "trackable_object", "left")
-        .fillna(0, ["frames", "x", "y", "usual_x", "usual_y"])
+        cast.join(own.drop("role"), list(OBJECT_KEY), "left")
+        .join(usual_by("trackable_object"), "trackable_object", "left")
+        .join(usual_by("role"), "role", "left")
+        .fillna(0, ["frames", "x", "y"])
         .select(*STINT_KEY, "team_id", "on_frame", "off_frame", fielded, slot("x"), slot("y"))
     )
 
 
+def _summed_offsets(cast: DataFrame, pictures: DataFrame) -> DataFrame:
+    """Per match and player, the sum of their offsets from play, turned towards their attack."""
+    offsets = {a: F.col(a) - pull * F.col(f"centre_{a}") for a, pull in FOLLOWS_PLAY.items()}
+    return (
+        pictures.groupBy(*STINT_KEY)
+        .agg(F.count("*").alias("frames"), *(F.sum(offsets[a]).alias(a) for a in offsets))
+        .join(cast, list(STINT_KEY))
+        .groupBy(*OBJECT_KEY, "role")
+        .agg(
+            F.sum("frames").alias("frames"),
+            F.every(F.col("direction").isNotNull()).alias("directed"),
+            *(F.sum(F.col(axis) * _any_direction()).alias(axis) for axis in offsets),
+        )
+    )
+
+
+def _any_direction() -> Column:
+    """Any direction will do where the real one is unknown, as long as it changes at half-time."""
+    return F.coalesce("direction", F.when(F.col("period") == 2, -1).otherwise(1))
+
+
 def _fill_block(key: tuple[pa.Scalar, ...], pictures: pa.Table, cast: pa.Table) -> pa.Table:
     """The known positions of a block's listed players, followed by the estimates."""
     frames = np.unique(pictures["frame"].to_numpy())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitchtrace.functions.geometry import micrometres
 from pitchtrace.operators.ranking import top
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.lineups import object_teams
+from pitchtrace.tracking.lineups import listed_objects, object_teams
 from pitchtrace.tracking.movement import (
     high_speed_distance,
     step_timeline,
@@ -37,7 +37,7 @@ def season_intensity_leaders(spark: SparkSession, folder: str, count: int = 10)
         step_windows(store.detections)
         .groupBy(*OBJECT_KEY)
         .agg(F.max("window_distance").alias("peak_distance"))
-        .join(store.players, list(OBJECT_KEY), "semi")
+        .join(listed_objects(store.players), list(OBJECT_KEY), "semi")
         .join(store.matches.select("match_id", "competition_edition_id").dropna(), "match_id")
     )
     shortfall = (-micrometres(F.col("peak_distance"))).alias("shortfall")
@@ -98,7 +98,7 @@ def acute_chronic_load(spark: SparkSession, folder: str) -> DataFrame:
         steps(store.detections)
         .groupBy(*OBJECT_KEY)
         .agg(F.sum("distance").alias("distance"))
-        .join(store.players, list(OBJECT_KEY), "semi")
+        .join(listed_objects(store.players), list(OBJECT_KEY), "semi")
         .join(store.matches.select("match_id", day.alias("day")).dropna(), "match_id")
         .groupBy("trackable_object", "day")
         .agg(F.sum("distance").alias("day_distance"))

@@ -10,6 +10,8 @@ FIVE_MINUTES = 5 * MINUTE
 # The speed of something that moves one metre from one frame to the next.
 KMH_PER_METRE_STEP = 3.6 * FPS
 
+# A standard pitch reaches this far from the centre spot, along and across.
+HALF_PITCH_METRES = (52.5, 34.0)
 # The middle third of the pitch reaches this far from the halfway line.
 THIRD_METRES = 17.5
 

@@ -22,10 +22,12 @@ from pitchtrace.models.forecast_sql import FORECAST_CASES
 from pitchtrace.models.possession_side_sql import FRAMES_TO_INFER
 from pitchtrace.models.running_styles_sql import SPEED_SHARES
 from pitchtrace.sources.store import Store
+from pitchtrace.tracking.lineups import GOALKEEPER
 from pitchtrace.tracking.positions import recognised
 from pitchtrace.units import TRACK_KEY
 from pitchtrace.workspace import stage
 from tests.builders import (
+    AWAY,
     HOME,
     detection,
     frame_row,
@@ -143,6 +145,22 @@ def test_hidden_players_are_placed_near_where_they_were(spark, sample, tracks_to
     assert np.hypot(both.x - both.x_true, both.y - both.y_true).mean() <= 5
 
 
+def test_a_goalkeeper_who_is_never_seen_stands_where_others_do(spark, tmp_path):
+    keepers = [("1", 1, HOME), ("2", 2, AWAY)]
+    folder = write_tables(
+        tmp_path,
+        trackable_object=[detection(0, 1, -40, 0), detection(0, 9, 40, 0)],
+        timeframe=[frame_row(0, match_id=match) for match in "12"],
+        players=[player_row(*who, match_id=m, player_role_name=GOALKEEPER) for m, *who in keepers],
+        match_info=map(match_row, "12"),
+    )
+    found = off_camera.estimate_off_camera_positions(spark, folder)
+    assert rows_of(found, "match_id", "x", "observed") == [
+        ("1", -40, True),
+        ("2", pytest.approx(40), False),
+    ]
+
+
 def test_off_camera_estimates_do_not_depend_on_where_blocks_end(spark, awkward, monkeypatch):
     cut = off_camera.estimate_off_camera_positions(spark, awkward).toArrow()
     monkeypatch.setattr("pitchtrace.operators.timeline.MIN_BLOCK_LENGTH", 10**6)
