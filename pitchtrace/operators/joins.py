@@ -9,12 +9,19 @@ from pyspark.sql import functions as F
 
 # Lookups hold a few ids or short names per row, so this many rows are some tens of megabytes.
 BROADCAST_ROWS = 500_000
+ROW_BYTES = 64
 SALTS = 16
 
 
-def is_small(lookup: DataFrame) -> bool:
-    """Whether a narrow table may be broadcast. This counts its rows."""
-    return lookup.count() <= BROADCAST_ROWS
+def is_small(lookup: DataFrame, long_text: str | None = None) -> bool:
+    """Whether a narrow table may be broadcast. This counts its rows.
+
+    If it has a column of ``long_text``, every ``ROW_BYTES`` of that count as one more row.
+    """
+    if long_text is None:
+        return lookup.count() <= BROADCAST_ROWS
+    rows, text_bytes = lookup.agg(F.count("*"), F.sum(F.octet_length(long_text))).first()
+    return rows + (text_bytes or 0) / ROW_BYTES <= BROADCAST_ROWS
 
 
 def attach(
@@ -25,6 +32,7 @@ def attach(
     *,
     spread_by: str = "frame",
     no_larger_than: DataFrame | None = None,
+    long_text: str | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``facts`` to a narrow ``lookup``.
 
@@ -32,7 +40,7 @@ def attach(
     it is small it is broadcast. Otherwise each key's facts are salted by ``spread_by``. That also
     ends both sides in a plain shuffle, in which adaptive execution can split what is still skewed.
     """
-    if is_small(lookup if no_larger_than is None else no_larger_than):
+    if is_small(lookup if no_larger_than is None else no_larger_than, long_text):
         return facts.join(F.broadcast(lookup), list(on), how)
     salted = facts.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     repeated = lookup.withColumn("salt", F.explode(F.lit(list(range(SALTS)))))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -55,6 +56,17 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def stage_and_release(rows: DataFrame, label: str) -> DataFrame:
+    """``stage`` the result of a large shuffle, and have Spark free the shuffle's disk at once."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
+    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        return stage(rows, label)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 def stage_all(**labelled: DataFrame) -> list[DataFrame]:
     """``stage`` several independent results at once."""
     spark = next(iter(labelled.values())).sparkSession
@@ -94,9 +106,14 @@ def mounted_path(spark: SparkSession, location: str) -> Path | None:
     return Path(address.getPath()) if address.getScheme() == "file" else None
 
 
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and host, which means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
 def same_place(spark: SparkSession, one: str, other: str) -> bool:
-    places = (_locate(spark, location) for location in (one, other))
-    return len({file_system.makeQualified(path).toString() for file_system, path in places}) == 1
+    return full_uri(spark, one) == full_uri(spark, other)
 
 
 def exists(spark: SparkSession, location: str) -> bool:
