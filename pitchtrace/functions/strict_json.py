@@ -1,9 +1,10 @@
 """JSON parsing that accepts only what a schema says.
 
 On its own, ``from_json`` lets two kinds of damage through: it ignores whatever follows the first
-value, and it turns any value into text where the schema asks for a string. So the text is parsed
-inside an envelope that only closes if the text is exactly one value, and strings are read as
-variants, whose type can be checked.
+value, and it turns any value into text where the schema asks for a string. So the text is parsed in
+a list between two seals, which only stay its neighbours if it is exactly one value. A seal is a
+hash of the text, so the text cannot bring its own. Strings are read as variants, whose type can be
+checked.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
+_SEAL = "envelope_seal"
 _OPTIONS = {
     "columnNameOfCorruptRecord": "damaged",
     "allowSingleQuotes": "false",
@@ -24,14 +26,18 @@ def with_record(rows: DataFrame, text: str, schema: StructType) -> DataFrame:
 
     Absent fields are null and unknown fields are ignored.
     """
-    items = ArrayType(_strings_as_variants(schema))
-    envelope = f"items {items.simpleString()}, closed boolean, damaged string"
-    wrapped = F.concat(F.lit('{"items":['), F.col(text), F.lit('],"closed":true}'))
-
-    item = "get(parsed.items, 0)"
-    whole = ["parsed.closed", "parsed.damaged IS NULL", "size(parsed.items) = 1"]
-    well_typed = " AND ".join([*whole, *_string_checks(item, schema)])
-    record = f"IF({well_typed}, CAST({item} AS {schema.simpleString()}), NULL)"
+    items = ArrayType(_strings_as_variants(schema).add(_SEAL, StringType()))
+    envelope = f"items {items.simpleString()}, damaged string"
+    token = f"string(xxhash64(`{text}`))"
+    seal = F.concat(F.lit(f'{{"{_SEAL}":"'), F.expr(token), F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+
+    item = "get(parsed.items, 1)"
+    whole = ["parsed.damaged IS NULL", "size(parsed.items) = 3", f"{item} IS NOT NULL"]
+    sealed = [f"get(parsed.items, {end}).{_SEAL} = {token}" for end in (0, 2)]
+    well_typed = " AND ".join([*whole, *sealed, *_string_checks(item, schema)])
+    fields = ", ".join(f"{item}.`{name}`" for name in schema.names)
+    record = f"IF({well_typed}, CAST(struct({fields}) AS {schema.simpleString()}), NULL)"
     # Behind a generator the text is parsed once. As a plain column, the optimiser would copy the
     # parser into every filter on the record.
     return (

@@ -38,6 +38,10 @@ UNSOUND_LINES = {
     tracking_line(1)[:-9]: "unreadable",
     tracking_line(1) + " trailing": "unreadable",
     tracking_line(1) + "," + tracking_line(2): "unreadable",
+    tracking_line(1) + '],"x":[1': "unreadable",
+    tracking_line(1) + '],"closed":true} junk': "unreadable",
+    tracking_line(1) + ",{}]} junk": "unreadable",
+    '{}],"items":[{},' + tracking_line(1): "unreadable",
     f"[{tracking_line(1)}]": "unreadable",
     tracking_line(1).replace('"', "'"): "unreadable",
     tracking_line("1"): "unreadable",
