@@ -4,28 +4,21 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    DecimalType,
-    DoubleType,
-    NullType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import DataType, StructType
 
 SEPARATOR = "_"
 
-_JSON_TYPES = {str: "string", float: "number", bool: "boolean", list: "list", type(None): "null"}
+# The entry of a column's metadata that holds the path of the undeclared field it was made from.
+FIELD_PATH = "field_path"
+
+_FLAT_RECORDS = pa.list_(pa.map_(pa.string(), pa.struct({"json_type": "str", "text": "str"})))
 _TALLY = pa.list_(
     pa.struct({"in_list": "bool", "column_name": "str", "json_type": "str", "records": "int64"})
 )
@@ -40,45 +33,49 @@ def leaves(schema: StructType) -> Iterator[tuple[tuple[str, ...], DataType]]:
             yield (field.name,), field.dataType
 
 
-def flattened(record: Column, schema: StructType, taken: Sequence[str] = ()) -> list[Column]:
-    """One column for each leaf of a struct. A name that is ``taken`` gains trailing separators."""
-    names, columns = {name.lower() for name in taken}, []
-    for path, _ in leaves(schema):
-        name = SEPARATOR.join(path)
-        while name.lower() in names:
-            name += SEPARATOR
-        names.add(name.lower())
-        columns.append(reduce(lambda parent, field: parent[field], path, record).alias(name))
-    return columns
+def flattened(record: Column, schema: StructType) -> list[Column]:
+    """One column for each leaf of a struct."""
+    return [
+        reduce(lambda parent, field: parent[field], path, record).alias(SEPARATOR.join(path))
+        for path, _ in leaves(schema)
+    ]
 
 
-def infer_schema(rows: DataFrame, text: str) -> DataType:
-    """The one type that covers all JSON values in the column ``text``, found by an aggregate."""
-    found = rows.agg(F.schema_of_variant_agg(F.try_parse_json(text))).first()[0]
-    return DataType.fromDDL(found.replace("OBJECT<", "STRUCT<"))
+def undeclared_fields(document: Column, schema: StructType, record_list: str) -> Column:
+    """The non-null fields beyond ``schema`` in a JSON text that is null or keeps that schema.
+
+    Gives a list of maps from flat name to ``struct<json_type, text>``: first that of the document,
+    then one for each element of its list ``record_list``. Numbers keep their spelling.
+    """
+    entry_schema = schema[record_list].dataType.elementType
 
+    def flatten(text: str) -> list[dict]:
+        record = _parsed(text) or {}
+        entries = (_beyond(entry or {}, entry_schema) for entry in record.get(record_list) or ())
+        return [_beyond(record, schema), *entries]
 
-def widened(declared: DataType | None, found: DataType | None) -> DataType:
-    """The ``declared`` type, with the fields that only ``found`` has added after its own.
+    def flatten_all(texts: pa.Array) -> pa.Array:
+        return pa.array([text and flatten(text) for text in texts.to_pylist()], _FLAT_RECORDS)
 
-    A field that changes its type, or never has content, is read as text. Of names that differ only
-    in case, which Spark cannot tell apart, the first is kept.
+    return F.arrow_udf(flatten_all, from_arrow_type(_FLAT_RECORDS))(document)
+
+
+def with_field_columns(rows: DataFrame, fields: str) -> DataFrame:
+    """Replace one map of ``undeclared_fields`` by a column for each name that any row has.
+
+    A column of only numbers or only booleans has that type. One with lists is a variant, and all
+    else is text. Spark cannot tell names apart by case, so one that is taken gains separators.
     """
-    kind = found if declared is None else declared
-    if type(kind) is not type(found):
-        return kind
-    if isinstance(kind, ArrayType):
-        return ArrayType(widened(declared and declared.elementType, found.elementType))
-    if isinstance(kind, StructType) and kind.fields:
-        known, seen = ({f.name: f.dataType for f in struct or ()} for struct in (declared, found))
-        names: dict[str, str] = {}
-        for name in known | seen:
-            names.setdefault(name.lower(), name)
-        fields = (StructField(n, widened(known.get(n), seen.get(n))) for n in names.values())
-        return StructType(list(fields))
-    if isinstance(kind, DecimalType):
-        return DoubleType()
-    return StringType() if isinstance(kind, (StructType, VariantType, NullType)) else kind
+    found = rows.select(F.explode(fields)).groupBy("key").agg(F.collect_set("value.json_type"))
+    declared = rows.drop(fields).columns
+    taken, columns = {"", *map(str.lower, declared)}, []
+    for path, json_types in sorted(found.collect()):
+        name, value = path, F.col(fields)[path]
+        while name.lower() in taken:
+            name += SEPARATOR
+        taken.add(name.lower())
+        columns.append(_typed(value, set(json_types)).alias(name, metadata={FIELD_PATH: path}))
+    return rows.select(*declared, *columns)
 
 
 def field_tally(document: Column, record_list: str) -> Column:
@@ -94,13 +91,69 @@ def field_tally(document: Column, record_list: str) -> Column:
     return F.arrow_udf(tally, from_arrow_type(_TALLY))(document)
 
 
-def _tally(text: str, record_list: str) -> list[tuple[bool, str, str, int]]:
+class _Number(str):
+    """A JSON number as it was written."""
+
+
+def _typed(value: Column, json_types: set[str]) -> Column:
+    text = value["text"]
+    if "list" in json_types:
+        return F.when(value["json_type"] == "list", F.try_parse_json(text)).otherwise(text.cast("variant"))
+    if json_types == {"number"}:
+        return text.cast("double")
+    return text.cast("boolean") if json_types == {"boolean"} else text
+
+
+def _parsed(text: str) -> dict | None:
     try:
         # int() rejects NaN and Infinity, which Python reads although they are not JSON.
-        document = json.loads(text, parse_int=float, parse_constant=int)
+        document = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=int)
     except (ValueError, RecursionError):
-        return []
-    if not isinstance(document, dict):
+        return None
+    return document if isinstance(document, dict) else None
+
+
+def _json_type(value: object) -> str:
+    names = {str: "string", _Number: "number", bool: "boolean", list: "list", type(None): "null"}
+    return names[type(value)]
+
+
+def _written(value: object) -> str:
+    """A parsed value as JSON again."""
+    if isinstance(value, list):
+        return f"[{','.join(map(_written, value))}]"
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(key)}:{_written(v)}" for key, v in value.items()) + "}"
+    return str(value) if isinstance(value, _Number) else json.dumps(value)
+
+
+def _encodable(text: str) -> str:
+    """JSON can spell half a surrogate pair, which UTF-8 cannot hold."""
+    return text.encode(errors="replace").decode()
+
+
+def _values(record: dict) -> Iterator[tuple[tuple[str, ...], object]]:
+    pending = [((), record)]
+    while pending:
+        path, fields = pending.pop()
+        for key, value in fields.items():
+            if isinstance(value, dict):
+                pending.append(((*path, _encodable(key)), value))
+            else:
+                yield (*path, _encodable(key)), value
+
+
+def _beyond(record: dict, schema: StructType) -> dict[str, tuple[str, str]]:
+    declared = {path for path, _ in leaves(schema)}
+    return {
+        SEPARATOR.join(path): (_json_type(v), _encodable(v) if isinstance(v, str) else _written(v))
+        for path, v in _values(record)
+        if v is not None and path not in declared
+    }
+
+
+def _tally(text: str, record_list: str) -> list[tuple[bool, str, str, int]]:
+    if (document := _parsed(text)) is None:
         return []
     listed = document.pop(record_list, None)
     counts = Counter((False, *column) for column in _typed_columns(document))
@@ -111,14 +164,4 @@ def _tally(text: str, record_list: str) -> list[tuple[bool, str, str, int]]:
 
 
 def _typed_columns(record: dict) -> set[tuple[str, str]]:
-    columns, pending = set(), [("", record)]
-    while pending:
-        prefix, fields = pending.pop()
-        for key, value in fields.items():
-            # JSON can spell half a surrogate pair, which UTF-8 cannot hold.
-            name = prefix + key.encode(errors="replace").decode()
-            if isinstance(value, dict):
-                pending.append((name + SEPARATOR, value))
-            else:
-                columns.add((name, _JSON_TYPES[type(value)]))
-    return columns
+    return {(SEPARATOR.join(path), _json_type(value)) for path, value in _values(record)}

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchtrace.operators.peaks import earliest_peak
-from pitchtrace.plans.loading import LINE_QUARANTINE
 from pitchtrace.sources import feed
 from pitchtrace.sources.inbox import Inbox, TableInbox
-from pitchtrace.sources.store import Store
+from pitchtrace.sources.store import LINE_QUARANTINE, Store
 from pitchtrace.tracking.movement import DISTANCE_TOLERANCE
 from pitchtrace.tracking.paths import long_path_windows, short_path_windows
 from pitchtrace.tracking.positions import long_series, people, recognised

@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.functions.nested import field_tally
-from pitchtrace.plans.loading import LINE_QUARANTINE
 from pitchtrace.sources import metadata
 from pitchtrace.sources.inbox import Inbox, TableInbox, listed_files
-from pitchtrace.sources.store import Store
+from pitchtrace.sources.store import LINE_QUARANTINE, Store
 
 
 def manifest_file_check(spark: SparkSession, folder: str) -> DataFrame:

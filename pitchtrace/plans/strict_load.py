@@ -15,8 +15,8 @@ from pitchtrace.sources import feed, metadata
 from pitchtrace.sources.batch_tables import BatchTable
 from pitchtrace.sources.inbox import Inbox, TableInbox
 from pitchtrace.sources.schemas import STORE_TABLES
-from pitchtrace.sources.store import Store
-from pitchtrace.workspace import side_by_side, stage
+from pitchtrace.sources.store import LEDGER, Store
+from pitchtrace.workspace import exists, make_folder, side_by_side, stage
 
 # A wave writes its facts, then its dimensions, then its entries in the ledger.
 STEPS_PER_WAVE = 3
@@ -32,34 +32,39 @@ class StrictLoad:
     """The eight tables of a store, filled in waves of matches, and a ledger of finished matches.
 
     A wave writes one batch to each table and last to the ledger. Only batches in the ledger count,
-    so the rows of a stopped wave are never seen, and the next wave writes over them.
+    so no report sees the rows of a stopped wave, and the next run begins by clearing them.
     """
 
     def __init__(self, store: Store) -> None:
+        self.store = store
         self.tables = {
             name: BatchTable(store, name, schema.toDDL()) for name, schema in STORE_TABLES.items()
         }
         self.ledger = BatchTable(
-            store, "load_ledger", "match_id string, status string, first_bad_line bigint"
+            store, LEDGER, "match_id string, status string, first_bad_line bigint"
         )
 
     def run(self, inbox: Inbox, waves: int = 4, max_steps: int | None = None) -> None:
         """Load the listed matches that are not in the ledger, or stop after ``max_steps``."""
+        self._prepare()
         for step in islice(self._steps(inbox, waves), max_steps):
             step()
 
-    def read(self, table: str) -> DataFrame:
-        """The rows of the finished matches in one of the eight tables."""
-        return self.tables[table].read(self.ledger.finished()).drop("batch")
-
     def report(self) -> DataFrame:
         """Each finished match's status, its rows in the written tables, and its first bad line."""
         report = self.ledger.read()
         for column, table in _COUNTED_TABLES.items():
-            counts = self.read(table).groupBy("match_id").agg(F.count("*").alias(column))
+            counts = self.store.read(table).groupBy("match_id").agg(F.count("*").alias(column))
             report = report.join(counts, "match_id", "left").fillna(0, column)
         return report.select("match_id", "status", *_COUNTED_TABLES, "first_bad_line")
 
+    def _prepare(self) -> None:
+        spark, stopped = self.store.spark, self.ledger.next_batch()
+        if any(exists(spark, f"{table.path}/_SUCCESS") for table in self.tables.values()):
+            raise ValueError(f"{self.store.folder} holds tables that were not loaded match by match")
+        make_folder(spark, self.ledger.path)
+        side_by_side(spark, [partial(table.clear, stopped) for table in self.tables.values()])
+
     def _steps(self, inbox: Inbox, waves: int) -> Iterator[Callable[[], object]]:
         pending = stage(inbox.manifest.join(self.ledger.read(), "match_id", "anti"), "pending")
         inbox = replace(inbox, manifest=pending)
@@ -79,7 +84,7 @@ class StrictLoad:
 
     def _write(self, batch: int, tables: dict[str, DataFrame]) -> None:
         writes = [partial(self.tables[name].write, batch, rows) for name, rows in tables.items()]
-        side_by_side(self.ledger.store.spark, writes)
+        side_by_side(self.store.spark, writes)
 
 
 def resume_strict_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -6,11 +6,15 @@ from collections.abc import Iterable, Mapping
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType, StructField, VariantType
 
+from pitchtrace.functions.nested import FIELD_PATH
 from pitchtrace.functions.point_lists import pair_summary
 from pitchtrace.operators import pairs
+from pitchtrace.sources import feed, metadata
+from pitchtrace.sources.inbox import TableInbox
 from pitchtrace.sources.schemas import STORE_TABLES
-from pitchtrace.sources.store import Store
+from pitchtrace.sources.store import DOCUMENT_QUARANTINE, Store, quoted
 from pitchtrace.tracking.positions import crowded_frames, recognised
 from pitchtrace.units import TWO_MINUTES
 
@@ -22,19 +26,73 @@ def run_sql(
     tables: Iterable[str] = tuple(STORE_TABLES),
     parameters: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Run Spark SQL on a store, with its ``tables`` as views and the function ``pair_summary``."""
-    Store(spark, folder).register_views(tables)
+    """Run Spark SQL on a store, with its ``tables`` as views that have all stored columns.
+
+    What ``spread_query`` needs is there too: the function ``pair_summary``, the view
+    ``crowded_frames`` and defaults for the parameters ``window_frames`` and ``tile_points``.
+    """
+    store = Store(spark, folder)
+    store.register_views(tables)
     spark.udf.register("pair_summary", pair_summary)
-    return spark.sql(text, args=dict(parameters or {}))
+    # Finding the crowded frames takes a pass over the detections, which other statements are spared.
+    if "crowded_frames" in text.lower():
+        _crowded_digests(store).createOrReplaceTempView("crowded_frames")
+    defaults = {"window_frames": TWO_MINUTES, "tile_points": pairs.TILE_POINTS}
+    return spark.sql(text, args={**defaults, **(parameters or {})})
+
+
+def spread_query() -> str:
+    """The SQL text that ranks the fixed windows of each match by spread."""
+    return resources.files(__package__).joinpath("ranked_window_spread.sql").read_text("utf-8")
 
 
 def window_spread_sql(spark: SparkSession, folder: str, frames: int = TWO_MINUTES) -> DataFrame:
     """Rank all two-minute windows of each match by spread, in SQL on the position table."""
-    crowded = crowded_frames(recognised(Store(spark, folder).detections)).digests
-    if crowded is None:
-        crowded = spark.range(1).toDF("digest").limit(0)
-    crowded.createOrReplaceTempView("crowded_frames")
-
-    text = resources.files(__package__).joinpath("ranked_window_spread.sql").read_text("utf-8")
-    parameters = {"window_frames": frames, "tile_points": pairs.TILE_POINTS}
-    return run_sql(spark, folder, text, ["trackable_object"], parameters)
+    return run_sql(spark, folder, spread_query(), ["trackable_object"], {"window_frames": frames})
+
+
+def query_undeclared_fields(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Load matches and line-ups with every field they bring, and list the undeclared ones by SQL.
+
+    ``entry`` is a player's place in the line-up, and 0 for the match. Lists are stored, not listed.
+    """
+    inbox = TableInbox.open(spark, folder).unpack(lines=False, unlisted=True)
+    documents = inbox.documents(keep_unknown_fields=True)
+    tables = {"matches": metadata.match_rows(documents), "players": metadata.player_entries(documents)}
+    store = Store(spark, folder).for_rewrite(output, "metadata")
+    store.write_all(tables | {DOCUMENT_QUARANTINE: feed.unsound(documents)})
+
+    entries = {"matches": "0", "players": "entry"}
+    text = " UNION ALL ".join(_undeclared_values(store, *table) for table in entries.items())
+    return run_sql(spark, store.folder, text, tables)
+
+
+def _undeclared_values(store: Store, table: str, entry: str) -> str:
+    """SQL for one row per plain value in a table's undeclared columns."""
+
+    def cell(column: StructField) -> str:
+        path, value = f"string(X'{column.metadata[FIELD_PATH].encode().hex()}')", quoted(column.name)
+        if isinstance(column.dataType, DoubleType):
+            return f"{path}, {value}, NULL"
+        if isinstance(column.dataType, VariantType):
+            value = f"IF(schema_of_variant({value}) = 'STRING', {value}, NULL)"
+        return f"{path}, NULL, string({value})"
+
+    declared = {None, *STORE_TABLES[table].names} - {"match_id"}
+    stored = store.read_as_stored(table).schema
+    cells = [cell(column) for column in stored if column.metadata.get(FIELD_PATH) not in declared]
+    cells.append("'', double(NULL), string(NULL)")
+    return f"""
+        SELECT * FROM (
+            SELECT '{table}' AS table_name, match_id, {entry} AS entry,
+                   stack({len(cells)}, {", ".join(cells)}) AS (column_name, number_value, text_value)
+            FROM {table}
+        )
+        WHERE number_value IS NOT NULL OR text_value IS NOT NULL"""
+
+
+def _crowded_digests(store: Store) -> DataFrame:
+    digests = crowded_frames(recognised(store.detections)).digests
+    return store.spark.range(1).toDF("digest").limit(0) if digests is None else digests

@@ -6,7 +6,7 @@ batch again replaces the earlier attempt, so a retry neither loses nor doubles r
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +14,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchtrace import workspace
-from pitchtrace.sources.store import Store
+from pitchtrace.sources.store import Store, no_rows
 
 SNAPSHOT_EVERY = 50
+SNAPSHOT_BUCKETS = 1024
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """A fixed number of folders within a batch, among which the values of ``column`` are dealt."""
+
+    column: str
+    count: int
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(F.col(self.column).cast("string")), F.lit(self.count))
+
+    def touched_by(self, rows: DataFrame) -> list[int]:
+        return rows.agg(F.collect_set(self.number())).first()[0]
 
 
 @dataclass(frozen=True)
@@ -37,47 +52,78 @@ class BatchTable:
 
     def finished(self) -> list[int]:
         """The numbers of the complete batches, ascending."""
-        markers = workspace.glob(self.store.spark, f"{self.path}/batch=*/_SUCCESS")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        return self.store.finished_batches(self.name)
 
     def next_batch(self) -> int:
         return max(self.finished(), default=-1) + 1
 
-    def write(self, batch: int, rows: DataFrame) -> None:
-        writer = workspace.with_success_marker(rows.to(self.schema).write)
-        writer.mode("overwrite").parquet(f"{self.path}/batch={batch}")
+    def write(self, batch: int, rows: DataFrame, buckets: Buckets | None = None) -> None:
+        rows = rows.to(self.schema)
+        writer = rows.write
+        if buckets is not None:
+            dealt = rows.withColumn("bucket", buckets.number()).hint("rebalance", "bucket")
+            writer = dealt.write.partitionBy("bucket")
+        workspace.with_success_marker(writer).mode("overwrite").parquet(self._folder(batch))
+
+    def clear(self, batch: int) -> None:
+        """Write over whatever there is of a batch with no rows."""
+        if workspace.exists(self.store.spark, self._folder(batch)):
+            self.write(batch, no_rows(self.store.spark, self.schema))
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default all complete ones, with their ``batch``."""
-        batches = self.finished() if batches is None else batches
+        return self._read(map(self._folder, self.finished() if batches is None else batches))
+
+    def read_buckets(self, parts: Iterable[tuple[int, int]]) -> DataFrame:
+        """``read`` for some pairs of batch and bucket, which must exist."""
+        return self._read(f"{self._folder(batch)}/bucket={bucket}" for batch, bucket in parts)
+
+    def stored_buckets(
+        self, batches: Sequence[int], buckets: Sequence[int] | None = None
+    ) -> list[tuple[int, int]]:
+        """The pairs of batch and bucket that exist, of some or all buckets, oldest first."""
+
+        def any_of(numbers: Sequence[int] | None) -> str:
+            return "*" if numbers is None else "{" + ",".join(map(str, numbers)) + "}"
+
+        pattern = f"{self.path}/batch={any_of(batches)}/bucket={any_of(buckets)}"
+        names = (folder.split("/")[-2:] for folder in workspace.glob(self.store.spark, pattern))
+        return sorted(tuple(int(name.partition("=")[2]) for name in pair) for pair in names)
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
         spark, schema = self.store.spark, self.schema.add("batch", "long")
-        if not batches:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return spark.range(0).select(*nulls)
+        if not (folders := list(folders)):
+            return no_rows(spark, schema)
         reader = spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/batch={batch}" for batch in batches))
+        return reader.parquet(*folders).drop("bucket")
+
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/batch={batch}"
 
 
 class KeyedTable:
     """A table to upsert into: a batch replaces all rows of the keys that it mentions.
 
-    A batch holds only its changes, except that every ``SNAPSHOT_EVERY``-th holds the whole table,
-    so that readers never need the batches before it.
+    A batch holds only its changes. Every ``SNAPSHOT_EVERY``-th is a snapshot instead: it holds all
+    rows of those buckets of the first key that have changed since the last one. A reader needs the
+    newest snapshot of each bucket that it asks for and the few batches since, however old the table.
     """
 
     def __init__(self, store: Store, name: str, columns: str, keys: Sequence[str]) -> None:
         self.keys = list(keys)
         self.log = BatchTable(store, name, f"{columns}, deleted boolean")
+        self.buckets = Buckets(self.keys[0], SNAPSHOT_BUCKETS)
 
     def read(self, before: int | None = None, touched_by: DataFrame | None = None) -> DataFrame:
         """The current rows, or those from ``before`` a batch was written.
 
         ``touched_by`` narrows them to the values that it has in any leading part of the key.
         """
-        versions = self._versions(before)
+        snapshots, recent = self._history(before)
+        versions = self._on_top_of(snapshots, recent, touched_by)
         if touched_by is not None:
             versions = versions.join(touched_by.distinct(), touched_by.columns, "semi")
-        return self._current(versions).drop("deleted")
+        return self._newest(versions).where(~F.col("deleted")).drop("deleted")
 
     def changes(self, batch: int) -> DataFrame:
         """The rows that a batch wrote."""
@@ -88,18 +134,36 @@ class KeyedTable:
     ) -> None:
         """Write ``rows`` as the given or the next batch. Those ``deleted`` remove their key."""
         batch = self.log.next_batch() if batch is None else batch
-        changes = rows.withColumn("deleted", F.lit(deleted)).select(*self.log.schema.names)
-        if batch > 0 and batch % SNAPSHOT_EVERY == 0:
-            newest = changes.withColumn("batch", F.lit(batch))
-            changes = self._current(self._versions(before=batch).unionByName(newest))
-        self.log.write(batch, changes.hint("rebalance", *self.keys))
-
-    def _versions(self, before: int | None) -> DataFrame:
+        changes = rows.withColumn("deleted", F.lit(deleted)).to(self.log.schema)
+        if not _is_snapshot(batch):
+            self.log.write(batch, changes.hint("rebalance", *self.keys))
+            return
+        snapshots, recent = self._history(before=batch)
+        changes = workspace.stage(changes, "changes").withColumn("batch", F.lit(batch))
+        recent = recent.unionByName(changes)
+        self.log.write(batch, self._newest(self._on_top_of(snapshots, recent, recent)), self.buckets)
+
+    def _history(self, before: int | None) -> tuple[list[int], DataFrame]:
+        """The numbers of the snapshots, and the rows of the batches since the last of them."""
         batches = [batch for batch in self.log.finished() if before is None or batch < before]
-        snapshot = max((batch for batch in batches if batch % SNAPSHOT_EVERY == 0), default=0)
-        return self.log.read([batch for batch in batches if batch >= snapshot])
-
-    def _current(self, versions: DataFrame) -> DataFrame:
+        snapshots = list(filter(_is_snapshot, batches))
+        last = max(snapshots, default=-1)
+        return snapshots, self.log.read([batch for batch in batches if batch > last])
+
+    def _on_top_of(
+        self, snapshots: list[int], recent: DataFrame, touched_by: DataFrame | None
+    ) -> DataFrame:
+        if not snapshots:
+            return recent
+        buckets = None if touched_by is None else self.buckets.touched_by(touched_by)
+        newest = {bucket: batch for batch, bucket in self.log.stored_buckets(snapshots, buckets)}
+        return recent.unionByName(self.log.read_buckets((newest[b], b) for b in newest))
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("batch")))
         newest = versions.withColumn("age", age).where(F.col("age") == 1)
-        return newest.where(~F.col("deleted")).select(*self.log.schema.names)
+        return newest.select(*self.log.schema.names)
+
+
+def _is_snapshot(batch: int) -> bool:
+    return batch > 0 and batch % SNAPSHOT_EVERY == 0

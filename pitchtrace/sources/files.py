@@ -1,53 +1,45 @@
 """Delivered files on any file system that Spark can read.
 
-A folder holds plain files, such as ``1234_tracking.txt``. Spark's own writer cannot name files, so
-where it has to write one, there is a subfolder ``_parts/file_name=1234_tracking.txt`` whose parts,
-in name order, make up the file. That is the case for a file too long for one task, and on file
-systems that tasks cannot open by path. Both forms are read alike.
+A delivery is a plain file, such as ``1234_tracking.txt``. Spark's writer cannot name files, so what
+it writes is a folder ``file_name=1234_tracking.txt`` whose parts, in name order, make up the file.
+Both forms are read alike. Other subfolders are ignored.
 """
 
 from __future__ import annotations
 
 import re
-import uuid
-from collections.abc import Iterable
-from functools import partial, reduce
-from itertools import groupby
-from operator import itemgetter
-from pathlib import Path
+from functools import reduce
+from pathlib import PurePosixPath
+from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchtrace import workspace
-from pitchtrace.operators.hot_keys import HotKeys
 from pitchtrace.operators.layout import clustered
 
 TRACKING_SUFFIX = "_tracking.txt"
 METADATA_SUFFIX = "_metadata.json"
 
-# One task writes a file of up to this many lines; a whole match has about 60,000.
-FILE_LINES = 100_000
 
-_PARTS = "_parts"
-# Only names of this form are safe to use as they are, and visible to Spark afterwards.
-_PLAIN_NAME = r"\A[A-Za-z0-9][\w.-]{0,199}\z"
+def read_lines(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """Every ``line`` with its ``file_name``, and the ``split`` and ``ordinal`` that place it.
 
-
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``line`` with its ``file_name``, and the ``split`` and ``ordinal`` that place it."""
+    If ``only`` is given, no file is opened whose ``file_name`` is not in it.
+    """
     part = F.col("_metadata.file_name")
     split = F.struct(
         F.length(part).alias("name_length"),
         part.alias("part"),
         F.col("_metadata.file_block_start").alias("start"),
     )
-    columns = [
+    return _named(_scan(spark, folder, lineSep="\n"), folder, only).select(
+        "file_name",
         split.alias("split"),
         F.monotonically_increasing_id().alias("ordinal"),
         F.col("value").alias("line"),
-    ]
-    return _read(spark, folder, columns, format="text", lineSep="\n")
+    )
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:
@@ -70,29 +62,28 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per UTF-8 file: ``file_name``, ``modified_at`` and ``content``."""
-    columns = [
+def read_documents(spark: SparkSession, folder: str, only: DataFrame | None = None) -> DataFrame:
+    """``file_name``, ``modified_at`` and ``content`` of all UTF-8 files, or ``only`` of those.
+
+    Spark scans no file of zero bytes. Such a file is known from the listing, and has no time.
+    """
+    scan = _scan(spark, folder, wholetext=True)
+    contents = _named(scan, folder, only).select(
+        "file_name",
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("value").alias("content"),
-    ]
-    return _read(spark, folder, columns, format="text", wholetext=True)
+    )
+    names = _listing(scan, folder)
+    if only is not None:
+        names = names.join(only, "file_name", "semi")
+    return names.join(contents.hint("merge"), "file_name", "left").fillna("", "content")
 
 
 def write_lines(lines: DataFrame, folder: str, order: str) -> None:
     """Write each ``file_name``'s ``line`` values in the given order, into a new folder."""
-    spark, lines = lines.sparkSession, lines.select("file_name", order, "line")
-    workspace.make_new_folder(spark, folder)
-    in_parts = lines
-    if mount := workspace.mounted_path(spark, folder):
-        # A file with an unusual name is weighed so that it counts as too long.
-        weight = F.when(F.col("file_name").rlike(_PLAIN_NAME), 1).otherwise(FILE_LINES + 1)
-        plain, in_parts = HotKeys.find(lines, ["file_name"], FILE_LINES, weight).split(lines)
-        dealt = plain.repartition("file_name").sortWithinPartitions("file_name", order)
-        dealt.drop(order).foreachPartition(partial(_write_plain_files, mount))
-    if in_parts is not None:
-        writer = clustered(in_parts, "file_name", order).drop(order).write.partitionBy("file_name")
-        writer.text(f"{folder}/{_PARTS}")
+    workspace.make_new_folder(lines.sparkSession, folder)
+    ordered = clustered(lines.select("file_name", order, "line"), "file_name", order)
+    ordered.drop(order).write.mode("append").partitionBy("file_name").text(folder)
 
 
 def write_documents(documents: DataFrame, folder: str) -> None:
@@ -107,7 +98,7 @@ def read_manifest(spark: SparkSession, path: str) -> DataFrame:
 
 def delivered_matches(spark: SparkSession, *folders: str) -> DataFrame:
     """Each ``match_id`` that has a file with a usual name in the folders. No file is opened."""
-    listings = (_read(spark, folder, [], format="binaryFile") for folder in folders)
+    listings = (_listing(_scan(spark, folder), folder) for folder in folders)
     suffixes = "|".join(map(re.escape, (TRACKING_SUFFIX, METADATA_SUFFIX)))
     match = F.regexp_extract("file_name", rf"(.+)(?:{suffixes})$", 1).alias("match_id")
     matches = reduce(DataFrame.unionByName, listings).select(match)
@@ -123,27 +114,39 @@ def manifest_for(matches: DataFrame) -> DataFrame:
     )
 
 
-def _write_plain_files(folder: Path, rows: Iterable[tuple[str, str]]) -> None:
-    """Each file gets its name only once it is complete, so a task can be retried at any point."""
-    for name, lines in groupby(rows, key=itemgetter(0)):
-        draft = folder / f".{uuid.uuid4().hex}"
-        with draft.open("w", encoding="utf-8", newline="") as file:
-            file.writelines(f"{line}\n" for _, line in lines)
-        draft.replace(folder / name)
+def _scan(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return spark.read.text(folder, recursiveFileLookup=True, **options)
+
+
+def _named(scan: DataFrame, folder: str, only: DataFrame | None) -> DataFrame:
+    """Add ``file_name``. A condition on it drops files while the scan is planned.
+
+    That needs the wanted names in the plan, beside the path that Spark holds for every file.
+    """
+    name = _file_name(scan.sparkSession, folder, F.col("_metadata.file_path"))
+    named = scan.withColumn("file_name", name).where(F.col("file_name") != "")
+    if only is None:
+        return named
+    wanted = only.select(F.hex("file_name")).dropna().toArrow().column(0).to_pylist()
+    return named.where(f"hex(file_name) IN ({', '.join(map(repr, ['', *wanted]))})")
+
+
+def _listing(scan: DataFrame, folder: str) -> DataFrame:
+    spark = scan.sparkSession
+    paths = spark.createDataFrame(pa.table({"path": pa.array(scan.inputFiles(), pa.string())}))
+    names = paths.select(_file_name(spark, folder, F.col("path")).alias("file_name"))
+    return names.where(F.col("file_name") != "").distinct()
 
 
-def _read(spark: SparkSession, folder: str, columns: list[Column], **options) -> DataFrame:
-    """``file_name`` and ``columns`` of the files in both forms."""
-    places = [folder]
-    if workspace.exists(spark, parts := f"{folder}/{_PARTS}"):
-        places.append(parts)
-    scans = (spark.read.load(place, **options) for place in places)
-    return reduce(DataFrame.unionByName, (s.select(_file_name(s), *columns) for s in scans))
+def _file_name(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """The delivery that a file in ``folder`` is, or is a part of; empty if there is none."""
 
+    def unescaped(text: Column) -> Column:
+        # In a URI, and in the name of a partition, a plus sign stands for itself.
+        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-def _file_name(scan: DataFrame) -> Column:
-    if "file_name" in scan.columns:
-        return F.col("file_name").cast("string").alias("file_name")
-    # The name comes escaped as in a URI, where a plus sign stands for itself.
-    escaped = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return F.url_decode(escaped).alias("file_name")
+    depth = len(PurePosixPath(urlsplit(workspace.full_uri(spark, folder)).path).parts) - 1
+    inside = rf"^[^:]+:(?://[^/]*)?+(?:/[^/]+){{{depth}}}/"
+    plain = F.regexp_extract(uri, inside + "([^/]+)$", 1)
+    in_parts = F.regexp_extract(uri, inside + "file_name=([^/]+)/[^/]+$", 1)
+    return unescaped(F.concat(plain, unescaped(in_parts)))

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,9 +38,14 @@ class Inbox(ABC):
     def raw_documents(self) -> DataFrame:
         """``file_name``, ``modified_at`` and ``content`` of all metadata files."""
 
+    def narrowed(self) -> Inbox:
+        """This inbox without the unlisted files, if that spares reading them."""
+        return self
+
     def lines(self) -> DataFrame:
         """The checked lines of the listed matches, with ``match_id`` and ``line_no``."""
-        return stage(feed.check_lines(with_match_id(self.raw_lines(), self.manifest)), "lines")
+        listed = with_match_id(self.narrowed().raw_lines(), self.manifest)
+        return stage(feed.check_lines(listed), "lines")
 
     def unsound_lines(self) -> DataFrame:
         """The unsound lines of all files, listed or not, with ``line_no``."""
@@ -51,7 +55,7 @@ class Inbox(ABC):
         """One row per listed ``match_id``, whose ``content`` is null if its file did not come."""
         expected = listed_files(self.manifest, "metadata")
         # Documents compress so well that Spark would take a great many of them for a small table.
-        return expected.join(self.raw_documents().hint("merge"), "file_name", "left")
+        return expected.join(self.narrowed().raw_documents().hint("merge"), "file_name", "left")
 
     def documents(self, *, keep_unknown_fields: bool = False) -> DataFrame:
         """The checked ``listed_documents``."""
@@ -62,16 +66,22 @@ class Inbox(ABC):
 
 @dataclass(frozen=True)
 class FileInbox(Inbox):
-    """Deliveries as files in two folders. A file of zero bytes counts as missing."""
+    """Deliveries as files in two folders. A tracking file without a line counts as missing."""
 
     tracking_folder: str
     metadata_folder: str | None = None
+    listed_only: bool = False
 
     def raw_lines(self) -> DataFrame:
-        return files.read_lines(self.manifest.sparkSession, self.tracking_folder)
+        spark = self.manifest.sparkSession
+        return files.read_lines(spark, self.tracking_folder, self._wanted("tracking"))
 
     def raw_documents(self) -> DataFrame:
-        return files.read_documents(self.manifest.sparkSession, self.metadata_folder)
+        spark = self.manifest.sparkSession
+        return files.read_documents(spark, self.metadata_folder, self._wanted("metadata"))
+
+    def narrowed(self) -> FileInbox:
+        return replace(self, listed_only=True)
 
     def lines(self) -> DataFrame:
         return files.with_line_numbers(super().lines())
@@ -80,6 +90,9 @@ class FileInbox(Inbox):
         verdicts = stage(feed.check_lines(self.raw_lines()).drop("record"), "line-verdicts")
         return feed.unsound(files.with_line_numbers(verdicts))
 
+    def _wanted(self, kind: str) -> DataFrame | None:
+        return listed_files(self.manifest, kind) if self.listed_only else None
+
 
 @dataclass(frozen=True)
 class TableInbox(Inbox):
@@ -98,14 +111,27 @@ class TableInbox(Inbox):
     def raw_documents(self) -> DataFrame:
         return self.archive.read("metadata_files")
 
-    def unpack(self, *, lines: bool = True, documents: bool = True) -> FileInbox:
-        """Restore the archived files to a scratch folder, so that they load like fresh ones."""
+    def unpack(
+        self, *, lines: bool = True, documents: bool = True, unlisted: bool = False
+    ) -> FileInbox:
+        """Restore archived files to a scratch folder, so that they load like fresh ones.
+
+        Those that the manifest does not name are only restored if ``unlisted`` is set.
+        """
+
+        def chosen(rows: DataFrame, kind: str, spread_by: str) -> DataFrame:
+            if unlisted:
+                return rows
+            names = listed_files(self.manifest, kind)
+            return attach(rows, names, ["file_name"], "semi", spread_by=spread_by)
+
+        def restore_lines() -> None:
+            files.write_lines(chosen(self.raw_lines(), "tracking", "line_no"), tracking, "line_no")
+
+        def restore_documents() -> None:
+            files.write_documents(chosen(self.raw_documents(), "metadata", "file_name"), sheets)
+
         folder = scratch_folder(self.archive.spark, "deliveries")
         tracking, sheets = f"{folder}/tracking", f"{folder}/metadata"
-        writes = []
-        if lines:
-            writes.append(partial(files.write_lines, self.raw_lines(), tracking, order="line_no"))
-        if documents:
-            writes.append(partial(files.write_documents, self.raw_documents(), sheets))
-        side_by_side(self.archive.spark, writes)
+        side_by_side(self.archive.spark, [restore_lines] * lines + [restore_documents] * documents)
         return FileInbox(self.manifest, tracking, sheets)

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
-from pitchtrace.functions.nested import flattened, infer_schema, widened
+from pitchtrace.functions.nested import SEPARATOR, flattened, undeclared_fields, with_field_columns
 from pitchtrace.functions.strict_json import with_record
 from pitchtrace.sources.feed import sound
 from pitchtrace.sources.schemas import MATCH_DOCUMENT
@@ -27,7 +26,7 @@ def check_documents(documents: DataFrame, *, keep_unknown_fields: bool = False)
 
     The reason is ``missing_file`` (null content), ``unreadable``, ``missing_field``, or null for a
     sound document. Only unsound documents keep their text. Unknown fields never make a document
-    unsound; keeping them takes an extra pass, to learn what there is.
+    unsound; if they are kept, as ``undeclared``, the tables get a column for each.
     """
     record = F.col("record")
     reason = (
@@ -37,7 +36,8 @@ def check_documents(documents: DataFrame, *, keep_unknown_fields: bool = False)
     )
     checked = with_record(documents, "content", MATCH_DOCUMENT).withColumn("reason", reason)
     if keep_unknown_fields:
-        checked = checked.withColumn("record", F.from_json("content", _full_schema(checked)))
+        text = F.when(F.col("reason").isNull(), F.make_valid_utf8("content"))
+        checked = checked.withColumn("undeclared", undeclared_fields(text, MATCH_DOCUMENT, "players"))
     return checked.withColumn("content", F.when(F.col("reason").isNotNull(), F.col("content")))
 
 
@@ -48,40 +48,53 @@ def own_match_id() -> Column:
 
 def match_rows(checked: DataFrame) -> DataFrame:
     """Each sound document as one flat row, without its players, under the given ``match_id``."""
-    columns = flattened(F.col("record"), checked.schema["record"].dataType, taken=["match_id"])
+    columns = flattened(F.col("record"), checked.schema["record"].dataType)
     text = F.col("date_time")
     kick_off = F.when(text.rlike(_KICK_OFF_PATTERN), text.try_cast("timestamp"))
-    flat = sound(checked).select("match_id", *columns)
-    return flat.drop("players").withColumn("date_time", kick_off)
+    flat = sound(checked).select("match_id", *columns, *_kept(checked, F.get("undeclared", 0)))
+    return _widened(flat.drop("players").withColumn("date_time", kick_off))
 
 
 def player_rows(checked: DataFrame) -> DataFrame:
     """One row per line-up entry. ``match_id`` is the document's own id."""
-    return _table_of(checked, F.col("record.players"), own_match_id().alias("match_id"))
+    return player_entries(checked.withColumn("match_id", own_match_id())).drop("entry")
+
+
+def player_entries(checked: DataFrame) -> DataFrame:
+    """The line-ups under the given ``match_id``, with each one's place as ``entry``, from 1."""
+    rows = sound(checked).select("*", F.posexplode("record.players").alias("entry", "section"))
+    rows = rows.withColumn("entry", F.col("entry") + 1)
+    return _table_of(rows, F.get("undeclared", F.col("entry")), "match_id", "entry")
 
 
 def dimension_table(checked: DataFrame, table: str) -> DataFrame:
     """One of the six tables. A stadium, team, coach or competition has one row per mention."""
-    if table in SECTIONS:
-        return _table_of(checked, F.array(*(f"record.{path}" for path in SECTIONS[table])))
-    return {"matches": match_rows, "players": player_rows}[table](checked)
+    if table not in SECTIONS:
+        return {"matches": match_rows, "players": player_rows}[table](checked)
+
+    def mention(path: str) -> Column:
+        start = F.lit(f"{path}.".replace(".", SEPARATOR))
+        return F.struct(F.col(f"record.{path}").alias("section"), start.alias("prefix"))
+
+    rows = sound(checked).select("*", F.inline(F.array(*map(mention, SECTIONS[table]))))
+    inside = F.map_filter(F.get("undeclared", 0), lambda name, _: name.startswith(F.col("prefix")))
+    return _table_of(rows, F.transform_keys(inside, lambda name, _: F.substr(name, F.length("prefix") + 1)))
 
 
 def dimension_tables(checked: DataFrame) -> dict[str, DataFrame]:
     return {table: dimension_table(checked, table) for table in ("matches", *SECTIONS, "players")}
 
 
-def _table_of(checked: DataFrame, sections: Column, *leading: Column) -> DataFrame:
-    """One flat row for each non-null struct in the list ``sections`` of a sound document."""
-    rows = sound(checked).select(*leading, F.explode(F.array_compact(sections)).alias("section"))
-    own = rows.columns[:-1]
-    return rows.select(*own, *flattened(F.col("section"), rows.schema["section"].dataType, own))
+def _table_of(rows: DataFrame, undeclared: Column, *leading: str) -> DataFrame:
+    """One flat row for each non-null ``section``."""
+    columns = flattened(F.col("section"), rows.schema["section"].dataType)
+    present = rows.where(F.col("section").isNotNull())
+    return _widened(present.select(*leading, *columns, *_kept(rows, undeclared)))
+
+
+def _kept(checked: DataFrame, undeclared: Column) -> list[Column]:
+    return [undeclared.alias("undeclared")] if "undeclared" in checked.columns else []
 
 
-def _full_schema(checked: DataFrame) -> StructType:
-    """The declared fields and all others that sound documents have. Home and away get the same."""
-    schema = widened(MATCH_DOCUMENT, infer_schema(sound(checked), "content"))
-    kinds = {field.name: field.dataType for field in schema}
-    for home, away in (SECTIONS["teams"], SECTIONS["coaches"]):
-        kinds[home] = kinds[away] = widened(kinds[home], kinds[away])
-    return StructType([StructField(name, kind) for name, kind in kinds.items()])
+def _widened(rows: DataFrame) -> DataFrame:
+    return with_field_columns(rows, "undeclared") if "undeclared" in rows.columns else rows

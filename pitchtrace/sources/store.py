@@ -6,6 +6,7 @@ import logging
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ from pitchtrace.sources import schemas
 logger = logging.getLogger(__name__)
 
 FACT_TABLES = ("trackable_object", "timeframe")
+LINE_QUARANTINE = "quarantined_lines"
+DOCUMENT_QUARANTINE = "quarantined_documents"
+# A store that is loaded in batches has this table, and only the batches in it count.
+LEDGER = "load_ledger"
+
+# The tables that can have a folder for each match, with the order of the rows in it.
+_ORDER_IN_MATCH = {**dict.fromkeys(FACT_TABLES, "frame"), LINE_QUARANTINE: "line_no"}
 
 
 @dataclass(frozen=True)
@@ -56,18 +64,37 @@ class Store:
 
     def stored_name(self, table: str) -> str:
         """A table's name in this folder. Some stores call the matches table ``match_info``."""
-        if table == "matches" and not workspace.exists(self.spark, self.path(table)):
-            return "match_info"
-        return table
+        renamed = table == "matches" and not self.has(table) and self.has("match_info")
+        return "match_info" if renamed else table
 
     def path(self, table: str) -> str:
         return f"{self.folder.rstrip('/')}/{table}.parquet"
 
+    def has(self, table: str) -> bool:
+        return workspace.exists(self.spark, self.path(table))
+
+    def is_flat(self, table: str) -> bool:
+        """Whether a table has files that lie in no partition."""
+        path = self.path(table)
+        return workspace.is_file(self.spark, path) or any(workspace.glob(self.spark, f"{path}/*.parquet"))
+
+    def finished_batches(self, table: str) -> list[int]:
+        """The numbers of a table's complete batches, ascending."""
+        markers = workspace.glob(self.spark, f"{self.path(table)}/batch=*/_SUCCESS")
+        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """A table with its declared schema, under which a partition's ``match_id`` stays text."""
         schema = schema or schemas.TABLES[table]
-        rows = self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
-        return without_placeholders(table, rows)
+        if not (paths := self._valid_paths(table)):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths).select(*map(quoted, schema.names))
+
+    def read_as_stored(self, table: str) -> DataFrame:
+        """A table with every column that its files have, declared or not."""
+        if table in FACT_TABLES and not self.is_flat(table) or not self._valid_paths(table):
+            return self.read(table)
+        return self.spark.read.parquet(*self._valid_paths(table))
 
     def write(self, table: str, rows: DataFrame, *, by_match: bool = False) -> DataFrame:
         """``write_all`` for one table, which is returned as read back."""
@@ -77,43 +104,67 @@ class Store:
     def write_all(self, tables: Mapping[str, DataFrame], *, by_match: bool = False) -> None:
         """Write tables at the same time, each in place of any earlier one.
 
-        Rows are written where they lie, without a shuffle. With ``by_match``, the fact tables get
-        a folder per match instead, so that one match can be read or replaced on its own.
+        Rows are written where they lie, without a shuffle. With ``by_match``, the fact tables and
+        the quarantined lines get a folder per match, so that one can be read or replaced alone.
         """
         writes = [partial(self._overwrite, name, rows, by_match) for name, rows in tables.items()]
         workspace.side_by_side(self.spark, writes)
 
+    def require_by_match(self, *tables: str) -> None:
+        for table in filter(self.is_flat, tables):
+            raise ValueError(f"{self.path(table)} must be written by match to replace matches")
+
     def replace_matches(
         self, table: str, rows: DataFrame, matches: DataFrame | None = None
     ) -> None:
-        """Make ``rows`` the only rows of their matches in a fact table, touching no other file.
+        """Make ``rows`` the only rows of their matches in a table, touching no other file.
 
-        Those of ``matches`` that have no rows are emptied. Spark only replaces partitions that it
-        writes to, so such a match gets a placeholder without a frame, which ``read`` hides.
+        Spark only replaces the partitions that it writes to. So those of ``matches`` that are
+        stored but have no rows now are each overwritten with an empty file.
         """
-        path = self.path(table)
-        if workspace.is_file(self.spark, path) or workspace.glob(self.spark, f"{path}/*.parquet"):
-            raise ValueError(f"{path} must be written by match before matches can be replaced")
-        if matches is not None:
-            emptied = matches.select("match_id").subtract(rows.select("match_id").distinct())
-            rows = rows.unionByName(emptied, allowMissingColumns=True)
-        writer = _by_match(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path)
+        self.require_by_match(table)
+        writer = _by_match(table, rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path(table))
+        if matches is None:
+            return
+        emptied = matches.select("match_id").subtract(rows.select("match_id").distinct())
+        if emptied.isEmpty():
+            return
+        partition = F.regexp_replace("_metadata.file_path", "/[^/]*$", "").alias("partition")
+        stored = self.spark.read.schema(rows.schema).parquet(self.path(table))
+        partitions = stored.select("match_id", partition).distinct().join(emptied, "match_id")
+        nothing = no_rows(self.spark, rows.drop("match_id").schema)
+        for row in partitions.toLocalIterator():
+            nothing.write.mode("overwrite").parquet(unquote(row.partition))
 
     def register_views(self, tables: Iterable[str] = tuple(schemas.STORE_TABLES)) -> None:
-        """Offer tables to ``spark.sql`` as temporary views under their names."""
+        """Offer tables, with all their columns, to ``spark.sql`` as views under their names."""
         for table in tables:
-            self.read(self.stored_name(table)).createOrReplaceTempView(table)
+            self.read_as_stored(self.stored_name(table)).createOrReplaceTempView(table)
+
+    def _valid_paths(self, table: str) -> list[str]:
+        """The table's path, or if a ledger governs it, the paths of the batches in that."""
+        path = self.path(table)
+        if table not in schemas.STORE_TABLES or not self.has(LEDGER):
+            return [path]
+        if workspace.exists(self.spark, f"{path}/_SUCCESS"):
+            return [path]
+        return [f"{path}/batch={batch}" for batch in self.finished_batches(LEDGER)]
 
     def _overwrite(self, table: str, rows: DataFrame, by_match: bool) -> None:
-        writer = _by_match(rows) if by_match and table in FACT_TABLES else rows.write
+        writer = _by_match(table, rows) if by_match and table in _ORDER_IN_MATCH else rows.write
         workspace.with_success_marker(writer).mode("overwrite").parquet(self.path(table))
         logger.info("wrote %s", self.path(table))
 
 
-def without_placeholders(table: str, rows: DataFrame) -> DataFrame:
-    return rows.where(F.col("frame").isNotNull()) if table in FACT_TABLES else rows
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+
+
+def quoted(name: str) -> str:
+    """A column name as an identifier, whatever characters it has."""
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _by_match(rows: DataFrame) -> DataFrameWriter:
-    return clustered(rows, "match_id", "frame").write.partitionBy("match_id")
+def _by_match(table: str, rows: DataFrame) -> DataFrameWriter:
+    return clustered(rows, "match_id", _ORDER_IN_MATCH[table]).write.partitionBy("match_id")

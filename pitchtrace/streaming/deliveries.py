@@ -6,39 +6,30 @@ inbox through them. Nothing is dropped for being late, so there are no watermark
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from pitchtrace.functions.point_lists import pair_summary
+from pitchtrace.functions.geometry import length
 from pitchtrace.operators.joins import attach
 from pitchtrace.operators.timeline import Timeline
-from pitchtrace.plans.loading import LINE_QUARANTINE
 from pitchtrace.sources import feed, metadata
 from pitchtrace.sources.batch_tables import BatchTable, KeyedTable
 from pitchtrace.sources.inbox import TableInbox, with_match_id
 from pitchtrace.sources.schemas import STORE_TABLES
-from pitchtrace.sources.store import FACT_TABLES, Store
+from pitchtrace.sources.store import FACT_TABLES, LINE_QUARANTINE, Store
 from pitchtrace.streaming.replay import batch_writer, on_cached_batch, replay
 from pitchtrace.tracking.frames import window_id
 from pitchtrace.tracking.spacing import widest_first
-from pitchtrace.units import FPS, WINDOW_KEY
+from pitchtrace.units import FPS, FRAME_KEY, WINDOW_KEY
 from pitchtrace.workspace import side_by_side
 
 VERY_LATE_FRAMES = 5 * FPS
 
-_WINDOW_COLUMNS = (
-    "match_id string, window_id bigint, total_distance double,"
-    " initial_frame bigint, final_frame bigint"
-)
-# What a window remembers of each frame: its first line, and its spread (NaN without a pair).
-_FRAME_STATE = np.dtype([("frame", "<i8"), ("line_no", "<i8"), ("spread", "<f8")])
+# The copies of a line are first thinned out in this many tasks, and only the rest meet in one.
+COPY_LANES = 64
 
 
 class TrackingIngest:
@@ -62,7 +53,9 @@ class TrackingIngest:
         checked = feed.check_lines(listed.withColumn("digest", F.unhex(F.sha2("line", 256))))
         # Every unsound line is kept, so its place is part of its identity.
         place = F.when(F.col("reason").isNotNull(), F.col("line_no"))
-        new = checked.withColumn("place", place).dropDuplicates(["match_id", "digest", "place"])
+        laned = checked.withColumns({"place": place, "lane": F.col("line_no") % COPY_LANES})
+        identity = ["match_id", "digest", "place"]
+        new = laned.dropDuplicates([*identity, "lane"]).dropDuplicates(identity)
         return batch_writer(new, "append", self.store, on_cached_batch(self._write))
 
     def read(self) -> DataFrame:
@@ -180,36 +173,53 @@ class FeedDelays:
 class WindowSpreads:
     """Keeps the spread of every two-minute window. Of a frame's lines, only the first counts.
 
-    Each line is reduced to one number before the shuffle, and a window's state holds one entry
-    for each of its frames.
+    Each line is reduced to one number, and a frame's lines are combined before the shuffle. A
+    window's row keeps the spreads of its frames, so a batch adds up only the windows it touches.
     """
 
     def __init__(self, store: Store, manifest: DataFrame) -> None:
+        columns = (
+            "match_id string, window_id bigint, total_distance double, initial_frame bigint,"
+            " final_frame bigint, spreads array<struct<frame: bigint, spread: double>>"
+        )
         self.store, self.manifest = store, manifest
-        self.windows = KeyedTable(store, "window_spreads", _WINDOW_COLUMNS, WINDOW_KEY)
+        self.windows = KeyedTable(store, "window_spreads", columns, WINDOW_KEY)
 
     def follow(self, lines: DataFrame) -> DataStreamWriter:
-        checked = feed.sound(feed.check_lines(with_match_id(lines, self.manifest)))
-        summary = pair_summary(_line_points(F.col("record.data"))).alias("summary")
-        spread = F.when(F.col("summary.pairs") > 0, F.col("summary.total_distance")).alias("spread")
+        recognised = F.filter("record.data", lambda seen: seen["trackable_object"].isNotNull())
         changed = (
-            checked.select("match_id", "record.frame", "line_no", summary)
-            .select("match_id", window_id(), "frame", "line_no", spread)
-            .groupBy(*WINDOW_KEY)
-            .applyInPandasWithState(
-                _update_window,
-                outputStructType=_WINDOW_COLUMNS,
-                stateStructType="frames binary",
-                outputMode="update",
-                timeoutConf=GroupStateTimeout.NoTimeout,
-            )
+            feed.sound(feed.check_lines(with_match_id(lines, self.manifest)))
+            .select("match_id", "record.frame", "line_no", recognised.alias("points"))
+            .groupBy(*FRAME_KEY)
+            .agg(F.min_by(_spread(F.col("points")), "line_no").alias("spread"))
         )
-        return batch_writer(changed, "update", self.store, self.windows.upsert)
+        return batch_writer(changed, "update", self.store, on_cached_batch(self._write))
 
     def read(self) -> DataFrame:
         """The windows with a pair. ``highest`` marks each match's widest so far."""
         place = F.row_number().over(Window.partitionBy("match_id").orderBy(*widest_first()))
-        return self.windows.read().withColumn("highest", place == 1)
+        paired = self.windows.read().drop("spreads").dropna(subset="total_distance")
+        return paired.withColumn("highest", place == 1)
+
+    def _write(self, changed: DataFrame, batch: int) -> None:
+        new = changed.select("match_id", window_id(), "frame", "spread", F.lit(True).alias("new"))
+        so_far = self.windows.read(before=batch, touched_by=new.select(*WINDOW_KEY))
+        old = so_far.select(*WINDOW_KEY, F.inline("spreads"), F.lit(False).alias("new"))
+        paired = F.when(F.col("spread").isNotNull(), F.struct("frame", "spread"))
+        windows = (
+            old.unionByName(new)
+            .repartition(*WINDOW_KEY)
+            .groupBy(*WINDOW_KEY, "frame")
+            .agg(F.max_by("spread", "new").alias("spread"))
+            .groupBy(*WINDOW_KEY)
+            .agg(
+                F.sum("spread").alias("total_distance"),
+                F.min(paired["frame"]).alias("initial_frame"),
+                F.max(paired["frame"]).alias("final_frame"),
+                F.collect_list(paired).alias("spreads"),
+            )
+        )
+        self.windows.upsert(windows, batch)
 
 
 def stream_tracking_ingest(
@@ -242,31 +252,16 @@ def stream_window_spread(spark: SparkSession, folder: str, output: str | None =
     return replay(job, [inbox.raw_lines()], order="line_no")
 
 
-def _line_points(data: Column) -> Column:
-    """A line's recognised objects as the points that ``pair_summary`` takes."""
-    return F.transform(
-        F.filter(data, lambda seen: seen["trackable_object"].isNotNull()),
-        lambda seen: F.struct(
-            seen["trackable_object"].alias("label"), seen["x"].alias("x"), seen["y"].alias("y")
-        ),
-    )
-
-
-def _update_window(
-    key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    frames = np.frombuffer(state.get[0] if state.exists else b"", _FRAME_STATE)
-    for chunk in chunks:
-        lines = chunk[list(_FRAME_STATE.names)].to_records(index=False).astype(_FRAME_STATE)
-        frames = np.concatenate([frames, lines])
-        frames = frames[np.argsort(frames["line_no"])]
-        frames = frames[np.unique(frames["frame"], return_index=True)[1]]
-    state.update((frames.tobytes(),))
-
-    paired = frames[~np.isnan(frames["spread"])]
-    if len(paired):
-        yield pd.DataFrame([key], columns=WINDOW_KEY).assign(
-            total_distance=paired["spread"].sum(),
-            initial_frame=paired["frame"][0],
-            final_frame=paired["frame"][-1],
-        )
+def _spread(points: Column) -> Column:
+    """The summed distances between the different objects of a line; null if it has no two."""
+
+    def with_partners_of(total: Column, a: Column) -> Column:
+        def add(so_far: Column, b: Column) -> Column:
+            pair = a["trackable_object"] < b["trackable_object"]
+            return F.when(pair, so_far + length(a["x"] - b["x"], a["y"] - b["y"])).otherwise(so_far)
+
+        return F.aggregate(points, total, add)
+
+    objects = points["trackable_object"]
+    paired = F.array_min(objects) < F.array_max(objects)
+    return F.when(paired, F.aggregate(points, F.lit(0.0), with_partners_of))

@@ -15,7 +15,7 @@ from pitchtrace.operators.joins import attach
 from pitchtrace.operators.ranking import first_of_each
 from pitchtrace.operators.runs import block_pieces, join_pieces
 from pitchtrace.operators.timeline import Timeline
-from pitchtrace.sources.batch_tables import BatchTable, KeyedTable
+from pitchtrace.sources.batch_tables import BatchTable, Buckets, KeyedTable
 from pitchtrace.sources.store import Store
 from pitchtrace.streaming.replay import batch_writer, replay
 from pitchtrace.tracking.movement import is_step, step_timeline, with_moves
@@ -48,9 +48,11 @@ class PlayerIntensity:
 
     Any position can be needed again when a neighbour comes late, which is too much for streaming
     state. So positions are appended to a table, and each block notes the batches that hold its own.
+    Of those, only the buckets of its match are read again.
     """
 
     timeline = step_timeline(ahead=FIVE_MINUTES)
+    buckets = Buckets("match_id", 16)
 
     def __init__(self, store: Store) -> None:
         place = f"{_OBJECT_COLUMNS}, frame bigint, track_id bigint, x double, y double"
@@ -72,7 +74,8 @@ class PlayerIntensity:
         return self.players.read()
 
     def _write(self, arrived: DataFrame, batch: int) -> None:
-        self.positions.write(batch, long_series(arrived).route(arrived, hot=standing_rows))
+        thinned = long_series(arrived).route(arrived, hot=standing_rows)
+        self.positions.write(batch, thinned, self.buckets)
         self.blocks.upsert(self._figures(self._touched_blocks(batch)), batch)
         players = (
             self.blocks.read(touched_by=self.blocks.changes(batch).select(*OBJECT_KEY))
@@ -88,10 +91,11 @@ class PlayerIntensity:
 
     def _touched_blocks(self, batch: int) -> DataFrame:
         """All rows so far of the padded blocks that a batch adds to."""
-        touched = self.timeline.cut(self.positions.read([batch])).select(*_BLOCK_KEY).distinct()
-        noted = self.blocks.read(before=batch, touched_by=touched).select(F.explode("batches"))
-        earlier = noted.agg(F.collect_set("col")).first()[0]
-        blocks = self.timeline.cut(self.positions.read([*earlier, batch]))
+        new = self.positions.read([batch])
+        touched = self.timeline.cut(new).select(*_BLOCK_KEY).distinct()
+        noted = self.blocks.read(before=batch, touched_by=touched)
+        earlier = noted.select(F.explode("batches"), self.buckets.number()).distinct().collect()
+        blocks = self.timeline.cut(new.unionByName(self.positions.read_buckets(earlier)))
         return attach(blocks, touched, _BLOCK_KEY, "semi") if earlier else blocks
 
     def _figures(self, blocks: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -93,17 +92,15 @@ def with_success_marker(writer: DataFrameWriter) -> DataFrameWriter:
 
 
 def make_new_folder(spark: SparkSession, folder: str) -> None:
-    file_system, path = _locate(spark, folder)
-    if file_system.exists(path):
+    if exists(spark, folder):
         raise FileExistsError(folder)
-    file_system.mkdirs(path)
+    make_folder(spark, folder)
 
 
-def mounted_path(spark: SparkSession, location: str) -> Path | None:
-    """The path under which tasks can open a location, or None if it is not on a mounted disk."""
-    file_system, path = _locate(spark, location)
-    address = file_system.makeQualified(path).toUri()
-    return Path(address.getPath()) if address.getScheme() == "file" else None
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Make a folder unless it is there."""
+    file_system, path = _locate(spark, folder)
+    file_system.mkdirs(path)
 
 
 def full_uri(spark: SparkSession, location: str) -> str:

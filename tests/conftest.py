@@ -21,7 +21,7 @@ TIGHT_LIMITS = {
     "pitchtrace.operators.joins.SALTS": 3,
     "pitchtrace.operators.pairs.TILE_POINTS": 5,
     "pitchtrace.plans.tactics.TILE_POINTS": 5,
-    "pitchtrace.sources.files.FILE_LINES": 30,
+    "pitchtrace.operators.hot_keys.LISTED_KEYS": 200,
     "pitchtrace.operators.timeline.MIN_BLOCK_LENGTH": 8,
 }
 
@@ -36,6 +36,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

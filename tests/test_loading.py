@@ -5,19 +5,14 @@ from pathlib import Path
 
 import pytest
 
-from pitchtrace.plans import upkeep
-from pitchtrace.plans.loading import (
-    DOCUMENT_QUARANTINE,
-    LINE_QUARANTINE,
-    DeliveryError,
-    load_deliveries,
-)
+from pitchtrace.plans import upkeep, views
+from pitchtrace.plans.loading import DeliveryError, load_deliveries
 from pitchtrace.sources import feed, files
 from pitchtrace.sources.inbox import FileInbox
-from pitchtrace.sources.store import Store
+from pitchtrace.sources.store import DOCUMENT_QUARANTINE, LINE_QUARANTINE, Store
 from pitchtrace.workspace import stage
 from tests.awkward import UNSOUND_LINES
-from tests.builders import document, tracking_line, write_deliveries
+from tests.builders import archived, document, tracking_line, write_deliveries, write_tables
 from tests.compare import assert_same, rows_of, run_duckdb
 
 FEEDS = {
@@ -54,7 +49,7 @@ def test_each_kind_of_damage_gets_its_reason(spark):
 
 
 def test_a_load_takes_what_is_listed_and_sound_and_can_be_repeated(spark, deliveries, output):
-    listed = manifest(spark, "007", "8", "9", "10")
+    listed = manifest(spark, "007", "8", "9", "10", "11")
     load_deliveries(listed, *deliveries, output)
     shapes = load_deliveries(listed, *deliveries, output, by_match=True)
 
@@ -71,12 +66,13 @@ def test_a_load_takes_what_is_listed_and_sound_and_can_be_repeated(spark, delive
     store = Store(spark, output)
     assert set(rows_of(store.detections, "match_id")) == {("007",), ("8",)}
     assert rows_of(store.matches, "stadium_name") == [("Stade Zoë",)] * 2
-    lines, documents = (
-        spark.read.parquet(store.path(table)) for table in (LINE_QUARANTINE, DOCUMENT_QUARANTINE)
-    )
+    columns = "match_id string, line_no bigint, line string"
+    lines = spark.read.schema(columns).parquet(store.path(LINE_QUARANTINE))
+    documents = spark.read.parquet(store.path(DOCUMENT_QUARANTINE))
     assert rows_of(lines, "match_id", "line_no", "line") == [("8", 2, "{cut off"), ("8", 3, "")]
     assert rows_of(documents, "file_name", "reason") == [
-        ("10_metadata.json", "missing_file"),
+        ("10_metadata.json", "unreadable"),
+        ("11_metadata.json", "missing_file"),
         ("9_metadata.json", "unreadable"),
     ]
 
@@ -97,16 +93,47 @@ def test_unknown_fields_can_become_columns(spark, tmp_path, output):
     load_deliveries(manifest(spark, "1", "2"), *folders, output, keep_unknown_fields=True)
 
     def stored(table, *columns):
-        return rows_of(spark.read.parquet(f"{output}/{table}.parquet"), *columns)
+        return rows_of(views.run_sql(spark, output, f"SELECT * FROM {table}", [table]), *columns)
 
-    assert stored("matches", "id", "round_day", "mixed", "stadium_id", "stadium_id_") == [
-        (1, 3, "1", 5, None),
-        (2, None, '{"a":1}', 5, "own"),
+    assert stored("matches", "id", "round_day", "mixed", "mixed_a", "ID_", "stadium_id_") == [
+        (1, 3, 1, None, None, None),
+        (2, None, None, 1, 5, "own"),
     ]
+    assert stored("matches", "stadium_id") == [(5,), (5,)]
     assert stored("teams", "id", "kit colour") == [(1, None), (1, "red"), (2, None), (2, None)]
     assert stored("players", "match_id", "kg") == [("1", None), ("1", None), ("2", 70.5)]
 
 
+def test_undeclared_values_come_back_as_they_were_written(spark, tmp_path):
+    documents = {
+        "1": document(1, code="EXP", Code=True, tags=[1], match_id=7, **{"it's `a`.b": {"": "é "}}),
+        "02": document(2, code="x", tags="[y]", players=[None, {"entry": 1.5, "kg": None}]),
+        "unlisted": document(3, code=3),
+    }
+    documents["1"] = documents["1"].replace('"EXP"', "1.50e1")
+    folder = write_tables(tmp_path, **archived(["1", "02"], {}, documents))
+    assert set(rows_of(views.query_undeclared_fields(spark, folder))) == {
+        ("matches", "1", 0, "code", None, "1.50e1"),
+        ("matches", "1", 0, "Code", None, "true"),
+        ("matches", "1", 0, "match_id", 7, None),
+        ("matches", "1", 0, "it's `a`.b_", None, "é "),
+        ("matches", "02", 0, "code", None, "x"),
+        ("matches", "02", 0, "tags", None, "[y]"),
+        ("players", "02", 2, "entry", 1.5, None),
+    }
+
+
+def test_only_listed_files_are_opened(spark, deliveries, output):
+    for folder in map(Path, deliveries):
+        (folder / "unlisted.txt.gz").write_text("Reading this fails, as it is not compressed.")
+        (folder / "old").mkdir()
+        (folder / "old" / "99_tracking.txt").write_text(tracking_line(6))
+    load_deliveries(manifest(spark, "99"), *deliveries, output, strict=True)
+    assert rows_of(Store(spark, output).timeframe, "match_id", "frame") == [("99", 5)]
+    with pytest.raises(Exception, match="unlisted.txt.gz"):
+        FileInbox(manifest(spark, "99"), *deliveries).raw_lines().collect()
+
+
 def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path, setting):
     lines = [tracking_line(n) if n % 7 else f"bad {n}" for n in range(1, 100)]
     inbox = FileInbox(manifest(spark), *write_deliveries(tmp_path, {"a b+c": lines}, {}))
@@ -117,12 +144,8 @@ def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path, settin
     ]
 
 
-@pytest.mark.parametrize("mounted", [True, False])
-def test_long_and_oddly_named_files_are_written_in_parts(spark, tmp_path, monkeypatch, mounted):
-    monkeypatch.setattr(files, "FILE_LINES", 20)
-    if not mounted:
-        monkeypatch.setattr("pitchtrace.workspace.mounted_path", lambda *_: None)
-    lengths = {"short.txt": 20, "long.txt": 90, "../up.txt": 2, "_hidden.txt": 2}
+def test_files_of_any_length_and_name_are_written_in_one_visible_layout(spark, tmp_path):
+    lengths = {"short.txt": 20, "long.txt": 90, "../up.txt": 2, "_hidden.txt": 2, "007": 1, "5% +é": 1}
     rows = [(name, n, f"línea {n}") for name, size in lengths.items() for n in range(1, size + 1)]
     lines = spark.createDataFrame(rows[::-1], "file_name string, line_no bigint, line string")
     folder = tmp_path / "out"
@@ -130,8 +153,8 @@ def test_long_and_oddly_named_files_are_written_in_parts(spark, tmp_path, monkey
     files.write_lines(lines, str(folder), order="line_no")
     read_back = files.with_line_numbers(stage(files.read_lines(spark, str(folder)), "lines"))
     assert rows_of(read_back, *lines.columns) == sorted(rows)
-    assert [file.name for file in folder.glob("*.txt")] == ["short.txt"] * mounted
-    assert len(list(folder.glob("_parts/file_name=long.txt/part-*"))) > 1
+    assert len(list(folder.glob("[!._]*"))) == len(list(folder.glob("file_name=*"))) == len(lengths)
+    assert len(list(folder.glob("file_name=long.txt/part-*"))) > 1
     with pytest.raises(FileExistsError):
         files.write_lines(lines, str(folder), order="line_no")
 
@@ -154,7 +177,8 @@ def test_an_exported_feed_loads_back_to_the_stored_rows(spark, awkward, tmp_path
         SELECT match_id, frame FROM timeframe UNION SELECT match_id, frame FROM trackable_object"""
     assert_same(lines.select("match_id", "frame"), run_duckdb(every_frame, awkward))
 
-    records = list(map(json.loads, (exported / "007_tracking.txt").read_text().splitlines()))
+    parts = sorted(exported.glob("file_name=007_tracking.txt/part-*"))
+    records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     frames = [record["frame"] for record in records]
     assert frames == sorted(set(frames)) != []
     assert all(seen.get("z", 0) is not None for record in records for seen in record["data"])

@@ -42,8 +42,8 @@ def test_scrambled_input_and_a_crash_leave_the_result_alone(
     monkeypatch.setattr("pitchtrace.sources.batch_tables.SNAPSHOT_EVERY", 2)
     write = BatchTable.write
 
-    def write_and_crash(table, batch, rows):
-        write(table, batch, rows)
+    def write_and_crash(table, batch, *contents):
+        write(table, batch, *contents)
         if batch == 1:
             raise OSError("stopped between writing a batch and committing it")
 
@@ -64,3 +64,19 @@ def test_a_late_correction_can_take_a_players_only_step_away(spark, tmp_path):
     job = positions.PlayerIntensity(Store(spark, str(tmp_path / "live")))
     assert replay(job, [detections], -F.col("track_id"), instalments=2).isEmpty()
     assert rows_of(job.players.read(before=1), "steps", "distance") == [(1, 1.0)]
+
+
+def test_a_batch_rereads_only_the_positions_of_the_matches_it_touches(spark, tmp_path, monkeypatch):
+    rows = [detection(1, 1, 0, 0, match_id=match) for match in "1234"] + [detection(2, 1, 1, 0)]
+    detections = Store(spark, write_tables(tmp_path, trackable_object=rows)).detections
+    reread, read_buckets = [], BatchTable.read_buckets
+
+    def noting_rows(table, parts):
+        found = read_buckets(table, parts)
+        reread.extend(rows_of(found, "match_id", "frame"))
+        return found
+
+    monkeypatch.setattr(BatchTable, "read_buckets", noting_rows)
+    job = positions.PlayerIntensity(Store(spark, str(tmp_path / "live")))
+    assert rows_of(replay(job, [detections], "frame", instalments=2), "match_id", "steps") == [("1", 1)]
+    assert reread == [("1", 1)]
