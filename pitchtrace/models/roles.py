@@ -7,13 +7,14 @@ from functools import partial, reduce
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.models.features import SEED, feature_vector
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import frame_periods
 from pitchtrace.tracking.lineups import attack_direction, listed_objects, rosters, team_positions
+from pitchtrace.tracking.positions import crowded_frames, known_people
 from pitchtrace.units import FRAME_KEY, OBJECT_KEY
 from pitchtrace.workspace import side_by_side, stage
 
@@ -59,11 +60,17 @@ def _predict(training: DataFrame, unseen: DataFrame) -> DataFrame:
 def _examples(store: Store) -> DataFrame:
     """``role`` and ``features`` of each listed object that was seen for long enough."""
     roster, measures = rosters(store).select(*OBJECT_KEY, "team_id", "directions"), _measures()
-    measured = (
-        team_positions(store, roster=roster)
-        .join(frame_periods(store.timeframe), list(FRAME_KEY), "left")
-        .withColumns(measures)
-    )
+    crowds, periods = crowded_frames(known_people(store.detections)), frame_periods(store.timeframe)
+    timed = team_positions(store, crowds, roster).join(periods, list(FRAME_KEY), "left")
+    measured = crowds.with_aggregates(
+        timed.withColumn("depth", F.col("x") * attack_direction()),
+        [*FRAME_KEY, "team_id"],
+        "trackable_object",
+        team_depth=F.avg("depth"),
+        last_depth=F.min("depth"),
+        first_depth=F.max("depth"),
+        team_y=F.avg("y"),
+    ).withColumns(measures)
 
     mean = {name: F.avg(name) for name in measures}
     spread = [F.stddev_pop("depth"), F.stddev_pop("breadth")]
@@ -82,16 +89,14 @@ def _examples(store: Store) -> DataFrame:
 
 def _measures() -> dict[str, Column]:
     """Where a player stands in one frame, on the pitch and among the team-mates on screen."""
-    x, y, direction = F.col("x"), F.col("y"), attack_direction()
-    team = Window.partitionBy(*FRAME_KEY, "team_id")
-    depth = x * direction
+    x, y, depth, direction = F.col("x"), F.col("y"), F.col("depth"), attack_direction()
     return {
         "depth": depth,
         "breadth": F.abs(y),
         "from_halfway": F.abs(x),
         "direction_known": direction.isNotNull().cast("double"),
-        "ahead_of_team": depth - F.avg(depth).over(team),
-        "ahead_of_last": depth - F.min(depth).over(team),
-        "behind_first": F.max(depth).over(team) - depth,
-        "flank": (y - F.avg(y).over(team)) * direction,
+        "ahead_of_team": depth - F.col("team_depth"),
+        "ahead_of_last": depth - F.col("last_depth"),
+        "behind_first": F.col("first_depth") - depth,
+        "flank": (y - F.col("team_y")) * direction,
     }

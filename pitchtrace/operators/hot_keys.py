@@ -11,15 +11,18 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.operators.joins import attach, is_small
+from pitchtrace.operators.joins import attach, attach_with_null_keys, is_small
 from pitchtrace.workspace import shuffle_width, stage
 
 logger = logging.getLogger(__name__)
 
 BUNDLE_COPIES = 1000
+# Up to this many hot keys are kept from the counting pass itself. More are written as a table.
+LISTED_KEYS = 100_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -47,11 +50,14 @@ class HotKeys:
             F.sum(F.lit(weight)).alias("size")
         )
         hot = sizes.where(F.col("size") > limit).select("digest")
-        if hot.isEmpty():
+        if not (first := [row.digest for row in hot.take(LISTED_KEYS + 1)]):
             return cls(columns, None)
         logger.info("some values of (%s) hold more than %d rows", ", ".join(columns), limit)
+        if len(first) <= LISTED_KEYS:
+            digests = rows.sparkSession.createDataFrame(pa.table({"digest": first}))
+        else:
+            digests = stage(hot, "hot-keys")
         # Too many to broadcast are joined as they are, and adaptive execution splits the hottest.
-        digests = stage(hot, "hot-keys")
         return cls(columns, F.broadcast(digests) if is_small(digests) else digests)
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -68,7 +74,7 @@ class HotKeys:
         return calm(calm_rows) if hot_rows is None else calm(calm_rows).unionByName(hot(hot_rows))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
-        """An inner or left join of ``rows`` to a ``lookup`` of any size with one row per key."""
+        """An inner or left join of ``rows`` to a ``lookup`` of any size with few rows per key."""
 
         def spread_out(hot_rows: DataFrame) -> DataFrame:
             needed = stage(self._part(lookup, "semi"), "hot-lookup")
@@ -76,6 +82,21 @@ class HotKeys:
 
         return self.route(rows, lambda calm: calm.join(lookup, list(self.columns), how), spread_out)
 
+    def with_aggregates(
+        self, rows: DataFrame, keys: Sequence[str], spread_by: str, **aggregates: Column
+    ) -> DataFrame:
+        """Add to each row the ``aggregates`` of its group. ``keys`` must include ``columns``."""
+
+        def by_window(calm: DataFrame) -> DataFrame:
+            group = Window.partitionBy(*keys)
+            return calm.withColumns({name: value.over(group) for name, value in aggregates.items()})
+
+        def by_join(hot: DataFrame) -> DataFrame:
+            totals = hot.groupBy(*keys).agg(*(v.alias(name) for name, v in aggregates.items()))
+            return attach_with_null_keys(hot, stage(totals, "hot-totals"), keys, spread_by)
+
+        return self.route(rows, by_window, by_join)
+
     def _part(self, rows: DataFrame, how: str) -> DataFrame:
         marked = rows.withColumn("digest", F.xxhash64(*self.columns))
         return marked.join(self.digests, "digest", how).drop("digest")

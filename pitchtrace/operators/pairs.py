@@ -99,9 +99,8 @@ def _tiles(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     own = first + F.pmod(F.xxhash64(*points.columns), end - first)
     later = F.when(F.col("exclusive"), end).otherwise(first)
     partners = F.concat(_range(F.lit(0), first), _range(later, F.col("tiles")))
-    layout = stage(_tile_layout(points, keys), "tile-layout")
     placed = (
-        attach(points, layout, [*keys, "label"], spread_by="x")
+        _with_tile_range(points, keys)
         .withColumn("other", F.explode(partners))
         .select(
             *(name for name in points.columns if name != "bundle"),
@@ -116,26 +115,30 @@ def _tiles(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return whole_lists(dealt, tile_pair).drop("low_tile", "high_tile")
 
 
-def _tile_layout(points: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each label, its tiles from ``first_tile`` up to ``end_tile``, of the group's ``tiles``.
+def _with_tile_range(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add each label's tiles, from ``first_tile`` up to ``end_tile``, of the group's ``tiles``.
 
     Most labels share the first tiles. One that fills tiles by itself has them ``exclusive``, and
-    as it never pairs with itself, those tiles need not meet each other.
+    as it never pairs with itself, those tiles need not meet each other. The sharing labels are
+    added up first, so a group's layout has at most a row for each tile.
     """
-    group, size = Window.partitionBy(*keys), F.col("count")
-    exclusive = size > TILE_POINTS
-    own_tiles = F.when(exclusive, F.ceil(size / TILE_POINTS)).otherwise(0)
-    shared_tiles = F.ceil(F.sum(F.when(exclusive, 0).otherwise(size)).over(group) / TILE_POINTS)
-    own_end = shared_tiles + F.sum(own_tiles).over(group.orderBy("label"))
-    labels = points.groupBy(*keys, "label").count()
-    return labels.select(
-        *keys,
-        "label",
-        exclusive.alias("exclusive"),
-        F.when(exclusive, own_end - own_tiles).otherwise(0).alias("first_tile"),
-        F.when(exclusive, own_end).otherwise(shared_tiles).alias("end_tile"),
-        (shared_tiles + F.sum(own_tiles).over(group)).alias("tiles"),
+    owner = F.when(F.col("count") > TILE_POINTS, F.col("label")).alias("label")
+    group, size = Window.partitionBy(*keys), F.col("size")
+    end = F.sum(size).over(group.orderBy(F.asc_nulls_first("label")))
+    tile_range = F.struct(
+        F.col("label").isNotNull().alias("exclusive"),
+        (end - size).alias("first_tile"),
+        end.alias("end_tile"),
+        F.sum(size).over(group).alias("tiles"),
     )
+    owners = points.groupBy(*keys, "label").count().groupBy(*keys, owner)
+    layout = owners.agg(F.ceil(F.sum("count") / TILE_POINTS).alias("size"))
+    layout = stage(layout.select(*keys, "label", tile_range.alias("own")), "tile-layout")
+
+    shared = layout.where(~F.col("own.exclusive")).select(*keys, F.col("own").alias("shared"))
+    placed = attach(points, layout, [*keys, "label"], "left", spread_by="x")
+    placed = attach(placed, shared, keys, "left", spread_by="x")
+    return placed.withColumn("own", F.coalesce("own", "shared")).select(*points.columns, "own.*")
 
 
 def _range(start: Column, stop: Column) -> Column:

@@ -19,8 +19,13 @@ from pitchtrace.operators.pairs import TILE_POINTS, tiled_lists, whole_lists
 from pitchtrace.operators.ranking import top
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.frames import frame_carriers, frame_periods, window_id
-from pitchtrace.tracking.lineups import attacking_positions, object_teams, team_positions
+from pitchtrace.tracking.frames import frame_periods, window_id
+from pitchtrace.tracking.lineups import (
+    around_carrier,
+    attacking_positions,
+    object_teams,
+    team_positions,
+)
 from pitchtrace.tracking.positions import (
     crowded_frames,
     frame_positions,
@@ -108,17 +113,12 @@ def marking_pairs(spark: SparkSession, folder: str) -> DataFrame:
 def pressure_on_carrier(spark: SparkSession, folder: str) -> DataFrame:
     """Give the ball carrier's nearest opponent in each frame, and the opponents within 5 m."""
     store = Store(spark, folder)
-    is_carrier = F.col("trackable_object") == F.col("carrier")
-    on_ball = F.max(F.when(is_carrier, F.struct("team_id", "x", "y")))
     opposed = F.col("team_id") != F.col("on_ball.team_id")
     gap = length(F.col("x") - F.col("on_ball.x"), F.col("y") - F.col("on_ball.y"))
     rounded = micrometres(F.col("distance"))
     closeness = F.when(opposed, F.struct(rounded, "trackable_object"))
     return (
-        team_positions(store)
-        .join(frame_carriers(store.timeframe), list(FRAME_KEY))
-        .withColumn("on_ball", on_ball.over(Window.partitionBy(*FRAME_KEY)))
-        .where(F.col("on_ball").isNotNull())
+        around_carrier(store, crowded_frames(known_people(store.detections)))
         .withColumn("distance", F.when(opposed, gap))
         .groupBy(*FRAME_KEY, "carrier", F.col("on_ball.team_id").alias("team_id"))
         .agg(

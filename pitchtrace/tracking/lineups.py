@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from pitchtrace.operators.hot_keys import HotKeys
 from pitchtrace.operators.joins import attach
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.frames import AWAY_GROUP, HOME_GROUP, frame_periods, frame_states
+from pitchtrace.tracking.frames import (
+    AWAY_GROUP,
+    HOME_GROUP,
+    frame_carriers,
+    frame_periods,
+    frame_states,
+)
 from pitchtrace.tracking.positions import (
     ball_positions,
     crowded_frames,
@@ -18,6 +24,7 @@ from pitchtrace.tracking.positions import (
 from pitchtrace.units import FRAME_KEY, OBJECT_KEY
 
 GOALKEEPER = "Goalkeeper"
+KICK_OFF_CLOCK = "00:00:00"
 
 
 def listed_objects(players: DataFrame) -> DataFrame:
@@ -43,14 +50,60 @@ def object_teams(players: DataFrame) -> DataFrame:
     return known.groupBy(*OBJECT_KEY).agg(F.min("team_id").alias("team_id"))
 
 
-def rosters(store: Store) -> DataFrame:
+def completed_sheets(store: Store) -> DataFrame:
+    """The line-ups, with missing object ids and teams taken from the same person's other entries.
+
+    Of a match's two teams, a person gets the one that lists them more often, or else the one with
+    fewer starters. An object id is only taken over if nobody else has it in that match.
+    """
+    players, person = store.players, ["match_id", "id"]
+    usual = players.groupBy("id").agg(F.mode("trackable_object", deterministic=True).alias("usual"))
+    holders = players.groupBy("match_id", F.col("trackable_object").alias("usual")).agg(
+        F.min("id").alias("holder")
+    )
+    objects = (
+        players.where(F.col("trackable_object").isNull())
+        .select(*person)
+        .distinct()
+        .join(usual, "id")
+        .join(holders, ["match_id", "usual"], "left")
+        .where(F.coalesce("holder", "id") == F.col("id"))
+    )
+
+    sides = F.explode(F.array_compact(F.array("home_team_id", "away_team_id"))).alias("team_id")
+    listings = players.groupBy("id", "team_id").agg(F.count("*").alias("listings"))
+    starters = players.groupBy("match_id", "team_id").agg(
+        F.count_if(F.col("start_time") == KICK_OFF_CLOCK).alias("starters")
+    )
+    preference = F.struct(-F.col("listings"), "starters", "team_id")
+    teams = (
+        players.groupBy(*person)
+        .agg(F.count("team_id").alias("teams"))
+        .where("teams = 0")
+        .join(store.matches.select("match_id", sides), "match_id")
+        .join(listings, ["id", "team_id"], "left")
+        .join(starters, ["match_id", "team_id"], "left")
+        .fillna(0, ["listings", "starters"])
+        .groupBy(*person)
+        .agg(F.min_by("team_id", preference).alias("likely_team"))
+    )
+    filled = {
+        "trackable_object": F.coalesce("trackable_object", "usual"),
+        "team_id": F.coalesce("team_id", "likely_team"),
+    }
+    joined = players.join(objects, person, "left").join(teams, person, "left")
+    return joined.withColumns(filled).select(*players.columns)
+
+
+def rosters(store: Store, sheets: DataFrame | None = None) -> DataFrame:
     """``listed_objects`` with their team's ``side`` and ``directions``, where these are known.
 
-    The side is 1 for home and -1 for away. For the directions see ``attack_direction``.
+    The side is 1 for home and -1 for away. For the directions see ``attack_direction``. ``sheets``
+    may stand in for the store's line-ups.
     """
     team = F.col("team_id")
     side = F.when(team == F.col("home_team_id"), 1).when(team == F.col("away_team_id"), -1)
-    listed = listed_objects(store.players)
+    listed = listed_objects(store.players if sheets is None else sheets)
     return listed.join(store.matches, "match_id", "left").select(
         *listed.columns, side.alias("side"), _directions(side)
     )
@@ -70,6 +123,15 @@ def team_positions(
     return frame_positions(with_roster(seen, roster, store), crowds or crowded_frames(seen))
 
 
+def around_carrier(store: Store, crowds: HotKeys) -> DataFrame:
+    """``team_positions`` in frames that show the ``carrier``, whose team and place is ``on_ball``."""
+    carried = team_positions(store, crowds).join(frame_carriers(store.timeframe), list(FRAME_KEY))
+    is_carrier = F.col("trackable_object") == F.col("carrier")
+    on_ball = F.max(F.when(is_carrier, F.struct("team_id", "x", "y")))
+    placed = crowds.with_aggregates(carried, FRAME_KEY, "trackable_object", on_ball=on_ball)
+    return placed.where(F.col("on_ball").isNotNull())
+
+
 def attack_direction() -> Column:
     """From ``directions``: 1 if the attack in a row's ``period`` is towards +x, -1 towards -x."""
     period = F.col("period")

@@ -68,13 +68,15 @@ def series_positions(
 
 
 def frame_positions(detections: DataFrame, crowds: HotKeys | None = None) -> DataFrame:
-    """One position per object of each frame, with the rows of a frame together in one task.
+    """One position per object of each frame. A frame's rows are in one task, unless it is crowded.
 
     ``crowds`` saves a pass if the caller already has the ``crowded_frames``.
     """
-    thinned = (crowds or crowded_frames(detections)).route(detections, hot=standing_rows)
     order = Window.partitionBy(*FRAME_KEY).orderBy("trackable_object", *PRECEDENCE)
-    return first_of_each(thinned, "trackable_object", order).drop("track_id")
+    chosen = (crowds or crowded_frames(detections)).route(
+        detections, lambda calm: first_of_each(calm, "trackable_object", order), standing_rows
+    )
+    return chosen.drop("track_id")
 
 
 def standing_rows(detections: DataFrame) -> DataFrame:
