@@ -26,15 +26,14 @@ _GRID = {"cell_x": range(-6, 6), "cell_y": range(-4, 4)}
 PLAY_PARTS = 5
 # A play that lasts twice as long differs as much as one that runs this many metres aside.
 METRES_PER_DOUBLING = 3.0
-# Plays differ in few ways, so a few sort orders find nearly all of their true neighbours.
-PLAY_ORDERS = 8
 _JOIN_FRAMES = 10 * FPS
 
 
 def approx_similar_players(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
     """Find, for scouting, the five players whose use of the pitch is most like each player's.
 
-    The search is approximate; ``similarity`` is the exact cosine of the two players' heatmaps.
+    The search is exact but for the rare cells off the pitch, which it takes for the nearest on it.
+    ``similarity`` is the exact cosine of the two players' whole heatmaps.
     """
     player = Window.partitionBy("trackable_object")
     frames = F.col("frames").cast("double")
@@ -65,15 +64,14 @@ def find_similar_plays(spark: SparkSession, folder: str, count: int = 3) -> Data
 
     Spells are compared by the ball's path, turned towards the opponents' goal, and by how long
     they last. ``distance`` is about the root mean square gap between the two paths in metres. The
-    search is approximate. A spell cannot be compared if its ball or direction is never known.
+    search is exact. A spell has one row of nulls if its ball or direction is never known, or if no
+    other match has a spell to compare it with.
     """
-    plays = stage(_plays(Store(spark, folder)), "plays")
-    bounds = ["match_id", "first_frame", "last_frame"]
-    own = plays.select("item", *bounds)
+    store, bounds = Store(spark, folder), ["match_id", "first_frame", "last_frame"]
+    own = stage(spells(store.timeframe).select(F.xxhash64(*bounds).alias("item"), *bounds), "spells")
     similar = own.toDF("neighbour", *(f"similar_{name}" for name in bounds))
-    found = nearest_neighbours(plays.withColumn("family", F.col("match_id")), count, PLAY_ORDERS)
-    matched = found.join(own, "item").join(similar, "neighbour")
-    return matched.select(*bounds, "place", *similar.columns[1:], "distance")
+    found = nearest_neighbours(stage(_plays(store, own), "plays"), count).join(similar, "neighbour")
+    return own.join(found, "item", "left").select(*bounds, "place", *similar.columns[1:], "distance")
 
 
 def _on_pitch_vectors(profiles: DataFrame) -> DataFrame:
@@ -93,11 +91,11 @@ def _on_pitch_vectors(profiles: DataFrame) -> DataFrame:
     )
 
 
-def _plays(store: Store) -> DataFrame:
-    """Each spell with a unique ``item`` number and the ``vector`` that describes it."""
+def _plays(store: Store, items: DataFrame) -> DataFrame:
+    """The ``vector`` that describes each spell in which the ball was seen."""
     frame, first, last = F.col("frame"), F.col("first_frame"), F.col("last_frame")
     stretch = F.explode(F.sequence(cell(first, _JOIN_FRAMES), cell(last, _JOIN_FRAMES)))
-    spans = spells(store.timeframe).select("match_id", first, last, stretch.alias("stretch"))
+    spans = items.withColumn("stretch", stretch)
     part = F.floor((frame - first) * PLAY_PARTS / (last - first + 1))
     parts = range(PLAY_PARTS)
     paths = (
@@ -105,7 +103,7 @@ def _plays(store: Store) -> DataFrame:
         .withColumn("stretch", cell(frame, _JOIN_FRAMES))
         .join(spans, ["match_id", "stretch"])
         .where(frame.between(first, last))
-        .groupBy("match_id", first, last)
+        .groupBy("item", "match_id", first, last)
         .agg(*(F.avg(F.when(part == p, F.col(a))).alias(f"{a}{p}") for p in parts for a in "xy"))
     )
     # A part in which the ball was not seen takes the position of the nearest part in which it was.
@@ -116,5 +114,4 @@ def _plays(store: Store) -> DataFrame:
         for axis in "xy"
     ]
     vector = F.array(*path, F.log2(last - first + 1) * METRES_PER_DOUBLING)
-    item = F.monotonically_increasing_id()
-    return paths.select("match_id", first, last, item.alias("item"), vector.alias("vector"))
+    return paths.select("item", F.col("match_id").alias("family"), vector.alias("vector"))

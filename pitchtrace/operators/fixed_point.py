@@ -3,10 +3,16 @@
 Each ``system`` is a set of equations ``value[node] = constant + sum(weight * value[source])``
 with non-negative terms. Systems are counted first. A small one is solved inside one task; a large
 one is iterated with joins, so it never has to fit anywhere.
+
+An iteration runs for as long as it takes to prove its error small. If doubling the passes so far
+has raised no value by more than a share s of itself, each further such stretch adds at most s times
+what the one before it added. That series bounds what is still missing.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -20,11 +26,10 @@ TASK_ROWS = 1_000_000
 # Up to this many nodes it is solved as a dense matrix, which is exact however slowly it converges.
 DENSE_NODES = 2000
 TOLERANCE = 1e-10
-MAX_PASSES = 5000
 
 
 def least_fixed_point(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """``system``, ``node`` and ``value`` of the smallest non-negative solution.
+    """``system``, ``node`` and ``value`` of the smallest non-negative solution, which must exist.
 
     ``nodes`` has ``system``, ``node`` and ``constant``. ``links`` has at most one ``weight`` per
     ``system``, ``node`` and ``source``; a source that is not among the nodes is worth 0. Both are
@@ -77,31 +82,48 @@ def _by_elimination(
 def _by_substitution(
     constants: np.ndarray, rows: np.ndarray, sources: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    values = constants
-    for _ in range(MAX_PASSES):
-        updated = constants + np.bincount(rows, weights * values[sources], len(constants))
-        if np.max(updated - values) <= TOLERANCE:
-            return updated
-        values = updated
-    raise RuntimeError(f"no fixed point within {MAX_PASSES} passes")
+    values, passes = constants, 1
+    while True:
+        earlier = values
+        for _ in range(passes):
+            values = constants + np.bincount(rows, weights * values[sources], len(constants))
+        growth = np.max(1 - earlier[values > 0] / values[values > 0], initial=0)
+        if _is_close(growth, values.max()):
+            return values
+        passes *= 2
+
+
+def _is_close(growth: float, largest: float) -> bool:
+    """Whether values are final of which at most the share ``growth`` came in the later passes."""
+    if not math.isfinite(largest):
+        raise ArithmeticError("the equations have no finite solution")
+    if growth >= 0.5:
+        return False
+    share = growth / (1 - growth)
+    return largest * share**2 / (1 - share) <= TOLERANCE
 
 
 def _iterated(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Substitute from below until no value moves by more than ``TOLERANCE``."""
-    links = stage(links, "links")
-    values = stage(nodes.withColumn("value", F.col("constant")), "values")
-    for _ in range(MAX_PASSES):
-        sources = values.select("system", F.col("node").alias("source"), "value")
-        inflows = (
-            links.join(sources, ["system", "source"])
-            .groupBy("system", "node")
-            .agg(F.sum(F.col("weight") * F.col("value")).alias("inflow"))
-        )
-        updated = F.col("constant") + F.coalesce("inflow", F.lit(0.0))
-        substituted = values.join(inflows, ["system", "node"], "left").withColumns(
-            {"change": updated - F.col("value"), "value": updated}
-        )
-        values = stage(substituted.drop("inflow"), "values")
-        if values.where(F.col("change") > TOLERANCE).isEmpty():
+    """Substitute from below, with a join for each pass."""
+    links, value = stage(links, "links"), F.col("value")
+    values, passes = stage(nodes.withColumn("value", F.col("constant")), "values"), 1
+    while True:
+        values = values.withColumn("earlier", value)
+        for _ in range(passes):
+            values = stage(_substituted(values, links), "values")
+        growth, largest = values.agg(F.max(1 - F.try_divide("earlier", value)), F.max(value)).first()
+        if _is_close(growth or 0, largest or 0):
             return values.select("system", "node", "value")
-    raise RuntimeError(f"no fixed point within {MAX_PASSES} passes")
+        passes *= 2
+
+
+def _substituted(values: DataFrame, links: DataFrame) -> DataFrame:
+    sources = values.select("system", F.col("node").alias("source"), "value")
+    inflows = (
+        links.join(sources, ["system", "source"])
+        .groupBy("system", "node")
+        .agg(F.sum(F.col("weight") * F.col("value")).alias("inflow"))
+    )
+    updated = F.col("constant") + F.coalesce("inflow", F.lit(0.0))
+    joined = values.join(inflows, ["system", "node"], "left")
+    return joined.withColumn("value", updated).drop("inflow")

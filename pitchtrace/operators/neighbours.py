@@ -1,97 +1,125 @@
-"""Approximate nearest neighbours by Euclidean distance, without comparing all pairs.
+"""Exact nearest neighbours by Euclidean distance, without comparing all pairs.
 
-Items are sorted by which side of a series of hyperplanes they lie on, so that near items tend to
-sort together, and each is compared with those around it. Several such orders make up for each
-other's misses (an LSH forest; Bawa, Condie and Ganesan, 2005). A sort has no buckets that could
-overflow: equal items simply spread over as many tasks as they need.
+Pivots part the space into cells, and a cell with many items is cut into tiles. An item first
+searches its own tile. The last neighbour found there gives it a reach, and it then widens its
+search to the cells whose border lies within that reach (Lu et al., "Efficient Processing of k
+Nearest Neighbor Joins using MapReduce", 2012). The pivots decide the work, never the result.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitchtrace.operators.joins import attach
 from pitchtrace.operators.ranking import top
-from pitchtrace.workspace import shuffle_width
+from pitchtrace.workspace import stage
 
-# In each order, an item is compared with about this many items on either side.
-SPAN = 512
-ROWS_PER_TASK = 16 * SPAN
+CELL_ITEMS = 256
+TILE_ITEMS = 4096
+MAX_PIVOTS = 4096
 
-_PLANES_PER_ORDER = 48
-_PIVOTS = 1024
+_BLOCK_ROWS = 256
+_DECIMALS = 9
+_SLACK = 1e-4
 
 
-def nearest_neighbours(items: DataFrame, count: int, max_orders: int = 64) -> DataFrame:
+def nearest_neighbours(items: DataFrame, count: int) -> DataFrame:
     """``item``, ``neighbour``, ``distance`` and ``place`` of up to ``count`` neighbours per item.
 
     ``items`` has a unique bigint ``item``, a ``vector`` and a ``family``, whose members are never
-    each other's neighbours. It is read several times. Up to ``SPAN`` items the result is exact;
-    beyond that, the number of orders grows slowly, up to ``max_orders``, to keep the recall.
+    each other's neighbours. It is read several times. Ties go to the lower item.
     """
-    total = items.count()
-    orders = 1 if total <= SPAN else min(math.ceil(4 * (total / SPAN) ** 0.3), max_orders)
-    placed = items.select(
-        "item", "family", "vector", F.posexplode(_signatures(items, orders)).alias("order", "sides")
+    wanted = min(math.ceil(items.count() / CELL_ITEMS), MAX_PIVOTS)
+    pivots = np.array([row.vector for row in items.orderBy(F.xxhash64("item")).take(wanted)])
+    cell_of = F.arrow_udf(lambda vectors: _cells(pivots, vectors), "long")
+    within_reach = F.arrow_udf(lambda *columns: _cells_within(pivots, *columns), "array<long>")
+
+    placed = items.select("item", "family", "vector", cell_of("vector").alias("cell"))
+    placed = stage(placed, "cells")
+    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / TILE_ITEMS).alias("tiles"))
+    tile = F.struct("cell", F.pmod(F.xxhash64("item"), "tiles").alias("part"))
+    placed = attach(placed, sizes, ["cell"], spread_by="item").withColumn("tile", tile)
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        members = F.sort_array(F.collect_list(F.struct("item", "family", "vector")))
+        return rows.groupBy("cell", "tile").agg(members.alias(name))
+
+    def search(meetings: DataFrame) -> DataFrame:
+        found = "item bigint, neighbour bigint, distance double"
+        return meetings.select("seekers", "targets").mapInArrow(partial(_search, count), found)
+
+    tiles = stage(packed(placed, "targets"), "tiles")
+    reaches = (
+        search(tiles.withColumn("seekers", F.col("targets")))
+        .groupBy("item")
+        .agg(F.when(F.count("*") == count, F.max("distance")).alias("reach"))
     )
-    tasks = min(max(1, total * orders // ROWS_PER_TASK), shuffle_width(items.sparkSession))
-    candidates = (
-        placed.repartitionByRange(tasks, "order", "sides", _shuffled())
-        .sortWithinPartitions("order", "sides", _shuffled())
-        .mapInPandas(partial(_sweep, count), "item bigint, neighbour bigint, distance double")
-        .groupBy("item", "neighbour")
-        .agg(F.min("distance").alias("distance"))
+    reach = F.coalesce("reach", F.lit(math.inf))
+    visits = placed.join(reaches, "item", "left").withColumn(
+        "cell", F.explode_outer(within_reach("vector", reach))
     )
-    return top(candidates, ["item"], ["distance", "neighbour"], count)
+    candidates = search(packed(visits, "seekers").join(tiles.hint("merge"), "cell"))
+    return top(candidates, ["item"], [F.round("distance", _DECIMALS), "neighbour"], count)
 
 
-def _shuffled() -> Column:
-    """An arbitrary but repeatable order of items, in which families mix."""
-    return F.xxhash64("item")
+def _cells(pivots: np.ndarray, vectors: pa.Array) -> pa.Array:
+    nearest = [squares.argmin(axis=1) for _, squares in _blocks(_matrix(vectors), pivots)]
+    return pa.array(np.concatenate(nearest))
 
 
-def _signatures(items: DataFrame, orders: int) -> Column:
-    """Per order, a number whose bits tell a vector's side of planes that part two of the items."""
-    pivots = np.array([row.vector for row in items.orderBy(_shuffled()).take(_PIVOTS)])
-    if not len(pivots):
-        return F.array(F.lit(0))
-    picks = np.random.default_rng(0).integers(len(pivots), size=(2, orders * _PLANES_PER_ORDER))
-    one, other = pivots[picks]
-    normals, levels = (one - other).T, ((one - other) * (one + other)).sum(axis=1) / 2
-    bits = 1 << np.arange(_PLANES_PER_ORDER)
+def _cells_within(pivots: np.ndarray, vectors: pa.Array, reaches: pa.Array) -> pa.Array:
+    """A cell lies beyond the plane halfway between its pivot and the item's own."""
+    cells = []
+    for rows, squares in _blocks(_matrix(vectors), pivots):
+        apart = np.sqrt(_squared_distances(pivots[squares.argmin(axis=1)], pivots)) + _SLACK
+        border = (squares - squares.min(axis=1, keepdims=True)) / (2 * apart)
+        cells += map(np.flatnonzero, border <= reaches.to_numpy()[rows, None] + _SLACK)
+    return pa.array(cells, pa.list_(pa.int64()))
 
-    def sign(vectors: pd.Series) -> pd.Series:
-        sides = np.stack(vectors) @ normals > levels
-        return pd.Series(list(sides.reshape(-1, orders, _PLANES_PER_ORDER) @ bits))
 
-    return F.pandas_udf(sign, "array<bigint>")("vector")
-
-
-def _sweep(count: int, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Compare each stretch of ``SPAN`` sorted rows with itself and with the rows before it."""
-    behind = None
+def _search(count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), SPAN):
-            rows = pd.concat([behind, batch.iloc[start : start + SPAN]])
-            yield from (_nearest_among(alike, count) for _, alike in rows.groupby("order"))
-            behind = rows.iloc[-SPAN:]
-
-
-def _nearest_among(rows: pd.DataFrame, count: int) -> pd.DataFrame:
-    item, vectors = rows["item"].to_numpy(), np.stack(rows["vector"])
-    family = pd.factorize(rows["family"])[0]
-    # Along a row this differs from the squared distance only by a constant.
-    remoteness = np.square(vectors).sum(axis=1) - 2 * vectors @ vectors.T
-    remoteness[family[:, None] == family] = np.inf
-    count = min(count, len(rows))
-    one = np.repeat(np.arange(len(rows)), count)
-    other = np.argpartition(remoteness, count - 1, axis=1)[:, :count].ravel()
-    distance = np.linalg.norm(vectors[one] - vectors[other], axis=1)
-    found = pd.DataFrame({"item": item[one], "neighbour": item[other], "distance": distance})
-    return found[family[one] != family[other]]
+        for seekers, targets in zip(*batch.columns, strict=True):
+            yield from _nearest_among(seekers.values, targets.values, count)
+
+
+def _nearest_among(seekers: pa.Array, targets: pa.Array, count: int) -> Iterator[pa.RecordBatch]:
+    ones, others = (_matrix(side.field("vector")) for side in (seekers, targets))
+    families = pa.concat_arrays([seekers.field("family"), targets.field("family")])
+    own, theirs = np.split(families.dictionary_encode().indices.to_numpy(), [len(seekers)])
+    for rows, squares in _blocks(ones, others):
+        squares = np.where(own[rows, None] == theirs, np.inf, squares.round(_DECIMALS))
+        pairs, each = [], np.arange(len(rows))
+        for _ in range(count):
+            nearest = squares.argmin(axis=1)
+            pairs.append(np.stack([rows, nearest])[:, np.isfinite(squares[each, nearest])])
+            squares[each, nearest] = np.inf
+        one, other = np.hstack(pairs)
+        found = {
+            "item": seekers.field("item").take(one),
+            "neighbour": targets.field("item").take(other),
+            "distance": np.linalg.norm(ones[one] - others[other], axis=1),
+        }
+        yield pa.record_batch(found)
+
+
+def _blocks(ones: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few rows of ``ones`` at a time: their numbers and their squared distances to ``others``."""
+    for rows in np.array_split(np.arange(len(ones)), math.ceil(len(ones) / _BLOCK_ROWS)):
+        yield rows, _squared_distances(ones[rows], others)
+
+
+def _squared_distances(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    lengths = np.square(ones).sum(axis=1, keepdims=True) + np.square(others).sum(axis=1)
+    return np.maximum(lengths - 2 * ones @ others.T, 0)
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)

@@ -9,6 +9,7 @@ from pitchtrace.plans import season, spread
 from pitchtrace.plans.season_sql import EXACT_GROUND_COVERED, SORTED_SPEEDS
 from pitchtrace.plans.spread_sql import EXACT_WINDOW_MEANS
 from pitchtrace.sources.store import Store
+from tests.builders import HOME, detection, frame_row, match_row, player_row, write_tables
 from tests.compare import assert_same, rows_of, run_duckdb
 
 
@@ -17,6 +18,20 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def many_players(tmp_path):
+    """Made-up players, each of whom strays about a spot of their own."""
+    dice, players, frames = np.random.default_rng(4), range(1, 801), range(100)
+    places = dice.uniform(-30, 30, (len(players) + 1, 1, 2)) + dice.normal(0, 6, (len(players) + 1, 100, 2))
+    return write_tables(
+        tmp_path,
+        trackable_object=[detection(f, who, *places[who, f]) for who in players for f in frames],
+        timeframe=map(frame_row, frames),
+        players=[player_row(who, HOME) for who in players],
+        match_info=[match_row()],
+    )
+
+
 def test_speed_percentiles_are_within_half_a_percent_of_their_rank(spark, folder):
     speeds_of = dict(rows_of(run_duckdb(SORTED_SPEEDS, folder)))
     estimates = rows_of(season.approx_speed_percentiles(spark, folder))
@@ -52,6 +67,7 @@ def test_sampled_spread_is_within_ten_percent(spark, folder):
         assert row.frames < 300 or row.mean_distance == pytest.approx(row.exact, rel=0.1)
 
 
+@pytest.mark.parametrize("folder", ["sample", "awkward", "many_players"], indirect=True)
 def test_similar_players_are_the_most_similar(spark, folder):
     visits = run_duckdb(PITCH_PROFILES, folder).to_pandas()
     profiles = visits.pivot(index="trackable_object", columns="cell", values="frames").fillna(0)

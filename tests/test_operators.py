@@ -120,10 +120,26 @@ def test_systems_of_every_size_reach_their_least_fixed_point(table, monkeypatch)
     assert [value for *_, value in rows_of(values)] == pytest.approx(expected, abs=1e-9)
 
 
-def test_most_nearest_neighbours_are_found_among_many_items(table):
-    vectors = np.random.default_rng(8).normal(size=(6 * neighbours.SPAN, 8))
-    items = table([(n, n, list(v)) for n, v in enumerate(vectors)], "item family vector")
-    found = neighbours.nearest_neighbours(items, 5).toArrow().to_pandas()
-    fifth_best = np.array([np.sort(np.linalg.norm(vectors - v, axis=1))[5] for v in vectors])
-    assert len(found) == 5 * len(vectors) and (found["item"] != found["neighbour"]).all()
-    assert np.mean(found["distance"] <= fifth_best[found["item"]] + 1e-9) >= 0.95
+def test_a_slowly_mixing_chain_of_many_nodes_is_solved(table):
+    size = fixed_point.DENSE_NODES + 100
+    nodes = [(0, node, 0.001) for node in range(size)]
+    links = [(0, node, (node + 1) % size, 0.999) for node in range(size)]
+    values = fixed_point.least_fixed_point(
+        table(nodes, "system node constant"), table(links, "system node source weight")
+    )
+    assert [value for *_, value in rows_of(values)] == pytest.approx([1] * size, abs=1e-9)
+
+
+@pytest.mark.parametrize("dimensions", [2, 11])
+def test_nearest_neighbours_equal_brute_force_among_many_items(table, monkeypatch, dimensions):
+    monkeypatch.setattr(neighbours, "TILE_ITEMS", 300)
+    vectors = np.random.default_rng(8).normal(size=(3000, dimensions))
+    vectors[::3] = vectors[0]
+    families = np.arange(len(vectors)) // 10
+    items = table([(n, n // 10, list(v)) for n, v in enumerate(vectors)], "item family vector")
+
+    expected = []
+    for item, vector in enumerate(vectors):
+        gaps = np.where(families == families[item], np.inf, np.linalg.norm(vectors - vector, axis=1))
+        expected += [(item, *near) for near in enumerate(np.argsort(gaps, kind="stable")[:5], 1)]
+    assert rows_of(neighbours.nearest_neighbours(items, 5), "item", "place", "neighbour") == expected
