@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchtrace.units import FPS
+
 _CLOCK_PATTERN = r"\A([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d\d\z"
 _DAY_SECONDS = 24 * 3600
 
@@ -28,6 +30,11 @@ def milliseconds(clock: Column) -> Column:
     return F.when(clock.rlike(_CLOCK_PATTERN), _seconds(clock) * 1000 + _field(clock, 10) * 10)
 
 
+def frames(clock: Column) -> Column:
+    """Whole frames since ``00:00:00.00``."""
+    return F.floor(milliseconds(clock) * FPS / 1000)
+
+
 def shifted(clock: Column, seconds: int) -> Column:
     """The clock ``seconds`` later, with its fraction kept, wrapping at 24 hours."""
     later = F.pmod(_seconds(clock) + seconds, F.lit(_DAY_SECONDS))

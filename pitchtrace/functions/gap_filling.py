@@ -31,11 +31,17 @@ REACH_FRAMES = RECALL_FRAMES + HEADING_FRAMES + SMOOTHING_FRAMES
 
 
 def complete(
-    frames: np.ndarray, seen: np.ndarray, slots: np.ndarray
+    frames: np.ndarray, seen: np.ndarray, slots: np.ndarray, totals: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``seen[frame, player, axis]`` with each NaN estimated, and the likely errors in metres."""
+    """``seen[frame, player, axis]`` with each NaN estimated, and the likely errors in metres.
+
+    If there are more players than these, ``totals`` has for each frame the summed offsets from
+    their slots, along and across, and the number of all who are seen.
+    """
     known = ~np.isnan(seen[:, :, 0])
-    expected = slots + _shifts(frames, np.nan_to_num(seen - slots), known)[:, None]
+    if totals is None:
+        totals = np.column_stack([np.nansum(seen - slots, axis=1), known.sum(axis=1)])
+    expected = slots + _shifts(frames, totals)[:, None]
     player, row = np.nonzero(~known.T)
     detours, doubt = _bridge(frames, np.nan_to_num(seen - expected), known, row, player)
 
@@ -46,9 +52,8 @@ def complete(
     return places, errors
 
 
-def _shifts(frames: np.ndarray, offsets: np.ndarray, known: np.ndarray) -> np.ndarray:
+def _shifts(frames: np.ndarray, totals: np.ndarray) -> np.ndarray:
     """The mean offset from the slots around each frame, or lately if nobody is on screen."""
-    totals = np.column_stack([offsets.sum(axis=1), known.sum(axis=1)])
     running = np.vstack([np.zeros(3), totals.cumsum(axis=0)])
     through = running[np.searchsorted(frames, frames + SMOOTHING_FRAMES, "right")]
     near, lately = (

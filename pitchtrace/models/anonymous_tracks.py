@@ -10,12 +10,14 @@ from pitchtrace.models.off_camera import full_positions
 from pitchtrace.operators.joins import attach
 from pitchtrace.operators.ranking import lowest, top
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.lineups import listed_objects
-from pitchtrace.tracking.positions import people, recognised
+from pitchtrace.tracking.lineups import completed_sheets, listed_objects
+from pitchtrace.tracking.positions import crowded_frames, people, recognised
 from pitchtrace.units import FRAME_KEY, OBJECT_KEY, TRACK_KEY
 from pitchtrace.workspace import stage, stage_all
 
-MIN_TRACK_FRAMES = 3
+# A few frames fit somebody by chance far more easily than many. This much misfit is shared among
+# the frames of a track, so a very short one has to lie close to a confident estimate.
+CHANCE_MISFIT = 2.0
 # A track can only be a player who is missing, and whom no better track claims, for this share of
 # its frames.
 MATCH_SHARE = 0.8
@@ -44,10 +46,10 @@ def identify_anonymous_tracks(spark: SparkSession, folder: str) -> DataFrame:
     by_track = top(named, TRACK_KEY, [F.desc("count"), who], 1).select(
         *TRACK_KEY, who, F.lit("same_track").alias("evidence")
     )
-    unnamed = tracks.where(F.col("frames") >= MIN_TRACK_FRAMES).join(named, list(TRACK_KEY), "anti")
-    open_points = points.join(unnamed, list(TRACK_KEY))
+    unnamed = tracks.join(named, list(TRACK_KEY), "anti")
+    open_points = stage(points.join(unnamed, list(TRACK_KEY)), "open-points")
     by_position = _likeliest_missing_players(open_points, full_positions(store))
-    squad = listed_objects(store.players).dropna(subset="team_id")
+    squad = listed_objects(completed_sheets(store))
     verdicts = (
         by_track.unionByName(by_position, allowMissingColumns=True)
         .join(squad, list(OBJECT_KEY))
@@ -66,16 +68,17 @@ def with_identities(detections: DataFrame, identities: DataFrame) -> DataFrame:
 
 def _likeliest_missing_players(points: DataFrame, estimates: DataFrame) -> DataFrame:
     """The missing player that fits each track best, unless another track fits them better."""
-    missing = estimates.where(~F.col("observed")).select(
+    missing = recognised(estimates.where(~F.col("observed"))).select(
         *FRAME_KEY, "trackable_object", F.struct("x", "y", "likely_error").alias("estimate")
     )
     gap = length(F.col("x") - F.col("estimate.x"), F.col("y") - F.col("estimate.y"))
     # The negative log-likelihood, up to constants, of an error with heavy tails. A near miss of
     # a confident estimate counts for more than a hit of a vague one.
     error = F.col("estimate.likely_error")
-    misfit = F.log(error + gap * gap / error)
+    misfit = F.log(error + gap * gap / error) + CHANCE_MISFIT / F.col("frames")
     fits = (
-        points.join(missing, list(FRAME_KEY))
+        crowded_frames(points)
+        .join(points, missing, "inner", spread_by="track_id")
         .groupBy(*TRACK_KEY, "frames", "trackable_object")
         .agg(
             F.count("*").alias("missing_frames"),

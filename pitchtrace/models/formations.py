@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pitchtrace.operators.joins import attach
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import frame_periods, window_id
-from pitchtrace.tracking.lineups import GOALKEEPER, turned
+from pitchtrace.tracking.lineups import GOALKEEPER, object_teams, turned
 from pitchtrace.tracking.positions import frame_positions, known_people
 from pitchtrace.tracking.stints import STINT_KEY, stints
 from pitchtrace.units import FIVE_MINUTES, FPS, FRAME_KEY, MINUTE
@@ -61,23 +61,43 @@ def detect_formations(spark: SparkSession, folder: str, frames: int = FIVE_MINUT
     windows with the same verdict; where ``previous_formation`` is not null, ``first_frame`` is a
     change. A window that shows too little of the team goes with the verdict before it.
     ``misfit`` is the players' typical distance from the ideal shape, in units of the team's extent.
+
+    Every team of a tracked match has a row. If no window can be judged, its formation is null and
+    the ``reason`` is ``unknown_direction`` or ``too_little_seen``.
     """
     store = Store(spark, folder)
-    outfield = stints(store).where(~F.col("role").eqNullSafe(GOALKEEPER)).drop("role")
+    outfield = stints(store).dropna(subset="team_id").where(~F.col("role").eqNullSafe(GOALKEEPER))
+    outfield = stage(outfield.drop("role"), "outfielders")
     timed = frame_positions(known_people(store.detections)).join(
         frame_periods(store.timeframe), list(FRAME_KEY)
     )
     verdicts = (
-        turned(attach(timed, stage(outfield, "outfielders"), STINT_KEY), F.col("direction"))
+        turned(attach(timed, outfield, STINT_KEY), F.col("direction"))
         .withColumn("window_id", window_id(frames))
         .groupBy(*_WINDOW_KEY)
         .applyInArrow(_judge_window, from_arrow_schema(_VERDICT))
     )
 
+    team = ["match_id", "team_id"]
+    tracked = store.detections.select("match_id").distinct()
+    teams = object_teams(store.players).select(*team).distinct().join(tracked, "match_id", "semi")
+    directions = outfield.groupBy(*team).agg(F.count("direction").alias("directions"))
+    lack = F.when(F.col("directions") == 0, "unknown_direction").otherwise("too_little_seen")
+    return (
+        teams.join(_spells(verdicts), team, "left")
+        .join(directions, team, "left")
+        .withColumn("reason", F.when(F.col("formation").isNull(), lack))
+        .fillna(1, "spell")
+        .drop("directions")
+    )
+
+
+def _spells(verdicts: DataFrame) -> DataFrame:
     order = Window.partitionBy("match_id", "team_id").orderBy("first_frame")
     earlier = order.rowsBetween(Window.unboundedPreceding, 0)
     whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    telling = F.col("frames") >= F.least(F.max("frames").over(whole), F.lit(CHANGE_FRAMES))
+    judged_frames = F.when(F.col("formation").isNotNull(), F.col("frames"))
+    telling = judged_frames >= F.least(F.max(judged_frames).over(whole), F.lit(CHANGE_FRAMES))
     nearest_trusted = F.coalesce(
         F.last("trusted", ignorenulls=True).over(earlier),
         F.first("trusted", ignorenulls=True).over(whole),
@@ -87,8 +107,8 @@ def detect_formations(spark: SparkSession, folder: str, frames: int = FIVE_MINUT
 
     before = F.lag("formation").over(order)
     spells = (
-        steady.withColumn("changed", ~before.eqNullSafe(F.col("formation")))
-        .withColumn("spell", F.count_if("changed").over(order))
+        steady.withColumn("changed", before != F.col("formation"))
+        .withColumn("spell", F.count_if("changed").over(order) + 1)
         .groupBy("match_id", "team_id", "spell", "formation")
         .agg(
             F.min("first_frame").alias("first_frame"),
@@ -106,23 +126,19 @@ def _judge_window(rows: pa.Table) -> pa.Table:
     )
     # Of a player and their substitute, only the one who was on in the middle of the window counts.
     middle = np.median(frame)
-    present, counts = np.unique(who[(on <= middle) & (middle < off)], return_counts=True)
-    most_seen = np.argsort(-counts, kind="stable")[:OUTFIELDERS]
-    players = present[most_seen[counts[most_seen] >= MIN_FRAMES]]
-    if len(players) < MIN_PLAYERS:
-        return _VERDICT.empty_table()
-
-    used, places = np.isin(who, players), np.column_stack([rows["x"], rows["y"]])
-    slots = _standardised(_slots(frame[used], who[used], places[used]))
-    ideals = np.array([_standardised(ideal_shape(formation)) for formation in FORMATIONS])
-    costs = _cheapest_assignments(np.square(slots[:, None, None] - ideals).sum(axis=3))
+    players, counts = np.unique(who[(on <= middle) & (middle < off)], return_counts=True)
     verdict = rows.slice(0, 1).to_pylist()[0] | {
         "first_frame": frame.min(),
         "last_frame": frame.max(),
         "frames": len(np.unique(frame)),
-        "formation": list(FORMATIONS)[costs.argmin()],
-        "misfit": np.sqrt(costs.min() / len(slots)),
     }
+    if np.count_nonzero(counts >= MIN_FRAMES) >= MIN_PLAYERS:
+        used, places = np.isin(who, players), np.column_stack([rows["x"], rows["y"]])
+        slots = _standardised(_slots(frame[used], who[used], places[used]))
+        ideals = np.array([_standardised(ideal_shape(formation)) for formation in FORMATIONS])
+        costs = _cheapest_assignments(np.square(slots[:, None, None] - ideals).sum(axis=3))
+        verdict["formation"] = list(FORMATIONS)[costs.argmin()]
+        verdict["misfit"] = np.sqrt(costs.min() / len(slots))
     return pa.Table.from_pylist([verdict], _VERDICT)
 
 
@@ -151,15 +167,15 @@ def _standardised(points: np.ndarray) -> np.ndarray:
 
 
 def _cheapest_assignments(costs: np.ndarray) -> np.ndarray:
-    """Per formation, the least total of ``costs[player, formation, place]`` with no place shared.
+    """Per formation, the least total of ``costs[player, formation, place]`` over all seatings.
 
-    Players are seated one by one, keeping the best total for every set of places taken.
+    Places are only shared if a team sheet fields more players than there are places, and none then
+    stays empty. Players are seated one by one, keeping the best total for every set of places taken.
     """
     sets, place = np.arange(1 << OUTFIELDERS), 1 << np.arange(OUTFIELDERS)
-    sizes = np.count_nonzero(sets[:, None] & place, axis=1)
+    holds = (sets[:, None] & place) > 0
     best = np.tile(np.where(sets == 0, 0.0, np.inf), (costs.shape[1], 1))
-    for seated, seats in enumerate(costs, start=1):
-        taken = sets[sizes == seated]
-        # Flipping a free place gives a larger set, which still costs infinity.
-        best[:, taken] = (best[:, taken[:, None] ^ place] + seats[:, None]).min(axis=2)
-    return best[:, sizes == len(costs)].min(axis=1)
+    for seats in costs:
+        before = np.minimum(best[:, sets[:, None] & ~place], best[:, :, None])
+        best = np.where(holds, before + seats[:, None], np.inf).min(axis=2)
+    return best[:, holds.sum(axis=1) == min(len(costs), OUTFIELDERS)].min(axis=1)

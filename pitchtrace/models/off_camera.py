@@ -5,13 +5,15 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.functions.gap_filling import REACH_FRAMES, complete
+from pitchtrace.operators.joins import attach
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.frames import frame_carriers, frame_periods
+from pitchtrace.tracking.frames import frame_carriers, frames_in_play
+from pitchtrace.tracking.lineups import completed_sheets
 from pitchtrace.tracking.positions import (
     ball_positions,
     crowded_frames,
@@ -28,14 +30,13 @@ FOLLOWS_PLAY = {"x": 0.6, "y": 0.25}
 USUAL_SLOT_FRAMES = 300
 # The player who has the ball is about this far from it.
 CARRIER_METRES = 1.0
-# Two elevens and all their substitutes. Team sheets that field more are wrong, and then only those
-# seen most are taken to be on the pitch while they are off screen.
-PLAYERS_PER_PERIOD = 46
+# A task fills in about this many players at most. Longer team sheets are shared among several.
+SQUAD_PLAYERS = 48
 
-_BLOCK_KEY = (*PERIOD_KEY, "block")
+_TASK_KEY = (*PERIOD_KEY, "squad", "block")
 _FILLED = (
-    "match_id string, block bigint, frame bigint, trackable_object bigint, team_id bigint,"
-    " x double, y double, observed boolean, likely_error double"
+    "match_id string, block bigint, frame bigint, trackable_object bigint, player_id bigint,"
+    " team_id bigint, x double, y double, observed boolean, likely_error double"
 )
 
 
@@ -47,21 +48,35 @@ def estimate_off_camera_positions(spark: SparkSession, folder: str) -> DataFrame
 def full_positions(store: Store) -> DataFrame:
     """``x`` and ``y`` per player and frame in play: as recorded if ``observed``, else estimated.
 
-    ``likely_error`` is in metres. Only the sightings are shuffled, into blocks of frames. The
-    estimates, which outnumber them, are made afterwards; see ``pitchtrace.functions.gap_filling``.
+    ``likely_error`` is in metres. A player whose object id or team no line-up tells has a null for
+    it. Only the sightings are shuffled, into blocks of frames. The estimates, which outnumber
+    them, are made afterwards; see ``pitchtrace.functions.gap_filling``.
     """
-    pictures, cast = stage_all(pictures=_pictures(store), stints=stints(store))
+    sheets = completed_sheets(store)
+    sheets = sheets.withColumn("trackable_object", F.coalesce("trackable_object", _stand_in("id")))
+    frames = frames_in_play(store.timeframe, store.detections)
+    pictures = frames.join(_sightings(store), list(FRAME_KEY), "left")
+    pictures, cast = stage_all(pictures=pictures, stints=stints(store, sheets))
+    cast = stage(_in_squads(_with_slots(cast, pictures)), "cast")
+
     timeline = Timeline(PERIOD_KEY, behind=REACH_FRAMES, ahead=REACH_FRAMES)
-    blocks = timeline.cut(pictures.drop("centre_x", "centre_y"))
+    blocks = timeline.cut(_for_each_squad(pictures, cast))
+    occupied = timeline.cut(pictures).select(*PERIOD_KEY, "block").distinct()
+    casts = occupied.join(cast, list(PERIOD_KEY))
     # Fresh column ids keep the two sides of the cogroup apart.
-    occupied = blocks.select(*(F.col(name).alias(name) for name in _BLOCK_KEY)).distinct()
-    casts = occupied.join(_with_slots(cast, pictures), list(PERIOD_KEY))
-    grouped = blocks.groupBy(*_BLOCK_KEY).cogroup(casts.groupBy(*_BLOCK_KEY))
-    return timeline.trim(grouped.applyInArrow(_fill_block, _FILLED)).drop("block")
+    casts = casts.select(*(F.col(name).alias(name) for name in casts.columns))
+    grouped = blocks.groupBy(*_TASK_KEY).cogroup(casts.groupBy(*_TASK_KEY))
+    filled = timeline.trim(grouped.applyInArrow(_fill_block, _FILLED)).drop("block")
+    return filled.withColumn("trackable_object", F.nullif("trackable_object", _stand_in("player_id")))
+
 
+def _stand_in(player_id: str) -> Column:
+    """An object id for a player who has none. No detection carries it."""
+    return F.xxhash64(F.lit("player"), player_id)
 
-def _pictures(store: Store) -> DataFrame:
-    """Each frame in play, with who is known to be where. A carrier who is hidden is at the ball."""
+
+def _sightings(store: Store) -> DataFrame:
+    """Who is known to be where, and each picture's centre. A hidden carrier is at the ball."""
     balls = ball_positions(store.detections)
     # The highest of track numbers gives way to any real detection.
     carriers = balls.join(frame_carriers(store.timeframe), list(FRAME_KEY)).select(
@@ -73,9 +88,29 @@ def _pictures(store: Store) -> DataFrame:
         F.lit(False).alias("observed"),
     )
     seen = known_people(store.detections).withColumn("observed", F.lit(True))
-    centre = {f"centre_{a}": F.avg(a).over(Window.partitionBy(*FRAME_KEY)) for a in FOLLOWS_PLAY}
-    known = frame_positions(seen.unionByName(carriers), crowded_frames(seen)).withColumns(centre)
-    return frame_periods(store.timeframe).join(known, list(FRAME_KEY), "left")
+    crowds, centre = crowded_frames(seen), {f"centre_{a}": F.avg(a) for a in FOLLOWS_PLAY}
+    known = frame_positions(seen.unionByName(carriers), crowds)
+    return crowds.with_aggregates(known, FRAME_KEY, "trackable_object", **centre)
+
+
+def _in_squads(cast: DataFrame) -> DataFrame:
+    sizes = cast.groupBy(*PERIOD_KEY).agg(F.ceil(F.count("*") / SQUAD_PLAYERS).alias("squads"))
+    squad = F.pmod(F.xxhash64("trackable_object"), "squads")
+    return cast.join(sizes, list(PERIOD_KEY)).withColumn("squad", squad).drop("squads")
+
+
+def _for_each_squad(pictures: DataFrame, cast: DataFrame) -> DataFrame:
+    """A squad's own sightings, and for each frame the summed offsets of all listed players."""
+    slots = cast.select(*STINT_KEY, "squad", "slot_x", "slot_y")
+    placed = attach(pictures, slots, STINT_KEY, "left")
+    totals = placed.groupBy(*PERIOD_KEY, "frame").agg(
+        *(F.sum(F.col(axis) - F.col(f"slot_{axis}")).alias(axis) for axis in "xy"),
+        F.count("squad").alias("players"),
+    )
+    squads = cast.select(*PERIOD_KEY, "squad").distinct()
+    frames = attach(totals.fillna(0, ["x", "y"]), squads, PERIOD_KEY, no_larger_than=cast)
+    own = placed.dropna(subset="squad").select(*STINT_KEY, "squad", "frame", "x", "y", "observed")
+    return own.unionByName(frames, allowMissingColumns=True)
 
 
 def _with_slots(cast: DataFrame, pictures: DataFrame) -> DataFrame:
@@ -96,15 +131,12 @@ def _with_slots(cast: DataFrame, pictures: DataFrame) -> DataFrame:
         prior = F.when(F.col("direction").isNotNull(), USUAL_SLOT_FRAMES * usual).otherwise(0.0)
         return ((F.col(axis) + prior) / evidence * _any_direction()).alias(f"slot_{axis}")
 
-    played = F.col("on_frame") < F.col("off_frame")
-    order = Window.partitionBy(*PERIOD_KEY).orderBy(~played, -frames, "trackable_object")
-    fielded = (played & (F.row_number().over(order) <= PLAYERS_PER_PERIOD)).alias("fielded")
     return (
         cast.join(own.drop("role"), list(OBJECT_KEY), "left")
         .join(usual_by("trackable_object"), "trackable_object", "left")
         .join(usual_by("role"), "role", "left")
         .fillna(0, ["frames", "x", "y"])
-        .select(*STINT_KEY, "team_id", "on_frame", "off_frame", fielded, slot("x"), slot("y"))
+        .select(*STINT_KEY, "player_id", "team_id", "on_frame", "off_frame", slot("x"), slot("y"))
     )
 
 
@@ -129,43 +161,34 @@ def _any_direction() -> Column:
     return F.coalesce("direction", F.when(F.col("period") == 2, -1).otherwise(1))
 
 
-def _fill_block(key: tuple[pa.Scalar, ...], pictures: pa.Table, cast: pa.Table) -> pa.Table:
-    """The known positions of a block's listed players, followed by the estimates."""
-    frames = np.unique(pictures["frame"].to_numpy())
-    known = pictures.filter(_places_in(cast, pictures).is_valid())
-    known = known.append_column("likely_error", pc.if_else(known["observed"], 0.0, CARRIER_METRES))
-    estimates = _estimates(frames, known, cast.filter(cast["fielded"]))
-    rows = pa.concat_tables([known.select(estimates.column_names), estimates])
-    return (
-        rows.add_column(2, "team_id", cast["team_id"].take(_places_in(cast, rows)))
-        .add_column(0, "block", pa.repeat(key[-1], len(rows)))
-        .add_column(0, "match_id", pa.repeat(key[0], len(rows)))
-    )
-
-
-def _estimates(frames: np.ndarray, known: pa.Table, fielded: pa.Table) -> pa.Table:
-    who = _places_in(fielded, known)
-    known = known.filter(who.is_valid())
-    seen = np.full((len(frames), len(fielded), 2), np.nan)
-    at = np.searchsorted(frames, known["frame"].to_numpy())
-    seen[at, who.drop_null().to_numpy()] = np.column_stack([known["x"], known["y"]])
-    places, errors = complete(frames, seen, np.column_stack([fielded["slot_x"], fielded["slot_y"]]))
-
-    on, off = fielded["on_frame"].to_numpy(), fielded["off_frame"].to_numpy()
-    playing = (on <= frames[:, None]) & (frames[:, None] < off)
-    row, player = np.nonzero(playing & np.isnan(seen[:, :, 0]))
+def _fill_block(key: tuple[pa.Scalar, ...], rows: pa.Table, cast: pa.Table) -> pa.Table:
+    """A squad's positions in a block: the known ones, and estimates while they were on the pitch."""
+    totals = rows.filter(rows["players"].is_valid()).sort_by("frame")
+    known, frames = rows.filter(rows["players"].is_null()), totals["frame"].to_numpy()
+    who = pc.index_in(known["trackable_object"], cast["trackable_object"].combine_chunks())
+    at = np.searchsorted(frames, known["frame"].to_numpy()), who.to_numpy()
+    places = np.full((len(frames), len(cast), 2), np.nan)
+    places[at] = np.column_stack([known["x"], known["y"]])
+    observed, errors = np.zeros(places.shape[:2], bool), np.zeros(places.shape[:2])
+    observed[at] = known["observed"]
+
+    on, off = cast["on_frame"].to_numpy(), cast["off_frame"].to_numpy()
+    listed = (on <= frames[:, None]) & (frames[:, None] < off)
+    fielded, slots = listed.any(axis=0), np.column_stack([cast["slot_x"], cast["slot_y"]])
+    sums = np.column_stack([totals["x"], totals["y"], totals["players"]])
+    places[:, fielded], errors[:, fielded] = complete(frames, places[:, fielded], slots[fielded], sums)
+    listed[at], errors[at] = True, np.where(observed[at], 0, CARRIER_METRES)
+
+    row, player = np.nonzero(listed)
     return pa.table(
         {
+            "match_id": pa.repeat(key[0], len(row)),
+            "block": pa.repeat(key[-1], len(row)),
             "frame": frames[row],
-            "trackable_object": fielded["trackable_object"].take(player),
+            **{c: cast[c].take(player) for c in ("trackable_object", "player_id", "team_id")},
             "x": places[row, player, 0],
             "y": places[row, player, 1],
-            "observed": np.zeros(len(row), bool),
+            "observed": observed[row, player],
             "likely_error": errors[row, player],
         }
     )
-
-
-def _places_in(cast: pa.Table, rows: pa.Table) -> pa.ChunkedArray:
-    """For each row, the index of its object in ``cast``, or null."""
-    return pc.index_in(rows["trackable_object"], cast["trackable_object"].combine_chunks())

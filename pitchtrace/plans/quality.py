@@ -238,7 +238,8 @@ def player_screen_time(spark: SparkSession, folder: str) -> DataFrame:
     count. ``stray_frames`` show the player while the team sheet has them off the pitch.
     """
     store = Store(spark, folder)
-    cast, periods = stage(stints(store), "stints"), frame_periods(store.timeframe)
+    cast = stage(stints(store).dropna(subset="team_id"), "stints")
+    periods = frame_periods(store.timeframe)
     frame, on, off = F.col("frame"), F.col("on_frame"), F.col("off_frame")
 
     overlap = F.least(F.col("last_frame") + 1, off) - F.greatest("first_frame", on)

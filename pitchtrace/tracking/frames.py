@@ -9,12 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchtrace.functions import clock
-from pitchtrace.units import FRAME_KEY, TWO_MINUTES
+from pitchtrace.operators.joins import attach
+from pitchtrace.units import FRAME_KEY, MINUTE, PERIOD_KEY, TWO_MINUTES
+from pitchtrace.workspace import stage
 
 # The values of possession_group.
 HOME_GROUP = "home team"
 AWAY_GROUP = "away team"
 
+# The clock restarts here for the second half.
+HALF_TIME = 45 * MINUTE
+
 
 def frame_states(timeframe: DataFrame) -> DataFrame:
     """One row per match and frame, with ``period``, ``possession_group`` and ``carrier``."""
@@ -31,6 +36,45 @@ def frame_periods(timeframe: DataFrame) -> DataFrame:
     return frame_states(in_play).select(*FRAME_KEY, "period")
 
 
+def period_spans(timeframe: DataFrame) -> DataFrame:
+    """Each recorded period's frames, from ``start`` until just before ``end``, and its ``zero``.
+
+    That is the frame at which its clock would read zero. The most frequent answer ignores slips of
+    the clock; without any clock, the recording is taken to start with the period.
+    """
+    frame = F.col("frame")
+    zero = F.coalesce(
+        F.mode(frame - clock.frames(F.col("timestamp")), deterministic=True),
+        F.min(frame) - F.when(F.col("period") > 1, HALF_TIME).otherwise(0),
+    )
+    in_play = timeframe.dropna(subset="period").groupBy(*PERIOD_KEY)
+    return in_play.agg(F.min(frame).alias("start"), (F.max(frame) + 1).alias("end"), zero.alias("zero"))
+
+
+def frames_in_play(timeframe: DataFrame, detections: DataFrame) -> DataFrame:
+    """``period`` and ``clock``, in frames, of each frame of either table that lies within a period.
+
+    A frame whose row is lost, or lacks either of the two, gets them from the period around it.
+    """
+    spans = stage(period_spans(timeframe), "period-spans")
+    noted = timeframe.select(*FRAME_KEY, "period", clock.frames(F.col("timestamp")).alias("clock"))
+    frames = (
+        noted.unionByName(detections.select(*FRAME_KEY), allowMissingColumns=True)
+        .groupBy(*FRAME_KEY)
+        .agg(F.min("period").alias("period"), F.min("clock").alias("clock"))
+    )
+
+    def fits(span: Column) -> Column:
+        inside = (span["start"] <= F.col("frame")) & (F.col("frame") < span["end"])
+        return F.coalesce(span["period"] == F.col("period"), inside)
+
+    listed = F.sort_array(F.collect_list(F.struct("period", "start", "end", "zero"))).alias("spans")
+    around = attach(frames, spans.groupBy("match_id").agg(listed), ["match_id"], no_larger_than=spans)
+    placed = around.withColumn("span", F.explode(F.slice(F.filter("spans", fits), 1, 1)))
+    time = F.coalesce("clock", F.col("frame") - F.col("span.zero"))
+    return placed.select(*FRAME_KEY, "span.period", time.alias("clock"))
+
+
 def frame_carriers(timeframe: DataFrame) -> DataFrame:
     """The ``carrier`` of each frame in which somebody had the ball."""
     carried = timeframe.where(F.col("possession_trackable_object").isNotNull())

@@ -7,44 +7,32 @@ from pyspark.sql import functions as F
 
 from pitchtrace.functions import clock
 from pitchtrace.sources.store import Store
+from pitchtrace.tracking.frames import HALF_TIME, period_spans
 from pitchtrace.tracking.lineups import attack_direction, rosters
-from pitchtrace.units import FPS, MINUTE, OBJECT_KEY, PERIOD_KEY
+from pitchtrace.units import OBJECT_KEY
 
 STINT_KEY = (*OBJECT_KEY, "period")
 
-# The clock restarts here for the second half, so a substitution from then on belongs to that half.
-HALF_TIME = 45 * MINUTE
 
-
-def stints(store: Store) -> DataFrame:
-    """One row per team player and recorded period, with ``team_id``, ``role`` and ``direction``.
+def stints(store: Store, sheets: DataFrame | None = None) -> DataFrame:
+    """One row per listed object and recorded period, with team, role and direction where known.
 
     They were on from ``on_frame`` until just before ``off_frame``. That holds no frame of the
-    period if they did not play in it.
+    period if they did not play in it. ``sheets`` may stand in for the store's line-ups.
     """
-    frame, period = F.col("frame"), F.col("period")
-    # The frame at which a period's clock would read zero. The most frequent answer ignores slips
-    # of the clock; without any clock, the recording is taken to start with the period.
-    zero = F.coalesce(
-        F.mode(frame - _clock_frames(F.col("timestamp")), deterministic=True),
-        F.min(frame) - F.when(period > 1, HALF_TIME).otherwise(0),
-    )
-    periods = (
-        store.timeframe.dropna(subset="period")
-        .groupBy(*PERIOD_KEY)
-        .agg(zero.alias("zero"), (F.max(frame) + 1).alias("end"))
-    )
 
     def frame_of(column: str) -> Column:
-        time = _clock_frames(F.concat(column, F.lit(".00")))
-        return F.coalesce(F.when((period > 1) | (time < HALF_TIME), F.col("zero") + time), "end")
+        """A substitution from half-time on belongs to the second half."""
+        time = clock.frames(F.concat(column, F.lit(".00")))
+        in_period = (F.col("period") > 1) | (time < HALF_TIME)
+        return F.coalesce(F.when(in_period, F.col("zero") + time), "end")
 
     return (
-        rosters(store)
-        .dropna(subset="team_id")
-        .join(periods, "match_id")
+        rosters(store, sheets)
+        .join(period_spans(store.timeframe), "match_id")
         .select(
             *STINT_KEY,
+            "player_id",
             "team_id",
             "role",
             attack_direction().alias("direction"),
@@ -52,7 +40,3 @@ def stints(store: Store) -> DataFrame:
             frame_of("end_time").alias("off_frame"),
         )
     )
-
-
-def _clock_frames(text: Column) -> Column:
-    return F.floor(clock.milliseconds(text) * FPS / 1000)

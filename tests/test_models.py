@@ -139,12 +139,46 @@ def test_hidden_players_are_placed_near_where_they_were(spark, sample, tracks_to
     full = off_camera.estimate_off_camera_positions(spark, folder).toArrow().to_pandas()
 
     key = ["match_id", "frame", "trackable_object"]
-    assert not full.duplicated(key).any() and full[["x", "y"]].notna().all(axis=None)
+    assert not full.dropna(subset=key).duplicated(key).any()
+    assert full[["x", "y"]].notna().all(axis=None)
     assert full.groupby(["match_id", "frame"]).size().median() == 22
     both = full[~full["observed"]].merge(pd.DataFrame(hidden), on=key, suffixes=("", "_true"))
     assert np.hypot(both.x - both.x_true, both.y - both.y_true).mean() <= 5
 
 
+def test_every_fielded_player_is_placed_in_every_frame_of_a_period(spark, tmp_path):
+    sheet = [player_row(who, HOME) for who in range(1, 48)]
+    sheet += [player_row(48, None), player_row(None, AWAY, id=49), player_row(None, AWAY, id=50)]
+    sheet += [player_row(49, AWAY, match_id="2"), player_row(51, AWAY, start_time=None)]
+    folder = write_tables(
+        tmp_path,
+        trackable_object=[detection(frame, who, 1, 2) for frame in range(5) for who in (1, 49)],
+        timeframe=[frame_row(0), frame_row(2, period=None), frame_row(3)],
+        players=sheet,
+        match_info=[match_row()],
+    )
+    found = off_camera.estimate_off_camera_positions(spark, folder)
+    assert rows_of(found, "frame", "player_id", "trackable_object", "team_id", "observed") == [
+        (frame, who, who if who < 50 else None, HOME if who < 48 else AWAY, who in (1, 49))
+        for frame in range(4)
+        for who in range(1, 51)
+    ]
+
+
+def test_a_track_of_one_frame_is_named_only_if_it_fits_closely(spark, tmp_path):
+    rows = [detection(f, who, f / 2, 10 * who) for f in range(40) for who in (1, 2) if f != 20]
+    rows += [detection(20, None, 10, 10, track_id=8), detection(20, None, 10, 25, track_id=9)]
+    folder = write_tables(
+        tmp_path,
+        trackable_object=rows,
+        timeframe=map(frame_row, range(40)),
+        players=[player_row(1, HOME), player_row(2, HOME)],
+        match_info=[match_row()],
+    )
+    found = anonymous_tracks.identify_anonymous_tracks(spark, folder)
+    assert rows_of(found, "track_id", "trackable_object") == [(8, 1), (9, None)]
+
+
 def test_a_goalkeeper_who_is_never_seen_stands_where_others_do(spark, tmp_path):
     keepers = [("1", 1, HOME), ("2", 2, AWAY)]
     folder = write_tables(
@@ -161,9 +195,10 @@ def test_a_goalkeeper_who_is_never_seen_stands_where_others_do(spark, tmp_path):
     ]
 
 
-def test_off_camera_estimates_do_not_depend_on_where_blocks_end(spark, awkward, monkeypatch):
+def test_off_camera_estimates_do_not_depend_on_blocks_or_squads(spark, awkward, monkeypatch):
     cut = off_camera.estimate_off_camera_positions(spark, awkward).toArrow()
     monkeypatch.setattr("pitchtrace.operators.timeline.MIN_BLOCK_LENGTH", 10**6)
+    monkeypatch.setattr(off_camera, "SQUAD_PLAYERS", 9)
     assert_same(cut, off_camera.estimate_off_camera_positions(spark, awkward))
 
 
@@ -190,6 +225,26 @@ def test_a_change_of_formation_is_found_although_the_camera_follows_play(spark,
     ]
 
 
+def test_every_tracked_team_has_a_formation_or_a_reason(spark, tmp_path):
+    # The home team's sheet fields one outfielder too many.
+    places = [*formations.ideal_shape("4-4-2"), (0, 6)]
+    sheet = [player_row(who, HOME) for who in range(1, 12)] + [player_row(20, AWAY)]
+    rows = [detection(f, who, *place) for f in range(30) for who, place in enumerate(places, 1)]
+    folder = write_tables(
+        tmp_path,
+        trackable_object=[*rows, detection(0, 20, 0, 0), detection(0, 1, 0, 0, match_id="2")],
+        timeframe=[*map(frame_row, range(30)), frame_row(0, match_id="2")],
+        players=[*sheet, player_row(1, HOME, match_id="2")],
+        match_info=[match_row(), match_row("2", home_team_side=None)],
+    )
+    found = formations.detect_formations(spark, folder)
+    assert rows_of(found, "match_id", "team_id", "formation", "reason") == [
+        ("1", HOME, "4-4-2", None),
+        ("1", AWAY, None, "too_little_seen"),
+        ("2", HOME, None, "unknown_direction"),
+    ]
+
+
 def test_a_play_finds_its_twin_in_another_match_whichever_way_it_ran(spark, tmp_path):
     # Each play: its match, first frame, side, and how the ball moves per frame.
     plays = [
@@ -198,14 +253,16 @@ def test_a_play_finds_its_twin_in_another_match_whichever_way_it_ran(spark, tmp_
         ("2", 0, "away team", (-1, -0.5)),
         ("2", 100, "home team", (-1, -0.5)),
     ]
-    balls, frames = [], []
+    balls, frames = [], [frame_row(500, possession_group="home team")]
     for (match, first, group, (dx, dy)), step in itertools.product(plays, range(30)):
         balls.append(detection(first + step, 55, step * dx, step * dy, z=0.0, match_id=match))
         frames.append(frame_row(first + step, match_id=match, possession_group=group))
     folder = write_tables(
         tmp_path, trackable_object=balls, timeframe=frames, match_info=map(match_row, "12")
     )
-    found = similarity.find_similar_plays(spark, folder).where("match_id = '1' AND first_frame = 0")
+    result = stage(similarity.find_similar_plays(spark, folder), "plays")
+    assert rows_of(result.where("place IS NULL")) == [("1", 500, 500, *[None] * 5)]
+    found = result.where("match_id = '1' AND first_frame = 0")
     twin, other = rows_of(found, "place", "similar_match_id", "similar_first_frame", "distance")
     assert twin == (1, "2", 0, 0.0)
     assert other[:3] == (2, "2", 100) and other[3] > 10
