@@ -39,10 +39,20 @@ def polygon_contains(corners: Sequence[Point], point: Point) -> Column:
     """Whether a point is inside a polygon by the even-odd rule, or on its outline."""
     edges = _edges(corners)
     inside = reduce(operator.ne, (_crosses_ray(start, end, point) for start, end in edges))
-    nearest_edge = F.least(*(_segment_distance(start, end, point) for start, end in edges))
+    nearest_edge = F.least(*(segment_distance(start, end, point) for start, end in edges))
     return inside | (nearest_edge <= EDGE_TOLERANCE)
 
 
+def segment_distance(start: Point, end: Point, point: Point) -> Column:
+    """How far a point is from the straight line between two others, which may coincide."""
+    (x0, y0), (x1, y1), (x, y) = start, end, point
+    dx, dy = x1 - x0, y1 - y0
+    along = F.try_divide((x - x0) * dx + (y - y0) * dy, dx * dx + dy * dy)
+    # greatest() skips the null of a line without length, which leaves its start.
+    along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    return F.hypot(x - x0 - along * dx, y - y0 - along * dy)
+
+
 def _edges(corners: Sequence[Point]) -> list[tuple[Point, Point]]:
     return list(zip(corners, [*corners[1:], corners[0]]))
 
@@ -51,12 +61,3 @@ def _crosses_ray(start: Point, end: Point, point: Point) -> Column:
     """Whether an edge crosses the ray from the point towards +x."""
     (x0, y0), (x1, y1), (x, y) = start, end, point
     return ((y0 > y) != (y1 > y)) & (x < x0 + F.try_divide((y - y0) * (x1 - x0), y1 - y0))
-
-
-def _segment_distance(start: Point, end: Point, point: Point) -> Column:
-    (x0, y0), (x1, y1), (x, y) = start, end, point
-    dx, dy = x1 - x0, y1 - y0
-    along = F.try_divide((x - x0) * dx + (y - y0) * dy, dx * dx + dy * dy)
-    # greatest() skips the null of an edge without length, which leaves its start.
-    along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
-    return F.hypot(x - x0 - along * dx, y - y0 - along * dy)

@@ -5,20 +5,37 @@ Coordinates are turned so that the team in question attacks towards +x, with +y
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchtrace.functions.geometry import length
+from pitchtrace.functions.geometry import length, micrometres, segment_distance
 from pitchtrace.operators.joins import attach
+from pitchtrace.operators.runs import run_pieces
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.ball_play import carrier_changes, spells
+from pitchtrace.tracking.ball_play import carrier_changes
 from pitchtrace.tracking.frames import frame_states
-from pitchtrace.tracking.lineups import GOALKEEPER, attacking_ball, attacking_positions, with_phase
-from pitchtrace.tracking.movement import MAX_BALL_KMH, with_moves
-from pitchtrace.units import FPS, FRAME_KEY, PERIOD_KEY, THIRD_METRES
+from pitchtrace.tracking.lineups import (
+    GOALKEEPER,
+    around_carrier,
+    attacking_ball,
+    attacking_positions,
+    with_phase,
+)
+from pitchtrace.tracking.movement import MAX_BALL_KMH
+from pitchtrace.tracking.positions import crowded_frames, known_people
+from pitchtrace.units import FPS, FRAME_KEY, KMH_PER_METRE_STEP, PERIOD_KEY, THIRD_METRES
 from pitchtrace.workspace import stage
 
+# Play is unbroken between frames that are at most this far apart: a second of it may be lost.
+BRIDGED_FRAMES = FPS + 1
+
+# The ball has left the final third once it is this far back from its line.
+EXIT_METRES = 1.0
+
+# An opponent blocks a pass from at most this far from its line.
+BLOCKING_METRES = 2.0
+
 # The centre lane is as wide as the goal area; this is its reach to either side.
 LANE_METRES = 9.16
 
@@ -66,20 +83,85 @@ def pass_events(spark: SparkSession, folder: str) -> DataFrame:
     return onlookers.groupBy(*passes.columns).agg(F.count_if(bypassed).alias("bypassed"))
 
 
+def passing_options(spark: SparkSession, folder: str) -> DataFrame:
+    """List every spell in which a team-mate was open for a pass from the player on the ball.
+
+    A lane is open while no opponent is within two metres of the straight line between the two.
+    ``clearance`` is the nearest that one came to it during the spell; null if none was seen.
+    """
+    store = Store(spark, folder)
+    crowds, who = crowded_frames(known_people(store.detections)), F.col("trackable_object")
+    own_team = F.col("team_id") == F.col("on_ball.team_id")
+    players = around_carrier(store, crowds).withColumns(
+        {
+            "mate": F.when(own_team & (who != F.col("carrier")), F.struct(who, "x", "y")),
+            "opponent": F.when(~own_team, F.struct("x", "y")),
+        }
+    )
+    passer = [*FRAME_KEY, "carrier", "on_ball"]
+    start, end = ((F.col(name)["x"], F.col(name)["y"]) for name in ("on_ball", "mate"))
+
+    def gap(opponent: Column) -> Column:
+        return segment_distance(start, end, (opponent["x"], opponent["y"]))
+
+    def within_lists(calm: DataFrame) -> DataFrame:
+        lists = (F.collect_list(name).alias(name) for name in ("mate", "opponent"))
+        lanes = calm.groupBy(*passer).agg(*lists).withColumn("mate", F.explode("mate"))
+        return lanes.withColumn("clearance", F.array_min(F.transform("opponent", gap))).drop("opponent")
+
+    def by_join(crowded: DataFrame) -> DataFrame:
+        crowded = stage(crowded, "crowded-frames")
+        lanes = crowded.select(*passer, "mate").where(F.col("mate").isNotNull())
+        opponents = crowded.select(*FRAME_KEY, "opponent").where(F.col("opponent").isNotNull())
+        met = attach(lanes.repartition("mate"), opponents, FRAME_KEY, "left", spread_by="mate")
+        return met.groupBy(*lanes.columns).agg(F.min(gap(F.col("opponent"))).alias("clearance"))
+
+    blocked = micrometres(F.col("clearance")) <= micrometres(F.lit(BLOCKING_METRES))
+    lanes = crowds.route(players, within_lists, by_join).where(~blocked.eqNullSafe(True))
+    keys = ["match_id", "carrier", "team_mate"]
+    pieces = run_pieces(
+        lanes.withColumn("team_mate", F.col("mate.trackable_object")),
+        keys,
+        F.count("*").alias("frames"),
+        F.sum(length(end[0] - start[0], end[1] - start[1])).alias("length"),
+        F.min("clearance").alias("clearance"),
+    )
+    return pieces.groupBy(*keys, "first_frame").agg(
+        F.max("last_frame").alias("last_frame"),
+        (F.sum("length") / F.sum("frames")).alias("mean_length"),
+        F.min("clearance").alias("clearance"),
+    )
+
+
 def final_third_entries(spark: SparkSession, folder: str) -> DataFrame:
     """List each moment at which a side takes the ball into its attacking third.
 
     ``lane`` is left, centre or right. ``manner`` is ``carry`` if a player had the ball as it
-    crossed the line, else ``pass``. A jump of the tracker is no entry.
+    crossed the line, else ``pass``. A jump of the tracker is no entry, and neither is a ball that
+    has hovered about the line since it was last inside. A ball that crosses unseen, for up to a
+    second, enters where it is seen again.
     """
-    timeline = Timeline([*PERIOD_KEY, "possession_group"], behind=1)
-    moves = with_moves(timeline.cut(attacking_ball(Store(spark, folder))), timeline)
-    linked = timeline.trim(moves.withColumn("from_x", F.lag("x").over(timeline.window())))
-    crossing = (F.col("from_x") <= THIRD_METRES) & (F.col("x") > THIRD_METRES)
+    keys = [*PERIOD_KEY, "possession_group"]
+    timeline = Timeline(keys, behind=BRIDGED_FRAMES)
+    last = F.lag(F.struct("frame", "x", "y")).over(timeline.window())
+    linked = timeline.cut(attacking_ball(Store(spark, folder))).withColumn(
+        "last", F.when(F.col("frame") - last["frame"] <= BRIDGED_FRAMES, last)
+    )
+    elapsed, dx, dy = (F.col(name) - F.col("last")[name] for name in ("frame", "x", "y"))
+    x, last_x, clear_of = F.col("x"), F.col("last.x"), THIRD_METRES - EXIT_METRES
+    crossing = (last_x <= THIRD_METRES) & (length(dx, dy) * KMH_PER_METRE_STEP <= MAX_BALL_KMH * elapsed)
+
+    # Only the few frames matter in which the ball gets inside, or clear, or a possession begins.
+    gets_inside = (x > THIRD_METRES) & (last_x <= THIRD_METRES)
+    gets_clear = (x <= clear_of) & (last_x > clear_of)
+    moments = timeline.trim(linked).where(last_x.isNull() | gets_inside | gets_clear)
+    moments = stage(moments.withColumn("inside", x > THIRD_METRES), "third-moments")
+    entries = Timeline(keys).with_previous(moments, "inside").where("inside AND NOT previous_inside")
+
     y = F.col("y")
     lane = F.when(y > LANE_METRES, "left").when(y < -LANE_METRES, "right").otherwise("centre")
     manner = F.when(F.col("carrier").isNull(), "pass").otherwise("carry")
-    return linked.where(crossing & (F.col("kmh") <= MAX_BALL_KMH)).select(
+    return entries.where(crossing).select(
         *FRAME_KEY,
         "period",
         "possession_group",
@@ -124,16 +206,23 @@ def ball_recovery_time(spark: SparkSession, folder: str) -> DataFrame:
 
     Of its ``losses``, the ``recoveries`` are those after which it had the ball again before play
     stopped. ``counter_presses`` took at most five seconds; ``mean_seconds`` is over all recoveries.
+    Play has stopped if for more than a second no side is known to have the ball.
     """
-    held = stage(spells(Store(spark, folder).timeframe), "spells")
-    losses = held.where("turnover").select(
-        "match_id", "possession_group", (F.col("last_frame") + 1).alias("first_frame")
+    timeline, group = Timeline(PERIOD_KEY, ahead=BRIDGED_FRAMES), F.col("possession_group")
+    held = frame_states(Store(spark, folder).timeframe).dropna(subset=["period", "possession_group"])
+    following = F.lead(F.struct("frame", group)).over(timeline.window())
+    linked = timeline.cut(held).withColumn(
+        "next", F.when(following["frame"] - F.col("frame") <= BRIDGED_FRAMES, following)
     )
-    frames = F.when(F.col("turnover"), F.col("last_frame") - F.col("first_frame") + 1)
-    chases = held.select("match_id", "first_frame", frames.alias("chase"))
+    # A possession ends with a stop, or with the frame at which it is ``taken`` by the other side.
+    ends = timeline.trim(linked).where(~group.eqNullSafe(F.col("next.possession_group")))
+    ends = stage(ends.select(*PERIOD_KEY, "frame", group, F.col("next.frame").alias("taken")), "ends")
     return (
-        losses.join(chases, ["match_id", "first_frame"])
-        .groupBy("match_id", "possession_group")
+        Timeline(PERIOD_KEY)
+        .with_previous(ends, "possession_group", "taken")
+        .where(F.col("previous_taken").isNotNull())
+        .withColumn("chase", F.col("taken") - F.col("previous_taken"))
+        .groupBy("match_id", F.col("previous_possession_group").alias("possession_group"))
         .agg(
             F.count("*").alias("losses"),
             F.count("chase").alias("recoveries"),

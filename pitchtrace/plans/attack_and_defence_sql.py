@@ -1,7 +1,13 @@
 """What the reports on attack and defence return, in DuckDB SQL."""
 
-from pitchtrace.plans.possession_sql import POSSESSION_SPELLS
-from pitchtrace.tracking.terms_sql import ATTACKING_POSITIONS, BALLS, HOME_DIRECTION, PHASE, STATES
+from pitchtrace.tracking.terms_sql import (
+    ATTACKING_POSITIONS,
+    BALLS,
+    HOME_DIRECTION,
+    PHASE,
+    STATES,
+    TEAM_POSITIONS,
+)
 
 PASS_EVENTS = f"""
 WITH {ATTACKING_POSITIONS},
@@ -38,13 +44,52 @@ held AS (
             AS direction
         FROM balls JOIN states USING (match_id, frame) JOIN match_info USING (match_id)
     )
+),
+moves AS (
+    SELECT *, CASE WHEN frame - lag(frame) OVER play <= 11 THEN lag(x) OVER play END AS last_x,
+           sqrt((x - lag(x) OVER play) ^ 2 + (y - lag(y) OVER play) ^ 2) * 36
+               / (frame - lag(frame) OVER play) AS kmh
+    FROM held WHERE x IS NOT NULL
+    WINDOW play AS (PARTITION BY match_id, period, possession_group ORDER BY frame)
+)
+SELECT match_id, frame, period, possession_group,
+       CASE WHEN y > 9.16 THEN 'left' WHEN y < -9.16 THEN 'right' ELSE 'centre' END AS lane,
+       CASE WHEN carrier IS NULL THEN 'pass' ELSE 'carry' END AS manner, carrier
+FROM moves
+QUALIFY last_x <= 17.5 AND x > 17.5 AND kmh <= 160 AND lag(
+    CASE WHEN x > 17.5 THEN 'inside' WHEN x <= 16.5 OR last_x IS NULL THEN 'outside' END IGNORE NULLS
+) OVER (PARTITION BY match_id, period, possession_group ORDER BY frame) = 'outside'
+"""
+
+PASSING_OPTIONS = f"""
+WITH {TEAM_POSITIONS}, {STATES},
+passers AS MATERIALIZED (
+    FROM states JOIN team_positions USING (match_id, frame) WHERE trackable_object = carrier
+),
+lanes AS MATERIALIZED (
+    SELECT match_id, frame, team_id, carrier, m.trackable_object AS team_mate, c.x, c.y,
+           m.x - c.x AS dx, m.y - c.y AS dy
+    FROM passers c JOIN team_positions m USING (match_id, frame, team_id) WHERE team_mate <> carrier
+),
+gaps AS (
+    SELECT l.*, o.x - l.x AS ox, o.y - l.y AS oy,
+           least(1, greatest(0, (ox * dx + oy * dy) / nullif(dx ^ 2 + dy ^ 2, 0))) AS along
+    FROM lanes l LEFT JOIN team_positions o
+      ON o.match_id = l.match_id AND o.frame = l.frame AND o.team_id <> l.team_id
+),
+open_lanes AS (
+    SELECT match_id, carrier, team_mate, frame, sqrt(dx ^ 2 + dy ^ 2) AS length,
+           min(sqrt((ox - along * dx) ^ 2 + (oy - along * dy) ^ 2)) AS gap
+    FROM gaps GROUP BY ALL HAVING gap IS NULL OR round(gap, 6) > 2
 )
-SELECT match_id, b.frame, period, possession_group,
-       CASE WHEN b.y > 9.16 THEN 'left' WHEN b.y < -9.16 THEN 'right' ELSE 'centre' END AS lane,
-       CASE WHEN b.carrier IS NULL THEN 'pass' ELSE 'carry' END AS manner, b.carrier
-FROM held a JOIN held b USING (match_id, period, possession_group)
-WHERE a.frame + 1 = b.frame AND a.x <= 17.5 AND b.x > 17.5
-  AND sqrt((b.x - a.x) ^ 2 + (b.y - a.y) ^ 2) * 36 <= 160
+SELECT match_id, carrier, team_mate, min(frame) AS first_frame, max(frame) AS last_frame,
+       avg(length) AS mean_length, min(gap) AS clearance
+FROM (
+    SELECT *, frame - row_number() OVER (
+        PARTITION BY match_id, carrier, team_mate ORDER BY frame) AS run
+    FROM open_lanes
+)
+GROUP BY match_id, carrier, team_mate, run
 """
 
 DEFENSIVE_LINE_HEIGHT = f"""
@@ -69,14 +114,20 @@ GROUP BY ALL
 """
 
 BALL_RECOVERY_TIME = f"""
-WITH held AS ({POSSESSION_SPELLS})
-SELECT match_id, possession_group, count(*) AS losses, count(chase) AS recoveries,
-       count(*) FILTER (chase <= 50) AS counter_presses, avg(chase) / 10 AS mean_seconds
-FROM (
-    SELECT a.match_id, a.possession_group,
-           CASE WHEN b.turnover THEN b.last_frame - a.last_frame END AS chase
-    FROM held a JOIN held b
-      ON a.match_id = b.match_id AND a.period = b.period AND a.last_frame + 1 = b.first_frame
+WITH {STATES},
+held AS (
+    SELECT *, lag(possession_group) OVER play AS loser,
+           coalesce(frame - lag(frame) OVER play > 11, true) AS restart
+    FROM states WHERE period IS NOT NULL AND possession_group IS NOT NULL
+    WINDOW play AS (PARTITION BY match_id, period ORDER BY frame)
+),
+losses AS (
+    SELECT match_id, loser,
+           CASE WHEN NOT lead(restart) OVER play THEN lead(frame) OVER play - frame END AS chase
+    FROM held WHERE restart OR loser <> possession_group
+    WINDOW play AS (PARTITION BY match_id, period ORDER BY frame) QUALIFY NOT restart
 )
-GROUP BY ALL
+SELECT match_id, loser AS possession_group, count(*) AS losses, count(chase) AS recoveries,
+       count(*) FILTER (chase <= 50) AS counter_presses, avg(chase) / 10 AS mean_seconds
+FROM losses GROUP BY ALL
 """

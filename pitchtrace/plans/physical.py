@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pitchtrace.functions import clock
 from pitchtrace.functions.geometry import cell, micrometres
 from pitchtrace.operators.runs import run_pieces
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.frames import frame_periods, frame_states
+from pitchtrace.tracking.frames import frame_periods, frame_states, frames_in_play
 from pitchtrace.tracking.lineups import listed_objects, object_teams, with_phase
 from pitchtrace.tracking.movement import (
     SPEED_ZONES,
@@ -147,17 +146,15 @@ def running_by_quarter_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Show how each person's work rate changes through a match, by quarters of an hour.
 
     ``from_minute`` is the quarter's start on the match clock. Stoppage time is a quarter of its
-    own, and the ``period`` keeps that of the first half apart from the start of the second.
+    own, and the ``period`` keeps that of the first half apart from the start of the second. A
+    frame without a readable clock is timed by the rest of its period.
     """
     store = Store(spark, folder)
-    minutes = clock.milliseconds(F.col("timestamp")) / 60_000
-    quarters = store.timeframe.groupBy(*FRAME_KEY).agg(
-        F.min("period").alias("period"),
-        (F.min(cell(minutes, QUARTER_MINUTES)) * QUARTER_MINUTES).alias("from_minute"),
-    )
+    quarter = cell("clock", QUARTER_MINUTES * MINUTE) * QUARTER_MINUTES
+    quarters = frames_in_play(store.timeframe, store.detections).withColumn("from_minute", quarter)
     return (
         steps(store.detections)
-        .join(quarters.dropna(), list(FRAME_KEY))
+        .join(quarters, list(FRAME_KEY))
         .groupBy(*OBJECT_KEY, "period", "from_minute")
         .agg(
             (F.count("*") / FPS).alias("seconds"),

@@ -1,6 +1,6 @@
 """What the physical reports return, in DuckDB SQL."""
 
-from pitchtrace.tracking.terms_sql import HOLDERS, PHASE, SQUADS, STATES, STEPS, VALID_CLOCK
+from pitchtrace.tracking.terms_sql import HALVES, HOLDERS, PHASE, SQUADS, STATES, STEPS, VALID_CLOCK
 
 PLAYER_MATCH_REPORT = f"""
 WITH {STEPS},
@@ -80,16 +80,20 @@ FROM runs GROUP BY ALL
 """
 
 RUNNING_BY_QUARTER_HOUR = f"""
-WITH {STEPS},
+WITH {STEPS}, {HALVES},
 clocks AS (
-    SELECT match_id, frame, min(period) AS period, min(timestamp) FILTER ({VALID_CLOCK}) AS clock
+    SELECT match_id, frame, min(period) AS noted, min(timestamp) FILTER ({VALID_CLOCK}) AS clock
     FROM timeframe GROUP BY match_id, frame
+),
+timed AS (
+    SELECT *, coalesce(clock[1:2]::INT * 60 + clock[4:5]::INT, (frame - zero) / 600) AS minutes
+    FROM steps LEFT JOIN clocks USING (match_id, frame) JOIN halves USING (match_id)
+    WHERE period IS NOT NULL AND coalesce(period = noted, start_frame <= frame AND frame < end_frame)
+    QUALIFY period = min(period) OVER (PARTITION BY match_id, frame)
 )
-SELECT match_id, trackable_object, period,
-       (clock[1:2]::BIGINT * 60 + clock[4:5]::BIGINT) // 15 * 15 AS from_minute,
+SELECT match_id, trackable_object, period, floor(minutes / 15)::BIGINT * 15 AS from_minute,
        count(*) / 10 AS seconds, sum(distance) AS distance,
        sum(CASE WHEN kmh >= 20 THEN distance ELSE 0 END) AS high_speed_distance,
        600 * avg(distance) AS metres_per_minute
-FROM steps JOIN clocks USING (match_id, frame)
-WHERE period IS NOT NULL AND clock IS NOT NULL GROUP BY ALL
+FROM timed GROUP BY ALL
 """

@@ -1,6 +1,6 @@
 """What the quality reports return, in DuckDB SQL."""
 
-from pitchtrace.tracking.terms_sql import POSITIONS, STATES, VALID_CLOCK
+from pitchtrace.tracking.terms_sql import HALVES, POSITIONS, STATES, VALID_CLOCK
 
 MATCH_COVERAGE_REPORT = """
 SELECT match_id, min(frame) AS first_frame, max(frame) AS last_frame,
@@ -130,18 +130,7 @@ def _frame_of(column: str) -> str:
 
 
 PLAYER_SCREEN_TIME = f"""
-WITH {POSITIONS}, {STATES},
-zeros AS (
-    SELECT match_id, period,
-           frame - 10 * epoch(TRY_CAST(timestamp[:8] AS TIME)) - timestamp[10]::INT AS usual_zero
-    FROM timeframe WHERE {VALID_CLOCK} GROUP BY match_id, period, usual_zero
-    QUALIFY row_number() OVER (PARTITION BY match_id, period ORDER BY count(*) DESC, usual_zero) = 1
-),
-halves AS (
-    SELECT match_id, period, max(frame) + 1 AS end_frame,
-           coalesce(min(usual_zero), min(frame) - IF(period > 1, 27000, 0)) AS zero
-    FROM timeframe LEFT JOIN zeros USING (match_id, period) GROUP BY match_id, period
-),
+WITH {POSITIONS}, {STATES}, {HALVES},
 sheets AS (
     SELECT match_id, trackable_object, min(team_id) AS team_id,
            min(start_time) AS start_time, min(end_time) AS end_time

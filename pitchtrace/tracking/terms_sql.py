@@ -73,6 +73,18 @@ ATTACKING_POSITIONS = f"""{TEAM_POSITIONS}, {STATES}, attacking_positions AS (
 
 VALID_CLOCK = r"regexp_full_match(timestamp, '([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d\d')"
 
+HALVES = f"""zeros AS (
+    SELECT match_id, period,
+           frame - 10 * epoch(TRY_CAST(timestamp[:8] AS TIME)) - timestamp[10]::INT AS usual_zero
+    FROM timeframe WHERE {VALID_CLOCK} GROUP BY match_id, period, usual_zero
+    QUALIFY row_number() OVER (PARTITION BY match_id, period ORDER BY count(*) DESC, usual_zero) = 1
+),
+halves AS (
+    SELECT match_id, period, min(frame) AS start_frame, max(frame) + 1 AS end_frame,
+           coalesce(min(usual_zero), min(frame) - IF(period > 1, 27000, 0)) AS zero
+    FROM timeframe LEFT JOIN zeros USING (match_id, period) GROUP BY match_id, period
+)"""
+
 
 def clock_after(seconds: int) -> str:
     """The column ``timestamp`` so many seconds later, if it is a valid clock."""
