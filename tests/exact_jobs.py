@@ -23,6 +23,8 @@ from pitchtrace.plans import (
     possession_sql,
     quality,
     quality_sql,
+    redelivery,
+    redelivery_sql,
     season,
     season_sql,
     spread,
@@ -113,6 +115,10 @@ SQL_OF = {
     upkeep.compact_position_store: upkeep_sql.COMPACT_POSITION_STORE,
     upkeep.table_profile: upkeep_sql.TABLE_PROFILE,
     upkeep.match_preview: upkeep_sql.MATCH_PREVIEW,
+    attack_and_defence.passing_options: attack_and_defence_sql.PASSING_OPTIONS,
+    redelivery.compare_redelivered_matches: redelivery_sql.COMPARE_REDELIVERED_MATCHES,
+    redelivery.refresh_player_totals: redelivery_sql.REFRESH_PLAYER_TOTALS,
+    views.query_undeclared_fields: views_sql.QUERY_UNDECLARED_FIELDS,
     views.window_spread_sql: views_sql.WINDOW_SPREAD_SQL,
     deliveries.stream_tracking_ingest: deliveries_sql.STREAM_TRACKING_INGEST,
     deliveries.stream_metadata_upsert: deliveries_sql.STREAM_METADATA_UPSERT,

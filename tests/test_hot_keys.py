@@ -3,12 +3,14 @@
 import pytest
 
 from pitchtrace.plans import (
+    attack_and_defence,
     cleaning,
     feed_report,
     intensity,
     physical,
     possession,
     quality,
+    redelivery,
     season,
     spread,
     tactics,
@@ -48,6 +50,7 @@ JOBS = [
     quality.player_screen_time,
     tactics.team_shape_by_frame,
     tactics.marking_pairs,
+    tactics.pressure_on_carrier,
     tactics.space_control,
     tactics.player_heatmap,
     tactics.average_positions,
@@ -55,6 +58,10 @@ JOBS = [
     possession.possession_spells,
     possession.pass_network,
     possession.ball_flights,
+    attack_and_defence.passing_options,
+    attack_and_defence.final_third_entries,
+    attack_and_defence.ball_recovery_time,
+    redelivery.compare_redelivered_matches,
     deliveries.stream_late_frames,
     positions.stream_player_intensity,
     positions.stream_visibility_sessions,

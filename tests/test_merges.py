@@ -4,11 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from pitchtrace.plans import merges
+from pitchtrace.plans import merges, redelivery
 from pitchtrace.plans.strict_load import STEPS_PER_WAVE, StrictLoad
 from pitchtrace.sources import batch_tables
 from pitchtrace.sources.inbox import TableInbox
-from pitchtrace.sources.store import Store
+from pitchtrace.sources.store import LINE_QUARANTINE, Store
 from tests.builders import (
     AWAY,
     HOME,
@@ -21,7 +21,7 @@ from tests.builders import (
     tracking_line,
     write_tables,
 )
-from tests.compare import rows_of
+from tests.compare import rows_of, run_duckdb
 
 
 @pytest.fixture
@@ -42,6 +42,55 @@ def target(spark, tmp_path):
     return Store(spark, str(tmp_path / "target"))
 
 
+def on_disk(store, table, *columns):
+    """A table as any other reader of Parquet finds it."""
+    files = f"read_parquet('{store.path(table)}/*/*.parquet', hive_types_autocast = false)"
+    return rows_of(run_duckdb(f"FROM {files}", Path(store.folder, "no tables")), *columns)
+
+
+def inbox_of(spark, folder, feeds):
+    return TableInbox.open(spark, write_tables(folder, **archived(feeds, feeds, {})))
+
+
+def test_a_match_redelivered_without_detections_leaves_no_row(spark, folder, target):
+    merges.replace_redelivered_matches(spark, folder, target.folder)
+    assert on_disk(target, "trackable_object", "match_id", "frame") == [("02", 5), ("3", 1), ("3", 1), ("3", 1), ("3", 1)]
+
+
+def test_quarantined_lines_are_replaced_match_by_match(spark, target, tmp_path):
+    merges.replace_redelivered_matches(spark, write_tables(tmp_path / "empty"), target.folder)
+    first = {match: [tracking_line(1), f"bad {match}"] for match in ("1", "2", "a:b %c")}
+    merges.apply_matches(target, inbox_of(spark, tmp_path / "first", first))
+    again = {"1": ["worse"], "a:b %c": [tracking_line(2)]}
+    merges.apply_matches(target, inbox_of(spark, tmp_path / "again", again))
+    assert on_disk(target, LINE_QUARANTINE, "match_id", "line") == [("1", "worse"), ("2", "bad 2")]
+    assert rows_of(target.timeframe, "match_id", "frame") == [("1", 1), ("2", 1), ("a:b %c", 2)]
+
+
+def test_totals_forget_replaced_matches_and_a_repeat_changes_nothing(spark, target, tmp_path):
+    steps = {("1", 1): 1.0, ("1", 2): 0.75, ("2", 1): 0.25}
+    stored = [detection(f, who, f * step, 0, match_id=m) for (m, who), step in steps.items() for f in (0, 1)]
+    feeds = {"1": [tracking_line(frame, [(frame / 2, 0)]) for frame in (0, 1)]}
+    folder = write_tables(tmp_path / "source", trackable_object=stored, **archived(feeds, feeds, {}))
+    report = redelivery.refresh_player_totals(spark, folder, target.folder)
+    assert rows_of(report) == [(1, 2, 0.75, 0.5, 1.25, 1), (2, 0, 0, None, 0.75, 0.75)]
+
+    kept = redelivery.PlayerTotals(target)
+    before = rows_of(kept.totals.read()), rows_of(kept.by_match.read())
+    kept.apply(TableInbox.open(spark, folder))
+    assert (rows_of(kept.totals.read()), rows_of(kept.by_match.read())) == before
+
+
+def test_a_redelivery_is_compared_object_by_object(spark, tmp_path):
+    feeds = {"1": [tracking_line(1), tracking_line(2, [(0, 0)])], "3": [tracking_line(1)]}
+    stored = [detection(0, 1, 0, 0), detection(1, 1, 3, 4), detection(2, 1, 0, 1), detection(2, 1, 9, 9)]
+    folder = write_tables(tmp_path, trackable_object=stored, **archived(feeds, feeds, {}))
+    assert rows_of(redelivery.compare_redelivered_matches(spark, folder)) == [
+        ("1", 1, 2, 1, 0, 3, 5),
+        ("1", 2, 0, 0, 1, None, None),
+    ]
+
+
 def test_replacing_matches_again_changes_nothing_and_spares_other_files(spark, folder, target):
     report = merges.replace_redelivered_matches(spark, folder, target.folder)
     assert rows_of(report) == [
@@ -107,9 +156,12 @@ def test_a_strict_load_ends_the_same_wherever_it_was_stopped(spark, tmp_path, ta
     load = StrictLoad(target)
     load.run(inbox, waves=2, max_steps=steps)
     finished = rows_of(load.ledger.read().where("status = 'loaded'"), "match_id")
-    assert rows_of(load.read("timeframe"), "match_id") == finished
+    assert rows_of(target.timeframe, "match_id") == rows_of(target.matches, "match_id") == finished
     assert bool(finished) == (steps >= STEPS_PER_WAVE)
 
+    StrictLoad(target).run(inbox, max_steps=0)
+    assert on_disk(target, "timeframe", "match_id") == finished
+
     StrictLoad(target).run(inbox, waves=1)
     assert rows_of(load.report()) == [
         *((match, "loaded", 1, 2, 2, None) for match in matches[:6]),
@@ -134,3 +186,12 @@ def test_a_keyed_table_survives_retries_deletes_and_snapshots(spark, target, mon
     upsert(3, "(4, 40)")
     assert rows_of(table.read()) == [(1, 10), (3, 31), (4, 40)]
     assert rows_of(table.read(before=2)) == [(1, 10), (3, 30)]
+
+    upsert(4, "(1, 0)")
+    upsert(5, "(5, 50)")
+    assert rows_of(table.read()) == [(3, 31), (4, 40), (5, 50)]
+    assert rows_of(table.changes(4), "key") == [(1,), (4,)]
+    one_key = table.read(touched_by=spark.sql("SELECT 3 AS key"))
+    assert rows_of(one_key) == [(3, 31)]
+    folders = sorted(name.split("counts.parquet/")[1].split("/")[0] for name in one_key.inputFiles())
+    assert folders == ["batch=2", "batch=5"]
