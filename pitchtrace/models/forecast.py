@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchtrace.functions.geometry import length
+from pitchtrace.functions.geometry import cell, length
 from pitchtrace.models.features import least_squares, weighted_sum
+from pitchtrace.operators.hot_keys import HotKeys
+from pitchtrace.operators.joins import attach
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import frame_periods
 from pitchtrace.tracking.movement import MAX_RUNNING_KMH
-from pitchtrace.tracking.positions import known_people, series_positions
-from pitchtrace.units import FPS, FRAME_KEY, KMH_PER_METRE_STEP, OBJECT_KEY
+from pitchtrace.tracking.positions import known_people, long_series, series_positions
+from pitchtrace.units import FPS, KMH_PER_METRE_STEP, OBJECT_KEY
 from pitchtrace.workspace import stage
 
 HORIZON_FRAMES = FPS
@@ -20,6 +22,8 @@ HORIZON_FRAMES = FPS
 # The features are the mean velocities since this many positions ago.
 _LOOK_BACKS = (1, 2, 5, 10)
 _AXES = ("x", "y")
+# The frames of a period are looked up as bits, this many to a row.
+_STRETCH_FRAMES = 64
 _MAX_METRES_PER_FRAME = MAX_RUNNING_KMH / KMH_PER_METRE_STEP
 
 
@@ -29,9 +33,11 @@ def forecast_player_position(spark: SparkSession, folder: str) -> DataFrame:
     A forecast is made wherever the person was also seen a second earlier. It is a linear blend of
     their recent velocities, the same along both axes. ``actual_x`` and ``actual_y`` are what came.
     """
-    cases = stage(_cases(Store(spark, folder)), "forecast-cases")
-    weights = _fit(cases.where((F.col("period") == 1) & (F.col("later_period") == 1)))
-    return cases.where(F.col("period") == 2).select(
+    store = Store(spark, folder)
+    seen, stretches = known_people(store.detections), stage(_stretches(store), "period-stretches")
+    long = long_series(seen)
+    weights = _fit(_cases(_around_period(seen, stretches, 1).where("in_period"), long))
+    return _cases(_around_period(seen, stretches, 2), long).select(
         *OBJECT_KEY,
         "frame",
         *((F.col(a) + weighted_sum(_velocities(a), weights)).alias(f"forecast_{a}") for a in _AXES),
@@ -43,8 +49,28 @@ def _velocities(axis: str) -> list[str]:
     return [f"velocity_{axis}_{back}" for back in _LOOK_BACKS]
 
 
-def _cases(store: Store) -> DataFrame:
-    """Positions with their recent velocities, and the position a second ``later`` if any."""
+def _stretches(store: Store) -> DataFrame:
+    """Which frames are in each period, as ``bits``; also for the stretches next to one that has any."""
+    own = cell("frame", _STRETCH_FRAMES)
+    bit = F.when(F.col("stretch") == own, _frame_bit()).otherwise(0)
+    near = frame_periods(store.timeframe).withColumn("stretch", F.explode(F.sequence(own - 1, own + 1)))
+    return near.groupBy("match_id", "period", "stretch").agg(F.bit_or(bit).alias("bits"))
+
+
+def _around_period(seen: DataFrame, stretches: DataFrame, period: int) -> DataFrame:
+    """The detections ``in_period`` and just outside it, so that each half is shuffled only once."""
+    wanted = stretches.where(F.col("period") == period)
+    rows = seen.withColumn("stretch", cell("frame", _STRETCH_FRAMES))
+    near = attach(rows, wanted, ["match_id", "stretch"], no_larger_than=stretches)
+    return near.select(*seen.columns, (F.col("bits").bitwiseAND(_frame_bit()) != 0).alias("in_period"))
+
+
+def _frame_bit() -> Column:
+    return F.expr(f"shiftleft(1L, int(pmod(frame, {_STRETCH_FRAMES})))")
+
+
+def _cases(seen: DataFrame, long: HotKeys) -> DataFrame:
+    """Positions ``in_period`` with recent velocities, and the position a second ``later`` if any."""
     timeline = Timeline(OBJECT_KEY, behind=HORIZON_FRAMES, ahead=HORIZON_FRAMES)
     columns = {
         "later": timeline.value_at("place", HORIZON_FRAMES),
@@ -59,19 +85,16 @@ def _cases(store: Store) -> DataFrame:
         for axis, move in zip(_AXES, (dx, dy)):
             columns[f"velocity_{axis}_{back}"] = F.when(usable, move / frames)
 
-    positions = series_positions(known_people(store.detections), timeline)
+    positions = series_positions(seen, timeline, long)
     blocks = positions.withColumn("place", F.struct(*_AXES)).withColumns(columns)
-    periods = frame_periods(store.timeframe)
-    later_periods = periods.select("match_id", F.col("frame") - HORIZON_FRAMES, "period")
-    periods = periods.join(later_periods.toDF(*FRAME_KEY, "later_period"), list(FRAME_KEY), "left")
-    cases = timeline.trim(blocks).where("seen_before").join(periods, list(FRAME_KEY))
+    cases = timeline.trim(blocks).where("in_period AND seen_before")
     # An unusable velocity is replaced by the longest usable one.
     filled = (
         F.coalesce(name, *reversed(_velocities(axis)), F.lit(0.0)).cast("float").alias(name)
         for axis in _AXES
         for name in _velocities(axis)
     )
-    return cases.select(*OBJECT_KEY, "frame", "period", "later_period", *_AXES, "later", *filled)
+    return cases.select(*OBJECT_KEY, "frame", *_AXES, "later", *filled)
 
 
 def _fit(cases: DataFrame) -> list[float]:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.functions import clock
+from pitchtrace.functions.geometry import cell, length
 from pitchtrace.operators.joins import attach
 from pitchtrace.operators.pairs import pair_rows, pair_totals
 from pitchtrace.operators.peaks import earliest_peak
@@ -15,7 +16,7 @@ from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import frame_states, window_id
 from pitchtrace.tracking.lineups import team_positions, with_phase
 from pitchtrace.tracking.movement import is_step, step_timeline, with_moves
-from pitchtrace.tracking.positions import crowded_frames, known_people, recognised, series_positions
+from pitchtrace.tracking.positions import crowded_frames, known_people, series_positions
 from pitchtrace.tracking.spacing import (
     SPREAD_TOLERANCE,
     frame_spreads,
@@ -30,7 +31,9 @@ from pitchtrace.workspace import stage
 MIN_DEVIATION = 1e-4
 
 # The quick scan looks at one frame in this many.
-SAMPLE_STRIDE = 4
+SAMPLE_STRIDE = 8
+# If chance puts more of a window's frames into the sample than this share, some stay unused.
+MAX_SAMPLE_SHARE = 0.25
 
 
 def highest_spread_two_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,11 +48,12 @@ def highest_spread(detections: DataFrame, timeframe: DataFrame, seconds: int) ->
     The clock is the one recorded at the window's first frame with a pair, and ``seconds`` later.
     """
     widest = top(window_spreads(detections, seconds * FPS), ["match_id"], widest_first(), 1)
-    clocks = timeframe.groupBy("match_id", F.col("frame").alias("initial_frame")).agg(
-        F.min("timestamp").alias("initial_timestamp")
-    )
+    widest, start = stage(widest, "widest-windows"), ["match_id", "initial_frame"]
+    frames = timeframe.withColumn("initial_frame", F.col("frame"))
+    wanted = attach(frames, widest.select(*start), start, "semi")
+    clocks = wanted.groupBy(*start).agg(F.min("timestamp").alias("initial_timestamp"))
     return (
-        widest.join(clocks, ["match_id", "initial_frame"], "left")
+        widest.join(clocks, start, "left")
         .select(
             *WINDOW_KEY,
             F.col("total_distance").alias("max_distance"),
@@ -134,38 +138,44 @@ def spread_intensity_correlation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_window_spread(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate each two-minute window's mean pair distance from a quarter of its frames.
+    """Estimate each two-minute window's mean pair distance from an eighth of its frames.
 
-    Sampling at a steady beat suits smooth movement, and it can be done before the shuffle. Only
-    a window with too few frames on the beat has others looked up.
+    One frame is drawn from every eight in a row, which suits smooth movement and cannot fall in
+    step with gaps in the feed. Only the drawn frames' points are shuffled. Of the others, two
+    points each tell whether they have a pair, which stands in for a window without a drawn frame.
     """
-    detections = recognised(Store(spark, folder).detections)
-    on_beat = F.pmod("frame", F.lit(SAMPLE_STRIDE)) == 0
-    paired = (
-        detections.groupBy(*FRAME_KEY)
+    points = object_points(Store(spark, folder).detections)
+    draw = F.hash("match_id", cell("frame", SAMPLE_STRIDE))
+    drawn = F.pmod(F.col("frame") + draw, F.lit(SAMPLE_STRIDE)) == 0
+    sampled = points.where(drawn)
+    measured = pair_totals(sampled, FRAME_KEY, crowded_frames(sampled)).drop("longest")
+
+    # Points are ordered by their label first, so the two ends are a pair if there is any.
+    order = F.shiftleft(F.hash("label").cast("long"), 32) + F.pmod(F.hash("x", "y"), F.lit(1 << 30))
+    dx, dy = (F.max_by(axis, order) - F.min_by(axis, order) for axis in "xy")
+    glimpsed = (
+        points.where(~drawn)
+        .groupBy(*FRAME_KEY)
         .agg(
-            (F.min("trackable_object") < F.max("trackable_object")).alias("has_pair"),
-            F.count("*").alias("rows"),
+            (F.min("label") < F.max("label")).cast("long").alias("pairs"),
+            length(dx, dy).alias("total_distance"),
         )
-        .where("has_pair")
-        .select(*FRAME_KEY, window_id(), "rows")
     )
-    order = Window.partitionBy(*WINDOW_KEY).orderBy(~on_beat, F.xxhash64(*FRAME_KEY))
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    frames, beats = F.count("*").over(whole), F.count_if(on_beat).over(whole)
-    share = frames / SAMPLE_STRIDE
-    quota = F.greatest(F.least(beats, share), share / 2, F.lit(1))
-    ranked = paired.withColumns({"frames": frames, "chosen": F.row_number().over(order) <= quota})
-    sample = stage(ranked.where(F.col("chosen") | on_beat), "sampled-frames")
-
-    off_beat = attach(detections, sample.where(~on_beat).select(*FRAME_KEY), FRAME_KEY, "semi")
-    crowds = crowded_frames(sample, weight=F.col("rows"))
-    spreads = frame_spreads(detections.where(on_beat).unionByName(off_beat), crowds)
-    return (
-        spreads.join(sample.where("chosen"), list(FRAME_KEY))
-        .groupBy(*WINDOW_KEY, "frames")
+    frame = F.struct((~drawn).alias("spare"), F.hash("frame").alias("draw"), "pairs", "total_distance")
+    windows = (
+        measured.unionByName(glimpsed.where("pairs > 0"))
+        .groupBy("match_id", window_id())
         .agg(
-            F.count("*").alias("sampled_frames"),
-            (F.sum("total_distance") / F.sum("pairs")).alias("mean_distance"),
+            F.count("*").alias("frames"),
+            F.count_if(drawn).alias("drawn"),
+            F.sort_array(F.collect_list(frame)).alias("used"),
         )
     )
+    quota = F.greatest(F.least("drawn", F.floor(F.col("frames") * MAX_SAMPLE_SHARE)), F.lit(1))
+    total, pairs = (
+        F.aggregate(F.slice(f"used.{name}", 1, quota), F.lit(0.0), lambda so_far, one: so_far + one)
+        for name in ("total_distance", "pairs")
+    )
+    return windows.select(
+        *WINDOW_KEY, "frames", quota.alias("sampled_frames"), (total / pairs).alias("mean_distance")
+    )

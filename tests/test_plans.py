@@ -4,7 +4,9 @@ import re
 
 import pytest
 
-from pitchtrace.plans import intensity, physical, spread, tactics
+from pitchtrace.plans import intensity, physical, spread, tactics, views
+from pitchtrace.sources.store import Store
+from pitchtrace.tracking.positions import frame_positions, known_people
 from pitchtrace.workspace import shared_folder, stage
 
 
@@ -65,6 +67,31 @@ def test_the_lists_of_a_frame_go_to_python_once(plan, job):
     assert plan(job).count("EvalPython") == 1
 
 
+def test_a_crowded_frame_passes_through_no_window(plan, monkeypatch):
+    monkeypatch.setattr("pitchtrace.tracking.positions.CROWD_ROWS", 15)
+
+    def positions(spark, folder):
+        return frame_positions(known_people(Store(spark, folder).detections))
+
+    for job in (positions, tactics.pressure_on_carrier):
+        lines = plan(job).splitlines()
+        windows = [number for number, line in enumerate(lines) if "- Window [" in line]
+        assert windows
+        for number in windows:
+            # Between a window and the rows that feed it lies the join that takes the crowds out.
+            below = next(line for line in lines[number:] if re.search("Join|Union|Scan", line))
+            assert "LeftAnti" in below
+
+
+def test_clocks_are_looked_up_for_the_winning_frames_only(plan):
+    for job in (intensity.most_intense_five_minutes, spread.highest_spread_two_minutes):
+        assert re.search(r"partial_min\(timestamp.*LeftSemi", plan(job), re.DOTALL)
+
+
+def test_the_shipped_sql_runs_through_the_public_entry_in_a_fresh_session(spark, awkward):
+    assert not views.run_sql(spark.newSession(), awkward, views.spread_query()).isEmpty()
+
+
 def test_line_ups_are_only_broadcast_while_they_are_few(plan, monkeypatch):
     assert "Broadcast" in plan(tactics.marking_pairs)
     monkeypatch.setattr("pitchtrace.operators.joins.BROADCAST_ROWS", 10)
