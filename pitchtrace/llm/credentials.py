@@ -18,6 +18,7 @@ import math
 import re
 from bisect import bisect_right
 from collections import Counter
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -31,11 +32,10 @@ RANDOM_BITS_PER_CHARACTER = 3.8
 
 # How settings files, connection strings and URLs name the parts of a credential.
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
-_SECRET_NAME = r"(?i:password|passwd|secret|token|api_?key)" + _IS
-_PASSWORD_NAME = r"(?i:pass(?:word|wd|phrase)?|pwd|(?:access|account|secret|private)[_-]?key)" + _IS
-_USER_NAME = r"(?i:user(?:[_ ]?(?:name|id))?|uid|login|(?:client|app|key|account)[_-]?(?:s?id|name))" + _IS
-_HOST_NAME = r"(?i:host(?:name)?|server|endpoint)" + _IS
-_NAME_START = r"(?<![A-Za-z0-9])"
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_PASSWORD_NAMES = "pass(?:word|wd|phrase)?|pwd|(?:access|account|secret|private)[_-]?key"
+_USER_NAMES = "user(?:[_ ]?(?:name|id))?|uid|login|(?:client|app|key|account)[_-]?(?:s?id|name)"
+_HOST_NAMES = "host(?:name)?|server|endpoint"
 _VALUE = r"""([^\s"',;&<>]+)"""
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*+(?::[0-9]+)?"
 _USER_INFO = r"://([^\s:/@]+):([^\s:/@]+)@"
@@ -50,20 +50,33 @@ def _looks_random(match) -> bool:
     return -sum(share * math.log2(share) for share in shares) >= RANDOM_BITS_PER_CHARACTER
 
 
+def _weak(
+    kind: str, expression: str, hint: str, group: int = 0, accept: Callable = bool
+) -> Pattern:
+    return Pattern(kind, expression, hint, accept, group, base=False)
+
+
+def _setting(kind: str, names: str, value: str) -> Pattern:
+    """The value of a setting with one of the names."""
+    name = f"(?i:{names}){_IS}"
+    return _weak(kind, f"(?<![A-Za-z0-9]){name}{value}", name, group=1)
+
+
+_ASSIGNED = f"(?i:{_SECRET_NAMES}){_IS}"
 BASE_PATTERNS = (
-    Pattern("assign", _SECRET_NAME + r"([A-Za-z0-9+/_.=-]+)", _SECRET_NAME, lambda m: len(m[1]) >= 6),
+    Pattern("assign", _ASSIGNED + r"([A-Za-z0-9+/_.=-]+)", _ASSIGNED, lambda m: len(m[1]) >= 6),
     Pattern("access", r"AKIA[A-Z0-9]{16,}", "AKIA"),
     Pattern("hex", r"[0-9a-f]{24,}", r"[0-9a-f]{24}"),
 )
 WEAK_PATTERNS = (
-    Pattern("identifier", _USER_INFO, "://", group=1, base=False),
-    Pattern("password", _USER_INFO, "://", group=2, base=False),
-    Pattern("endpoint", rf"://(?:[^\s/@]++@)?({_HOST})", "://", group=1, base=False),
-    Pattern("identifier", _NAME_START + _USER_NAME + _VALUE, _USER_NAME, group=1, base=False),
-    Pattern("password", _NAME_START + _PASSWORD_NAME + _VALUE, _PASSWORD_NAME, group=1, base=False),
-    Pattern("endpoint", rf"{_NAME_START}{_HOST_NAME}({_HOST})(?!://)", _HOST_NAME, group=1, base=False),
-    Pattern("identifier", r"\bASIA[A-Z0-9]{16}\b", "ASIA[A-Z0-9]{16}", base=False),
-    Pattern("random", r"[A-Za-z0-9+/_-]{24,}=?=?", r"[A-Za-z0-9+/_-]{24}", _looks_random, base=False),
+    _weak("identifier", _USER_INFO, "://", group=1),
+    _weak("password", _USER_INFO, "://", group=2),
+    _weak("endpoint", rf"://(?:[^\s/@]++@)?({_HOST})", "://", group=1),
+    _setting("identifier", _USER_NAMES, _VALUE),
+    _setting("password", _PASSWORD_NAMES, _VALUE),
+    _setting("endpoint", _HOST_NAMES, f"({_HOST})(?!://)"),
+    _weak("identifier", r"\bASIA[A-Z0-9]{16}\b", "ASIA[A-Z0-9]{16}"),
+    _weak("random", r"[A-Za-z0-9+/_-]{24,}=?=?", r"[A-Za-z0-9+/_-]{24}", accept=_looks_random),
 )
 ROLES = {
     "assign": "secret",
@@ -95,10 +108,10 @@ def find_secrets(documents: DataFrame, reach: int = 256) -> DataFrame:
     credentials = _linked(parts, reach)
 
     members = F.concat(F.array("secret"), "identifiers", "endpoints")
-    finds = credentials.select(
-        "key", F.explode(members).alias("span"), F.struct("secret", "identifiers", "endpoints").alias("credential")
-    )
-    finds = finds.unionByName(parts.where("span.base").select("key", "span"), allowMissingColumns=True)
+    credential = F.struct("secret", "identifiers", "endpoints").alias("credential")
+    linked = credentials.select("key", F.explode(members).alias("span"), credential)
+    certain = parts.where("span.base").select("key", "span")
+    finds = linked.unionByName(certain, allowMissingColumns=True)
     results = finds.groupBy("key").agg(
         F.sort_array(F.collect_set("span")).alias("spans"),
         F.sort_array(F.collect_set("credential")).alias("credentials"),
@@ -123,7 +136,8 @@ def _linked(parts: DataFrame, reach: int) -> DataFrame:
 
     secrets = binned(parts.where("role = 'secret'"), "own", reach)
     others = binned(parts.where("role != 'secret'"), "other", 0)
-    gap = F.greatest("own.span.start", "other.span.start") - F.least("own.span.end", "other.span.end")
+    own, other = F.col("own.span"), F.col("other.span")
+    gap = F.greatest(own["start"], other["start"]) - F.least(own["end"], other["end"])
     return (
         secrets.join(others, ["key", "scope", "bin"])
         .where(gap.between(0, reach))
@@ -140,7 +154,7 @@ def _parts(texts: pa.Array) -> pa.Array:
 
 
 def _scoped(text: str, spans: list[Span]) -> list[tuple[Span, str, int]]:
-    """Each find with its role and scope. A weak one gives way to an earlier one that it overlaps."""
+    """Each find with its role and scope. A weak one gives way to any that it overlaps."""
     breaks = [match.start() for match in _SCOPE_BREAK.finditer(text)]
     taken, parts = bytearray(len(text)), []
     for span in spans:

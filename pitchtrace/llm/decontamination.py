@@ -76,14 +76,16 @@ def contamination(
     end = start + F.col("size")
     context = F.regexp_extract_all(F.col("context").cast("string"), F.lit(WORD), 0)
     passage = F.slice(context, (F.col("lead") - F.col("offset") + 1).cast("int"), F.col("size"))
-    agreeing = F.size(F.array_remove(F.zip_with(passage, F.split("window", " "), F.equal_null), False))
+    alike = F.zip_with(passage, F.split("window", " "), F.equal_null)
+    agreeing = F.size(F.array_remove(alike, False))
+    hit = F.struct(start.alias("start"), end.alias("end"))
     in_bounds = (F.col("offset") <= F.col("lead")) & (end <= F.col("n_words"))
     found = (
         attach(probes, prefixes, ["shingle"], spread_by="key", long_text="window")
         .where(F.when(in_bounds, agreeing >= F.col("size") - F.col("changes")))
         .groupBy("key")
         .agg(
-            F.sort_array(F.collect_set(F.struct(start.alias("start"), end.alias("end")))).alias("hits"),
+            F.sort_array(F.collect_set(hit)).alias("hits"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
     )
@@ -96,15 +98,9 @@ def without_contamination(
     documents: DataFrame, items: DataFrame, window_words: int = 10, changed_words: int = 0
 ) -> DataFrame:
     """The rows in which ``contamination`` finds nothing, with the columns that they came with."""
-    rows = documents.select("doc_id", "text", F.struct(*_others(documents)).alias("others"))
-    clean = contamination(rows, items, window_words, changed_words).where("n_hit = 0")
-    return clean.select(
-        *(name if name == "text" else F.col("others")[name].alias(name) for name in documents.columns)
-    )
-
-
-def _others(documents: DataFrame) -> list[Column]:
-    return [documents[f"`{name}`"] for name in documents.columns if name != "text"]
+    rows = documents.select("doc_id", "text", F.struct("*").alias("row"))
+    marked = contamination(rows, items, window_words, changed_words)
+    return marked.where("n_hit = 0").select("row.*")
 
 
 @dataclass(frozen=True)
@@ -128,7 +124,9 @@ class ShingleFilter:
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
         return cls(cells, sorted(lengths))
 
-    def passing(self, data: np.ndarray, words: Words) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    def passing(self, data: np.ndarray, words: Words) -> Iterator[
+        tuple[int, np.ndarray, np.ndarray]
+    ]:
         """For each length, the first words and hashes of the shingles that may be in the filter."""
         hashes = words.hashes(data)
         for length in self.lengths:
@@ -196,7 +194,8 @@ def _frequencies(texts: DataFrame, windows: DataFrame) -> DataFrame:
             yield pa.record_batch(list(counted), names=["shingle", "frequency"])
 
     counts = texts.select("text").mapInArrow(count, "shingle long, frequency long")
-    return stage(counts.groupBy("shingle").agg(F.sum("frequency").alias("frequency")), "frequencies")
+    totals = counts.groupBy("shingle").agg(F.sum("frequency").alias("frequency"))
+    return stage(totals, "frequencies")
 
 
 def _prefixes(windows: DataFrame, frequencies: DataFrame, changed_words: int) -> DataFrame:
@@ -228,7 +227,9 @@ def _probes(texts: pa.Array, wanted: ShingleFilter, window_words: int) -> pa.Arr
         low = np.maximum(first - reach, words.offsets[text])
         high = np.minimum(first + length + reach, words.offsets[text + 1])
         contexts = map(slice, words.starts[low], words.ends[high - 1])
-        places = zip(text, shingles, first - words.offsets[text], first - low, contexts, strict=True)
+        places = zip(
+            text, shingles, first - words.offsets[text], first - low, contexts, strict=True
+        )
         for row, shingle, position, lead, context in places:
             probes[row].append((shingle, position, lead, data[context].tobytes()))
     columns = [pa.array(np.diff(words.offsets)), pa.array(probes, pa.list_(_PROBE))]

@@ -64,6 +64,8 @@ LEADS = {
 }
 
 PASSAGE_CHARACTERS = 200
+
+_PUNCTUATION = [*[("", "")] * 6, ("", "."), ("", ","), ("", "!"), ('"', '"'), ("(", ")")]
 _SPARE_WORDS = "the quick brown fox, it was said, jumps over a lazy dog. Then all is well.".split()
 
 
@@ -93,7 +95,7 @@ def _example(random: Random, passage: str) -> tuple[str, list[tuple[str, int, in
         kind = random.choice(list(FORMATS)) if random.random() < 0.6 else None
         if random.random() < 0.25:
             text += f"{random.choice(LEADS[kind])} "
-        opening, closing = random.choice([("", "")] * 6 + [("", "."), ("", ","), ("", "!"), '""', "()"])
+        opening, closing = random.choice(_PUNCTUATION)
         item = _filled(random, random.choice(FORMATS.get(kind, HARMLESS_FORMATS)), words)
         if kind:
             spans.append((kind, len(text + opening), len(text + opening + item)))
@@ -119,5 +121,6 @@ def _filled(random: Random, layout: str, words: list[str]) -> str:
         return item.replace("??", f"{98 - remainder:02d}")
     if item[-1] in "?!":
         digits, right = re.sub(r"\D", "", item), item[-1] == "?"
-        return item[:-1] + random.choice([d for d in string.digits if passes_luhn(digits + d) == right])
+        fitting = [last for last in string.digits if passes_luhn(digits + last) == right]
+        return item[:-1] + random.choice(fitting)
     return item

@@ -71,11 +71,11 @@ def mix_sources(
     """Share ``volume`` times the corpus's words among the sources by ``weights(source, weight)``.
 
     No source gives more than ``max_epochs`` times its size. What it cannot give is shared among
-    the others by weight, as far as they have room. Each source gives its target to the nearest word.
+    the others by weight, as far as they have room. Each gives its target to the nearest word.
 
     The null source is a source like any other. Repeated weights add up, and a source without a
     positive weight gives nothing. Null and blank texts have size 0 and are never taken. Repeated
-    rows are separate documents. The result depends on ``seed``, not on how the rows are partitioned.
+    rows are separate documents. The result depends on ``seed``, not on the partitioning.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     sized = documents.select(
@@ -96,7 +96,9 @@ def mix_sources(
     names = F.col("identity.key.doc_id"), F.col("origin.source")
     return Mix(
         documents,
-        shares.fillna(0, ["taken"]).select(*names, "size", "source_size", "target", "taken", "identity"),
+        shares.fillna(0, ["taken"]).select(
+            *names, "size", "source_size", "target", "taken", "identity"
+        ),
         schedule.select("slot", "offset", *names, "epoch", "first_word", "n_words"),
     )
 
@@ -105,8 +107,8 @@ def cyclic_weights(documents: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Deal out the weights of ``cycle`` again and again to the sources by code point, null last."""
     sources = documents.select("source").distinct()
     ranked = with_totals_before(sources, [F.asc_nulls_last("source")], rank=F.lit(1))
-    weight = F.get(F.lit([float(weight) for weight in cycle]), (F.col("rank") % len(cycle)).cast("int"))
-    return ranked.select("source", weight.alias("weight"))
+    turn = (F.col("rank") % len(cycle)).cast("int")
+    return ranked.select("source", F.get(F.lit(list(map(float, cycle))), turn).alias("weight"))
 
 
 def golden_step(slots: int) -> int:
@@ -191,7 +193,8 @@ def _slots(sources: DataFrame) -> DataFrame:
         "point >= first_block AND point < first_block + blocks"
     )
     by_source = [F.col("first_block"), F.col("slot")]
-    return with_totals_before(owned.select(*by_source), by_source, block=F.lit(1)).drop("first_block")
+    ranked = with_totals_before(owned.select(*by_source), by_source, block=F.lit(1))
+    return ranked.drop("first_block")
 
 
 def _parts_of_blocks(
@@ -206,6 +209,7 @@ def _parts_of_blocks(
     order = [F.col(name) for name in ("origin", "epoch", "draw", "identity", "row")]
     laid_out = with_totals_before(passes, order, position=F.col("size"))
 
+    ranks = F.expr(f"sequence(start div {block_words}, (end - 1) div {block_words})")
     low = F.greatest("start", F.col("rank") * block_words)
     high = F.least("end", (F.col("rank") + 1) * block_words)
     return (
@@ -213,7 +217,7 @@ def _parts_of_blocks(
         .withColumn("start", F.col("position") - epochs * F.col("words_before"))
         .withColumn("end", F.least(F.col("start") + F.col("size"), "quota"))
         .where("start < end")
-        .withColumn("rank", F.expr(f"explode(sequence(start div {block_words}, (end - 1) div {block_words}))"))
+        .withColumn("rank", F.explode(ranks))
         .select(
             "row",
             "identity",

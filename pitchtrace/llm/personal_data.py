@@ -44,14 +44,19 @@ def _is_card(match) -> bool:
     return 16 <= len(digits := _digits(match)) <= 19 and passes_luhn(digits)
 
 
+def _is_phone(match) -> bool:
+    return 8 <= len(_digits(match)) <= 15
+
+
 # A match can only start where a run of its first characters does, or where the last match ended.
 # Saying so changes no result, and keeps the search linear on very long runs.
 _MAILBOX = r"[A-Za-z0-9._%+-]"
+_DOMAIN = r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 BASE_PATTERNS = (
-    Pattern("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@"),
+    Pattern("email", rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@{_DOMAIN}", "@"),
     Pattern("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", r"[0-9]\.[0-9]+\.[0-9]", _is_address),
     Pattern("card", r"[0-9](?:[\x20-]?[0-9])++", r"(?:[0-9][ -]?){16}", _is_card),
-    Pattern("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", lambda m: 8 <= len(_digits(m)) <= 15),
+    Pattern("phone", r"\+[0-9][\x20().0-9-]+[0-9]", r"\+[0-9]", _is_phone),
 )
 
 
@@ -99,9 +104,11 @@ class PersonalDataModel:
         decoded = {}
         for text, own in contenders.items():
             start, end, labels = np.array(self.crf.best_path(own), np.int64).reshape(-1, 3).T
-            places = zip(labels, *tokens.code_points(np.full(len(start), text), start, end), strict=True)
-            spans = [Span(KINDS[label - 1], int(low), int(high), False) for label, low, high in places]
-            decoded[rows[text].as_py()] = spans
+            starts, ends = tokens.code_points(np.full(len(start), text), start, end)
+            decoded[rows[text].as_py()] = [
+                Span(KINDS[label - 1], int(low), int(high), base=False)
+                for label, low, high in zip(labels, starts, ends, strict=True)
+            ]
         return decoded
 
 
@@ -132,5 +139,6 @@ def _fit_shard(examples: pa.Table) -> np.ndarray:
         }
         ends = tokens.code_points(lattice.sequence, lattice.start, lattice.start + lattice.length)
         places = zip(*(column.tolist() for column in (lattice.sequence, *ends)), strict=True)
-        batches.append((lattice, np.array([true_labels.get(at, OUTSIDE) for at in places], np.int64)))
+        truth = np.array([true_labels.get(place, OUTSIDE) for place in places], np.int64)
+        batches.append((lattice, truth))
     return SemiCrf.fit(batches, 1 << FEATURE_BITS, _LABELS).weights.ravel()

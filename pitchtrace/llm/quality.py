@@ -45,7 +45,7 @@ class SparseRows(NamedTuple):
 
 @dataclass(frozen=True)
 class HashedNgrams:
-    """Hashes n-grams of up to ``longest`` words to ``2 ** bits`` features. Feature 0 is the bias."""
+    """Hashes n-grams of up to ``longest`` words to ``2 ** bits`` features; 0 is the bias."""
 
     longest: int = 2
     bits: int = 20

@@ -91,8 +91,8 @@ class Segments:
         edges = np.flatnonzero(edges)
         parents = owners(np.diff(np.searchsorted(edges, offsets)))
         whole = np.flatnonzero(edges[:-1] < stops[parents])
-        starts = edges[whole]
-        return Runs(starts, edges[whole + 1] - starts, scrambled(minimizers[starts]), parents[whole])
+        starts, ends = edges[whole], edges[whole + 1]
+        return Runs(starts, ends - starts, scrambled(minimizers[starts]), parents[whole])
 
     def pack(self, compressor: zstandard.ZstdCompressor) -> tuple[bytes, bytes]:
         """Places with the low half of their keys, and texts, each compressed."""

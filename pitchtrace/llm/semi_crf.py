@@ -49,7 +49,7 @@ class SemiCrf:
         epochs: int = 4,
         rate: float = 0.5,
     ) -> SemiCrf:
-        """Maximise the likelihood by AdaGrad. Each lattice comes with its candidates' true labels."""
+        """Maximise the likelihood by AdaGrad. Each lattice comes with its true labels."""
         model = cls(np.zeros((features + labels, labels)))
         squares = np.full(model.weights.shape, 1e-3)
         for _ in range(epochs):
@@ -88,7 +88,7 @@ class SemiCrf:
         return np.concatenate([rows, transition_rows]), np.vstack([slopes, transitions])
 
     def _expectations(self, lattice: Lattice) -> tuple[np.ndarray, np.ndarray]:
-        """By forward-backward: each labelled candidate's probability, and the transitions' counts."""
+        """By forward-backward: labelled candidates' probabilities, and transitions' counts."""
         sequence, start, length = lattice[:3]
         tokens, longest = (start + length).max(initial=0) + 1, length.max(initial=1)
         shape = sequence.max(initial=0) + 1, self.weights.shape[1]
@@ -123,11 +123,13 @@ class SemiCrf:
         leaving = (self.transitions - self.transitions[OUTSIDE]).max(axis=1)
         scores = self.scores(lattice)
         rows, labels = np.nonzero(scores + entering + leaving > 0)
-        ends = lattice.start + lattice.length
-        columns = lattice.sequence[rows], lattice.start[rows], ends[rows], labels, scores[rows, labels]
+        sequence, start, length = (column[rows] for column in lattice[:3])
+        columns = sequence, start, start + length, labels, scores[rows, labels]
         return list(zip(*(column.tolist() for column in columns), strict=True))
 
-    def best_path(self, contenders: list[tuple[int, int, int, float]]) -> list[tuple[int, int, int]]:
+    def best_path(
+        self, contenders: list[tuple[int, int, int, float]]
+    ) -> list[tuple[int, int, int]]:
         """Viterbi's (start, end, label) among one sequence's (start, end, label, score)."""
         transitions = self.transitions.tolist()
         contenders = sorted(contenders)

@@ -62,7 +62,9 @@ def near_duplicates(
     components = connected_components(links(folded.select("fingerprint"), max_distance), [])
     linked = folded.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
     firsts = stage(linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
-    leaders = components.join(firsts, "component").select(F.col("node").alias("fingerprint"), "leader")
+    leaders = components.join(firsts, "component").select(
+        F.col("node").alias("fingerprint"), "leader"
+    )
     leaders = folded.join(leaders, "fingerprint", "left").select(
         "fingerprint", F.coalesce("leader", "first")["key"].alias("leader")
     )
@@ -127,7 +129,9 @@ def links(distinct: DataFrame, max_distance: int) -> DataFrame:
         "fingerprint",
         F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"),
     )
-    tile_counts = keyed.groupBy("bucket").agg(F.ceil(F.count("*") / TILE_FINGERPRINTS).alias("tiles"))
+    tile_counts = keyed.groupBy("bucket").agg(
+        F.ceil(F.count("*") / TILE_FINGERPRINTS).alias("tiles")
+    )
     crowded = stage(tile_counts.where("tiles > 1"), "crowded-buckets")
     tiles = (
         attach(keyed, crowded, ["bucket"], "left", spread_by="fingerprint")

@@ -97,7 +97,8 @@ class Tokens:
         line_end = np.searchsorted(self._line, self._line[first], "right")
         choices = np.maximum(np.minimum(line_end - first, MAX_TOKENS) - shortest + 1, 0)
         for part in slices(choices, _LATTICE_CANDIDATES):
-            start, length = np.repeat(first[part], choices[part]), ranges(shortest[part], choices[part])
+            start = np.repeat(first[part], choices[part])
+            length = ranges(shortest[part], choices[part])
             opens = (self._class[start] >= _LOWER) | np.isin(self._class[start], list(b"+("))
             sound = opens & (self._class[start + length - 1] >= _LOWER)
             start, length = start[sound], length[sound]
@@ -130,13 +131,16 @@ class Tokens:
             there = np.clip(at, 0, len(values) - 1)
             return values[there] * ((there == at) & (self._line[there] == self._line[start]))
 
+        def class_at(at: np.ndarray) -> np.ndarray:
+            return beside(self._class, at)
+
         low, high = self._digits[start], self._digits[end]
         digits = np.minimum(high - low, 30)
         luhn = (self._luhn[high % 2, high] - self._luhn[high % 2, low]) % 10 == 0
         words, gaps, ats = within("words", 6), within("gaps", 6, skip=1), within("ats", 2)
         first, last = self._class[start], self._class[end - 1]
-        before = beside(self._class, start - 1), beside(self._glued, start) & (beside(self._class, start - 1) > 0)
-        after = beside(self._class, end), beside(self._glued, end)
+        before = class_at(start - 1), beside(self._glued, start) & (class_at(start - 1) > 0)
+        after = class_at(end), beside(self._glued, end)
         templates = [
             (np.zeros_like(start),),
             (self._shape[start], rest("fine")),
@@ -148,10 +152,10 @@ class Tokens:
             (within("colons", 8), words > 0, gaps > 0),
             (self._shape[start], self._shape[end - 1]),
             (first, last, gaps),
-            (first, beside(self._class, start + 1), beside(self._class, start + 2), end - start > 2),
-            (last, beside(self._class, end - 2), beside(self._class, end - 3), end - start > 2),
-            (*before, before[1] * beside(self._class, start - 2)),
-            (*after, after[1] * beside(self._glued, end + 1) * (beside(self._class, end + 1) >= _LOWER)),
+            (first, class_at(start + 1), class_at(start + 2), end - start > 2),
+            (last, class_at(end - 2), class_at(end - 3), end - start > 2),
+            (*before, before[1] * class_at(start - 2)),
+            (*after, after[1] * beside(self._glued, end + 1) * (class_at(end + 1) >= _LOWER)),
             (last, after[0]),
             (beside(self._word, start - 1 - (before[0] < _LOWER)),),
         ]

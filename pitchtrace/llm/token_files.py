@@ -148,7 +148,10 @@ def _write_file(
     if (first := next(batches, None)) is None:
         return
     name, documents, tokens = task_files.task_file_name(".arrows"), 0, 0
-    with task_files.create(folder_uri, name) as file, pa.ipc.new_stream(file, layout.schema()) as out:
+    with (
+        task_files.create(folder_uri, name) as file,
+        pa.ipc.new_stream(file, layout.schema()) as out,
+    ):
         for batch in _packed(chain([first], batches), Encoder(definition), layout):
             out.write_batch(batch)
             documents += len(batch["doc_ids"].values)

@@ -1,9 +1,9 @@
 """Encoding many texts with a ``tokenizers`` vocabulary, without encoding a word twice.
 
 A byte-level BPE never merges across the places at which its pre-tokenizer splits. Texts are cut at
-such places, the library encodes each piece that a task has not met before, and the ids of the pieces
-are joined. That gives the ids of the whole text several times faster. Tokenizers of any other kind
-are given whole texts.
+such places, the library encodes each piece that a task has not met before, and the ids of the
+pieces are joined. That gives the ids of the whole text several times faster. Tokenizers of any
+other kind are given whole texts.
 """
 
 from __future__ import annotations

@@ -100,7 +100,9 @@ class _Directory:
             for part in np.array_split(new, len(new) // BLOCK_QUERIES + 1):
                 yield _sent(batch, query[part], shard[part])
 
-    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[
+        tuple[pa.RecordBatch, np.ndarray]
+    ]:
         if not len(self.first):
             return
         step = max(_MATRIX_CELLS // max(len(self.first), int(self.last.max())), 1)
@@ -129,7 +131,8 @@ class PivotIndex:
         vectors = stage(vectors.select("vec_id", "vector"), "vectors")
         count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
         sample = bounded_sample(vectors, sample_size, "vec_id", "vector").toArrow()["vector"]
-        pivots = _k_means(_matrix(sample.combine_chunks(), width or 1), min(math.isqrt(count), MAX_PIVOTS))
+        sample = _matrix(sample.combine_chunks(), width or 1)
+        pivots = _k_means(sample, min(math.isqrt(count), MAX_PIVOTS))
 
         @F.arrow_udf("pivot long, distance double, length double")
         def key_of(lists: pa.Array) -> pa.Array:
@@ -142,32 +145,40 @@ class PivotIndex:
         shards = max(math.ceil(count / SHARD_VECTORS), cores)
         keyed = vectors.withColumn("key", key_of("vector")).select("vec_id", "vector", "key.*")
         # The id and the source partition part a heap of equal vectors.
-        ranged = keyed.repartitionByRange(shards, "pivot", "distance", "vec_id", F.spark_partition_id())
+        ranged = keyed.repartitionByRange(
+            shards, "pivot", "distance", "vec_id", F.spark_partition_id()
+        )
         entries = stage(ranged.withColumn("shard", F.spark_partition_id()), "pivot-index")
 
         listed = (
             entries.groupBy(F.floor(F.col("shard") / math.ceil(shards / DIRECTORY_RANGES)), "pivot")
-            .agg(F.min("distance"), F.max("distance"), F.max("length"), F.min("shard"), F.max("shard"))
+            .agg(
+                F.min("distance"),
+                F.max("distance"),
+                F.max("length"),
+                F.min("shard"),
+                F.max("shard"),
+            )
             .toArrow()
         )
         _, *annuli, first, last = (column.to_numpy() for column in listed.columns)
         return cls(entries, _Directory(pivots, _Annuli(*annuli), first, last))
 
     def search(self, queries: DataFrame, k: int) -> DataFrame:
-        """``query_id, rank, vec_id, score``: the k highest inner products of each ``quantized`` row.
+        """``query_id, rank, vec_id, score``: the k highest inner products of each query.
 
         Ties go to the smaller id, and a query with fewer candidates gets them all. Rows with the
         query's own id are no candidates. A repeated query is answered once; a repeated candidate
         can take several ranks.
         """
         queries = queries.select(F.col("vec_id").alias("query_id"), "vector").distinct()
-        queries = stage(queries.withColumn("floor", F.lit(int(_NO_SCORE))), "queries")
+        queries = stage(queries.withColumn("floor", F.lit(_NO_SCORE)), "queries")
         blocks = max(math.ceil(queries.count() / BLOCK_QUERIES), 1)
         visit = "query_id long, vector array<long>, floor long, shard int"
 
         at_home = self._visit(queries.mapInArrow(self.directory.to_home_shard, visit), blocks, k)
         at_home = stage(at_home, "home-results")
-        floored = at_home.withColumn("floor", F.coalesce(F.get("scores", k - 1), F.lit(int(_NO_SCORE))))
+        floored = at_home.withColumn("floor", F.coalesce(F.get("scores", k - 1), F.lit(_NO_SCORE)))
         away = self._visit(floored.mapInArrow(self.directory.to_other_shards, visit), blocks, k)
 
         best_first = Window.partitionBy("query_id", "variant").orderBy(F.desc("score"), "vec_id")

@@ -135,8 +135,9 @@ def records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
     dictionary = None
     if magic == DICTIONARY_FRAME:
         content = file.read(size)
-        compressed = content.startswith(zstandard.FRAME_HEADER)
-        dictionary = zstandard.ZstdCompressionDict(zstandard.decompress(content) if compressed else content)
+        if content.startswith(zstandard.FRAME_HEADER):
+            content = zstandard.decompress(content)
+        dictionary = zstandard.ZstdCompressionDict(content)
     else:
         file.seek(0)
     frames = zstandard.ZstdDecompressor(dictionary).stream_reader(file, read_across_frames=True)

@@ -73,7 +73,9 @@ def benchmark_overlap(rows: list[tuple], items: list[tuple], size: int = 10) ->
                     hit.update(range(start, start + length))
                     found |= owners - {None}
         listed = ",".join(sorted(map(str, found)))
-        report.append((doc_id, len(words), len(hit), len(found), sha256(listed.encode()), bool(hit)))
+        report.append(
+            (doc_id, len(words), len(hit), len(found), sha256(listed.encode()), bool(hit))
+        )
     return report
 
 
@@ -92,7 +94,9 @@ def personal_data_spans(rows: list[tuple]) -> list[tuple]:
             r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             lambda m: all(float(part) <= 255 for part in m[0].split(".")),
         ),
-        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "card": (
+            r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))
+        ),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
     }
     return _span_report(rows, kinds, by_start=False)
@@ -101,7 +105,9 @@ def personal_data_spans(rows: list[tuple]) -> list[tuple]:
 def secret_spans(rows: list[tuple]) -> list[tuple]:
     name = r"(?ai)(password|passwd|secret|token|api_?key)"
     kinds = {
-        "assign": (name + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6),
+        "assign": (
+            name + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[2]) >= 6
+        ),
         "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
         "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
     }
@@ -129,7 +135,9 @@ def mix_targets(sizes: dict[str | None, int], volume: float = 1.5, epochs: float
     full = {}
     while rest := {source: weight for source, weight in weights.items() if source not in full}:
         level = (volume * sum(sizes.values()) - sum(full.values())) / sum(rest.values())
-        over = [source for source, weight in rest.items() if weight * level > epochs * sizes[source]]
+        over = [
+            source for source, weight in rest.items() if weight * level > epochs * sizes[source]
+        ]
         if not over:
             return full | {source: weight * level for source, weight in rest.items()}
         full |= {source: float(epochs * sizes[source]) for source in over}
@@ -166,7 +174,9 @@ def close_groups(prints: set[int], max_distance: int = 4) -> list[set[int]]:
     while left:
         group = [left.pop()]
         for member in group:
-            near = {other for other in left if ((other ^ member) % 2**64).bit_count() <= max_distance}
+            near = {
+                other for other in left if ((other ^ member) % 2**64).bit_count() <= max_distance
+            }
             left -= near
             group += near
         groups.append(set(group))

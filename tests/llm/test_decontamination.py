@@ -35,10 +35,14 @@ def test_no_occurrence_is_lost_with_a_full_filter_and_nothing_broadcast(
     item = dice.choices("ab", k=14)
 
     def occurs(words):
-        differences = (sum(a != b for a, b in zip(words, item[at:], strict=False)) for at in range(5))
+        differences = (
+            sum(a != b for a, b in zip(words, item[at:], strict=False)) for at in range(5)
+        )
         return min(differences) <= changed_words
 
-    found = contamination(documents(*map(" ".join, texts)), items(" ".join(item)), 10, changed_words)
+    found = contamination(
+        documents(*map(" ".join, texts)), items(" ".join(item)), 10, changed_words
+    )
     starts = [[hit["start"] for hit in hits] for _, hits in rows_of(found, "doc_id", "hits")]
     assert starts == [[at for at in range(len(t) - 9) if occurs(t[at : at + 10])] for t in texts]
     assert any(starts)

@@ -75,4 +75,6 @@ def test_no_python_runs_in_the_tasks(spark, odd, capsys):
     weights = spark.sql("SELECT 'hot' AS source, 1 AS weight")
     mix_sources(spark.read.parquet(f"{odd}/documents.parquet"), weights).resampled().explain()
     plan = capsys.readouterr().out
-    assert not any(word in plan for word in ("Python", "Arrow", "Pandas", "NestedLoop", "Cartesian"))
+    assert not any(
+        word in plan for word in ("Python", "Arrow", "Pandas", "NestedLoop", "Cartesian")
+    )

@@ -80,7 +80,9 @@ def test_held_out_examples_get_their_boundaries_and_kinds(model, corpus):
     examples = made_up_examples(corpus, 1000, seed=1).toArrow().combine_chunks().to_batches()[0]
     spans = examples["spans"].to_pylist()
     truth = {(row, *span.values()) for row, listed in enumerate(spans) for span in listed}
-    found = {(row, *s[:3]) for row, listed in model.decode(examples["text"]).items() for s in listed}
+    found = {
+        (row, *s[:3]) for row, listed in model.decode(examples["text"]).items() for s in listed
+    }
     assert len(found & truth) >= 0.95 * max(len(found), len(truth))
 
 

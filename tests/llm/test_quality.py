@@ -16,7 +16,9 @@ def test_two_updates_follow_the_formula_and_weak_features_stay_zero():
     gradient = 1 / (1 + np.exp(-0.2)) - 1
     root = np.hypot(0.5, gradient)
     z = -0.5 + gradient - (root - 0.5) * 0.2
-    assert learner.fit([example] * 2, 3).tolist() == pytest.approx([(-z - 0.1) / (1.5 + root), 0, 0])
+    assert learner.fit([example] * 2, 3).tolist() == pytest.approx(
+        [(-z - 0.1) / (1.5 + root), 0, 0]
+    )
 
 
 @pytest.mark.parametrize("shard_bytes", [quality.SHARD_BYTES, 150_000])
@@ -25,7 +27,9 @@ def test_held_out_documents_are_classified_rightly(spark, sample, monkeypatch, s
     accuracy = """
         SELECT quality, avg((predicted = quality)::INT)
         FROM scores JOIN labels USING (doc_id) WHERE held_out GROUP BY quality"""
-    found = dict(rows_of(run_duckdb(accuracy, sample, scores=reports.quality_scores(spark, sample))))
+    found = dict(
+        rows_of(run_duckdb(accuracy, sample, scores=reports.quality_scores(spark, sample)))
+    )
     assert found[0] >= 0.9 and found[1] >= 0.98
 
 

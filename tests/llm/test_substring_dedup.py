@@ -30,7 +30,9 @@ def test_suffixes_come_out_as_a_plain_sort_gives_them(blocks, depth, groups):
 
 
 def test_overlapping_repeats_merge_and_never_reach_across_documents(documents):
-    result = without_repeats(documents("abcd", "cdef", "-abcdef-", "ab", "cd", "xyxyxyxy"), window=4)
+    result = without_repeats(
+        documents("abcd", "cdef", "-abcdef-", "ab", "cd", "xyxyxyxy"), window=4
+    )
     assert rows_of(result, "doc_id", "kept", "removed") == [
         (0, b"abcd", []),
         (1, b"cdef", []),

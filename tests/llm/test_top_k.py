@@ -6,8 +6,9 @@ from tests.compare import rows_of
 from tests.llm import brute_force
 
 DICE = np.random.default_rng(3)
+CENTRES = DICE.normal(size=(12, 8))
 CORPORA = {
-    "clusters": DICE.normal(size=(12, 8))[DICE.integers(12, size=1500)] + DICE.normal(0, 0.05, (1500, 8)),
+    "clusters": CENTRES[DICE.integers(12, size=1500)] + DICE.normal(0, 0.05, (1500, 8)),
     "unequal lengths": DICE.normal(size=(1500, 3)) * DICE.lognormal(0, 2, (1500, 1)),
     "ties": DICE.integers(-1, 2, (1500, 3)).astype(float),
     "beyond doubles": 3e6 + DICE.integers(0, 9, (300, 4)) / 256,
@@ -17,18 +18,26 @@ CORPORA = {
 
 @pytest.mark.parametrize("name", CORPORA)
 def test_search_equals_brute_force_over_many_shards_and_blocks(spark, monkeypatch, name):
-    limits = {"SHARD_VECTORS": 150, "ANNULUS_VECTORS": 8, "BLOCK_QUERIES": 12, "DIRECTORY_RANGES": 4}
+    limits = {
+        "SHARD_VECTORS": 150,
+        "ANNULUS_VECTORS": 8,
+        "BLOCK_QUERIES": 12,
+        "DIRECTORY_RANGES": 4,
+    }
     for limit, value in limits.items():
         monkeypatch.setattr(top_k, limit, value)
     rows = list(enumerate(CORPORA[name].tolist()))
     vectors = top_k.quantized(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
-    found = top_k.PivotIndex.build(vectors, sample_size=200).search(vectors.where("vec_id % 50 = 0"), 5)
+    found = top_k.PivotIndex.build(vectors, sample_size=200).search(
+        vectors.where("vec_id % 50 = 0"), 5
+    )
     assert rows_of(found) == sorted(brute_force.nearest_embeddings(rows))
 
 
 def test_bounds_rule_out_most_of_a_clustered_corpus(spark):
     rows = list(enumerate(CORPORA["clusters"].tolist()))
     vectors = top_k.quantized(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
-    directory, matrix = top_k.PivotIndex.build(vectors).directory, np.floor(256 * CORPORA["clusters"])
+    directory = top_k.PivotIndex.build(vectors).directory
+    matrix = np.floor(256 * CORPORA["clusters"])
     fifth_best = np.sort(matrix[:30] @ matrix.T)[:, [-6]]
     assert np.mean(directory.annuli.bounds(matrix[:30], directory.pivots) >= fifth_best) < 0.2

@@ -7,8 +7,10 @@ from pitchtrace.llm import warc
 from tests.compare import rows_of
 from tests.llm.corpus import prose
 
-MARKUP = "<html><head><title>{0}</title></head><body><nav>" + prose(0, 80) + "</nav>{1}</body></html>"
-PAGES = [(n, f"http://example.org/{n}", MARKUP.format(n % 200, prose(n % 200, 20))) for n in range(250)]
+MARKUP = "<html><title>{0}</title><body><nav>" + prose(0, 80) + "</nav>{1}</body></html>"
+PAGES = [
+    (n, f"http://example.org/{n}", MARKUP.format(n % 200, prose(n % 200, 20))) for n in range(250)
+]
 
 
 def pages(spark, rows):
@@ -57,7 +59,8 @@ def test_a_revisit_names_the_record_of_its_response(archive):
 def test_few_small_pages_need_no_dictionary_and_no_revisit(spark, tmp_path):
     folder = str(tmp_path / "archive")
     warc.write_warc(pages(spark, [(1, "a", "é"), (2, "b", "é")]), folder, min_revisit_bytes=3)
-    assert rows_of(warc.read_warc(spark, folder), "record_type", "payload_bytes") == [("response", 2)] * 2
+    records = warc.read_warc(spark, folder)
+    assert rows_of(records, "record_type", "payload_bytes") == [("response", 2)] * 2
 
 
 def test_an_existing_folder_is_never_written_over(spark, archive):
