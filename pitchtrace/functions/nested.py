@@ -98,7 +98,8 @@ class _Number(str):
 def _typed(value: Column, json_types: set[str]) -> Column:
     text = value["text"]
     if "list" in json_types:
-        return F.when(value["json_type"] == "list", F.try_parse_json(text)).otherwise(text.cast("variant"))
+        is_list = value["json_type"] == "list"
+        return F.when(is_list, F.try_parse_json(text)).otherwise(text.cast("variant"))
     if json_types == {"number"}:
         return text.cast("double")
     return text.cast("boolean") if json_types == {"boolean"} else text

@@ -50,10 +50,12 @@ def _velocities(axis: str) -> list[str]:
 
 
 def _stretches(store: Store) -> DataFrame:
-    """Which frames are in each period, as ``bits``; also for the stretches next to one that has any."""
+    """Each period's frames as ``bits``, with a further stretch on either side."""
     own = cell("frame", _STRETCH_FRAMES)
     bit = F.when(F.col("stretch") == own, _frame_bit()).otherwise(0)
-    near = frame_periods(store.timeframe).withColumn("stretch", F.explode(F.sequence(own - 1, own + 1)))
+    near = frame_periods(store.timeframe).withColumn(
+        "stretch", F.explode(F.sequence(own - 1, own + 1))
+    )
     return near.groupBy("match_id", "period", "stretch").agg(F.bit_or(bit).alias("bits"))
 
 
@@ -62,7 +64,8 @@ def _around_period(seen: DataFrame, stretches: DataFrame, period: int) -> DataFr
     wanted = stretches.where(F.col("period") == period)
     rows = seen.withColumn("stretch", cell("frame", _STRETCH_FRAMES))
     near = attach(rows, wanted, ["match_id", "stretch"], no_larger_than=stretches)
-    return near.select(*seen.columns, (F.col("bits").bitwiseAND(_frame_bit()) != 0).alias("in_period"))
+    in_period = F.col("bits").bitwiseAND(_frame_bit()) != 0
+    return near.select(*seen.columns, in_period.alias("in_period"))
 
 
 def _frame_bit() -> Column:
@@ -70,7 +73,7 @@ def _frame_bit() -> Column:
 
 
 def _cases(seen: DataFrame, long: HotKeys) -> DataFrame:
-    """Positions ``in_period`` with recent velocities, and the position a second ``later`` if any."""
+    """Positions ``in_period``, with recent velocities and any position a second ``later``."""
     timeline = Timeline(OBJECT_KEY, behind=HORIZON_FRAMES, ahead=HORIZON_FRAMES)
     columns = {
         "later": timeline.value_at("place", HORIZON_FRAMES),

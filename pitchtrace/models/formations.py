@@ -170,7 +170,7 @@ def _cheapest_assignments(costs: np.ndarray) -> np.ndarray:
     """Per formation, the least total of ``costs[player, formation, place]`` over all seatings.
 
     Places are only shared if a team sheet fields more players than there are places, and none then
-    stays empty. Players are seated one by one, keeping the best total for every set of places taken.
+    stays empty. Players are seated one by one, keeping the best total for each set of places.
     """
     sets, place = np.arange(1 << OUTFIELDERS), 1 << np.arange(OUTFIELDERS)
     holds = (sets[:, None] & place) > 0

@@ -67,7 +67,8 @@ def full_positions(store: Store) -> DataFrame:
     casts = casts.select(*(F.col(name).alias(name) for name in casts.columns))
     grouped = blocks.groupBy(*_TASK_KEY).cogroup(casts.groupBy(*_TASK_KEY))
     filled = timeline.trim(grouped.applyInArrow(_fill_block, _FILLED)).drop("block")
-    return filled.withColumn("trackable_object", F.nullif("trackable_object", _stand_in("player_id")))
+    real_object = F.nullif("trackable_object", _stand_in("player_id"))
+    return filled.withColumn("trackable_object", real_object)
 
 
 def _stand_in(player_id: str) -> Column:
@@ -162,7 +163,7 @@ def _any_direction() -> Column:
 
 
 def _fill_block(key: tuple[pa.Scalar, ...], rows: pa.Table, cast: pa.Table) -> pa.Table:
-    """A squad's positions in a block: the known ones, and estimates while they were on the pitch."""
+    """A squad's positions in a block: the known ones, and estimates for those fielded."""
     totals = rows.filter(rows["players"].is_valid()).sort_by("frame")
     known, frames = rows.filter(rows["players"].is_null()), totals["frame"].to_numpy()
     who = pc.index_in(known["trackable_object"], cast["trackable_object"].combine_chunks())
@@ -176,7 +177,9 @@ def _fill_block(key: tuple[pa.Scalar, ...], rows: pa.Table, cast: pa.Table) -> p
     listed = (on <= frames[:, None]) & (frames[:, None] < off)
     fielded, slots = listed.any(axis=0), np.column_stack([cast["slot_x"], cast["slot_y"]])
     sums = np.column_stack([totals["x"], totals["y"], totals["players"]])
-    places[:, fielded], errors[:, fielded] = complete(frames, places[:, fielded], slots[fielded], sums)
+    places[:, fielded], errors[:, fielded] = complete(
+        frames, places[:, fielded], slots[fielded], sums
+    )
     listed[at], errors[at] = True, np.where(observed[at], 0, CARRIER_METRES)
 
     row, player = np.nonzero(listed)

@@ -68,10 +68,12 @@ def find_similar_plays(spark: SparkSession, folder: str, count: int = 3) -> Data
     other match has a spell to compare it with.
     """
     store, bounds = Store(spark, folder), ["match_id", "first_frame", "last_frame"]
-    own = stage(spells(store.timeframe).select(F.xxhash64(*bounds).alias("item"), *bounds), "spells")
+    item = F.xxhash64(*bounds).alias("item")
+    own = stage(spells(store.timeframe).select(item, *bounds), "spells")
     similar = own.toDF("neighbour", *(f"similar_{name}" for name in bounds))
     found = nearest_neighbours(stage(_plays(store, own), "plays"), count).join(similar, "neighbour")
-    return own.join(found, "item", "left").select(*bounds, "place", *similar.columns[1:], "distance")
+    matched = own.join(found, "item", "left")
+    return matched.select(*bounds, "place", *similar.columns[1:], "distance")
 
 
 def _on_pitch_vectors(profiles: DataFrame) -> DataFrame:

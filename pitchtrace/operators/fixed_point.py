@@ -111,7 +111,8 @@ def _iterated(nodes: DataFrame, links: DataFrame) -> DataFrame:
         values = values.withColumn("earlier", value)
         for _ in range(passes):
             values = stage(_substituted(values, links), "values")
-        growth, largest = values.agg(F.max(1 - F.try_divide("earlier", value)), F.max(value)).first()
+        recent_share = 1 - F.try_divide("earlier", value)
+        growth, largest = values.agg(F.max(recent_share), F.max(value)).first()
         if _is_close(growth or 0, largest or 0):
             return values.select("system", "node", "value")
         passes *= 2

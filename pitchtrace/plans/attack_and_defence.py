@@ -107,7 +107,8 @@ def passing_options(spark: SparkSession, folder: str) -> DataFrame:
     def within_lists(calm: DataFrame) -> DataFrame:
         lists = (F.collect_list(name).alias(name) for name in ("mate", "opponent"))
         lanes = calm.groupBy(*passer).agg(*lists).withColumn("mate", F.explode("mate"))
-        return lanes.withColumn("clearance", F.array_min(F.transform("opponent", gap))).drop("opponent")
+        clearance = F.array_min(F.transform("opponent", gap))
+        return lanes.withColumn("clearance", clearance).drop("opponent")
 
     def by_join(crowded: DataFrame) -> DataFrame:
         crowded = stage(crowded, "crowded-frames")
@@ -149,14 +150,16 @@ def final_third_entries(spark: SparkSession, folder: str) -> DataFrame:
     )
     elapsed, dx, dy = (F.col(name) - F.col("last")[name] for name in ("frame", "x", "y"))
     x, last_x, clear_of = F.col("x"), F.col("last.x"), THIRD_METRES - EXIT_METRES
-    crossing = (last_x <= THIRD_METRES) & (length(dx, dy) * KMH_PER_METRE_STEP <= MAX_BALL_KMH * elapsed)
+    plausible = length(dx, dy) * KMH_PER_METRE_STEP <= MAX_BALL_KMH * elapsed
+    crossing = (last_x <= THIRD_METRES) & plausible
 
     # Only the few frames matter in which the ball gets inside, or clear, or a possession begins.
     gets_inside = (x > THIRD_METRES) & (last_x <= THIRD_METRES)
     gets_clear = (x <= clear_of) & (last_x > clear_of)
     moments = timeline.trim(linked).where(last_x.isNull() | gets_inside | gets_clear)
     moments = stage(moments.withColumn("inside", x > THIRD_METRES), "third-moments")
-    entries = Timeline(keys).with_previous(moments, "inside").where("inside AND NOT previous_inside")
+    moments = Timeline(keys).with_previous(moments, "inside")
+    entries = moments.where("inside AND NOT previous_inside")
 
     y = F.col("y")
     lane = F.when(y > LANE_METRES, "left").when(y < -LANE_METRES, "right").otherwise("centre")
@@ -209,14 +212,16 @@ def ball_recovery_time(spark: SparkSession, folder: str) -> DataFrame:
     Play has stopped if for more than a second no side is known to have the ball.
     """
     timeline, group = Timeline(PERIOD_KEY, ahead=BRIDGED_FRAMES), F.col("possession_group")
-    held = frame_states(Store(spark, folder).timeframe).dropna(subset=["period", "possession_group"])
+    states = frame_states(Store(spark, folder).timeframe)
+    held = states.dropna(subset=["period", "possession_group"])
     following = F.lead(F.struct("frame", group)).over(timeline.window())
     linked = timeline.cut(held).withColumn(
         "next", F.when(following["frame"] - F.col("frame") <= BRIDGED_FRAMES, following)
     )
     # A possession ends with a stop, or with the frame at which it is ``taken`` by the other side.
     ends = timeline.trim(linked).where(~group.eqNullSafe(F.col("next.possession_group")))
-    ends = stage(ends.select(*PERIOD_KEY, "frame", group, F.col("next.frame").alias("taken")), "ends")
+    taken = F.col("next.frame").alias("taken")
+    ends = stage(ends.select(*PERIOD_KEY, "frame", group, taken), "ends")
     return (
         Timeline(PERIOD_KEY)
         .with_previous(ends, "possession_group", "taken")

@@ -57,7 +57,8 @@ SELECT match_id, frame, period, possession_group,
        CASE WHEN carrier IS NULL THEN 'pass' ELSE 'carry' END AS manner, carrier
 FROM moves
 QUALIFY last_x <= 17.5 AND x > 17.5 AND kmh <= 160 AND lag(
-    CASE WHEN x > 17.5 THEN 'inside' WHEN x <= 16.5 OR last_x IS NULL THEN 'outside' END IGNORE NULLS
+    CASE WHEN x > 17.5 THEN 'inside' WHEN x <= 16.5 OR last_x IS NULL THEN 'outside' END
+    IGNORE NULLS
 ) OVER (PARTITION BY match_id, period, possession_group ORDER BY frame) = 'outside'
 """
 

@@ -88,7 +88,8 @@ clocks AS (
 timed AS (
     SELECT *, coalesce(clock[1:2]::INT * 60 + clock[4:5]::INT, (frame - zero) / 600) AS minutes
     FROM steps LEFT JOIN clocks USING (match_id, frame) JOIN halves USING (match_id)
-    WHERE period IS NOT NULL AND coalesce(period = noted, start_frame <= frame AND frame < end_frame)
+    WHERE period IS NOT NULL
+      AND coalesce(period = noted, start_frame <= frame AND frame < end_frame)
     QUALIFY period = min(period) OVER (PARTITION BY match_id, frame)
 )
 SELECT match_id, trackable_object, period, floor(minutes / 15)::BIGINT * 15 AS from_minute,

@@ -18,12 +18,12 @@ from pitchtrace.workspace import stage, stage_all
 
 
 def compare_redelivered_matches(spark: SparkSession, folder: str) -> DataFrame:
-    """Show, object by object, how each match that was tracked anew differs from its stored version."""
+    """Show, object by object, how a match that was tracked anew differs from the stored one."""
     return differences(Store(spark, folder), TableInbox.open(spark, folder))
 
 
 def differences(store: Store, inbox: Inbox) -> DataFrame:
-    """For matches on both sides: each object's shared, lost and gained frames, and how far it moved.
+    """For matches on both sides: each object's shared, lost and gained frames, and its shifts.
 
     The ball counts too. The shifts are in metres over the shared frames, and null without any.
     """
@@ -63,7 +63,9 @@ class PlayerTotals:
     def __init__(self, store: Store) -> None:
         figures = "trackable_object bigint, distance double, peak_distance double"
         self.store = store
-        self.by_match = KeyedTable(store, "match_figures", f"match_id string, {figures}", ["match_id"])
+        self.by_match = KeyedTable(
+            store, "match_figures", f"match_id string, {figures}", ["match_id"]
+        )
         self.totals = KeyedTable(
             store, "player_totals", f"{figures}, match_count bigint", ["trackable_object"]
         )
@@ -90,11 +92,12 @@ class PlayerTotals:
         self.totals.upsert(_added_up(people.join(current, "trackable_object", "left")))
         without_steps = F.col("trackable_object").isNull()
         self.by_match.upsert(matches.join(new, "match_id", "left"), deleted=without_steps)
-        self.store.replace_matches(LINE_QUARANTINE, feed.unsound(lines), lines.select("match_id").distinct())
+        arrived = lines.select("match_id").distinct()
+        self.store.replace_matches(LINE_QUARANTINE, feed.unsound(lines), arrived)
 
 
 def refresh_player_totals(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Bring each person's totals over all matches up to date with a delivery, beside the old ones."""
+    """Update each person's totals over all matches with a delivery, and show the old ones too."""
     target = PlayerTotals(Store.for_output(spark, output, "player-totals"))
     target.start_from(Store(spark, folder).detections)
     target.apply(TableInbox.open(spark, folder).unpack(documents=False, unlisted=True))
@@ -103,7 +106,9 @@ def refresh_player_totals(spark: SparkSession, folder: str, output: str | None =
         F.col("distance").alias("previous_distance"),
         F.col("peak_distance").alias("previous_peak"),
     )
-    current = target.totals.read().select("trackable_object", "match_count", "distance", "peak_distance")
+    current = target.totals.read().select(
+        "trackable_object", "match_count", "distance", "peak_distance"
+    )
     return current.join(previous, "trackable_object", "left").fillna(0.0, "previous_distance")
 
 

@@ -45,7 +45,8 @@ windows AS (
     FROM steps
 )
 SELECT trackable_object, count(DISTINCT match_id) FILTER (stays) AS match_count,
-       coalesce(sum(step) FILTER (stays), 0) AS distance, max(total) FILTER (stays) AS peak_distance,
+       coalesce(sum(step) FILTER (stays), 0) AS distance,
+       max(total) FILTER (stays) AS peak_distance,
        coalesce(sum(step) FILTER (NOT delivered), 0) AS previous_distance,
        max(total) FILTER (NOT delivered) AS previous_peak
 FROM windows GROUP BY ALL

@@ -161,7 +161,9 @@ def approx_window_spread(spark: SparkSession, folder: str) -> DataFrame:
             length(dx, dy).alias("total_distance"),
         )
     )
-    frame = F.struct((~drawn).alias("spare"), F.hash("frame").alias("draw"), "pairs", "total_distance")
+    frame = F.struct(
+        (~drawn).alias("spare"), F.hash("frame").alias("draw"), "pairs", "total_distance"
+    )
     windows = (
         measured.unionByName(glimpsed.where("pairs > 0"))
         .groupBy("match_id", window_id())

@@ -61,7 +61,7 @@ class StrictLoad:
     def _prepare(self) -> None:
         spark, stopped = self.store.spark, self.ledger.next_batch()
         if any(exists(spark, f"{table.path}/_SUCCESS") for table in self.tables.values()):
-            raise ValueError(f"{self.store.folder} holds tables that were not loaded match by match")
+            raise ValueError(f"{self.store.folder} was not loaded match by match")
         make_folder(spark, self.ledger.path)
         side_by_side(spark, [partial(table.clear, stopped) for table in self.tables.values()])
 

@@ -34,7 +34,7 @@ def run_sql(
     store = Store(spark, folder)
     store.register_views(tables)
     spark.udf.register("pair_summary", pair_summary)
-    # Finding the crowded frames takes a pass over the detections, which other statements are spared.
+    # Finding the crowded frames takes a pass over the detections, so it is done on demand.
     if "crowded_frames" in text.lower():
         _crowded_digests(store).createOrReplaceTempView("crowded_frames")
     defaults = {"window_frames": TWO_MINUTES, "tile_points": pairs.TILE_POINTS}
@@ -60,7 +60,10 @@ def query_undeclared_fields(
     """
     inbox = TableInbox.open(spark, folder).unpack(lines=False, unlisted=True)
     documents = inbox.documents(keep_unknown_fields=True)
-    tables = {"matches": metadata.match_rows(documents), "players": metadata.player_entries(documents)}
+    tables = {
+        "matches": metadata.match_rows(documents),
+        "players": metadata.player_entries(documents),
+    }
     store = Store(spark, folder).for_rewrite(output, "metadata")
     store.write_all(tables | {DOCUMENT_QUARANTINE: feed.unsound(documents)})
 
@@ -73,7 +76,8 @@ def _undeclared_values(store: Store, table: str, entry: str) -> str:
     """SQL for one row per plain value in a table's undeclared columns."""
 
     def cell(column: StructField) -> str:
-        path, value = f"string(X'{column.metadata[FIELD_PATH].encode().hex()}')", quoted(column.name)
+        path = f"string(X'{column.metadata[FIELD_PATH].encode().hex()}')"
+        value = quoted(column.name)
         if isinstance(column.dataType, DoubleType):
             return f"{path}, {value}, NULL"
         if isinstance(column.dataType, VariantType):
@@ -87,7 +91,8 @@ def _undeclared_values(store: Store, table: str, entry: str) -> str:
     return f"""
         SELECT * FROM (
             SELECT '{table}' AS table_name, match_id, {entry} AS entry,
-                   stack({len(cells)}, {", ".join(cells)}) AS (column_name, number_value, text_value)
+                   stack({len(cells)}, {", ".join(cells)})
+                       AS (column_name, number_value, text_value)
             FROM {table}
         )
         WHERE number_value IS NOT NULL OR text_value IS NOT NULL"""

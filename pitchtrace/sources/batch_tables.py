@@ -106,7 +106,7 @@ class KeyedTable:
 
     A batch holds only its changes. Every ``SNAPSHOT_EVERY``-th is a snapshot instead: it holds all
     rows of those buckets of the first key that have changed since the last one. A reader needs the
-    newest snapshot of each bucket that it asks for and the few batches since, however old the table.
+    newest snapshot of each bucket that it asks for and the few batches since, and no others.
     """
 
     def __init__(self, store: Store, name: str, columns: str, keys: Sequence[str]) -> None:
@@ -141,7 +141,8 @@ class KeyedTable:
         snapshots, recent = self._history(before=batch)
         changes = workspace.stage(changes, "changes").withColumn("batch", F.lit(batch))
         recent = recent.unionByName(changes)
-        self.log.write(batch, self._newest(self._on_top_of(snapshots, recent, recent)), self.buckets)
+        versions = self._on_top_of(snapshots, recent, touched_by=recent)
+        self.log.write(batch, self._newest(versions), self.buckets)
 
     def _history(self, before: int | None) -> tuple[list[int], DataFrame]:
         """The numbers of the snapshots, and the rows of the batches since the last of them."""

@@ -37,7 +37,9 @@ def check_documents(documents: DataFrame, *, keep_unknown_fields: bool = False)
     checked = with_record(documents, "content", MATCH_DOCUMENT).withColumn("reason", reason)
     if keep_unknown_fields:
         text = F.when(F.col("reason").isNull(), F.make_valid_utf8("content"))
-        checked = checked.withColumn("undeclared", undeclared_fields(text, MATCH_DOCUMENT, "players"))
+        checked = checked.withColumn(
+            "undeclared", undeclared_fields(text, MATCH_DOCUMENT, "players")
+        )
     return checked.withColumn("content", F.when(F.col("reason").isNotNull(), F.col("content")))
 
 
@@ -78,7 +80,8 @@ def dimension_table(checked: DataFrame, table: str) -> DataFrame:
 
     rows = sound(checked).select("*", F.inline(F.array(*map(mention, SECTIONS[table]))))
     inside = F.map_filter(F.get("undeclared", 0), lambda name, _: name.startswith(F.col("prefix")))
-    return _table_of(rows, F.transform_keys(inside, lambda name, _: F.substr(name, F.length("prefix") + 1)))
+    own_names = F.transform_keys(inside, lambda name, _: F.substr(name, F.length("prefix") + 1))
+    return _table_of(rows, own_names)
 
 
 def dimension_tables(checked: DataFrame) -> dict[str, DataFrame]:

@@ -75,8 +75,8 @@ class Store:
 
     def is_flat(self, table: str) -> bool:
         """Whether a table has files that lie in no partition."""
-        path = self.path(table)
-        return workspace.is_file(self.spark, path) or any(workspace.glob(self.spark, f"{path}/*.parquet"))
+        spark, path = self.spark, self.path(table)
+        return workspace.is_file(spark, path) or any(workspace.glob(spark, f"{path}/*.parquet"))
 
     def finished_batches(self, table: str) -> list[int]:
         """The numbers of a table's complete batches, ascending."""

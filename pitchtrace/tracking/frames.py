@@ -48,7 +48,9 @@ def period_spans(timeframe: DataFrame) -> DataFrame:
         F.min(frame) - F.when(F.col("period") > 1, HALF_TIME).otherwise(0),
     )
     in_play = timeframe.dropna(subset="period").groupBy(*PERIOD_KEY)
-    return in_play.agg(F.min(frame).alias("start"), (F.max(frame) + 1).alias("end"), zero.alias("zero"))
+    return in_play.agg(
+        F.min(frame).alias("start"), (F.max(frame) + 1).alias("end"), zero.alias("zero")
+    )
 
 
 def frames_in_play(timeframe: DataFrame, detections: DataFrame) -> DataFrame:
@@ -69,7 +71,9 @@ def frames_in_play(timeframe: DataFrame, detections: DataFrame) -> DataFrame:
         return F.coalesce(span["period"] == F.col("period"), inside)
 
     listed = F.sort_array(F.collect_list(F.struct("period", "start", "end", "zero"))).alias("spans")
-    around = attach(frames, spans.groupBy("match_id").agg(listed), ["match_id"], no_larger_than=spans)
+    around = attach(
+        frames, spans.groupBy("match_id").agg(listed), ["match_id"], no_larger_than=spans
+    )
     placed = around.withColumn("span", F.explode(F.slice(F.filter("spans", fits), 1, 1)))
     time = F.coalesce("clock", F.col("frame") - F.col("span.zero"))
     return placed.select(*FRAME_KEY, "span.period", time.alias("clock"))

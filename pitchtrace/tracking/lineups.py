@@ -124,7 +124,7 @@ def team_positions(
 
 
 def around_carrier(store: Store, crowds: HotKeys) -> DataFrame:
-    """``team_positions`` in frames that show the ``carrier``, whose team and place is ``on_ball``."""
+    """``team_positions`` where the ``carrier`` is seen, whose team and place is ``on_ball``."""
     carried = team_positions(store, crowds).join(frame_carriers(store.timeframe), list(FRAME_KEY))
     is_carrier = F.col("trackable_object") == F.col("carrier")
     on_ball = F.max(F.when(is_carrier, F.struct("team_id", "x", "y")))

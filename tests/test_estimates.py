@@ -22,7 +22,8 @@ def folder(request):
 def many_players(tmp_path):
     """Made-up players, each of whom strays about a spot of their own."""
     dice, players, frames = np.random.default_rng(4), range(1, 801), range(100)
-    places = dice.uniform(-30, 30, (len(players) + 1, 1, 2)) + dice.normal(0, 6, (len(players) + 1, 100, 2))
+    spots = dice.uniform(-30, 30, (len(players) + 1, 1, 2))
+    places = spots + dice.normal(0, 6, (len(spots), len(frames), 2))
     return write_tables(
         tmp_path,
         trackable_object=[detection(f, who, *places[who, f]) for who in players for f in frames],

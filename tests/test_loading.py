@@ -145,7 +145,14 @@ def test_line_numbers_run_on_across_the_splits_of_a_file(spark, tmp_path, settin
 
 
 def test_files_of_any_length_and_name_are_written_in_one_visible_layout(spark, tmp_path):
-    lengths = {"short.txt": 20, "long.txt": 90, "../up.txt": 2, "_hidden.txt": 2, "007": 1, "5% +é": 1}
+    lengths = {
+        "short.txt": 20,
+        "long.txt": 90,
+        "../up.txt": 2,
+        "_hidden.txt": 2,
+        "007": 1,
+        "5% +é": 1,
+    }
     rows = [(name, n, f"línea {n}") for name, size in lengths.items() for n in range(1, size + 1)]
     lines = spark.createDataFrame(rows[::-1], "file_name string, line_no bigint, line string")
     folder = tmp_path / "out"

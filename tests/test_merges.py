@@ -54,7 +54,7 @@ def inbox_of(spark, folder, feeds):
 
 def test_a_match_redelivered_without_detections_leaves_no_row(spark, folder, target):
     merges.replace_redelivered_matches(spark, folder, target.folder)
-    assert on_disk(target, "trackable_object", "match_id", "frame") == [("02", 5), ("3", 1), ("3", 1), ("3", 1), ("3", 1)]
+    assert on_disk(target, "trackable_object", "match_id", "frame") == [("02", 5), *[("3", 1)] * 4]
 
 
 def test_quarantined_lines_are_replaced_match_by_match(spark, target, tmp_path):
@@ -69,9 +69,15 @@ def test_quarantined_lines_are_replaced_match_by_match(spark, target, tmp_path):
 
 def test_totals_forget_replaced_matches_and_a_repeat_changes_nothing(spark, target, tmp_path):
     steps = {("1", 1): 1.0, ("1", 2): 0.75, ("2", 1): 0.25}
-    stored = [detection(f, who, f * step, 0, match_id=m) for (m, who), step in steps.items() for f in (0, 1)]
+    stored = [
+        detection(f, who, f * step, 0, match_id=m)
+        for (m, who), step in steps.items()
+        for f in (0, 1)
+    ]
     feeds = {"1": [tracking_line(frame, [(frame / 2, 0)]) for frame in (0, 1)]}
-    folder = write_tables(tmp_path / "source", trackable_object=stored, **archived(feeds, feeds, {}))
+    folder = write_tables(
+        tmp_path / "source", trackable_object=stored, **archived(feeds, feeds, {})
+    )
     report = redelivery.refresh_player_totals(spark, folder, target.folder)
     assert rows_of(report) == [(1, 2, 0.75, 0.5, 1.25, 1), (2, 0, 0, None, 0.75, 0.75)]
 
@@ -83,7 +89,12 @@ def test_totals_forget_replaced_matches_and_a_repeat_changes_nothing(spark, targ
 
 def test_a_redelivery_is_compared_object_by_object(spark, tmp_path):
     feeds = {"1": [tracking_line(1), tracking_line(2, [(0, 0)])], "3": [tracking_line(1)]}
-    stored = [detection(0, 1, 0, 0), detection(1, 1, 3, 4), detection(2, 1, 0, 1), detection(2, 1, 9, 9)]
+    stored = [
+        detection(0, 1, 0, 0),
+        detection(1, 1, 3, 4),
+        detection(2, 1, 0, 1),
+        detection(2, 1, 9, 9),
+    ]
     folder = write_tables(tmp_path, trackable_object=stored, **archived(feeds, feeds, {}))
     assert rows_of(redelivery.compare_redelivered_matches(spark, folder)) == [
         ("1", 1, 2, 1, 0, 3, 5),
@@ -193,5 +204,7 @@ def test_a_keyed_table_survives_retries_deletes_and_snapshots(spark, target, mon
     assert rows_of(table.changes(4), "key") == [(1,), (4,)]
     one_key = table.read(touched_by=spark.sql("SELECT 3 AS key"))
     assert rows_of(one_key) == [(3, 31)]
-    folders = sorted(name.split("counts.parquet/")[1].split("/")[0] for name in one_key.inputFiles())
+    folders = sorted(
+        name.split("counts.parquet/")[1].split("/")[0] for name in one_key.inputFiles()
+    )
     assert folders == ["batch=2", "batch=5"]

@@ -140,6 +140,10 @@ def test_nearest_neighbours_equal_brute_force_among_many_items(table, monkeypatc
 
     expected = []
     for item, vector in enumerate(vectors):
-        gaps = np.where(families == families[item], np.inf, np.linalg.norm(vectors - vector, axis=1))
+        gaps = np.where(
+            families == families[item], np.inf, np.linalg.norm(vectors - vector, axis=1)
+        )
         expected += [(item, *near) for near in enumerate(np.argsort(gaps, kind="stable")[:5], 1)]
-    assert rows_of(neighbours.nearest_neighbours(items, 5), "item", "place", "neighbour") == expected
+    assert rows_of(
+        neighbours.nearest_neighbours(items, 5), "item", "place", "neighbour"
+    ) == expected

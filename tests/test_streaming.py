@@ -78,5 +78,6 @@ def test_a_batch_rereads_only_the_positions_of_the_matches_it_touches(spark, tmp
 
     monkeypatch.setattr(BatchTable, "read_buckets", noting_rows)
     job = positions.PlayerIntensity(Store(spark, str(tmp_path / "live")))
-    assert rows_of(replay(job, [detections], "frame", instalments=2), "match_id", "steps") == [("1", 1)]
+    result = replay(job, [detections], "frame", instalments=2)
+    assert rows_of(result, "match_id", "steps") == [("1", 1)]
     assert reread == [("1", 1)]
