@@ -7,8 +7,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -57,13 +58,8 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
 
 def stage_and_release(rows: DataFrame, label: str) -> DataFrame:
     """``stage`` the result of a large shuffle, and have Spark free the shuffle's disk at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
         return stage(rows, label)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def stage_all(**labelled: DataFrame) -> list[DataFrame]:
@@ -79,6 +75,19 @@ def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> lis
         return [action.result() for action in running]
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a tuning setting of the session for the actions inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        # If it already had the value, another thread's block may be the one to put it back.
+        if before != value:
+            spark.conf.set(name, before)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks for a shuffle whose cost does not go by its bytes."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
