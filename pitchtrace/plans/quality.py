@@ -107,25 +107,21 @@ def identity_conflicts(spark: SparkSession, folder: str) -> DataFrame:
         *FRAME_KEY, "trackable_object", F.col("track_id").alias("label"), "x", "y"
     )
     crowds = crowded_frames(points)
-    conflicts = pair_totals(
-        crowds.route(points, calm=_on_several_tracks),
-        [*FRAME_KEY, "trackable_object"],
-        crowds,
-        F.collect_set("label").alias("labels"),
-    )
+    place, run = [*OBJECT_KEY, "frame"], [*OBJECT_KEY, "first_frame"]
+    suspects = stage(crowds.route(points, calm=_on_several_tracks), "suspects")
     pieces = run_pieces(
-        conflicts.withColumn("track_id", F.explode("labels")),
+        pair_totals(suspects, place, crowds),
         OBJECT_KEY,
-        F.max("longest").alias("separation"),
-        F.collect_set("track_id").alias("tracks"),
+        F.collect_list(F.struct("frame", "longest")).alias("frames"),
     )
+    conflicts = pieces.select(*run, F.inline("frames"))
     return (
-        pieces.withColumn("track_id", F.explode("tracks"))
-        .groupBy(*OBJECT_KEY, "first_frame")
+        attach(suspects, conflicts, place, spread_by="label", no_larger_than=suspects)
+        .groupBy(*run)
         .agg(
-            F.max("last_frame").alias("last_frame"),
-            F.count_distinct("track_id").alias("tracks"),
-            F.max("separation").alias("max_separation"),
+            F.max("frame").alias("last_frame"),
+            F.count_distinct("label").alias("tracks"),
+            F.max("longest").alias("max_separation"),
         )
     )
 
