@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.functions import clock
-from pitchtrace.operators.joins import attach, attach_with_null_keys
+from pitchtrace.operators.joins import attach_with_null_keys
 from pitchtrace.operators.peaks import SeparatePeaks, TiedPeaks, block_contenders, earliest_peak
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.frames import frame_clocks
+from pitchtrace.tracking.frames import frame_clocks, with_frame_facts
 from pitchtrace.tracking.movement import (
     DISTANCE_TOLERANCE,
     padded_steps,
@@ -30,7 +30,6 @@ from pitchtrace.tracking.paths import (
 )
 from pitchtrace.tracking.positions import crowded_frames, known_people, long_series, people
 from pitchtrace.units import FIVE_MINUTES, FPS, FRAME_KEY, KMH_PER_METRE_STEP, MINUTE, OBJECT_KEY
-from pitchtrace.workspace import stage
 
 
 def most_intense_five_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,10 +50,8 @@ def most_intense(detections: DataFrame, timeframe: DataFrame, seconds: int) -> D
         calm=lambda short: tied.in_place(short_path_windows(short, frames)),
         hot=lambda long: tied.in_passes(long_path_windows(long, frames)),
     )
-    peaks = stage(peaks, "peaks")
-    wanted = attach(timeframe, peaks.select(*FRAME_KEY), FRAME_KEY, "semi")
     return (
-        peaks.join(_clocks_in_seconds(wanted), list(FRAME_KEY), "left")
+        with_frame_facts(peaks, timeframe, _clocks_in_seconds)
         .select(
             *OBJECT_KEY,
             "frame",

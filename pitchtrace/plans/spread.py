@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from pitchtrace.functions import clock
 from pitchtrace.functions.geometry import cell, length
-from pitchtrace.operators.joins import attach
 from pitchtrace.operators.pairs import pair_rows, pair_totals
 from pitchtrace.operators.peaks import earliest_peak
 from pitchtrace.operators.ranking import top
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
-from pitchtrace.tracking.frames import frame_states, window_id
+from pitchtrace.tracking.frames import frame_states, window_id, with_frame_facts
 from pitchtrace.tracking.lineups import team_positions, with_phase
 from pitchtrace.tracking.movement import is_step, step_timeline, with_moves
 from pitchtrace.tracking.positions import crowded_frames, known_people, series_positions
@@ -25,7 +24,6 @@ from pitchtrace.tracking.spacing import (
     window_spreads,
 )
 from pitchtrace.units import FPS, FRAME_KEY, TWO_MINUTES, WINDOW_KEY
-from pitchtrace.workspace import stage
 
 # Spread or speed must vary by at least this standard deviation for a correlation to mean anything.
 MIN_DEVIATION = 1e-4
@@ -47,13 +45,13 @@ def highest_spread(detections: DataFrame, timeframe: DataFrame, seconds: int) ->
 
     The clock is the one recorded at the window's first frame with a pair, and ``seconds`` later.
     """
+
+    def clocks(frames: DataFrame) -> DataFrame:
+        return frames.groupBy(*FRAME_KEY).agg(F.min("timestamp").alias("initial_timestamp"))
+
     widest = top(window_spreads(detections, seconds * FPS), ["match_id"], widest_first(), 1)
-    widest, start = stage(widest, "widest-windows"), ["match_id", "initial_frame"]
-    frames = timeframe.withColumn("initial_frame", F.col("frame"))
-    wanted = attach(frames, widest.select(*start), start, "semi")
-    clocks = wanted.groupBy(*start).agg(F.min("timestamp").alias("initial_timestamp"))
     return (
-        widest.join(clocks, start, "left")
+        with_frame_facts(widest.withColumn("frame", F.col("initial_frame")), timeframe, clocks)
         .select(
             *WINDOW_KEY,
             F.col("total_distance").alias("max_distance"),

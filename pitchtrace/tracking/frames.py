@@ -5,11 +5,13 @@ Frames arrive twice and may disagree. Of each field, the lowest non-null value s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchtrace.functions import clock
-from pitchtrace.operators.joins import attach
+from pitchtrace.operators.joins import attach, is_small
 from pitchtrace.units import FRAME_KEY, MINUTE, PERIOD_KEY, TWO_MINUTES
 from pitchtrace.workspace import stage
 
@@ -91,6 +93,22 @@ def frame_clocks(timeframe: DataFrame) -> DataFrame:
     return readable.groupBy(*FRAME_KEY).agg(F.min("timestamp").alias("timestamp"))
 
 
+def with_frame_facts(
+    few: DataFrame, timeframe: DataFrame, facts: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Join a few rows, such as a report's winners, to ``facts`` with one row for each frame.
+
+    A large frame table is first cut down to their frames, so that only those are aggregated.
+    Either way, a sort of the result does not compute the rows a second time for its sample.
+    """
+    if is_small(timeframe):
+        few = few.repartition(*FRAME_KEY)
+    else:
+        few = stage(few, "winners")
+        timeframe = attach(timeframe, few.select(*FRAME_KEY), FRAME_KEY, "semi")
+    return few.join(facts(timeframe), list(FRAME_KEY), "left")
+
+
 def window_id(frames: int = TWO_MINUTES) -> Column:
     """The number of the fixed window that holds a row's frame. Windows start at frame 0."""
     return F.floor(F.col("frame") / frames).alias("window_id")

@@ -83,7 +83,8 @@ def test_a_crowded_frame_passes_through_no_window(plan, monkeypatch):
             assert "LeftAnti" in below
 
 
-def test_clocks_are_looked_up_for_the_winning_frames_only(plan):
+def test_a_large_frame_table_is_cut_down_to_the_winning_frames_first(plan, monkeypatch):
+    monkeypatch.setattr("pitchtrace.operators.joins.BROADCAST_ROWS", 5000)
     for job in (intensity.most_intense_five_minutes, spread.highest_spread_two_minutes):
         assert re.search(r"partial_min\(timestamp.*LeftSemi", plan(job), re.DOTALL)
 
