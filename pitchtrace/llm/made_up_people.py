@@ -71,10 +71,11 @@ _SPARE_WORDS = "the quick brown fox, it was said, jumps over a lazy dog. Then al
 
 def made_up_examples(documents: DataFrame, count: int = 4000, seed: int = 0) -> DataFrame:
     """``count`` rows of ``text`` and ``spans``, set in short passages of as many documents."""
-    sample = bounded_sample(documents.select("doc_id", "text"), count, "doc_id")
-    room = F.greatest(F.length("text") - PASSAGE_CHARACTERS, F.lit(1))
-    passage = F.substring("text", (F.pmod(F.hash("text"), room) + 1), PASSAGE_CHARACTERS)
-    passages = sorted(row[0] or "" for row in sample.select(F.make_valid_utf8(passage)).collect())
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    room = F.greatest(F.length(text) - PASSAGE_CHARACTERS, F.lit(1))
+    passage = F.substring(text, F.pmod(F.hash(text), room) + 1, PASSAGE_CHARACTERS)
+    sample = bounded_sample(documents.select("doc_id", passage.alias("passage")), count, "doc_id")
+    passages = sorted(row.passage for row in sample.collect())
     random = Random(seed)
     examples = [_example(random, random.choice(passages or [""])) for _ in range(count)]
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
