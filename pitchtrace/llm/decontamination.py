@@ -124,9 +124,9 @@ class ShingleFilter:
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
         return cls(cells, sorted(lengths))
 
-    def passing(self, data: np.ndarray, words: Words) -> Iterator[
-        tuple[int, np.ndarray, np.ndarray]
-    ]:
+    def passing(
+        self, data: np.ndarray, words: Words
+    ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For each length, the first words and hashes of the shingles that may be in the filter."""
         hashes = words.hashes(data)
         for length in self.lengths:

@@ -100,9 +100,9 @@ class _Directory:
             for part in np.array_split(new, len(new) // BLOCK_QUERIES + 1):
                 yield _sent(batch, query[part], shard[part])
 
-    def _blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[
-        tuple[pa.RecordBatch, np.ndarray]
-    ]:
+    def _blocks(
+        self, batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         if not len(self.first):
             return
         step = max(_MATRIX_CELLS // max(len(self.first), int(self.last.max())), 1)
