@@ -51,6 +51,7 @@ HOT_DOCUMENTS = 1000
 MAX_CELLS = 1 << 28
 
 _CELLS_PER_BUCKET = 64
+_LOAD_UNIT = 64
 _SORT_SUFFIXES = 1 << 15
 _LAST_ID = 2**63 - 1
 _SPANS = "doc long, variant long, span long"
@@ -113,7 +114,7 @@ class _Dealer:
     hot: np.ndarray | None = None
 
     def aware_of_hot_cells(self, texts: DataFrame) -> _Dealer:
-        """Count all keys, and mark the cells that would fill more than half a bucket."""
+        """Weigh all keys, and mark the cells that would fill more than half a bucket."""
         loads = texts.mapInArrow(self._count, "cell long, load long")
         loads = stage_and_release(loads.groupBy("cell").agg(F.sum("load").alias("load")), "loads")
         total = loads.agg(F.sum("load")).first()[0] or 0
@@ -145,13 +146,19 @@ class _Dealer:
         return (keys >> 32).view(np.int64) % self._cells()
 
     def _count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How many keys fall into each cell. A document that repeats itself counts once."""
+        """About how many keys fall into each cell. A document that repeats itself counts once.
+
+        Each key of a document counts as a whole ``_LOAD_UNIT`` or, far more often, as nothing. That
+        keeps the rows few. The loads only choose a window's way, and have no say in the result.
+        """
         for chunk in _chunks(batches, self.window):
             found = chunk.runs(self.window, self._anchor())
-            distinct = np.sort(found.keys ^ found.parents.view(np.uint64))
-            cells = np.sort(self._cell_of(distinct[run_offsets(distinct)[:-1]]))
-            runs = run_offsets(cells)
-            yield pa.record_batch({"cell": cells[runs[:-1]], "load": np.diff(runs)})
+            documents = scrambled(chunk.places["doc"] ^ chunk.places["variant"])
+            draws = scrambled(found.keys ^ documents[found.parents])
+            counted = np.flatnonzero(draws % _LOAD_UNIT == 0)
+            counted = counted[np.unique(draws[counted], return_index=True)[1]]
+            cells, counts = np.unique(self._cell_of(found.keys[counted]), return_counts=True)
+            yield pa.record_batch({"cell": cells, "load": counts * _LOAD_UNIT})
 
     def _packets(self, segments: Segments, rows: np.ndarray, copies: np.ndarray) -> pa.RecordBatch:
         """A row for each bucket's share of ``rows``, and one without text for settled copies."""
