@@ -54,6 +54,7 @@ _CELLS_PER_BUCKET = 64
 _LOAD_UNIT = 64
 _SORT_SUFFIXES = 1 << 15
 _LAST_ID = 2**63 - 1
+_PACKETS = "bucket int, head binary, text binary"
 _SPANS = "doc long, variant long, span long"
 _CUT_TYPE = "kept binary, removed array<struct<start: long, end: long>>"
 
@@ -88,8 +89,9 @@ def without_repeats(documents: DataFrame, window: int = 50, waves: int = 2) -> D
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return map(_span_rows, _search_bucket(batches, window))
 
-        packets = texts.mapInArrow(partial(dealer.deal, wave), "bucket long, head binary, text binary")
-        return stage_and_release(packets.groupBy("bucket").applyInArrow(search, _SPANS), "repeats")
+        packets = texts.mapInArrow(partial(dealer.deal, wave), _PACKETS)
+        dealt = packets.repartitionById(dealer.buckets, "bucket").groupBy("bucket")
+        return stage_and_release(dealt.applyInArrow(search, _SPANS), "repeats")
 
     spans = reduce(DataFrame.unionByName, map(repeats, range(waves)))
     spans = spans.groupBy("doc", "variant").agg(F.collect_list("span").alias("spans"))
@@ -173,7 +175,7 @@ class _Dealer:
         if len(copies):
             anywhere = int(scrambled(copies["doc"] ^ copies["start"])[0]) % self.buckets
             packets.append((anywhere, pack_places(copies), None))
-        fields = pa.struct({"bucket": pa.int64(), "head": pa.binary(), "text": pa.binary()})
+        fields = pa.struct({"bucket": pa.int32(), "head": pa.binary(), "text": pa.binary()})
         return pa.RecordBatch.from_struct_array(pa.array(packets, fields))
 
 
