@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchtrace.operators import joins
 from pitchtrace.workspace import stage
 
 
@@ -44,25 +45,38 @@ def roots(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 def connected_components(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
     """For each ``node`` of the undirected edges ``a``-``b``, its ``component``: the lowest node.
 
-    In each pass every node is hooked to its lowest neighbour, and the trees are contracted.
+    Edges point down, and a node's lowest edge leads to its parent. In each pass a node skips to its
+    grandparent, and both ends of every other edge move to their parents, until only stars are left
+    (Liu and Tarjan, "Simple Concurrent Labeling Algorithms for Connected Components", 2019).
     """
-    edges = stage(edges.select(*keys, "a", "b").distinct(), "edges")
-    nodes = edges.select(*keys, F.explode(F.array("a", "b")).alias("node")).distinct()
-    members = nodes.withColumn("component", F.col("node"))
-    while not (edges := edges.where(F.col("a") != F.col("b"))).isEmpty():
-        hooks = edges.groupBy(*keys, F.greatest("a", "b").alias("node")).agg(
-            F.min(F.least("a", "b")).alias("parent")
-        )
-        trees = roots(hooks, keys)
-        members = stage(_contracted(members, trees, keys, "component"), "components")
-        edges = stage(_contracted(edges, trees, keys, "a", "b").distinct(), "edges")
-    return members
 
+    def downwards(one: Column, other: Column) -> list[Column]:
+        return [F.greatest(one, other).alias("high"), F.least(one, other).alias("low")]
+
+    high, low = F.col("high"), F.col("low")
+    given = stage(edges.select(*keys, *downwards(F.col("a"), F.col("b"))).distinct(), "edges")
+    count = given.count()
+    parent, beyond = F.col("parent"), F.coalesce("parent_of_low", low)
+    moved = ((low != parent) | (low != beyond)).alias("moved")
 
-def _contracted(rows: DataFrame, trees: DataFrame, keys: Sequence[str], *columns: str) -> DataFrame:
-    """Replace the nodes in ``columns`` by the roots of their trees."""
-    for column in columns:
-        lookup = trees.select(*keys, F.col("node").alias(column), "root")
-        joined = rows.join(lookup, [*keys, column], "left")
-        rows = joined.withColumn(column, F.coalesce("root", column)).drop("root")
-    return rows
+    edges = given.where(high != low).withColumn("moved", F.lit(True))
+    while edges.where("moved").count():
+        # Edges never grow in number. Staged parents let adaptive execution split a large star.
+        parents = edges.groupBy(*keys, high).agg(F.min(low).alias("parent"))
+        few = count <= joins.BROADCAST_ROWS
+        parents = F.broadcast(parents.coalesce(1)) if few else stage(parents, "parents", count)
+        edges = (
+            edges.join(parents, [*keys, "high"])
+            .join(parents.toDF(*keys, "low", "parent_of_low"), [*keys, "low"], "left")
+            .select(*keys, *downwards(F.when(low == parent, high).otherwise(parent), beyond), moved)
+            .where(high != low)
+            .groupBy(*keys, high, low)
+            .agg(F.max("moved").alias("moved"))
+        )
+        edges = stage(edges, "edges", count)
+    nodes = given.select(*keys, F.explode(F.array(high, low)).alias("high"))
+    return (
+        edges.unionByName(nodes, allowMissingColumns=True)
+        .groupBy(*keys, high.alias("node"))
+        .agg(F.min(F.coalesce(low, high)).alias("component"))
+    )

@@ -21,6 +21,8 @@ T = TypeVar("T")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+TASK_ROWS = 1_000_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -48,9 +50,15 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and read them back, which cuts their lineage."""
+def stage(rows: DataFrame, label: str, about_rows: int | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table and read them back, which cuts their lineage.
+
+    Narrow rows of a known number take no more tasks and files than they need, however wide the
+    session's shuffles are.
+    """
     spark = rows.sparkSession
+    if about_rows is not None:
+        rows = rows.coalesce(max(spark.sparkContext.defaultParallelism, about_rows // TASK_ROWS))
     folder = scratch_folder(spark, label)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
