@@ -42,8 +42,10 @@ def with_results(documents: DataFrame, results: DataFrame) -> DataFrame:
     The results are staged, so the join has two plain shuffles that adaptive execution can split.
     """
     results = stage(results, "results")
-    rows = documents.drop(*results.drop("key").columns)
-    return rows.join(results, document_key() == results["key"], "left").drop(results["key"])
+    # As a column of its own, the key lets texts that nobody asks for be pruned before the shuffle.
+    key = "key" + "_" * max(map(len, documents.columns))
+    rows = documents.drop(*results.drop("key").columns).withColumn(key, document_key())
+    return rows.join(results.withColumnRenamed("key", key), key, "left").drop(key)
 
 
 def or_empty(name: str) -> Column:
