@@ -51,23 +51,24 @@ def near_duplicates(
     """
     fingerprint = text_udf(partial(fingerprints, shingle_words=shingle_words), "long")
     prints = documents.select(document_key().alias("key"), fingerprint("text").alias("fingerprint"))
-    prints = stage(prints.distinct(), "fingerprints")
+    count = documents.count()
+    prints = stage(prints.distinct(), "fingerprints", count)
 
     precedence = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
     folded = prints.groupBy("fingerprint").agg(
         F.min(precedence).alias("first"), F.count("*").alias("copies")
     )
-    folded = stage(folded, "distinct-fingerprints")
+    folded = stage(folded, "distinct-fingerprints", count)
 
     components = connected_components(links(folded.select("fingerprint"), max_distance), [])
-    linked = folded.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
-    firsts = stage(linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
-    leaders = components.join(firsts, "component").select(
-        F.col("node").alias("fingerprint"), "leader"
-    )
-    leaders = folded.join(leaders, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("leader", "first")["key"].alias("leader")
+    components = stage(components.withColumnRenamed("node", "fingerprint"), "components", count)
+    grouped = folded.join(components, "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
     )
+    grouped = stage(grouped, "groups", count)
+    firsts = grouped.groupBy("component").agg(F.min("first")["key"].alias("leader"))
+    leaders = grouped.join(stage(firsts, "firsts", count), "component")
+    leaders = stage(leaders.select("fingerprint", "leader"), "leaders", count)
 
     hot = HotKeys.find(folded, ["fingerprint"], GROUP_ROWS, weight=F.col("copies"))
     results = hot.join(prints, leaders, "inner", spread_by="key").select(
@@ -124,7 +125,8 @@ def key_masks(count: int, max_distance: int) -> list[int]:
 
 def links(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Edges ``a``-``b`` that connect exactly the fingerprints which a chain of close ones does."""
-    masks = [F.lit(mask).cast("long") for mask in key_masks(distinct.count(), max_distance)]
+    count = distinct.count()
+    masks = [F.lit(mask).cast("long") for mask in key_masks(count, max_distance)]
     keyed = distinct.withColumn("mask", F.explode(F.array(*masks))).select(
         "fingerprint",
         F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))).alias("bucket"),
@@ -132,7 +134,7 @@ def links(distinct: DataFrame, max_distance: int) -> DataFrame:
     tile_counts = keyed.groupBy("bucket").agg(
         F.ceil(F.count("*") / TILE_FINGERPRINTS).alias("tiles")
     )
-    crowded = stage(tile_counts.where("tiles > 1"), "crowded-buckets")
+    crowded = stage(tile_counts.where("tiles > 1"), "crowded-buckets", count * len(masks))
     tiles = (
         attach(keyed, crowded, ["bucket"], "left", spread_by="fingerprint")
         .fillna(1, ["tiles"])
