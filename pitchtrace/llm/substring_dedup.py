@@ -215,7 +215,9 @@ def _search_bucket(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[n
         packets = list(zip(batch["head"].to_pylist(), batch["text"].to_pylist(), strict=True))
         yield from (unpack_places(head) for head, text in packets if text is None)
         arrived = Segments.unpack(packet for packet in packets if packet[1] is not None)
-        segments, copies = _folded(Segments.concatenated([segments, arrived]) if segments else arrived)
+        segments, copies = _folded(
+            Segments.concatenated([segments, arrived]) if segments else arrived
+        )
         yield copies
 
     # A key that only one document has cannot hold a repeat.
@@ -267,7 +269,9 @@ def _cut_out(texts: pa.Array, span_lists: pa.Array) -> pa.Array:
     apart[1:-1] = (starts[1:] > reached[:-1]) | (text[1:] != text[:-1])
     starts, ends, text = starts[apart[:-1]], reached[apart[1:]], text[apart[:-1]]
     runs_before = np.searchsorted(text, np.arange(len(offsets)))
-    removed = pa.StructArray.from_arrays([starts - offsets[text], ends - offsets[text]], ["start", "end"])
+    removed = pa.StructArray.from_arrays(
+        [starts - offsets[text], ends - offsets[text]], ["start", "end"]
+    )
 
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))

@@ -69,12 +69,15 @@ def with_totals_before(rows: DataFrame, order: Sequence[Column], **values: Colum
     ranged = stage(ranged, "ranges")
 
     def before(value: Column, window: Window) -> Column:
-        return F.coalesce(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
     across, within = Window.orderBy("range"), Window.partitionBy("range").orderBy(*order)
     totals = ranged.groupBy("range").agg(*(F.sum(v).alias(name) for name, v in values.items()))
     bases = totals.select(
-        "range", F.struct(*(before(F.col(name), across).alias(name) for name in values)).alias("base")
+        "range", F.struct(
+            *(before(F.col(name), across).alias(name) for name in values)
+        ).alias("base")
     )
     sums = {name: F.col("base")[name] + before(value, within) for name, value in values.items()}
     return ranged.join(F.broadcast(bases), "range").withColumns(sums).drop("range", "base")
