@@ -31,7 +31,7 @@ from pitchtrace.llm import task_files
 from pitchtrace.llm.arrays import binary_array, flat_bytes, flat_values, list_array, owners, slices
 from pitchtrace.llm.tables import with_totals_before
 from pitchtrace.llm.tokenizing import Encoder
-from pitchtrace.workspace import full_uri
+from pitchtrace.workspace import full_uri, setting
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 FILE_TEXT_BYTES = 72 << 20
@@ -71,7 +71,9 @@ def write_tokens(
     )
     write = partial(_write_file, task_files.new_output(spark, folder), definition, layout)
     written = ordered.mapInArrow(write, "file string, n_documents long, n_tokens long")
-    return task_files.commit(written, folder)
+    # The encoder's memory of pieces needs the room that large batches of texts would take.
+    with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * _ENCODE_BYTES)):
+        return task_files.commit(written, folder)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
