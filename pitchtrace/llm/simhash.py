@@ -27,12 +27,13 @@ from pitchtrace.llm.tables import document_key, text_udf, with_results
 from pitchtrace.operators.graphs import connected_components
 from pitchtrace.operators.hot_keys import HotKeys
 from pitchtrace.operators.joins import attach
-from pitchtrace.workspace import stage
+from pitchtrace.workspace import TASK_ROWS, stage
 
 BITS = 64
 SEED = 42
 CHANCE_SHARERS = 32
 TILE_FINGERPRINTS = 512
+TASK_TILES = 1000
 GROUP_ROWS = 1000
 
 _BLOCK_SHINGLES = 1 << 15
@@ -134,23 +135,43 @@ def links(distinct: DataFrame, max_distance: int) -> DataFrame:
     tile_counts = keyed.groupBy("bucket").agg(
         F.ceil(F.count("*") / TILE_FINGERPRINTS).alias("tiles")
     )
-    crowded = stage(tile_counts.where("tiles > 1"), "crowded-buckets", count * len(masks))
+    keys, cores = count * len(masks), distinct.sparkSession.sparkContext.defaultParallelism
+    crowded = stage(tile_counts.where("tiles > 1"), "crowded-buckets", keys)
+    meetings = (
+        attach(keyed, crowded, ["bucket"], "anti", spread_by="fingerprint")
+        .groupBy("bucket")
+        .agg(F.collect_list("fingerprint").alias("a"))
+        .where(F.size("a") > 1)
+        .selectExpr("a", "a AS b")
+        .coalesce(max(cores, keys // TASK_ROWS))
+    )
+    if not crowded.isEmpty():
+        meetings = meetings.unionByName(_tile_meetings(keyed, crowded))
+    return meetings.mapInArrow(partial(_verified, max_distance=max_distance), "a long, b long")
+
+
+def _tile_meetings(keyed: DataFrame, crowded: DataFrame) -> DataFrame:
+    """The members ``a`` and ``b`` of every two tiles of a crowded bucket, in evenly busy tasks."""
+    count, squares = crowded.selectExpr("sum(tiles)", "sum(tiles * tiles)").first()
     tiles = (
-        attach(keyed, crowded, ["bucket"], "left", spread_by="fingerprint")
-        .fillna(1, ["tiles"])
+        attach(keyed, crowded, ["bucket"], spread_by="fingerprint")
         .groupBy("bucket", "tiles", F.pmod(F.xxhash64("fingerprint"), "tiles").alias("tile"))
         .agg(F.collect_list("fingerprint").alias("members"))
-        .where((F.size("members") > 1) | (F.col("tiles") > 1))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
-    )
-    lower = tiles.where("tile <= partner").selectExpr(
-        "bucket", "tile AS low", "partner AS high", "members AS a"
     )
-    upper = tiles.where("tile >= partner").selectExpr(
-        "bucket", "partner AS low", "tile AS high", "members AS b"
+    tile, partner = F.col("tile"), F.col("partner")
+    tasks = max(keyed.sparkSession.sparkContext.defaultParallelism, squares // TASK_TILES)
+    return (
+        stage(tiles, "tiles", count * TILE_FINGERPRINTS)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .groupBy("bucket", F.least(tile, partner), F.greatest(tile, partner))
+        .agg(
+            F.first(F.when(tile <= partner, F.col("members")), ignorenulls=True).alias("a"),
+            F.first(F.when(tile >= partner, F.col("members")), ignorenulls=True).alias("b"),
+        )
+        .select("a", "b")
+        .dropna()
+        .coalesce(tasks)
     )
-    meetings = lower.join(upper, ["bucket", "low", "high"]).select("a", "b")
-    return meetings.mapInArrow(partial(_verified, max_distance=max_distance), "a long, b long")
 
 
 def _verified(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[pa.RecordBatch]:
