@@ -50,28 +50,13 @@ def near_duplicates(
     texts under one id are different documents, and their hashes break the tie. Texts without words,
     null ones too, have fingerprint zero and are linked like any other.
     """
-    fingerprint = text_udf(partial(fingerprints, shingle_words=shingle_words), "long")
-    prints = documents.select(document_key().alias("key"), fingerprint("text").alias("fingerprint"))
     count = documents.count()
-    prints = stage(prints.distinct(), "fingerprints", count)
-
-    precedence = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
-    folded = prints.groupBy("fingerprint").agg(
-        F.min(precedence).alias("first"), F.count("*").alias("copies")
-    )
-    folded = stage(folded, "distinct-fingerprints", count)
-
-    components = connected_components(links(folded.select("fingerprint"), max_distance), [])
-    components = stage(components.withColumnRenamed("node", "fingerprint"), "components", count)
-    grouped = folded.join(components, "fingerprint", "left").select(
-        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")
-    )
-    grouped = stage(grouped, "groups", count)
-    firsts = grouped.groupBy("component").agg(F.min("first")["key"].alias("leader"))
-    leaders = grouped.join(stage(firsts, "firsts", count), "component")
+    prints = _fingerprinted(documents, shingle_words, count)
+    grouped = _grouped(prints, max_distance, count)
+    leaders = grouped.join(stage(_leaders(grouped), "firsts", count), "component")
     leaders = stage(leaders.select("fingerprint", "leader"), "leaders", count)
 
-    hot = HotKeys.find(folded, ["fingerprint"], GROUP_ROWS, weight=F.col("copies"))
+    hot = HotKeys.find(grouped, ["fingerprint"], GROUP_ROWS, weight=F.col("copies"))
     results = hot.join(prints, leaders, "inner", spread_by="key").select(
         "key",
         "fingerprint",
@@ -85,10 +70,37 @@ def without_near_duplicates(
     documents: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """Exactly one row of each group of ``near_duplicates``, with the columns that it came with."""
-    grouped = near_duplicates(documents.select("doc_id", "text"), shingle_words, max_distance)
-    keys = grouped.where("representative").select(document_key().alias("key"))
+    count = documents.count()
+    grouped = _grouped(_fingerprinted(documents, shingle_words, count), max_distance, count)
+    keys = _leaders(grouped).select(F.col("leader").alias("key"))
     rows = documents.select(document_key().alias("key"), F.struct("*").alias("row"))
-    return rows.dropDuplicates(["key"]).join(keys.distinct(), "key", "semi").select("row.*")
+    return rows.dropDuplicates(["key"]).join(keys, "key", "semi").select("row.*")
+
+
+def _fingerprinted(documents: DataFrame, shingle_words: int, count: int) -> DataFrame:
+    """The ``fingerprint`` of each distinct ``key`` among ``count`` documents."""
+    fingerprint = text_udf(partial(fingerprints, shingle_words=shingle_words), "long")
+    prints = documents.select(document_key().alias("key"), fingerprint("text").alias("fingerprint"))
+    return stage(prints.distinct(), "fingerprints", count)
+
+
+def _grouped(prints: DataFrame, max_distance: int, count: int) -> DataFrame:
+    """Each ``fingerprint`` with its ``first`` document, its ``copies`` and its ``component``."""
+    precedence = F.struct(F.col("key.doc_id").isNull().alias("unnamed"), "key")
+    folded = prints.groupBy("fingerprint").agg(
+        F.min(precedence).alias("first"), F.count("*").alias("copies")
+    )
+    folded = stage(folded, "distinct-fingerprints", count)
+
+    components = connected_components(links(folded.select("fingerprint"), max_distance), [])
+    components = stage(components.withColumnRenamed("node", "fingerprint"), "components", count)
+    grouped = folded.join(components, "fingerprint", "left")
+    grouped = grouped.withColumn("component", F.coalesce("component", "fingerprint"))
+    return stage(grouped, "groups", count)
+
+
+def _leaders(grouped: DataFrame) -> DataFrame:
+    return grouped.groupBy("component").agg(F.min("first")["key"].alias("leader"))
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
