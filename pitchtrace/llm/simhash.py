@@ -12,18 +12,20 @@ is cut into tiles, and tasks pass on a spanning forest of the links that they ve
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import partial
-from itertools import combinations, islice, repeat
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchtrace.llm.arrays import flat_values, owners, ranges, slices
+from pitchtrace.llm.arrays import flat_bytes, flat_values, offsets_of, owners, ranges, slices
+from pitchtrace.llm.range_hashes import range_hashes
 from pitchtrace.llm.tables import document_key, text_udf, with_results
+from pitchtrace.llm.words import Words
 from pitchtrace.operators.graphs import connected_components
 from pitchtrace.operators.hot_keys import HotKeys
 from pitchtrace.operators.joins import attach
@@ -36,7 +38,10 @@ TILE_FINGERPRINTS = 512
 TASK_TILES = 1000
 GROUP_ROWS = 1000
 
-_BLOCK_SHINGLES = 1 << 15
+_SPACE = ord(" ")
+_PLAIN = re.sub(rb"\s", b" ", bytes(range(256)).lower())
+_LOWEST_BITS = 0x0101010101010101
+_BYTE_VOTES = 255
 _BLOCK_PAIRS = 1 << 18
 
 
@@ -108,18 +113,30 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
 
     Words are parted by ASCII white space and A-Z is lower-cased. A shorter text is one shingle.
     """
-    bits = np.zeros((len(texts), BITS), bool)
-    for row, text in enumerate(texts.cast(pa.large_binary()).fill_null(b"").to_pylist()):
-        words = text.lower().split()
-        shifted = (islice(words, skip, None) for skip in range(min(shingle_words, len(words))))
-        shingles = map(b" ".join, zip(*shifted, strict=False))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-        votes = np.zeros(BITS, np.int64)
-        for start in range(0, len(hashes), _BLOCK_SHINGLES):
-            block = np.unpackbits(hashes[start : start + _BLOCK_SHINGLES].view(np.uint8))
-            votes += block.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
-        bits[row] = 2 * votes > len(hashes)
-    return pa.array(np.packbits(bits).view("<i8"))
+    data, offsets = flat_bytes(texts)
+    data = np.frombuffer(data.tobytes().translate(_PLAIN), np.uint8)
+    doubled = np.flatnonzero((data[:-1] == _SPACE) & (data[1:] == _SPACE))
+    data = np.delete(data, doubled)
+    words = Words.find(data != _SPACE, offsets - np.searchsorted(doubled, offsets))
+
+    # With single spaces between the words, each shingle is a range of the bytes.
+    sizes = np.diff(words.offsets)
+    shingles = np.maximum(sizes - shingle_words + 1, sizes > 0)
+    first = ranges(words.offsets[:-1], shingles)
+    last = first + np.repeat(sizes - shingles, shingles)
+    hashes = range_hashes(data, words.starts[first], words.ends[last], SEED)
+    return pa.array(_majorities(hashes, shingles))
+
+
+def _majorities(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bits that most hashes of each run have. A long serves as eight one-byte counters."""
+    parts = -(-sizes // _BYTE_VOTES)
+    starts = np.repeat(offsets_of(sizes)[:-1], parts) + _BYTE_VOTES * ranges(0, parts)
+    counters = [np.add.reduceat(hashes >> bit & _LOWEST_BITS, starts) for bit in range(8)]
+    votes = np.stack([counter.view(np.uint8) for counter in counters], axis=1).reshape(-1, BITS)
+    running = np.vstack([np.zeros(BITS, np.int64), votes.cumsum(axis=0, dtype=np.int64)])
+    won = 2 * np.diff(running[offsets_of(parts)], axis=0) > sizes[:, None]
+    return np.packbits(won, bitorder="little").view(np.int64)
 
 
 def key_masks(count: int, max_distance: int) -> list[int]:

@@ -1,14 +1,36 @@
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 
 from pitchtrace.llm import simhash
+from pitchtrace.llm.range_hashes import range_hashes
 from pitchtrace.operators.graphs import connected_components
 from tests.compare import rows_of
 from tests.llm import brute_force
 from tests.llm.corpus import prose
 
 
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+def test_every_range_of_a_buffer_gets_the_hash_of_the_library(seed):
+    data = np.frombuffer(Random(2).randbytes(140), np.uint8)
+    starts, ends = np.triu_indices(len(data) + 1)
+    expected = [xxhash.xxh64_intdigest(data[part], seed) for part in map(slice, starts, ends)]
+    assert range_hashes(data, starts, ends, seed).tolist() == expected
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.none() | st.text("aZÉ\x00\x1c\xa0 \t\n\x0b\x0c\r", max_size=40), min_size=1))
+@example([prose(3, 70_000), "same " * 258, "same " * 259, "x" * 100_000, " ", " a"])
+def test_fingerprints_do_not_depend_on_the_neighbouring_texts(texts):
+    found = simhash.fingerprints(pa.array(texts, pa.string()), 4).to_pylist()
+    assert [value % 2**64 for value in found] == list(map(brute_force.fingerprint, texts))
+
+
 @pytest.mark.parametrize("count", [0, 10**6, 10**11])
 def test_close_fingerprints_share_a_key_at_every_corpus_size(count):
     dice, masks = Random(0), simhash.key_masks(count, 4)
