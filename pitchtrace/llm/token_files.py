@@ -25,7 +25,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pitchtrace.llm import task_files
 from pitchtrace.llm.arrays import binary_array, flat_bytes, flat_values, list_array, owners, slices
@@ -56,8 +55,6 @@ def write_tokens(
     spark = documents.sparkSession
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     definition = path.read_text(encoding="utf-8")
-    largest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    layout = _Layout(sequence_length, np.uint16 if largest_id < 1 << 16 else np.uint32, end_id)
 
     text_bytes = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     files = max(math.ceil(text_bytes / FILE_TEXT_BYTES), spark.sparkContext.defaultParallelism)
@@ -69,7 +66,8 @@ def write_tokens(
         .sortWithinPartitions(*order)
         .withColumn("text", F.make_valid_utf8("text"))
     )
-    write = partial(_write_file, task_files.new_output(spark, folder), definition, layout)
+    uri = task_files.new_output(spark, folder)
+    write = partial(_write_file, uri, definition, end_id, sequence_length)
     written = ordered.mapInArrow(write, "file string, n_documents long, n_tokens long")
     # The encoder's memory of pieces needs the room that large batches of texts would take.
     with setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(4 * _ENCODE_BYTES)):
@@ -145,16 +143,19 @@ class _Layout:
 
 
 def _write_file(
-    folder_uri: str, definition: str, layout: _Layout, batches: Iterator[pa.RecordBatch]
+    folder_uri: str, definition: str, end_id: int, length: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
+    encoder = Encoder(definition)
+    narrow = max(end_id, encoder.largest_id) < 1 << 16
+    layout = _Layout(length, np.uint16 if narrow else np.uint32, end_id)
     name, documents, tokens = task_files.task_file_name(".arrows"), 0, 0
     with (
         task_files.create(folder_uri, name) as file,
         pa.ipc.new_stream(file, layout.schema()) as out,
     ):
-        for batch in _packed(chain([first], batches), Encoder(definition), layout):
+        for batch in _packed(chain([first], batches), encoder, layout):
             out.write_batch(batch)
             documents += len(batch["doc_ids"].values)
             tokens += batch["mask"].values.true_count

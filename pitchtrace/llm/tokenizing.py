@@ -41,6 +41,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self.largest_id = max(self._tokenizer.get_vocab().values())
         settings = json.loads(definition)
         self._added = [token["content"].encode() for token in settings["added_tokens"]]
         self._by_piece = _splits_like_gpt2(settings)
