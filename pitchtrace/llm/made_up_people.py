@@ -13,7 +13,7 @@ from random import Random
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchtrace.llm.span_features import CUE, STREETS, TITLES, iban_remainder, passes_luhn
+from pitchtrace.llm.span_features import STREETS, TITLES, iban_remainder, passes_luhn
 from pitchtrace.llm.tables import bounded_sample
 
 # In these formats, # is a digit, ~ a number below 256, w and W a word in lower case and with a
@@ -47,7 +47,7 @@ HARMLESS_FORMATS = (
     "####-##-##", "##/##/####", "##.##.####", "##:##", "##:##:##", "####-####", "$#,###.##",
     "# ### ###", "978-#-###-#####-#", "#.#.#.#.#", "9##.~.7##.~", "hhhhhhhhhhhh", "w#", "@w",
     "w at w", "w dot w", "at ##:##", "## W", "#### W W", "(####)", "W S", "T w", "w_##", "HHHHHH",
-    "HHHHHHHHHHHH", "AB##################",
+    "HHHHHHHHHHHH", "AB##################", "w.w", "w.w.w", "w.w_w.w", "w. W at w", "w at w. W",
     "###############!", "###############!", "#### #### #### ###!", "##############!",
 )
 # Words that often stand before each kind.
@@ -65,6 +65,8 @@ LEADS = {
 
 PASSAGE_CHARACTERS = 200
 
+# Corpus words that may be part of real personal data, which must not be taught as harmless.
+_SUSPECT = re.compile(rf"[0-9@]|\b(?:{'|'.join(TITLES)}|dot|DOT)\b")
 _PUNCTUATION = [*[("", "")] * 6, ("", "."), ("", ","), ("", "!"), ('"', '"'), ("(", ")")]
 _SPARE_WORDS = "the quick brown fox, it was said, jumps over a lazy dog. Then all is well.".split()
 
@@ -84,7 +86,7 @@ def made_up_examples(documents: DataFrame, count: int = 4000, seed: int = 0) ->
 
 def _example(random: Random, passage: str) -> tuple[str, list[tuple[str, int, int]]]:
     """One or two made-up items between words that hold no personal data themselves."""
-    words = [word for word in passage.split() if len(word) < 20 and not re.search(CUE, word)]
+    words = [word for word in passage.split() if len(word) < 20 and not _SUSPECT.search(word)]
     words = words if len(words) >= 8 else _SPARE_WORDS
 
     def some_words(least: int) -> list[str]:

@@ -14,12 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchtrace.llm.semi_crf import OUTSIDE, Lattice, SemiCrf
-from pitchtrace.llm.span_features import CUE, FEATURE_BITS, Tokens, passes_luhn
+from pitchtrace.llm.span_features import FEATURE_BITS, Tokens, passes_luhn
 from pitchtrace.llm.spans import SPAN, SPANS_TYPE, Pattern, Span, matches
 from pitchtrace.llm.tables import bounded_sample, text_udf
 from pitchtrace.llm.training import averaged_fit
@@ -95,9 +94,8 @@ class PersonalDataModel:
 
     def decode(self, texts: pa.Array) -> dict[int, list[Span]]:
         """The entities of the best segmentation, by the number of the text."""
-        rows = pc.indices_nonzero(pc.match_substring_regex(texts, CUE))
-        tokens, contenders = Tokens(texts.take(rows)), defaultdict(list)
-        for lattice in tokens.lattices():
+        tokens, contenders = Tokens(texts), defaultdict(list)
+        for lattice in tokens.lattices(self.crf):
             for text, *contender in self.crf.contenders(lattice):
                 contenders[text].append(tuple(contender))
 
@@ -105,7 +103,7 @@ class PersonalDataModel:
         for text, own in contenders.items():
             start, end, labels = np.array(self.crf.best_path(own), np.int64).reshape(-1, 3).T
             starts, ends = tokens.code_points(np.full(len(start), text), start, end)
-            decoded[rows[text].as_py()] = [
+            decoded[text] = [
                 Span(KINDS[label - 1], int(low), int(high), base=False)
                 for label, low, high in zip(labels, starts, ends, strict=True)
             ]

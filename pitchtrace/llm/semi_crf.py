@@ -12,6 +12,7 @@ import heapq
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,8 @@ import numpy as np
 OUTSIDE = 0
 
 _IMPOSSIBLE = -1e4
+# More than the order of a sum in single precision can change it, relative to the largest weight.
+_ROUNDING = 1e-3
 
 
 class Lattice(NamedTuple):
@@ -61,7 +64,31 @@ class SemiCrf:
 
     def scores(self, lattice: Lattice) -> np.ndarray:
         """The score of each candidate under each label. That of ``OUTSIDE`` is zero."""
-        return sum(self.weights.take(column, axis=0) for column in lattice.features.T)
+        return self.summed(lattice.features)
+
+    def summed(self, features: np.ndarray) -> np.ndarray:
+        """The weights of each row of ``features``, added up under each label."""
+        return sum(self.weights.take(column, axis=0) for column in features.T)
+
+    def headroom(self, unknown_features: int) -> np.ndarray:
+        """For each label, the most that neighbours and so many further features can add to a score.
+
+        A segment whose other features do not rise above zero with it is none of the ``contenders``.
+        """
+        highest, largest = self._extremes
+        room = unknown_features * highest + self._neighbour_gain + _ROUNDING * largest
+        room[OUTSIDE] = -np.inf
+        return room
+
+    @cached_property
+    def _extremes(self) -> tuple[np.ndarray, float]:
+        return self.weights.max(axis=0), np.abs(self.weights).max()
+
+    @property
+    def _neighbour_gain(self) -> np.ndarray:
+        entering = (self.transitions - self.transitions[:, [OUTSIDE]]).max(axis=0)
+        leaving = (self.transitions - self.transitions[OUTSIDE]).max(axis=1)
+        return entering + leaving
 
     def gradient(self, lattice: Lattice, truth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rows of ``weights`` on which the negative log-likelihood depends, and its slope."""
@@ -119,10 +146,8 @@ class SemiCrf:
 
         Any other scores less than leaving its tokens outside, whatever its neighbours are.
         """
-        entering = (self.transitions - self.transitions[:, [OUTSIDE]]).max(axis=0)
-        leaving = (self.transitions - self.transitions[OUTSIDE]).max(axis=1)
         scores = self.scores(lattice)
-        rows, labels = np.nonzero(scores + entering + leaving > 0)
+        rows, labels = np.nonzero(scores + self._neighbour_gain > 0)
         sequence, start, length = (column[rows] for column in lattice[:3])
         columns = sequence, start, start + length, labels, scores[rows, labels]
         return list(zip(*(column.tolist() for column in columns), strict=True))

@@ -1,21 +1,21 @@
 """The segments of a text that might be personal data, and features of each as a whole.
 
-A token is a run of letters and digits, or one mark of punctuation. A candidate is at most
-``MAX_TOKENS`` of them on one line, among which is a *cue*: a digit, an at sign, the word "dot" or a
-title. Its features are its whole shape, what it holds, whether its check digits are right, how it
-begins and ends, and the words around it.
+A token is a run of letters and digits, or one mark of punctuation. Every stretch of at most
+``MAX_TOKENS`` of them on one line is a candidate. Its features are its whole shape, what it holds,
+whether its check digits are right, how it begins and ends, and the words around it.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 
-from pitchtrace.llm.arrays import MULTIPLIERS, flat_bytes, offsets_of, ranges, scrambled, slices
-from pitchtrace.llm.semi_crf import Lattice
+from pitchtrace.llm.arrays import MULTIPLIERS, flat_bytes, offsets_of, scrambled
+from pitchtrace.llm.semi_crf import Lattice, SemiCrf
 from pitchtrace.llm.words import Words, byte_class, in_class, lower_cased
 
 MAX_TOKENS = 16
@@ -26,12 +26,13 @@ TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Mlle", "Sr",
 STREETS = ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard", "Square", "Rd", "Ave", "Blvd")
 _KEYWORDS = (TITLES, STREETS, ("at", "AT"), ("dot", "DOT"))
 
-CUE = rf"[0-9@]|\b(?:{'|'.join([*TITLES, *_KEYWORDS[-1]])})\b"
-
 # A mark of punctuation is its own class, and the other classes follow the ASCII codes.
 _LOWER, _CAPITALISED, _UPPER, _NUMBER, _HEX, _MIXED, _TITLE, _STREET, _AT, _DOT = range(128, 138)
 _DOUBLED_DIGIT = np.array([sum(divmod(2 * digit, 10)) for digit in range(10)])
 _LATTICE_CANDIDATES = 1 << 15
+_STARTS_AT_ONCE = 1 << 14
+_LENGTHS = np.arange(1, MAX_TOKENS + 1)[:, None]
+_FORM, _CONTENTS, _OPENING, _CLOSING = range(4)
 
 _VISIBLE = byte_class(rb"\S")
 _ALPHANUMERIC = byte_class(rb"[0-9A-Za-z\x80-\xff]")
@@ -50,7 +51,7 @@ def iban_remainder(account: str) -> int:
 
 
 class Tokens:
-    """The tokens of some texts that lie near a cue, with running sums over them."""
+    """The tokens of some texts, with running sums over them."""
 
     def __init__(self, texts: pa.Array) -> None:
         data, offsets = flat_bytes(texts)
@@ -74,8 +75,6 @@ class Tokens:
         size = np.where(np.diff(self._digits) > 0, np.minimum(words.ends - words.starts, 40), 0)
         self._shape = self._class + 256 * size
 
-        is_cue = (np.diff(self._digits) > 0) | np.isin(self._class, [ord("@"), _TITLE, _DOT])
-        self._cues = np.flatnonzero(is_cue)
         self._powers = np.cumprod(np.full(len(self._text), MULTIPLIERS[0]))
         self._sums = {
             "fine": self._rolling(2 * self._shape + self._glued),
@@ -87,24 +86,23 @@ class Tokens:
             "words": offsets_of(np.isin(self._class, [_LOWER, _CAPITALISED, _UPPER, _MIXED])),
         }
 
-    def lattices(self) -> Iterator[Lattice]:
-        """All candidates, a bounded number at a time."""
-        if not len(self._cues):
-            return
-        first = np.arange(self._cues[-1] + 1)
-        shortest = self._cues[np.searchsorted(self._cues, first)] - first + 1
-        first, shortest = first[shortest <= MAX_TOKENS], shortest[shortest <= MAX_TOKENS]
-        line_end = np.searchsorted(self._line, self._line[first], "right")
-        choices = np.maximum(np.minimum(line_end - first, MAX_TOKENS) - shortest + 1, 0)
-        for part in slices(choices, _LATTICE_CANDIDATES):
-            start = np.repeat(first[part], choices[part])
-            length = ranges(shortest[part], choices[part])
-            opens = (self._class[start] >= _LOWER) | np.isin(self._class[start], list(b"+("))
-            sound = opens & (self._class[start + length - 1] >= _LOWER)
-            start, length = start[sound], length[sound]
-            text = self._text[start]
-            features = self._features(start, start + length)
-            yield Lattice(text, start - self._words.offsets[text], length, features)
+    def lattices(self, crf: SemiCrf | None = None) -> Iterator[Lattice]:
+        """All candidates, a bounded number at a time.
+
+        Given a ``crf``, those are left out that its weights prove to be in no best segmentation.
+        """
+        for low in range(0, len(self._text), _STARTS_AT_ONCE):
+            first = np.arange(low, min(low + _STARTS_AT_ONCE, len(self._text)))
+            wanted = first + _LENGTHS <= np.searchsorted(self._line, self._line[first], "right")
+            if crf is not None:
+                wanted &= self._may_contend(first, crf)
+            places = np.flatnonzero(wanted.T)
+            for at in range(0, len(places), _LATTICE_CANDIDATES):
+                part = places[at : at + _LATTICE_CANDIDATES]
+                start, length = low + part // MAX_TOKENS, part % MAX_TOKENS + 1
+                text = self._text[start]
+                features = self._features(start, start + length)
+                yield Lattice(text, start - self._words.offsets[text], length, features)
 
     def code_points(
         self, text: np.ndarray, start: np.ndarray, end: np.ndarray
@@ -120,52 +118,117 @@ class Tokens:
         """Running sums from which a hash of any stretch of ``symbols`` follows in one step."""
         return np.append(np.uint64(0), np.cumsum(scrambled(symbols) * self._powers[::-1]))
 
+    def _may_contend(self, first: np.ndarray, crf: SemiCrf) -> np.ndarray:
+        """By length and first token, whether an upper bound of a segment's score is high enough.
+
+        Openings and closings are scored once for each token, and contents once for all segments
+        that have the same. Check digits and the whole shape are taken at their most favourable.
+        """
+        tokens = np.arange(first[0], min(first[-1] + MAX_TOKENS, len(self._text)))
+        keys = [row[: len(first)] for row in self._content_keys(tokens)]
+        offsets = offsets_of([len(row) for row in keys])
+        encoded = pa.array(np.concatenate(keys)).dictionary_encode()
+        content, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
+        example[content] = np.arange(len(content))
+        length = np.searchsorted(offsets, example, "right")
+        start = first[example - offsets[length - 1]]
+        checks = product((False, True), repeat=2)
+        outcomes = [crf.summed(self._contents(start, start + length, *each)) for each in checks]
+        contents = np.max(outcomes, axis=0) + crf.headroom(unknown_features=2)
+
+        opening, closing = (
+            [crf.summed(edge(tokens, long)) for long in (False, True)]
+            for edge in (self._opening, self._closing)
+        )
+        possible = np.zeros((MAX_TOKENS, len(first)), bool)
+        for further, row in enumerate(np.split(content, offsets[1:-1])):
+            bound = contents.take(row, axis=0)
+            bound += opening[further >= 2][: len(row)]
+            bound += closing[further >= 2][further : further + len(row)]
+            possible[further, np.flatnonzero(bound > 0) // bound.shape[1]] = True
+        return possible
+
+    def _content_keys(self, tokens: np.ndarray) -> Iterator[np.ndarray]:
+        """For each length, all that ``_contents`` reads of each segment, packed without loss."""
+        counts = np.minimum(self._digits[tokens + 1] - self._digits[tokens], 30)
+        for name in ("words", "ats", "dots", "colons"):
+            sums = self._sums[name]
+            counts = counts * (MAX_TOKENS + 1) + sums[tokens + 1] - sums[tokens]
+        # The lowest 28 bits are for the shapes of the first and the last token. Gaps come next.
+        shape, counts = self._shape[tokens], counts * MAX_TOKENS
+        key, step = (counts << 28) + (shape << 14), (counts + ~self._glued[tokens]) << 28
+        for further in range(min(MAX_TOKENS, len(tokens))):
+            yield key + shape[further:]
+            key = key[:-1] + step[further + 1 :]
+
     def _features(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        def within(name: str, limit: int, skip: int = 0) -> np.ndarray:
-            return np.minimum(self._sums[name][end] - self._sums[name][start + skip], limit)
+        low, high = self._digits[start], self._digits[end]
+        luhn = (self._luhn[high % 2, high] - self._luhn[high % 2, low]) % 10 == 0
+        groups = [
+            self._form(start, end),
+            self._contents(start, end, luhn, self._is_iban(start, end)),
+            self._opening(start, end - start > 2),
+            self._closing(end - 1, end - start > 2),
+        ]
+        return np.hstack(groups)
 
+    def _form(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         def rest(name: str) -> np.ndarray:
             return (self._sums[name][end] - self._sums[name][start + 1]) * self._powers[start]
 
-        def beside(values: np.ndarray, at: np.ndarray) -> np.ndarray:
-            there = np.clip(at, 0, len(values) - 1)
-            return values[there] * ((there == at) & (self._line[there] == self._line[start]))
+        templates = [(self._shape[start], rest("fine")), (self._class[start], rest("coarse"))]
+        return _hashed(_FORM, templates)
 
-        def class_at(at: np.ndarray) -> np.ndarray:
-            return beside(self._class, at)
+    def _contents(
+        self, start: np.ndarray, end: np.ndarray, luhn: np.ndarray | bool, iban: np.ndarray | bool
+    ) -> np.ndarray:
+        def within(name: str, limit: int, skip: int = 0) -> np.ndarray:
+            return np.minimum(self._sums[name][end] - self._sums[name][start + skip], limit)
 
-        low, high = self._digits[start], self._digits[end]
-        digits = np.minimum(high - low, 30)
-        luhn = (self._luhn[high % 2, high] - self._luhn[high % 2, low]) % 10 == 0
+        digits = np.minimum(self._digits[end] - self._digits[start], 30)
         words, gaps, ats = within("words", 6), within("gaps", 6, skip=1), within("ats", 2)
-        first, last = self._class[start], self._class[end - 1]
-        before = class_at(start - 1), beside(self._glued, start) & (class_at(start - 1) > 0)
-        after = class_at(end), beside(self._glued, end)
         templates = [
             (np.zeros_like(start),),
-            (self._shape[start], rest("fine")),
-            (first, rest("coarse")),
             (digits, words),
             (luhn & (digits >= 13) & (digits <= 19), digits >= 13, words > 0),
-            (self._is_iban(start, end),),
+            (iban & (digits >= 10),),
             (ats, within("dots", 4), words),
             (within("colons", 8), words > 0, gaps > 0),
             (self._shape[start], self._shape[end - 1]),
-            (first, last, gaps),
-            (first, class_at(start + 1), class_at(start + 2), end - start > 2),
-            (last, class_at(end - 2), class_at(end - 3), end - start > 2),
-            (*before, before[1] * class_at(start - 2)),
-            (*after, after[1] * beside(self._glued, end + 1) * (class_at(end + 1) >= _LOWER)),
-            (last, after[0]),
-            (beside(self._word, start - 1 - (before[0] < _LOWER)),),
+            (self._class[start], self._class[end - 1], gaps),
         ]
-        features = np.empty((len(start), len(templates)), np.int32)
-        for number, parts in enumerate(templates):
-            joined = np.full(len(start), number + 1, np.uint64)
-            for part in parts:
-                joined = joined * MULTIPLIERS[1] + part.astype(np.uint64)
-            features[:, number] = scrambled(joined) >> (64 - FEATURE_BITS)
-        return features
+        return _hashed(_CONTENTS, templates)
+
+    def _opening(self, first: np.ndarray, long: np.ndarray | bool) -> np.ndarray:
+        def class_at(step: int) -> np.ndarray:
+            return self._beside(self._class, first, step)
+
+        before = class_at(-1)
+        glued = self._glued[first] & (before > 0)
+        templates = [
+            (self._class[first], class_at(1), class_at(2), long),
+            (before, glued, glued * class_at(-2)),
+            (self._beside(self._word, first, -1 - (before < _LOWER)),),
+        ]
+        return _hashed(_OPENING, templates)
+
+    def _closing(self, last: np.ndarray, long: np.ndarray | bool) -> np.ndarray:
+        def class_at(step: int) -> np.ndarray:
+            return self._beside(self._class, last, step)
+
+        after, glued = class_at(1), self._beside(self._glued, last, 1)
+        templates = [
+            (self._class[last], class_at(-1), class_at(-2), long),
+            (after, glued, glued * self._beside(self._glued, last, 2) * (class_at(2) >= _LOWER)),
+            (self._class[last], after),
+        ]
+        return _hashed(_CLOSING, templates)
+
+    def _beside(self, values: np.ndarray, token: np.ndarray, step: np.ndarray | int) -> np.ndarray:
+        """The values ``step`` tokens further on, and zero beyond the line."""
+        at = token + step
+        there = np.clip(at, 0, len(values) - 1)
+        return values[there] * ((there == at) & (self._line[there] == self._line[token]))
 
     def _is_iban(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         valid = np.zeros(len(start), bool)
@@ -178,6 +241,17 @@ class Tokens:
         return valid
 
 
+def _hashed(group: int, templates: list[tuple]) -> np.ndarray:
+    """A column of feature numbers for each template of a group."""
+    features = np.empty((len(templates[0][0]), len(templates)), np.int32)
+    for number, parts in enumerate(templates):
+        joined = np.full(len(features), (group << 8) + number + 1, np.uint64)
+        for part in parts:
+            joined = joined * MULTIPLIERS[1] + np.asarray(part, np.uint64)
+        features[:, number] = scrambled(joined) >> (64 - FEATURE_BITS)
+    return features
+
+
 def _classes(data: np.ndarray, words: Words, digits: np.ndarray) -> np.ndarray:
     def is_capital(at: np.ndarray) -> np.ndarray:
         """A-Z, and the capitals of Latin-1."""

@@ -9,6 +9,7 @@ import pytest
 from pitchtrace.llm.made_up_people import made_up_examples
 from pitchtrace.llm.personal_data import PersonalDataModel
 from pitchtrace.llm.semi_crf import OUTSIDE, Lattice, SemiCrf
+from pitchtrace.llm.span_features import MAX_TOKENS, Tokens
 from pitchtrace.llm.spans import redacted
 from pitchtrace.llm.tables import read_table
 from tests.compare import rows_of
@@ -90,6 +91,8 @@ def test_held_out_examples_get_their_boundaries_and_kinds(model, corpus):
     ("kind", "item"),
     [
         ("email", "jane.roe [at] example [dot] org"),
+        ("email", "jane(at)example.org"),
+        ("email", "jane [at] example.org"),
         ("phone", "(202) 555-0143"),
         ("ip", "2001:db8:85a3:1f:77b:8a2e:370:7334"),
         ("card", "378282246310005"),
@@ -103,6 +106,42 @@ def test_the_model_adds_what_the_patterns_miss(model, kind, item):
     assert finds(model, f"Naïve people write down {item}, as we know.") == [(kind, item)]
 
 
+def test_names_without_a_listed_title_can_be_taught(spark):
+    given = ["Ann", "Bob", "Cleo", "Dan", "Eve", "Finn", "Gus", "Hal"]
+    examples = []
+    for name in (f"{first} {last}son" for first, last in itertools.product(given, repeat=2)):
+        examples += [
+            (f"Dear {name}, thank you", [("name", 5, 5 + len(name))]),
+            (f"we met Miss {name} today", [("name", 7, 12 + len(name))]),
+            ("The train to New York was late", []),
+        ]
+    schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
+    taught = PersonalDataModel.fit(spark.createDataFrame(examples, schema))
+    assert finds(taught, "Dear Jane Roe, welcome") == [("name", "Jane Roe")]
+    assert finds(taught, "they met Miss Jane Roe there") == [("name", "Miss Jane Roe")]
+
+
+def test_every_short_stretch_of_a_line_is_a_candidate():
+    [lattice] = Tokens(pa.array(["plain words , " * 10])).lattices()
+    sizes = range(1, MAX_TOKENS + 1)
+    wanted = [(start, size) for start in range(30) for size in sizes if start + size <= 30]
+    assert list(zip(lattice.start, lattice.length, strict=True)) == wanted
+
+
+@pytest.mark.parametrize("noise", [0, 0.5])
+def test_the_bound_leaves_out_no_contender(model, corpus, monkeypatch, noise):
+    monkeypatch.setattr("pitchtrace.llm.span_features._STARTS_AT_ONCE", 500)
+    weights = model.crf.weights.copy()
+    weights[:, 1:] += np.random.default_rng(0).normal(0, noise, weights[:, 1:].shape)
+    texts = [row.text for row in made_up_examples(corpus, 500, seed=2).collect()]
+    crf, tokens = SemiCrf(weights), Tokens(pa.array([*texts, None, "", "\n".join(texts), "x"]))
+
+    def contenders(lattices):
+        return [contender for lattice in lattices for contender in crf.contenders(lattice)]
+
+    assert contenders(tokens.lattices(crf)) == contenders(tokens.lattices()) != []
+
+
 def test_look_alikes_and_the_corpus_itself_get_next_to_nothing(model, corpus):
     harmless = "We met at noon on 2024-03-15, paid $1,299.00 for version 3.10.2 and read page 412."
     assert finds(model, f"{harmless} Order 4111111111111112 came at 10:30.") == []
@@ -110,6 +149,10 @@ def test_look_alikes_and_the_corpus_itself_get_next_to_nothing(model, corpus):
     assert tagged.where("exists(spans, span -> NOT span.base)").count() <= corpus.count() / 200
 
 
+def test_dotted_names_are_no_email_addresses(model):
+    assert finds(model, "See www.example.com or call sys.float_info.max and look at it. So") == []
+
+
 def test_very_long_runs_take_linear_time(model):
     text = f"{'a' * 10**6} {'1' * 10**6} {'1.' * 20_000}x a@b.c"
     assert ("email", "a@b.c") in finds(model, text)
