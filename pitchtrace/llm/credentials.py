@@ -20,10 +20,12 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchtrace.llm.arrays import offsets_of
 from pitchtrace.llm.spans import SPAN, Pattern, Span, matches
 from pitchtrace.llm.tables import document_key, or_empty, text_udf, with_results
 from pitchtrace.workspace import stage
@@ -39,6 +41,7 @@ _HOST_NAMES = "host(?:name)?|server|endpoint"
 _VALUE = r"""([^\s"',;&<>]+)"""
 _HOST = r"[A-Za-z0-9][A-Za-z0-9.-]*+(?::[0-9]+)?"
 _USER_INFO = r"://([^\s:/@]+):([^\s:/@]+)@"
+_ANY_VALUE = re.compile(rf"""[:=]\x20*("[^"\n]*"|'[^'\n]*'|{_VALUE})""")
 _SCOPE_BREAK = re.compile(r"\n[ \t\r]*(?=\n|\[[\w .-]+\][ \t\r]*\n|---)")
 
 
@@ -89,10 +92,11 @@ ROLES = {
 }
 KINDS = tuple(ROLES)
 
-_PART = pa.struct({"span": SPAN, "role": pa.string(), "scope": pa.int64()})
+_PLACE = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_PART = pa.struct({"span": SPAN, "role": pa.string(), "scope": pa.int64(), "place": _PLACE})
 _PARTS_TYPE = (
     "array<struct<span: struct<kind: string, start: long, end: long, base: boolean>,"
-    " role: string, scope: long>>"
+    " role: string, scope: long, place: struct<start: long, end: long>>>"
 )
 
 
@@ -100,6 +104,7 @@ def find_secrets(documents: DataFrame, reach: int = 256) -> DataFrame:
     """Add the ``spans`` of what is reported in each whole text, and the ``credentials`` they form.
 
     Parts belong together if they share a scope and at most ``reach`` characters lie between them.
+    A find or a setting's value counts as one character, so a long one does not part its neighbours.
     A credential is a ``secret`` with the ``identifiers`` and ``endpoints`` that belong to it. Null
     and empty texts have neither, and repeated rows get equal results.
     """
@@ -123,20 +128,21 @@ def find_secrets(documents: DataFrame, reach: int = 256) -> DataFrame:
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
     """The secrets that have the complements they need, by an interval join on bins of positions.
 
-    Finds of one kind do not overlap, so a bin holds few of them however long the text is.
+    Finds of one kind start at different places, so ``reach`` bounds how many of them a bin holds.
     """
 
     def binned(rows: DataFrame, name: str, margin: int) -> DataFrame:
-        ends = F.col("span.start") - margin, F.col("span.end") + margin
+        ends = F.col("place.start") - margin, F.col("place.end") + margin
         bins = F.explode(F.sequence(*(F.floor(end / max(reach, 1)) for end in ends)))
-        return rows.select("key", "scope", bins.alias("bin"), F.struct("span", "role").alias(name))
+        part = F.struct("span", "role", "place").alias(name)
+        return rows.select("key", "scope", bins.alias("bin"), part)
 
     def nearby(role: str) -> Column:
         return F.sort_array(F.collect_set(F.when(F.col("other.role") == role, F.col("other.span"))))
 
     secrets = binned(parts.where("role = 'secret'"), "own", reach)
     others = binned(parts.where("role != 'secret'"), "other", 0)
-    own, other = F.col("own.span"), F.col("other.span")
+    own, other = F.col("own.place"), F.col("other.place")
     gap = F.greatest(own["start"], other["start"]) - F.least(own["end"], other["end"])
     return (
         secrets.join(others, ["key", "scope", "bin"])
@@ -153,12 +159,27 @@ def _parts(texts: pa.Array) -> pa.Array:
     return pa.array(parts, pa.list_(_PART))
 
 
-def _scoped(text: str, spans: list[Span]) -> list[tuple[Span, str, int]]:
-    """Each find with its role and scope. A weak one gives way to any that it overlaps."""
+def _scoped(text: str, spans: list[Span]) -> list[tuple[Span, str, int, tuple[int, int]]]:
+    """Each find with its role, scope and place. A weak one gives way to any that it overlaps."""
     breaks = [match.start() for match in _SCOPE_BREAK.finditer(text)]
-    taken, parts = bytearray(len(text)), []
+    taken, kept = bytearray(len(text)), []
     for span in spans:
         if span.base or 1 not in taken[span.start : span.end]:
             taken[span.start : span.end] = b"\1" * (span.end - span.start)
-            parts.append((span, ROLES[span.kind], bisect_right(breaks, span.start)))
-    return parts
+            kept.append(span)
+    return [
+        (span, ROLES[span.kind], bisect_right(breaks, span.start), place)
+        for span, place in zip(kept, _places(text, kept), strict=True)
+    ]
+
+
+def _places(text: str, spans: list[Span]) -> list[tuple[int, int]]:
+    """Where the finds start and end if each find and each setting's value is one character long."""
+    finds = [(span.start, span.end) for span in spans]
+    shrunk = finds + [match.span(1) for match in _ANY_VALUE.finditer(text)]
+    counted = np.ones(len(text), bool)
+    for start, end in shrunk:
+        counted[start:end] = False
+    counted[[start for start, _ in shrunk]] = True
+    before = offsets_of(counted)
+    return [(int(before[start]), int(before[end])) for start, end in finds]
