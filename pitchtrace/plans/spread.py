@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.functions import clock
-from pitchtrace.functions.geometry import cell, length
+from pitchtrace.functions.geometry import cell
+from pitchtrace.operators.joins import attach
 from pitchtrace.operators.pairs import pair_rows, pair_totals
 from pitchtrace.operators.peaks import earliest_peak
 from pitchtrace.operators.ranking import top
@@ -24,6 +25,7 @@ from pitchtrace.tracking.spacing import (
     window_spreads,
 )
 from pitchtrace.units import FPS, FRAME_KEY, TWO_MINUTES, WINDOW_KEY
+from pitchtrace.workspace import stage
 
 # Spread or speed must vary by at least this standard deviation for a correlation to mean anything.
 MIN_DEVIATION = 1e-4
@@ -32,6 +34,8 @@ MIN_DEVIATION = 1e-4
 SAMPLE_STRIDE = 8
 # If chance puts more of a window's frames into the sample than this share, some stay unused.
 MAX_SAMPLE_SHARE = 0.25
+# A window that the draw misses is measured on up to this many of its frames.
+SPARE_FRAMES = 30
 
 
 def highest_spread_two_minutes(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,39 +143,36 @@ def approx_window_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate each two-minute window's mean pair distance from an eighth of its frames.
 
     One frame is drawn from every eight in a row, which suits smooth movement and cannot fall in
-    step with gaps in the feed. Only the drawn frames' points are shuffled. Of the others, two
-    points each tell whether they have a pair, which stands in for a window without a drawn frame.
+    step with gaps in the feed. A window without a drawn frame has spare ones looked up. All pairs
+    of a sampled frame count, and only the drawn and the spare frames' points are packed into lists.
     """
     points = object_points(Store(spark, folder).detections)
     draw = F.hash("match_id", cell("frame", SAMPLE_STRIDE))
     drawn = F.pmod(F.col("frame") + draw, F.lit(SAMPLE_STRIDE)) == 0
-    sampled = points.where(drawn)
-    measured = pair_totals(sampled, FRAME_KEY, crowded_frames(sampled)).drop("longest")
-
-    # Points are ordered by their label first, so the two ends are a pair if there is any.
-    order = F.shiftleft(F.hash("label").cast("long"), 32) + F.pmod(F.hash("x", "y"), F.lit(1 << 30))
-    dx, dy = (F.max_by(axis, order) - F.min_by(axis, order) for axis in "xy")
-    glimpsed = (
-        points.where(~drawn)
-        .groupBy(*FRAME_KEY)
-        .agg(
-            (F.min("label") < F.max("label")).cast("long").alias("pairs"),
-            length(dx, dy).alias("total_distance"),
-        )
-    )
-    frame = F.struct(
-        (~drawn).alias("spare"), F.hash("frame").alias("draw"), "pairs", "total_distance"
+
+    def shuffled(*columns: str) -> Column:
+        return F.sort_array(F.collect_list(F.struct(F.hash("frame").alias("draw"), *columns)))
+
+    spare = F.when(F.count_if(drawn) == 0, F.slice(shuffled("frame")["frame"], 1, SPARE_FRAMES))
+    counts = stage(
+        points.groupBy(*FRAME_KEY)
+        .agg((F.min("label") < F.max("label")).alias("has_pair"))
+        .where("has_pair")
+        .groupBy("match_id", window_id())
+        .agg(F.count("*").alias("frames"), F.count_if(drawn).alias("drawn"), spare.alias("spare")),
+        "window-frames",
     )
+    spares = counts.select("match_id", F.explode("spare").alias("frame"))
+    marked = attach(points, spares.withColumn("spare", F.lit(True)), FRAME_KEY, "left")
+    sampled = marked.where(drawn | F.col("spare")).drop("spare")
     windows = (
-        measured.unionByName(glimpsed.where("pairs > 0"))
+        pair_totals(sampled, FRAME_KEY, crowded_frames(sampled))
         .groupBy("match_id", window_id())
-        .agg(
-            F.count("*").alias("frames"),
-            F.count_if(drawn).alias("drawn"),
-            F.sort_array(F.collect_list(frame)).alias("used"),
-        )
+        .agg(shuffled("pairs", "total_distance").alias("used"))
+        .join(counts, list(WINDOW_KEY))
     )
-    quota = F.greatest(F.least("drawn", F.floor(F.col("frames") * MAX_SAMPLE_SHARE)), F.lit(1))
+    share = F.greatest(F.least("drawn", F.floor(F.col("frames") * MAX_SAMPLE_SHARE)), F.lit(1))
+    quota = F.when(F.col("drawn") > 0, share).otherwise(F.size("used"))
     total, pairs = (
         F.aggregate(F.slice(f"used.{name}", 1, quota), F.lit(0.0), lambda so_far, one: so_far + one)
         for name in ("total_distance", "pairs")

@@ -68,6 +68,16 @@ def test_sampled_spread_is_within_ten_percent(spark, folder):
         assert row.frames < 300 or row.mean_distance == pytest.approx(row.exact, rel=0.1)
 
 
+def test_sparse_windows_are_measured_on_whole_frames(spark, tmp_path):
+    frames = [1200 * window + 100 * step for window in range(40) for step in range(1 + window % 3)]
+    triangle = {1: (0, 0), 2: (5, 0), 3: (0, 12)}
+    seen = [detection(frame, who, *place) for frame in frames for who, place in triangle.items()]
+    estimates = spread.approx_window_spread(spark, write_tables(tmp_path, trackable_object=seen))
+    assert rows_of(estimates, "window_id", "frames", "mean_distance") == [
+        (window, 1 + window % 3, pytest.approx((5 + 12 + 13) / 3)) for window in range(40)
+    ]
+
+
 @pytest.mark.parametrize("folder", ["sample", "awkward", "many_players"], indirect=True)
 def test_similar_players_are_the_most_similar(spark, folder):
     visits = run_duckdb(PITCH_PROFILES, folder).to_pandas()
