@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.functions.gap_filling import REACH_FRAMES, complete
+from pitchtrace.operators.hot_keys import HotKeys
 from pitchtrace.operators.joins import attach
+from pitchtrace.operators.parcels import Parcels, unpacked
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import frame_carriers, frames_in_play
@@ -22,7 +27,7 @@ from pitchtrace.tracking.positions import (
 )
 from pitchtrace.tracking.stints import STINT_KEY, stints
 from pitchtrace.units import FRAME_KEY, OBJECT_KEY, PERIOD_KEY
-from pitchtrace.workspace import stage, stage_all
+from pitchtrace.workspace import shuffle_width, stage, stage_all
 
 # When the middle of the picture moves by a metre, players move this far with it.
 FOLLOWS_PLAY = {"x": 0.6, "y": 0.25}
@@ -34,6 +39,7 @@ CARRIER_METRES = 1.0
 SQUAD_PLAYERS = 48
 
 _TASK_KEY = (*PERIOD_KEY, "squad", "block")
+_TIMELINE = Timeline(PERIOD_KEY, behind=REACH_FRAMES, ahead=REACH_FRAMES)
 _FILLED = (
     "match_id string, block bigint, frame bigint, trackable_object bigint, player_id bigint,"
     " team_id bigint, x double, y double, observed boolean, likely_error double"
@@ -52,23 +58,53 @@ def full_positions(store: Store) -> DataFrame:
     it. Only the sightings are shuffled, into blocks of frames. The estimates, which outnumber
     them, are made afterwards; see ``pitchtrace.functions.gap_filling``.
     """
-    sheets = completed_sheets(store)
-    sheets = sheets.withColumn("trackable_object", F.coalesce("trackable_object", _stand_in("id")))
-    frames = frames_in_play(store.timeframe, store.detections)
-    pictures = frames.join(_sightings(store), list(FRAME_KEY), "left")
-    pictures, cast = stage_all(pictures=pictures, stints=stints(store, sheets))
-    cast = stage(_in_squads(_with_slots(cast, pictures)), "cast")
-
-    timeline = Timeline(PERIOD_KEY, behind=REACH_FRAMES, ahead=REACH_FRAMES)
-    blocks = timeline.cut(_for_each_squad(pictures, cast))
-    occupied = timeline.cut(pictures).select(*PERIOD_KEY, "block").distinct()
-    casts = occupied.join(cast, list(PERIOD_KEY))
-    # Fresh column ids keep the two sides of the cogroup apart.
-    casts = casts.select(*(F.col(name).alias(name) for name in casts.columns))
-    grouped = blocks.groupBy(*_TASK_KEY).cogroup(casts.groupBy(*_TASK_KEY))
-    filled = timeline.trim(grouped.applyInArrow(_fill_block, _FILLED)).drop("block")
+    filled = _Blocks.of(store).apply(_fill_block, _FILLED)
     real_object = F.nullif("trackable_object", _stand_in("player_id"))
-    return filled.withColumn("trackable_object", real_object)
+    return _TIMELINE.trim(filled).drop("block").withColumn("trackable_object", real_object)
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """The ``sightings`` and the ``casts`` of every squad in every block of frames."""
+
+    sightings: DataFrame
+    casts: DataFrame
+
+    @classmethod
+    def of(cls, store: Store) -> _Blocks:
+        sheets, who = completed_sheets(store), F.coalesce("trackable_object", _stand_in("id"))
+        sheets = sheets.withColumn("trackable_object", who)
+        frames = frames_in_play(store.timeframe, store.detections)
+        crowds = crowded_frames(known_people(store.detections))
+        pictures = frames.join(_sightings(store, crowds), list(FRAME_KEY), "left")
+        pictures, cast = stage_all(pictures=pictures, stints=stints(store, sheets))
+        cast = stage(_in_squads(_with_slots(cast, pictures)), "cast")
+
+        occupied = _TIMELINE.cut(pictures).select(*PERIOD_KEY, "block").distinct()
+        has_object = F.col("trackable_object") != _stand_in("player_id")
+        casts = stage(occupied, "blocks").join(cast, list(PERIOD_KEY))
+        sightings = _TIMELINE.cut(_by_squad(pictures, cast, crowds))
+        return cls(sightings, casts.withColumn("has_object", has_object))
+
+    def apply(self, function: Callable, schema: str, visitors: Parcels | None = None) -> DataFrame:
+        """Call ``function`` with each task's key, sightings and cast, and its block's visitors."""
+        sightings = Parcels(self.sightings, _TASK_KEY)
+        rows, contents = sightings.packed("sightings"), sightings.contents
+        visiting = visitors and visitors.contents
+        if visitors:
+            tasks = self.casts.select(*_TASK_KEY).distinct()
+            sent = visitors.packed("visitors").join(tasks, visitors.keys)
+            rows = rows.unionByName(sent, allowMissingColumns=True)
+
+        def run(key: tuple[pa.Scalar, ...], rows: pa.Table, cast: pa.Table) -> pa.Table:
+            others = [unpacked(rows["visitors"], visiting)] if visiting else []
+            return function(key, unpacked(rows["sightings"], contents), cast, *others)
+
+        # Fresh column ids keep the two sides of the cogroup apart.
+        casts = self.casts.select(*(F.col(name).alias(name) for name in self.casts.columns))
+        width = shuffle_width(rows.sparkSession)
+        rows, casts = (s.repartition(width, *_TASK_KEY).groupBy(*_TASK_KEY) for s in (rows, casts))
+        return rows.cogroup(casts).applyInArrow(run, schema)
 
 
 def _stand_in(player_id: str) -> Column:
@@ -76,7 +112,7 @@ def _stand_in(player_id: str) -> Column:
     return F.xxhash64(F.lit("player"), player_id)
 
 
-def _sightings(store: Store) -> DataFrame:
+def _sightings(store: Store, crowds: HotKeys) -> DataFrame:
     """Who is known to be where, and each picture's centre. A hidden carrier is at the ball."""
     balls = ball_positions(store.detections)
     # The highest of track numbers gives way to any real detection.
@@ -89,7 +125,7 @@ def _sightings(store: Store) -> DataFrame:
         F.lit(False).alias("observed"),
     )
     seen = known_people(store.detections).withColumn("observed", F.lit(True))
-    crowds, centre = crowded_frames(seen), {f"centre_{a}": F.avg(a) for a in FOLLOWS_PLAY}
+    centre = {f"centre_{a}": F.avg(a) for a in FOLLOWS_PLAY}
     known = frame_positions(seen.unionByName(carriers), crowds)
     return crowds.with_aggregates(known, FRAME_KEY, "trackable_object", **centre)
 
@@ -100,6 +136,23 @@ def _in_squads(cast: DataFrame) -> DataFrame:
     return cast.join(sizes, list(PERIOD_KEY)).withColumn("squad", squad).drop("squads")
 
 
+def _by_squad(pictures: DataFrame, cast: DataFrame, crowds: HotKeys) -> DataFrame:
+    """The sightings with their ``squad``. That takes a join only where there are several squads."""
+    long = HotKeys.find(cast, PERIOD_KEY, SQUAD_PLAYERS)
+
+    def listed_only(crowd: DataFrame) -> DataFrame:
+        listed = attach(crowd, cast.select(*STINT_KEY), STINT_KEY, "semi")
+        frames = crowd.select(*PERIOD_KEY, "frame").distinct()
+        return listed.unionByName(frames, allowMissingColumns=True)
+
+    def single(rows: DataFrame) -> DataFrame:
+        squad, players = F.lit(0).cast("bigint"), F.lit(None).cast("bigint")
+        own = crowds.route(rows, hot=listed_only).select(*STINT_KEY, "frame", "x", "y", "observed")
+        return own.withColumns({"squad": squad, "players": players})
+
+    return long.route(pictures, single, lambda rows: _for_each_squad(rows, long.split(cast)[1]))
+
+
 def _for_each_squad(pictures: DataFrame, cast: DataFrame) -> DataFrame:
     """A squad's own sightings, and for each frame the summed offsets of all listed players."""
     slots = cast.select(*STINT_KEY, "squad", "slot_x", "slot_y")
@@ -163,11 +216,15 @@ def _any_direction() -> Column:
 
 
 def _fill_block(key: tuple[pa.Scalar, ...], rows: pa.Table, cast: pa.Table) -> pa.Table:
-    """A squad's positions in a block: the known ones, and estimates for those fielded."""
+    """A squad's positions in a block: the known ones, and estimates for those fielded.
+
+    Rows with a number of ``players`` are the totals of a frame over several squads.
+    """
     totals = rows.filter(rows["players"].is_valid()).sort_by("frame")
-    known, frames = rows.filter(rows["players"].is_null()), totals["frame"].to_numpy()
-    who = pc.index_in(known["trackable_object"], cast["trackable_object"].combine_chunks())
-    at = np.searchsorted(frames, known["frame"].to_numpy()), who.to_numpy()
+    frames, cast = np.unique(rows["frame"].to_numpy()), cast.sort_by("trackable_object")
+    who = pc.index_in(rows["trackable_object"], cast["trackable_object"].combine_chunks())
+    known = rows.filter(who.is_valid())
+    at = np.searchsorted(frames, known["frame"].to_numpy()), who.drop_null().to_numpy()
     places = np.full((len(frames), len(cast), 2), np.nan)
     places[at] = np.column_stack([known["x"], known["y"]])
     observed, errors = np.zeros(places.shape[:2], bool), np.zeros(places.shape[:2])
@@ -176,7 +233,11 @@ def _fill_block(key: tuple[pa.Scalar, ...], rows: pa.Table, cast: pa.Table) -> p
     on, off = cast["on_frame"].to_numpy(), cast["off_frame"].to_numpy()
     listed = (on <= frames[:, None]) & (frames[:, None] < off)
     fielded, slots = listed.any(axis=0), np.column_stack([cast["slot_x"], cast["slot_y"]])
-    sums = np.column_stack([totals["x"], totals["y"], totals["players"]])
+    if len(totals):
+        sums = np.column_stack([totals["x"], totals["y"], totals["players"]])
+    else:
+        players = np.bincount(at[0], minlength=len(frames))
+        sums = np.column_stack([np.nansum(places - slots, axis=1), players])
     places[:, fielded], errors[:, fielded] = complete(
         frames, places[:, fielded], slots[fielded], sums
     )
