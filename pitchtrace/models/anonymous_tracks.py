@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.functions.geometry import length
-from pitchtrace.models.off_camera import full_positions
+from pitchtrace.models.off_camera import with_missing_players
 from pitchtrace.operators.joins import attach
 from pitchtrace.operators.ranking import lowest, top
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.lineups import completed_sheets, listed_objects
-from pitchtrace.tracking.positions import crowded_frames, people, recognised
-from pitchtrace.units import FRAME_KEY, OBJECT_KEY, TRACK_KEY
+from pitchtrace.tracking.positions import people, recognised
+from pitchtrace.units import OBJECT_KEY, TRACK_KEY
 from pitchtrace.workspace import stage, stage_all
 
 # A few frames fit somebody by chance far more easily than many. This much misfit is shared among
@@ -48,7 +48,7 @@ def identify_anonymous_tracks(spark: SparkSession, folder: str) -> DataFrame:
     )
     unnamed = tracks.join(named, list(TRACK_KEY), "anti")
     open_points = stage(points.join(unnamed, list(TRACK_KEY)), "open-points")
-    by_position = _likeliest_missing_players(open_points, full_positions(store))
+    by_position = _likeliest_missing_players(store, open_points)
     squad = listed_objects(completed_sheets(store))
     verdicts = (
         by_track.unionByName(by_position, allowMissingColumns=True)
@@ -66,19 +66,15 @@ def with_identities(detections: DataFrame, identities: DataFrame) -> DataFrame:
     return named.withColumn("trackable_object", who).select(*detections.columns)
 
 
-def _likeliest_missing_players(points: DataFrame, estimates: DataFrame) -> DataFrame:
+def _likeliest_missing_players(store: Store, points: DataFrame) -> DataFrame:
     """The missing player that fits each track best, unless another track fits them better."""
-    missing = recognised(estimates.where(~F.col("observed"))).select(
-        *FRAME_KEY, "trackable_object", F.struct("x", "y", "likely_error").alias("estimate")
-    )
     gap = length(F.col("x") - F.col("estimate.x"), F.col("y") - F.col("estimate.y"))
     # The negative log-likelihood, up to constants, of an error with heavy tails. A near miss of
     # a confident estimate counts for more than a hit of a vague one.
     error = F.col("estimate.likely_error")
     misfit = F.log(error + gap * gap / error) + CHANCE_MISFIT / F.col("frames")
     fits = (
-        crowded_frames(points)
-        .join(points, missing, "inner", spread_by="track_id")
+        with_missing_players(store, points)
         .groupBy(*TRACK_KEY, "frames", "trackable_object")
         .agg(
             F.count("*").alias("missing_frames"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pitchtrace.functions.gap_filling import REACH_FRAMES, complete
 from pitchtrace.operators.hot_keys import HotKeys
 from pitchtrace.operators.joins import attach
-from pitchtrace.operators.parcels import Parcels, unpacked
+from pitchtrace.operators.parcels import Parcels, as_lists, unpacked
 from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import frame_carriers, frames_in_play
@@ -40,6 +40,8 @@ SQUAD_PLAYERS = 48
 
 _TASK_KEY = (*PERIOD_KEY, "squad", "block")
 _TIMELINE = Timeline(PERIOD_KEY, behind=REACH_FRAMES, ahead=REACH_FRAMES)
+_ESTIMATE = ("x", "y", "likely_error")
+_MISSING = "array<struct<trackable_object bigint, x double, y double, likely_error double>>"
 _FILLED = (
     "match_id string, block bigint, frame bigint, trackable_object bigint, player_id bigint,"
     " team_id bigint, x double, y double, observed boolean, likely_error double"
@@ -63,6 +65,21 @@ def full_positions(store: Store) -> DataFrame:
     return _TIMELINE.trim(filled).drop("block").withColumn("trackable_object", real_object)
 
 
+def with_missing_players(store: Store, points: DataFrame) -> DataFrame:
+    """Pair the points of tracks with each ``trackable_object`` that is off camera in their frame.
+
+    Its ``estimate`` is the ``x``, ``y`` and ``likely_error`` of ``full_positions``. The points go
+    to the tasks that make the estimates, so only the estimates of crowded frames are ever moved.
+    """
+    blocks = _Blocks.of(store)
+
+    def spread_out(crowd: DataFrame) -> DataFrame:
+        missing = stage(blocks.missing_at(crowd.select(*FRAME_KEY).distinct()), "missing-players")
+        return attach(crowd, missing, FRAME_KEY, spread_by="track_id")
+
+    return crowded_frames(points).route(points, blocks.missing_at, spread_out)
+
+
 @dataclass(frozen=True)
 class _Blocks:
     """The ``sightings`` and the ``casts`` of every squad in every block of frames."""
@@ -106,6 +123,19 @@ class _Blocks:
         rows, casts = (s.repartition(width, *_TASK_KEY).groupBy(*_TASK_KEY) for s in (rows, casts))
         return rows.cogroup(casts).applyInArrow(run, schema)
 
+    def missing_at(self, points: DataFrame) -> DataFrame:
+        """``with_missing_players`` for frames that have few points each."""
+        visitors = Parcels(points.withColumn("block", _TIMELINE.block_at()), ["match_id", "block"])
+        point = points.drop("match_id").schema.simpleString()
+        schema = f"match_id string, points array<{point}>, missing {_MISSING}"
+        estimate = F.struct(*(f"player.{name}" for name in _ESTIMATE)).alias("estimate")
+        return (
+            self.apply(_missing_in_block, schema, visitors)
+            .select("match_id", "missing", F.inline("points"))
+            .withColumn("player", F.explode("missing"))
+            .select(*points.columns, "player.trackable_object", estimate)
+        )
+
 
 def _stand_in(player_id: str) -> Column:
     """An object id for a player who has none. No detection carries it."""
@@ -215,6 +245,25 @@ def _any_direction() -> Column:
     return F.coalesce("direction", F.when(F.col("period") == 2, -1).otherwise(1))
 
 
+def _missing_in_block(
+    key: tuple[pa.Scalar, ...], rows: pa.Table, cast: pa.Table, points: pa.Table
+) -> pa.Table:
+    """For each frame that has ``points``, these and the squad's ``missing`` players."""
+    points = points.filter(points["frame"].is_valid()).sort_by("frame")
+    frames, owners = np.unique(points["frame"].to_numpy(), return_inverse=True)
+    objects = cast.filter(cast["has_object"])["trackable_object"]
+    wanted = pc.field("frame").isin(frames) & pc.field("trackable_object").isin(objects)
+    missing = _fill_block(key, rows, cast).filter(wanted & ~pc.field("observed")).sort_by("frame")
+    at = np.searchsorted(frames, missing["frame"].to_numpy())
+    return pa.table(
+        {
+            "match_id": pa.repeat(key[0], len(frames)),
+            "points": as_lists(points, owners, len(frames)),
+            "missing": as_lists(missing.select(["trackable_object", *_ESTIMATE]), at, len(frames)),
+        }
+    )
+
+
 def _fill_block(key: tuple[pa.Scalar, ...], rows: pa.Table, cast: pa.Table) -> pa.Table:
     """A squad's positions in a block: the known ones, and estimates for those fielded.
 

@@ -66,3 +66,25 @@ def test_sightings_reach_their_blocks_from_one_scan_and_without_a_join(plan):
     text = plan(off_camera.estimate_off_camera_positions)
     assert len(re.findall(r"FileScan.*/pictures-", text)) == 1
     assert "salt" not in text
+
+
+def test_estimates_are_scored_against_tracks_where_they_are_made(plan):
+    text = plan(anonymous_tracks.identify_anonymous_tracks)
+    assert not re.search("Exchange|Join", steps_between(text, "partial_avg", "CoGroupsInArrow"))
+
+
+def test_points_meet_the_estimates_of_their_frame_even_in_a_crowd(spark, play, monkeypatch):
+    store, estimate = Store(spark, play), ["x", "y", "likely_error"]
+    anonymous = store.detections.where("trackable_object IS NULL")
+    points = anonymous.select("match_id", "frame", "track_id")
+    missing = off_camera.full_positions(store).where("NOT observed")
+    expected = points.join(missing, ["match_id", "frame"]).select(
+        *points.columns, "trackable_object", *estimate
+    )
+    monkeypatch.setattr("pitchtrace.tracking.positions.CROWD_ROWS", 5)
+    for players in (48, 2):
+        monkeypatch.setattr(off_camera, "SQUAD_PLAYERS", players)
+        found = off_camera.with_missing_players(store, points)
+        found = found.select(*points.columns, "trackable_object", "estimate.*").toArrow()
+        assert len(found) == 15
+        assert_same(found, expected)
