@@ -88,3 +88,15 @@ def test_points_meet_the_estimates_of_their_frame_even_in_a_crowd(spark, play, m
         found = found.select(*points.columns, "trackable_object", "estimate.*").toArrow()
         assert len(found) == 15
         assert_same(found, expected)
+
+
+def test_an_export_is_in_frame_order_and_keeps_no_second_copy(spark, play, tmp_path, monkeypatch):
+    monkeypatch.setattr("pitchtrace.operators.timeline.MIN_BLOCK_LENGTH", 8)
+    lines = upkeep.export_tracking_feed(spark, play, str(tmp_path / "feed"))
+    parts = sorted(tmp_path.glob("feed/file_name=1_tracking.txt/part-*"))
+    records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
+    counts = [(frame, 23 if frame == 22 else 3) for frame in range(40)]
+    assert [(record["frame"], len(record["data"])) for record in records] == counts
+    assert rows_of(lines, "frame", "object_count") == counts
+    assert len(parts) > 1
+    assert sorted(Path(file).name for file in lines.inputFiles()) == [part.name for part in parts]
