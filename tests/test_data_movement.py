@@ -100,3 +100,38 @@ def test_an_export_is_in_frame_order_and_keeps_no_second_copy(spark, play, tmp_p
     assert rows_of(lines, "frame", "object_count") == counts
     assert len(parts) > 1
     assert sorted(Path(file).name for file in lines.inputFiles()) == [part.name for part in parts]
+
+
+@pytest.fixture
+def merge_beside_an_unreadable_match(spark, tmp_path):
+    """Applies a delivery for one match while the files of another cannot be opened."""
+    delivered = "a:b %c [1]*}"
+    feeds = {delivered: [tracking_line(6, [])]}
+    folder = write_tables(
+        tmp_path / "source",
+        trackable_object=[detection(5, 1, 1, 1, match_id=match) for match in (delivered, "2")],
+        timeframe=[frame_row(5, match_id=match) for match in (delivered, "2")],
+        **archived(feeds, feeds, {}),
+    )
+    source, target = Store(spark, folder), Store(spark, str(tmp_path / "target"))
+    target.write_all({table: source.read(table) for table in FACT_TABLES}, by_match=True)
+
+    def merge(apply):
+        others = {file: file.read_bytes() for file in tmp_path.glob("target/*/match_id=2/part-*")}
+        assert len(others) == 2
+        for file in others:
+            # Damage made up for the test, which fails any task that opens the file.
+            file.write_bytes(b"not a Parquet file")
+        actions = rows_of(apply(target, TableInbox.open(spark, folder)), "action")
+        for file, content in others.items():
+            file.write_bytes(content)
+        return actions, target
+
+    return merge
+
+
+def test_replacing_a_match_opens_no_file_of_another(merge_beside_an_unreadable_match):
+    actions, target = merge_beside_an_unreadable_match(merges.apply_matches)
+    assert actions == [("replaced",)]
+    assert rows_of(target.detections, "match_id") == [("2",)]
+    assert rows_of(target.timeframe, "frame") == [(5,), (6,)]
