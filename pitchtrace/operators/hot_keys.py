@@ -74,7 +74,7 @@ class HotKeys:
         return calm(calm_rows) if hot_rows is None else calm(calm_rows).unionByName(hot(hot_rows))
 
     def join(self, rows: DataFrame, lookup: DataFrame, how: str, spread_by: str) -> DataFrame:
-        """An inner or left join of ``rows`` to a ``lookup`` of any size with few rows per key."""
+        """An inner, left or anti join to a ``lookup`` of any size with few rows per key."""
 
         def spread_out(hot_rows: DataFrame) -> DataFrame:
             needed = stage(self._part(lookup, "semi"), "hot-lookup")

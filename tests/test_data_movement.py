@@ -135,3 +135,13 @@ def test_replacing_a_match_opens_no_file_of_another(merge_beside_an_unreadable_m
     assert actions == [("replaced",)]
     assert rows_of(target.detections, "match_id") == [("2",)]
     assert rows_of(target.timeframe, "frame") == [(5,), (6,)]
+
+
+def test_merging_frames_opens_no_file_of_another_match(merge_beside_an_unreadable_match):
+    actions, target = merge_beside_an_unreadable_match(merges.apply_frames)
+    assert actions == [("inserted",)]
+    assert rows_of(target.timeframe, "frame") == [(5,), (5,), (6,)]
+
+
+def test_delivered_frames_are_not_repeated_to_be_joined(plan):
+    assert "salt" not in plan(merges.upsert_timeframe)
