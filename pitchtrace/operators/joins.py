@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 BROADCAST_ROWS = 500_000
 ROW_BYTES = 64
 SALTS = 16
+# A sieve has at most this many words of 64 bits, and a key sets this many bits in one of them.
+SIEVE_WORDS = 1 << 20
+SIEVE_BITS = 5
 
 
 def is_small(lookup: DataFrame, long_text: str | None = None) -> bool:
@@ -47,6 +51,22 @@ def attach(
     return salted.join(repeated.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
+def sifted(facts: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``facts`` that match a row of ``keys``, and a few others, found without a shuffle.
+
+    The keys are broadcast as a Bloom filter of bounded size, so an exact join has to follow. Their
+    columns must have the same types on both sides.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, 6 * SIEVE_BITS), F.lit(SIEVE_WORDS))
+    places = (F.shiftright(digest, 6 * n).bitwiseAND(63).cast("int") for n in range(SIEVE_BITS))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    sieve = keys.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    met = facts.withColumn("word", word).join(F.broadcast(sieve), "word")
+    return met.where(F.col("bits").bitwiseAND(mask) == mask).select(*facts.columns)
+
+
 def attach_with_null_keys(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str = "frame"
 ) -> DataFrame:

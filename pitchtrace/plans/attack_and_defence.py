@@ -56,7 +56,7 @@ def pass_events(spark: SparkSession, folder: str) -> DataFrame:
     changes = stage(carrier_changes(store.timeframe), "carrier-changes")
     ends = F.array("from_frame", "to_frame")
     moments = changes.select("match_id", F.explode(ends).alias("frame"))
-    seen = stage(attach(attacking_positions(store), moments, FRAME_KEY, "semi"), "pass-moments")
+    seen = stage(attacking_positions(store, at=moments), "pass-moments")
 
     def seen_as(role: str, frame: str) -> DataFrame:
         columns = seen.select(*FRAME_KEY, "trackable_object", "team_id", "x", "y")

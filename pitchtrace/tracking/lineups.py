@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchtrace.operators.hot_keys import HotKeys
-from pitchtrace.operators.joins import attach
+from pitchtrace.operators.joins import attach, sifted
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import (
     AWAY_GROUP,
@@ -22,6 +22,7 @@ from pitchtrace.tracking.positions import (
     known_people,
 )
 from pitchtrace.units import FRAME_KEY, OBJECT_KEY
+from pitchtrace.workspace import stage
 
 GOALKEEPER = "Goalkeeper"
 KICK_OFF_CLOCK = "00:00:00"
@@ -149,13 +150,19 @@ def turned(rows: DataFrame, direction: Column) -> DataFrame:
     return known.withColumns({"x": F.col("x") * direction, "y": F.col("y") * direction})
 
 
-def attacking_positions(store: Store, *columns: str) -> DataFrame:
+def attacking_positions(store: Store, *columns: str, at: DataFrame | None = None) -> DataFrame:
     """Players' positions, turned so that all attack towards +x; left out if that is unknown.
 
-    They have ``period``, ``team_id`` and any further ``columns`` of ``rosters``.
+    They have ``period``, ``team_id`` and any further ``columns`` of ``rosters``. If only the frames
+    ``at`` are asked for, the detections of others are dropped before the first shuffle.
     """
     roster = rosters(store).select(*OBJECT_KEY, "team_id", "directions", *columns)
-    positions = team_positions(store, roster=roster)
+    if at is None:
+        positions = team_positions(store, roster=roster)
+    else:
+        likely = stage(sifted(known_people(store.detections), at.select(*FRAME_KEY)), "sifted")
+        chosen = frame_positions(likely).join(at, list(FRAME_KEY), "semi")
+        positions = chosen.join(roster, list(OBJECT_KEY))
     timed = positions.join(frame_periods(store.timeframe), list(FRAME_KEY))
     return turned(timed, attack_direction()).drop("directions")
 

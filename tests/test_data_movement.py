@@ -145,3 +145,23 @@ def test_merging_frames_opens_no_file_of_another_match(merge_beside_an_unreadabl
 
 def test_delivered_frames_are_not_repeated_to_be_joined(plan):
     assert "salt" not in plan(merges.upsert_timeframe)
+
+
+def test_only_the_frames_of_a_pass_are_shuffled(spark, play, monkeypatch):
+    shuffled, choose = [], lineups.frame_positions
+
+    def counting(detections, *crowds):
+        shuffled.append(detections.count())
+        return choose(detections, *crowds)
+
+    monkeypatch.setattr(lineups, "frame_positions", counting)
+    passes = attack_and_defence.pass_events(spark, play)
+    assert rows_of(passes, "from_frame", "to_frame", "progress") == [(9, 10, 9.5)]
+    assert shuffled == [6]
+
+
+def test_an_overfull_sieve_lets_no_other_frame_into_the_result(spark, play, monkeypatch):
+    monkeypatch.setattr("pitchtrace.operators.joins.SIEVE_WORDS", 1)
+    frames = spark.range(38, 500).selectExpr("'1' AS match_id", "id AS frame")
+    found = lineups.attacking_positions(Store(spark, play), at=frames)
+    assert rows_of(found, "frame") == [(38,)] * 3 + [(39,)] * 3
