@@ -17,7 +17,6 @@ from pitchtrace.operators.joins import attach
 from pitchtrace.operators.medians import exact_medians
 from pitchtrace.operators.pairs import TILE_POINTS, tiled_lists, whole_lists
 from pitchtrace.operators.ranking import top
-from pitchtrace.operators.timeline import Timeline
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import frame_periods, window_id
 from pitchtrace.tracking.lineups import (
@@ -31,7 +30,7 @@ from pitchtrace.tracking.positions import (
     frame_positions,
     known_people,
     long_series,
-    series_positions,
+    period_positions,
 )
 from pitchtrace.tracking.spacing import object_points
 from pitchtrace.units import FRAME_KEY, OBJECT_KEY, WINDOW_KEY
@@ -173,23 +172,20 @@ def average_positions(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("y").alias("mean_y"),
         F.sqrt(F.var_pop("x") + F.var_pop("y")).alias("roaming"),
     ]
+    seen, periods = known_people(store.detections), frame_periods(store.timeframe)
 
-    def in_memory(positions: DataFrame) -> DataFrame:
+    def in_memory(series: DataFrame) -> DataFrame:
         medians = (F.median(axis).alias(f"median_{axis}") for axis in ("x", "y"))
-        return positions.groupBy(*keys).agg(*moments, *medians)
+        return period_positions(series, periods, long=False).groupBy(*keys).agg(*moments, *medians)
 
-    def by_histogram(positions: DataFrame) -> DataFrame:
-        positions = stage(positions, "long-series")
+    def by_histogram(series: DataFrame) -> DataFrame:
+        positions = stage(period_positions(series, periods, long=True), "long-series")
         medians = exact_medians(positions, keys, ["x", "y"], bin_width=1.0)
         return positions.groupBy(*keys).agg(*moments).join(medians, keys)
 
-    seen = known_people(store.detections)
-    long = long_series(seen)
-    timed = series_positions(seen, Timeline(OBJECT_KEY), long).join(
-        frame_periods(store.timeframe), list(FRAME_KEY)
-    )
     return (
-        long.route(timed, in_memory, by_histogram)
+        long_series(seen)
+        .route(seen, in_memory, by_histogram)
         .join(object_teams(store.players), list(OBJECT_KEY))
         .select(*keys, "team_id", "frames", "mean_x", "mean_y", "median_x", "median_y", "roaming")
     )

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from pitchtrace.operators.hot_keys import HotKeys
 from pitchtrace.operators.ranking import first_of_each, lowest
+from pitchtrace.operators.runs import block_pieces
 from pitchtrace.operators.timeline import Timeline
-from pitchtrace.units import FRAME_KEY, OBJECT_KEY
+from pitchtrace.units import FRAME_KEY, OBJECT_KEY, PERIOD_KEY
 
 PRECEDENCE = ("track_id", "x", "y")
 _POSITION_KEY = (*OBJECT_KEY, "frame")
@@ -67,6 +68,39 @@ def series_positions(
     return first_of_each(blocks, "frame", order).drop("track_id")
 
 
+def period_positions(detections: DataFrame, periods: DataFrame, *, long: bool) -> DataFrame:
+    """One position per series and frame of ``periods``, with that frame's ``period``.
+
+    A join by frame would tear the series apart. So each gets a marker ahead of every unbroken run
+    of a period's frames, in the shuffle that orders it. Series stay whole unless they are ``long``.
+    """
+    timeline, frame = Timeline(OBJECT_KEY), F.col("frame")
+    run = F.struct("period", "last_frame").alias("run")
+    markers = (
+        timeline.cut(detections)
+        .select(*OBJECT_KEY, "block")
+        .distinct()
+        .join(block_pieces(periods, PERIOD_KEY), ["match_id", "block"])
+        .select(*OBJECT_KEY, F.col("first_frame").alias("frame"), run)
+    )
+    seen, keys = detections, list(OBJECT_KEY)
+    if long:
+        seen, keys = standing_rows(detections), [*keys, "block"]
+    rows = timeline.cut(seen.unionByName(markers, allowMissingColumns=True)).repartition(*keys)
+
+    seen_at = F.when(F.col("run").isNull(), frame)
+    order = Window.partitionBy(*keys).orderBy(frame, seen_at, *map(F.asc_nulls_last, PRECEDENCE))
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = rows.withColumns(
+        {
+            "within": F.last("run", ignorenulls=True).over(so_far),
+            "repeated": F.lag(seen_at).over(order).eqNullSafe(frame),
+        }
+    )
+    standing = marked.where(~F.col("repeated") & (seen_at <= F.col("within.last_frame")))
+    return standing.select(*_POSITION_KEY, "within.period", "x", "y")
+
+
 def frame_positions(detections: DataFrame, crowds: HotKeys | None = None) -> DataFrame:
     """One position per object of each frame. A frame's rows are in one task, unless it is crowded.
 

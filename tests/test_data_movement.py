@@ -165,3 +165,8 @@ def test_an_overfull_sieve_lets_no_other_frame_into_the_result(spark, play, monk
     frames = spark.range(38, 500).selectExpr("'1' AS match_id", "id AS frame")
     found = lineups.attacking_positions(Store(spark, play), at=frames)
     assert rows_of(found, "frame") == [(38,)] * 3 + [(39,)] * 3
+
+
+def test_positions_are_averaged_in_the_shuffle_that_chooses_them(plan):
+    steps = steps_between(plan(tactics.average_positions), "functions=[count(1)", "Window [")
+    assert not re.search("Exchange|Join", steps)
