compact_position_store: drop repeats in the shuffle by match

Symptom: Compacting 0.06 GB of detections wrote 504 MB of shuffle and read 749 MB.
Evidence: distinct() shuffled every row (245 MB), the range sampler read that again, and the layout by match shuffled every row a second time (240 MB).
Fix: Equal rows now meet in the one range shuffle and are dropped after its sort. The pass that counts rows_before also finds overfull windows, and only those are thinned out beforehand.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1410 -> 1245 s, shuffle 5.99 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 1.49 -> 2.12 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 839 -> 168 MB; at 6 GB of input CPU 6580 -> 5475 s, shuffle 36.29 -> 13.04 GB, spill 0.00 -> 0.00 GB, read 8.84 -> 12.61 GB, longest task 34 -> 42 s, peak JVM execution memory of a task 839 -> 440 MB; with hot keys, at 1 GB of input CPU 1512 -> 1134 s, shuffle 5.97 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 2.20 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 839 -> 168 MB.

@@ -2,19 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchtrace.workspace import shuffle_width
 
 
-def clustered(rows: DataFrame, key: str, order: str) -> DataFrame:
+def clustered(rows: DataFrame, key: str, order: str, *, distinct: bool = False) -> DataFrame:
     """Each key's rows in ``order``, in as few consecutive tasks as their number allows.
 
     A short clip becomes one file, and a very long recording is shared among many tasks. Keys are
     dealt by their hash, so that no task is left with all the many small files.
+
+    With ``distinct``, the same shuffle and sort drop exact repeats. All copies of a row go through
+    one task, so the caller has to thin out rows that come in huge numbers.
+    """
+    tasks, lot = shuffle_width(rows.sparkSession), F.xxhash64(key)
+    if not distinct:
+        # The source partition is the last resort, which parts a heap of rows that tie in both.
+        dealt = rows.repartitionByRange(tasks, lot, order, F.spark_partition_id())
+        return dealt.sortWithinPartitions(key, order)
+
+    # A digest parts such a heap too, but keeps equal rows together.
+    digest, others = F.xxhash64(*rows.columns), rows.drop(key, order).columns
+    alike = Window.partitionBy(key, order, digest, lot).orderBy(*others)
+    return (
+        labels_last(rows, order)
+        .repartitionByRange(tasks, lot, order, digest)
+        # The window's own sort would store both hashes with every row.
+        .sortWithinPartitions(key, order, digest, lot, *others)
+        .withColumn("repeat", F.row_number().over(alike) > F.rank().over(alike))
+        .where(~F.col("repeat"))
+        .select(*rows.columns)
+        .sortWithinPartitions(key, order)
+    )
+
+
+def labels_last(rows: DataFrame, order: str) -> DataFrame:
+    """Put ``order`` and the measurements first, and the ids and names behind them.
+
+    The ids of a series recur in each of its rows. Side by side, a shuffle compresses them as one.
     """
-    # The source partition is the last resort, which parts a heap of rows that tie in both.
-    ranges = F.xxhash64(key), F.col(order), F.spark_partition_id()
-    dealt = rows.repartitionByRange(shuffle_width(rows.sparkSession), *ranges)
-    return dealt.sortWithinPartitions(key, order)
+    changing = [order, *(name for name, kind in rows.drop(order).dtypes if kind == "double")]
+    return rows.select(*changing, *rows.drop(*changing).columns)

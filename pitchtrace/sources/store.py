@@ -110,9 +110,14 @@ class Store:
             return self.read(table)
         return self.spark.read.parquet(*self._valid_paths(table))
 
-    def write(self, table: str, rows: DataFrame, *, by_match: bool = False) -> DataFrame:
-        """``write_all`` for one table, which is returned as read back."""
-        self._overwrite(table, rows, by_match)
+    def write(
+        self, table: str, rows: DataFrame, *, by_match: bool = False, distinct: bool = False
+    ) -> DataFrame:
+        """``write_all`` for one table, which is returned as read back.
+
+        With ``distinct``, exact repeats are written once; see ``clustered``.
+        """
+        self._overwrite(table, rows, by_match, distinct)
         return self.read(table, rows.schema)
 
     def write_all(self, tables: Mapping[str, DataFrame], *, by_match: bool = False) -> None:
@@ -181,8 +186,13 @@ class Store:
             return [path]
         return [f"{path}/batch={batch}" for batch in self.finished_batches(LEDGER)]
 
-    def _overwrite(self, table: str, rows: DataFrame, by_match: bool) -> None:
-        writer = _by_match(table, rows) if by_match and table in _ORDER_IN_MATCH else rows.write
+    def _overwrite(
+        self, table: str, rows: DataFrame, by_match: bool, distinct: bool = False
+    ) -> None:
+        if by_match and table in _ORDER_IN_MATCH:
+            writer = _by_match(table, rows, distinct)
+        else:
+            writer = (rows.distinct() if distinct else rows).write
         workspace.with_success_marker(writer).mode("overwrite").parquet(self.path(table))
         logger.info("wrote %s", self.path(table))
 
@@ -196,5 +206,6 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def _by_match(table: str, rows: DataFrame) -> DataFrameWriter:
-    return clustered(rows, "match_id", _ORDER_IN_MATCH[table]).write.partitionBy("match_id")
+def _by_match(table: str, rows: DataFrame, distinct: bool = False) -> DataFrameWriter:
+    dealt = clustered(rows, "match_id", _ORDER_IN_MATCH[table], distinct=distinct)
+    return dealt.write.partitionBy("match_id")

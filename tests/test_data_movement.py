@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from pitchtrace.models import anonymous_tracks, off_camera
+from pitchtrace.operators.layout import clustered
 from pitchtrace.plans import attack_and_defence, merges, tactics, upkeep
 from pitchtrace.sources.inbox import TableInbox
 from pitchtrace.sources.store import FACT_TABLES, Store
@@ -170,3 +171,34 @@ def test_an_overfull_sieve_lets_no_other_frame_into_the_result(spark, play, monk
 def test_positions_are_averaged_in_the_shuffle_that_chooses_them(plan):
     steps = steps_between(plan(tactics.average_positions), "functions=[count(1)", "Window [")
     assert not re.search("Exchange|Join", steps)
+
+
+@pytest.fixture
+def compact(spark, tmp_path, monkeypatch):
+    """Compacts detections, and gives the rows that enter and leave the shuffle by match."""
+    noted = []
+
+    def noting(rows, *columns, **options):
+        noted.extend([rows, clustered(rows, *columns, **options)])
+        return noted[-1]
+
+    def run(rows):
+        upkeep.compact_position_store(spark, write_tables(tmp_path, trackable_object=rows))
+        return noted
+
+    monkeypatch.setattr("pitchtrace.sources.store.clustered", noting)
+    return run
+
+
+def test_repeats_are_dropped_in_the_shuffle_that_gathers_the_matches(compact, capsys):
+    _, written = compact([detection(frame, 1, frame, 0) for frame in range(20)] * 2)
+    written.explain()
+    assert re.findall("Exchange|Sort|Aggregate", capsys.readouterr().out) == ["Sort", "Exchange"]
+    assert written.count() == 20
+
+
+def test_a_heap_of_copies_does_not_reach_the_shuffle_by_match(compact, monkeypatch):
+    monkeypatch.setattr(upkeep, "HEAP_ROWS", 10)
+    shuffled, written = compact([detection(0, 1, 0, 0)] * 500 + [detection(5000, 1, 0, 0)] * 2)
+    assert rows_of(shuffled, "frame") == [(0,), (5000,), (5000,)]
+    assert rows_of(written, "frame") == [(0,), (5000,)]

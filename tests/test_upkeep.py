@@ -1,7 +1,9 @@
 """What the upkeep jobs leave on disk, beyond the reports that they return."""
 
+import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from pitchtrace.plans import cleaning, dimensions, merges, upkeep
@@ -28,6 +30,33 @@ def test_a_compacted_match_is_read_alone_and_compacting_again_changes_nothing(
     assert ("007",) in rows_of(again, "match_id")
 
 
+@pytest.mark.parametrize("heap_rows", [1000, 3])
+def test_compacting_keeps_one_of_each_odd_row(spark, tmp_path, output, monkeypatch, heap_rows):
+    monkeypatch.setattr(upkeep, "HEAP_ROWS", heap_rows)
+    # Damaged rows made up for the test. The first two differ only in where their null is.
+    odd = [
+        detection(1, None, 1, 1, track_id=5),
+        detection(1, 5, 1, 1, track_id=None),
+        detection(1, 5, 1, 1, z=0.5),
+        detection(1, 5, 1, 1) | {"y": None},
+        detection(None, 5, 1, 1),
+        detection(1, 5, 1, 1, z=math.nan),
+        detection(1, 5, 1, 1, match_id=None),
+    ]
+    zeros = [detection(2, 5, 0.0, 3), detection(2, 5, -0.0, 3)]
+    folder = write_tables(tmp_path, trackable_object=[*odd, *zeros, *odd])
+    assert rows_of(upkeep.compact_position_store(spark, folder, output)) == [("1", 14, 7, 2, 2, 13)]
+    assert rows_of(Store(spark, output).detections, "match_id") == [(None,), *[("1",)] * 7]
+
+
+def test_compacted_files_are_in_frame_order(spark, tmp_path, output):
+    rows = [detection(frame * 7 % 50, who, frame % 50, 0) for frame in range(100) for who in (1, 2)]
+    upkeep.compact_position_store(spark, write_tables(tmp_path, trackable_object=rows), output)
+    parts = sorted(Path(output).glob("*/match_id=1/part-*"))
+    frames = [frame for part in parts for frame in pq.read_table(part)["frame"].to_pylist()]
+    assert frames == sorted([*range(50)] * 2)
+
+
 def test_each_id_keeps_a_whole_row_with_its_commonest_spelling(spark, tmp_path, output):
     versions = [("Old Ground", 100), ("Arena", 900), ("Arena ", 900), (None, 5)]
     stadiums = [{"id": 1, "name": name, "capacity": capacity} for name, capacity in versions]
