space_control: count and shuffle frames in two-second passages

Symptom: 0.06 GB of detections caused 201 MB of shuffle, written and read.
Evidence: Positions were scattered frame by frame, which compresses badly (185 MB), and the search for crowded frames shuffled a row per frame (14 MB). The plan shuffled positions a second time once line-ups were too large to broadcast or a frame was crowded.
Fix: Successive frames are counted and dealt together. That one shuffle also serves the join to large line-ups, and crowded frames part from the rest before it. No further table is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 866 -> 842 s, shuffle 4.73 -> 2.21 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.87 GB, longest task 18 -> 6 s, peak JVM execution memory of a task 319 -> 570 MB; at 6 GB of input CPU 3896 -> 3255 s, shuffle 29.55 -> 13.38 GB, spill 0.00 -> 0.00 GB, read 4.41 -> 5.20 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 537 -> 570 MB; with hot keys, at 1 GB of input CPU 887 -> 752 s, shuffle 4.76 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.91 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 319 -> 570 MB.

@@ -6,6 +6,8 @@ never packed whole: each job has a second, distributed way to the same result fo
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ from pitchtrace.tracking.lineups import (
     attacking_positions,
     object_teams,
     team_positions,
+    with_roster,
 )
 from pitchtrace.tracking.positions import (
     crowded_frames,
@@ -31,9 +34,10 @@ from pitchtrace.tracking.positions import (
     known_people,
     long_series,
     period_positions,
+    standing_rows,
 )
 from pitchtrace.tracking.spacing import object_points
-from pitchtrace.units import FRAME_KEY, OBJECT_KEY, WINDOW_KEY
+from pitchtrace.units import FRAME_KEY, OBJECT_KEY, PASSAGE_FRAME_KEY, WINDOW_KEY
 from pitchtrace.workspace import stage
 
 PRESSING_METRES = 5.0
@@ -130,8 +134,9 @@ def pressure_on_carrier(spark: SparkSession, folder: str) -> DataFrame:
 
 def space_control(spark: SparkSession, folder: str) -> DataFrame:
     """Give each team's share of the pitch per two minutes; a spot goes to the nearest player."""
+    store = Store(spark, folder)
     wins = (
-        _by_frame_size(Store(spark, folder), _spots_won_in_lists, _spots_won_in_crowds)
+        _by_frame_size(store, _spots_won_in_lists, _spots_won_in_crowds, by_passage=True)
         .groupBy("match_id", window_id(), "team_id")
         .agg(F.sum("spots").alias("spots"))
         .where(F.col("spots") > 0)
@@ -214,15 +219,27 @@ def player_groups_by_frame(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _by_frame_size(store: Store, calm: Transform, crowded: Transform) -> DataFrame:
-    """Apply ``crowded`` to the ``team_positions`` of crowded frames, and ``calm`` to the others."""
-    crowds = crowded_frames(known_people(store.detections))
-    return crowds.route(team_positions(store, crowds), calm, crowded)
+def _by_frame_size(
+    store: Store, calm: Transform, crowded: Transform, *, by_passage: bool = False
+) -> DataFrame:
+    """Apply ``crowded`` to the ``team_positions`` of crowded frames, and ``calm`` to the others.
+
+    ``by_passage`` shuffles less, if ``calm`` groups its frames by ``PASSAGE_FRAME_KEY``.
+    """
+    seen = known_people(store.detections)
+    crowds = crowded_frames(seen, by_passage=by_passage)
+    if not by_passage:
+        return crowds.route(team_positions(store, crowds), calm, crowded)
+    return crowds.route(
+        seen,
+        lambda rows: calm(team_positions(store, uncrowded=rows)),
+        lambda rows: crowded(with_roster(standing_rows(rows), object_teams(store.players), store)),
+    )
 
 
-def _frame_lists(positions: DataFrame) -> DataFrame:
+def _frame_lists(positions: DataFrame, keys: Sequence[str] = FRAME_KEY) -> DataFrame:
     point = F.struct(F.col("trackable_object").alias("label"), "team_id", "x", "y")
-    return positions.groupBy(*FRAME_KEY).agg(F.collect_list(point).alias("points"))
+    return positions.groupBy(*keys).agg(F.collect_list(point).alias("points"))
 
 
 def _contested(lists: DataFrame) -> DataFrame:
@@ -251,7 +268,7 @@ def _nearest_opponents(lists: DataFrame) -> DataFrame:
 def _spots_won_in_lists(positions: DataFrame) -> DataFrame:
     won = point_lists.spots_won(F.col("points"), SPOTS_X, SPOTS_Y)
     return (
-        _contested(_frame_lists(positions))
+        _contested(_frame_lists(positions, PASSAGE_FRAME_KEY))
         .select(*FRAME_KEY, F.col("points.team_id").alias("teams"), won.alias("won"))
         .select(*FRAME_KEY, F.inline(F.arrays_zip("teams", "won")).alias("team_id", "spots"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchtrace.operators.hot_keys import HotKeys
-from pitchtrace.operators.joins import attach, sifted
+from pitchtrace.operators.joins import attach, is_small, sifted
 from pitchtrace.sources.store import Store
 from pitchtrace.tracking.frames import (
     AWAY_GROUP,
@@ -16,12 +16,15 @@ from pitchtrace.tracking.frames import (
     frame_states,
 )
 from pitchtrace.tracking.positions import (
+    NO_CROWDS,
     ball_positions,
     crowded_frames,
+    dealt_by_passage,
     frame_positions,
     known_people,
+    passage,
 )
-from pitchtrace.units import FRAME_KEY, OBJECT_KEY
+from pitchtrace.units import FRAME_KEY, OBJECT_KEY, PASSAGE_FRAME_KEY, PASSAGE_KEY
 from pitchtrace.workspace import stage
 
 GOALKEEPER = "Goalkeeper"
@@ -116,11 +119,21 @@ def with_roster(rows: DataFrame, roster: DataFrame, store: Store) -> DataFrame:
 
 
 def team_positions(
-    store: Store, crowds: HotKeys | None = None, roster: DataFrame | None = None
+    store: Store,
+    crowds: HotKeys | None = None,
+    roster: DataFrame | None = None,
+    *,
+    uncrowded: DataFrame | None = None,
 ) -> DataFrame:
-    """``frame_positions`` of the players, with their ``team_id`` or the columns of a ``roster``."""
-    seen = known_people(store.detections)
+    """``frame_positions`` of the players, with their ``team_id`` or the columns of a ``roster``.
+
+    If only the ``known_people`` of ``uncrowded`` frames are given, they are ``dealt_by_passage``.
+    """
     roster = object_teams(store.players) if roster is None else roster
+    if uncrowded is not None:
+        dealt = _dealt_with_roster(uncrowded, roster, store)
+        return frame_positions(dealt, NO_CROWDS, PASSAGE_FRAME_KEY)
+    seen = known_people(store.detections)
     return frame_positions(with_roster(seen, roster, store), crowds or crowded_frames(seen))
 
 
@@ -185,6 +198,30 @@ def with_phase(totals: DataFrame, matches: DataFrame) -> DataFrame:
     return totals.join(matches, "match_id", "left").select(*totals.columns, phase.alias("phase"))
 
 
+def _dealt_with_roster(seen: DataFrame, roster: DataFrame, store: Store) -> DataFrame:
+    """``with_roster`` and ``dealt_by_passage``, in one shuffle of the detections at any size.
+
+    A roster that is too large to broadcast is joined to one row per passage and object. Each
+    passage then meets a ``sheet`` of just the objects that it shows.
+    """
+    if is_small(store.players):
+        return dealt_by_passage(with_roster(seen, roster, store))
+    shown = seen.select(*OBJECT_KEY, passage().alias("frame")).distinct()
+    entry = F.struct("trackable_object", F.struct(*roster.drop(*OBJECT_KEY).columns))
+    sheets = (
+        dealt_by_passage(with_roster(shown, roster, store))
+        .groupBy(*PASSAGE_KEY)
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("sheet"))
+    )
+    return (
+        dealt_by_passage(seen)
+        .join(sheets.hint("shuffle_hash"), list(PASSAGE_KEY))
+        .withColumn("listed", F.try_element_at("sheet", "trackable_object"))
+        .where(F.col("listed").isNotNull())
+        .select(*seen.columns, "passage", "listed.*")
+    )
+
+
 def _directions(side: Column) -> Column:
     """For each half, the sign of x in which a ``side`` attacks."""
     signs = F.transform(

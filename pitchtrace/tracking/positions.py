@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchtrace.operators.hot_keys import HotKeys
+from pitchtrace.operators.layout import labels_last
 from pitchtrace.operators.ranking import first_of_each, lowest
 from pitchtrace.operators.runs import block_pieces
 from pitchtrace.operators.timeline import Timeline
-from pitchtrace.units import FRAME_KEY, OBJECT_KEY, PERIOD_KEY
+from pitchtrace.units import FPS, FRAME_KEY, OBJECT_KEY, PASSAGE_KEY, PERIOD_KEY
+from pitchtrace.workspace import shuffle_width
 
 PRECEDENCE = ("track_id", "x", "y")
 _POSITION_KEY = (*OBJECT_KEY, "frame")
@@ -27,6 +29,10 @@ _POSITION_KEY = (*OBJECT_KEY, "frame")
 CROWD_ROWS = 1000
 # An object with more rows than this in one match has a long series; a match has 60,000 frames.
 SERIES_ROWS = 100_000
+# A passage is this many successive frames, which together hold fewer rows than a crowd.
+PASSAGE_FRAMES = 2 * FPS
+
+NO_CROWDS = HotKeys(FRAME_KEY, None)
 
 
 def people(detections: DataFrame) -> DataFrame:
@@ -44,8 +50,35 @@ def known_people(detections: DataFrame) -> DataFrame:
     return recognised(people(detections))
 
 
-def crowded_frames(detections: DataFrame, weight: Column | int = 1) -> HotKeys:
-    """The frames that must not be packed into one list."""
+def passage() -> Column:
+    """The frame that stands for a row's passage. Rows without a frame join that of frame 0."""
+    frame = F.col("frame")
+    return F.coalesce(frame - frame % PASSAGE_FRAMES, F.lit(0))
+
+
+def dealt_by_passage(rows: DataFrame) -> DataFrame:
+    """Add ``passage``, and bring each one's rows to one task. Not for crowded frames.
+
+    Successive frames show the same objects, so they compress better together than scattered.
+    Grouping by ``PASSAGE_FRAME_KEY`` needs no further shuffle.
+    """
+    # A task may hold the line-ups of its passages beside their rows, so it gets half the usual.
+    tasks = 2 * shuffle_width(rows.sparkSession)
+    marked = rows.select(*rows.drop("match_id").columns, "match_id", passage().alias("passage"))
+    return labels_last(marked, "frame").repartition(tasks, *PASSAGE_KEY)
+
+
+def crowded_frames(
+    detections: DataFrame, weight: Column | int = 1, *, by_passage: bool = False
+) -> HotKeys:
+    """The frames that must not be packed into one list.
+
+    With ``by_passage``, single frames are only counted in passages that are full enough for one.
+    """
+    if by_passage:
+        marked = detections.withColumn("passage", passage())
+        _, full = HotKeys.find(marked, PASSAGE_KEY, CROWD_ROWS, weight).split(marked)
+        return NO_CROWDS if full is None else crowded_frames(full, weight)
     return HotKeys.find(detections, FRAME_KEY, CROWD_ROWS, weight)
 
 
@@ -101,12 +134,15 @@ def period_positions(detections: DataFrame, periods: DataFrame, *, long: bool) -
     return standing.select(*_POSITION_KEY, "within.period", "x", "y")
 
 
-def frame_positions(detections: DataFrame, crowds: HotKeys | None = None) -> DataFrame:
+def frame_positions(
+    detections: DataFrame, crowds: HotKeys | None = None, keys: Sequence[str] = FRAME_KEY
+) -> DataFrame:
     """One position per object of each frame. A frame's rows are in one task, unless it is crowded.
 
-    ``crowds`` saves a pass if the caller already has the ``crowded_frames``.
+    ``crowds`` saves a pass if the caller already has the ``crowded_frames``. ``keys`` are the
+    columns that name a frame.
     """
-    order = Window.partitionBy(*FRAME_KEY).orderBy("trackable_object", *PRECEDENCE)
+    order = Window.partitionBy(*keys).orderBy("trackable_object", *PRECEDENCE)
     chosen = (crowds or crowded_frames(detections)).route(
         detections, lambda calm: first_of_each(calm, "trackable_object", order), standing_rows
     )

@@ -17,6 +17,8 @@ THIRD_METRES = 17.5
 
 FRAME_KEY = ("match_id", "frame")
 OBJECT_KEY = ("match_id", "trackable_object")
+PASSAGE_KEY = ("match_id", "passage")
+PASSAGE_FRAME_KEY = (*PASSAGE_KEY, "frame")
 PERIOD_KEY = ("match_id", "period")
 TRACK_KEY = ("match_id", "track_id")
 WINDOW_KEY = ("match_id", "window_id")

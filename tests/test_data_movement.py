@@ -8,10 +8,10 @@ import pytest
 
 from pitchtrace.models import anonymous_tracks, off_camera
 from pitchtrace.operators.layout import clustered
-from pitchtrace.plans import attack_and_defence, merges, tactics, upkeep
+from pitchtrace.plans import attack_and_defence, merges, tactics, tactics_sql, upkeep
 from pitchtrace.sources.inbox import TableInbox
 from pitchtrace.sources.store import FACT_TABLES, Store
-from pitchtrace.tracking import lineups
+from pitchtrace.tracking import lineups, positions
 from tests.builders import (
     AWAY,
     HOME,
@@ -23,7 +23,7 @@ from tests.builders import (
     tracking_line,
     write_tables,
 )
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, rows_of, run_duckdb
 
 
 @pytest.fixture
@@ -202,3 +202,46 @@ def test_a_heap_of_copies_does_not_reach_the_shuffle_by_match(compact, monkeypat
     shuffled, written = compact([detection(0, 1, 0, 0)] * 500 + [detection(5000, 1, 0, 0)] * 2)
     assert rows_of(shuffled, "frame") == [(0,), (5000,), (5000,)]
     assert rows_of(written, "frame") == [(0,), (5000,)]
+
+
+@pytest.mark.parametrize("crowd_rows", [1000, 5])
+def test_positions_meet_their_teams_and_spots_in_one_shuffle(plan, monkeypatch, crowd_rows):
+    monkeypatch.setattr(positions, "CROWD_ROWS", crowd_rows)
+    # The one crowded frame can be broadcast, but not the three players.
+    monkeypatch.setattr("pitchtrace.operators.joins.BROADCAST_ROWS", 2)
+    steps = steps_between(plan(tactics.space_control), "EvalPython", "FileScan")
+    [shuffle] = re.findall("Exchange .*", steps)
+    assert "passage" in shuffle
+
+
+@pytest.mark.parametrize("crowd_rows", [1000, 20, 5])
+def test_counting_by_passage_finds_the_same_crowds(spark, play, monkeypatch, crowd_rows):
+    monkeypatch.setattr(positions, "CROWD_ROWS", crowd_rows)
+    seen = positions.known_people(Store(spark, play).detections)
+    _, crowded = positions.crowded_frames(seen, by_passage=True).split(seen)
+    found = [] if crowded is None else rows_of(crowded, "frame")
+    assert found == ([(22,)] * 12 if crowd_rows < 12 else [])
+
+
+@pytest.mark.parametrize(("broadcast_rows", "crowd_rows"), [(100, 1000), (0, 1000), (0, 10)])
+def test_odd_rows_control_the_same_space(spark, tmp_path, monkeypatch, broadcast_rows, crowd_rows):
+    monkeypatch.setattr("pitchtrace.operators.joins.BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(positions, "CROWD_ROWS", crowd_rows)
+    # Made up for the test: 1 is listed twice, 3 has no team, 4 is unlisted, and all rows repeat.
+    places = {1: -11, 2: 10, 3: 30, 4: -30, None: 0}
+    rows = [
+        detection(frame, who, x, 0, match_id=match)
+        for match in ("1", "unlisted", None)
+        for frame in (None, -21, -1, 0, 19, 20, 1200)
+        for who, x in places.items()
+    ]
+    rows += [detection(19, 2, 40, 0, track_id=0), detection(19, 1, 45, 0, track_id=9)]
+    listed = [(1, HOME), (1, AWAY), (2, AWAY), (3, None), (None, HOME)]
+    players = [player_row(*entry, match_id=match) for entry in listed for match in ("1", None)]
+    folder = write_tables(tmp_path, trackable_object=rows * 2, players=players)
+
+    control = tactics.space_control(spark, folder).toArrow()
+    timed = control.filter(control["window_id"].is_valid())
+    assert_same(timed, run_duckdb(tactics_sql.SPACE_CONTROL, folder))
+    untimed = control.filter(control["window_id"].is_null())
+    assert rows_of(untimed, "team_id", "frames", "spots") == [(HOME, 1, 140), (AWAY, 1, 154)]
