@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchtrace.functions.geometry import length
@@ -73,7 +73,7 @@ class PlayerTotals:
     def start_from(self, detections: DataFrame) -> None:
         """Write the figures of stored matches as the first batch."""
         self.by_match.upsert(_match_figures(detections), batch=0)
-        self.totals.upsert(_added_up(self.by_match.read(before=1)), batch=0)
+        self.totals.upsert(_added_up(self.by_match.changes(0)), batch=0)
 
     def apply(self, inbox: Inbox) -> None:
         """Add or replace the matches that have a sound line. No other match's positions are read.
@@ -86,10 +86,7 @@ class PlayerTotals:
             matches=feed.sound(lines).select("match_id").distinct(),
             figures=_match_figures(feed.detection_rows(lines)),
         )
-        old = self.by_match.read(touched_by=matches)
-        people = new.unionByName(old).select("trackable_object").distinct()
-        current = self.by_match.read().join(matches, "match_id", "anti").unionByName(new)
-        self.totals.upsert(_added_up(people.join(current, "trackable_object", "left")))
+        self.totals.upsert(_changed_totals(self.by_match.read(), matches, new))
         without_steps = F.col("trackable_object").isNull()
         self.by_match.upsert(matches.join(new, "match_id", "left"), deleted=without_steps)
         arrived = lines.select("match_id").distinct()
@@ -101,7 +98,7 @@ def refresh_player_totals(spark: SparkSession, folder: str, output: str | None =
     target = PlayerTotals(Store.for_output(spark, output, "player-totals"))
     target.start_from(Store(spark, folder).detections)
     target.apply(TableInbox.open(spark, folder).unpack(documents=False, unlisted=True))
-    previous = target.totals.read(before=1).select(
+    previous = target.totals.changes(0).select(
         "trackable_object",
         F.col("distance").alias("previous_distance"),
         F.col("peak_distance").alias("previous_peak"),
@@ -121,10 +118,24 @@ def _match_figures(detections: DataFrame) -> DataFrame:
     )
 
 
-def _added_up(figures: DataFrame) -> DataFrame:
+def _changed_totals(stored: DataFrame, matches: DataFrame, new: DataFrame) -> DataFrame:
+    """The totals of the people in ``matches``, once ``new`` figures replace the ``stored`` ones.
+
+    Replaced figures are blanked rather than dropped, so one pass also tells whose totals change.
+    """
+    changed = F.col("changed")
+    marked = stored.join(matches.withColumn("changed", F.lit(True)), "match_id", "left")
+    figures = stored.drop("trackable_object").columns
+    blanked = marked.withColumns({name: F.when(changed.isNull(), F.col(name)) for name in figures})
+    current = blanked.unionByName(new.withColumn("changed", F.lit(True)))
+    return _added_up(current, F.bool_or(changed).alias("changed")).where(changed).drop("changed")
+
+
+def _added_up(figures: DataFrame, *measures: Column) -> DataFrame:
     totals = figures.groupBy("trackable_object").agg(
         F.count("match_id").alias("match_count"),
         F.sum("distance").alias("distance"),
         F.max("peak_distance").alias("peak_distance"),
+        *measures,
     )
     return totals.fillna(0.0, "distance")

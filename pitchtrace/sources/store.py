@@ -142,11 +142,13 @@ class Store:
         stored but have no rows now are each overwritten with an empty file.
         """
         self.require_by_match(table)
+        is_new = not self.has(table)
         writer = _by_match(table, rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self.path(table))
-        if matches is None:
+        if matches is None or is_new:
             return
-        emptied = matches.select("match_id").subtract(rows.select("match_id").distinct())
+        without_rows = matches.select("match_id").subtract(rows.select("match_id").distinct())
+        emptied = workspace.stage(without_rows, "emptied-matches")
         if emptied.isEmpty():
             return
         nothing = no_rows(self.spark, rows.drop("match_id").schema)

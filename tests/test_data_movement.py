@@ -5,10 +5,11 @@ import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitchtrace.models import anonymous_tracks, off_camera
 from pitchtrace.operators.layout import clustered
-from pitchtrace.plans import attack_and_defence, merges, tactics, tactics_sql, upkeep
+from pitchtrace.plans import attack_and_defence, merges, redelivery, tactics, tactics_sql, upkeep
 from pitchtrace.sources.inbox import TableInbox
 from pitchtrace.sources.store import FACT_TABLES, Store
 from pitchtrace.tracking import lineups, positions
@@ -245,3 +246,30 @@ def test_odd_rows_control_the_same_space(spark, tmp_path, monkeypatch, broadcast
     assert_same(timed, run_duckdb(tactics_sql.SPACE_CONTROL, folder))
     untimed = control.filter(control["window_id"].is_null())
     assert rows_of(untimed, "team_id", "frames", "spots") == [(HOME, 1, 140), (AWAY, 1, 154)]
+
+
+def test_new_totals_take_one_scan_of_the_stored_figures(spark, play, plan, tmp_path, monkeypatch):
+    target = redelivery.PlayerTotals(Store(spark, str(tmp_path / "target")))
+    target.start_from(Store(spark, play).detections)
+    written, feeds = [], {"1": [tracking_line(0), tracking_line(1)]}
+    monkeypatch.setattr(target.totals, "upsert", written.append)
+    target.apply(TableInbox.open(spark, write_tables(tmp_path, **archived(feeds, feeds, {}))))
+    text = plan(lambda *_: written[0])
+    assert len(re.findall(r"FileScan.*/match_figures", text)) == 1
+    assert text.count("FileScan") == 3
+
+
+def test_emptied_matches_are_sought_once_and_not_in_a_new_table(spark, play, tmp_path):
+    passes = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(number):
+        passes.add(1)
+        return str(number)
+
+    matches = spark.range(1, 2).select(counted.asNondeterministic()("id").alias("match_id"))
+    frames, target = Store(spark, play).timeframe, Store(spark, str(tmp_path / "target"))
+    target.replace_matches("timeframe", frames, matches)
+    assert (passes.value, target.timeframe.count()) == (0, 40)
+    target.replace_matches("timeframe", frames.limit(0), matches)
+    assert (passes.value, target.timeframe.count()) == (1, 0)

@@ -87,6 +87,24 @@ def test_totals_forget_replaced_matches_and_a_repeat_changes_nothing(spark, targ
     assert (rows_of(kept.totals.read()), rows_of(kept.by_match.read())) == before
 
 
+def test_totals_and_quarantine_hold_with_odd_rows(spark, target, tmp_path):
+    # Made up for the test: steps without a match or an object, repeated rows and damaged lines.
+    seen = [(None, 1), ("1", 1), ("1", 2), ("1", None), ("2", 3)]
+    stored = [detection(f, who, f, 0, match_id=m) for m, who in seen for f in (0, 1, 1)]
+    feeds = {"1": [tracking_line(0, []), "bad 1"], "2": ["bad 2"]}
+    folder = write_tables(
+        tmp_path / "source", trackable_object=stored, **archived(feeds, feeds, {})
+    )
+    report = redelivery.refresh_player_totals(spark, folder, target.folder)
+    assert rows_of(report) == [(1, 0, 1, 1, 2, 1), (2, 0, 0, None, 1, 1), (3, 1, 1, 1, 1, 1)]
+    kept = redelivery.PlayerTotals(target)
+    assert rows_of(kept.totals.changes(1), "trackable_object") == [(1,), (2,)]
+    assert on_disk(target, LINE_QUARANTINE, "line_no", "line") == [(1, "bad 2"), (2, "bad 1")]
+
+    kept.apply(inbox_of(spark, tmp_path / "again", {"1": [tracking_line(0, [])]}))
+    assert on_disk(target, LINE_QUARANTINE, "line_no", "line") == [(1, "bad 2")]
+
+
 def test_a_redelivery_is_compared_object_by_object(spark, tmp_path):
     feeds = {"1": [tracking_line(1), tracking_line(2, [(0, 0)])], "3": [tracking_line(1)]}
     stored = [
